@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymap.functions.text import nulls_last
 from tallymap.operators.reshape import is_complete, sum_by_key
 from tallymap.operators.summaries import with_group_median
-from tallymap.plans.buckets import counted_stats, ledger_turnout
+from tallymap.plans.buckets import ledger_turnout, registration_counts
 from tallymap.plans.elections import Calendar
 from tallymap.plans.voters import listed_records
 from tallymap.schemas import COUNTY_KEY
@@ -28,7 +28,7 @@ def turnout_by_precinct(history: DataFrame, stats: DataFrame, calendar: Calendar
         F.col("place.pct_label").alias("precinct_abbrv"),
         F.lit(1).alias("voted_count"),
     )
-    registrations = counted_stats(stats, calendar).select(*PRECINCT_KEY, "registered_count")
+    registrations = registration_counts(stats, calendar, PRECINCT_KEY)
     return ledger_turnout(sum_by_key(PRECINCT_KEY, registrations, votes), PRECINCT_KEY)
 
 

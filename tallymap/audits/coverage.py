@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.functions.dates import label_to_date
+from tallymap.functions.dates import iso_day
 from tallymap.functions.demographics import age_group, age_in
 from tallymap.functions.rates import or_zero, turnout_rate
 from tallymap.operators.reshape import is_complete, sum_by_key
@@ -63,16 +63,16 @@ def reconcile_roster(roster: DataFrame, stats: DataFrame, election: Election) ->
     """Roster rows that were live at an election beside its published counts, per county and group."""
     key = ("county_desc", *CODES)
     removed = F.col("status_cd").eqNullSafe("R")
-    joined_later = (label_to_date("registr_dt").cast("string") > election.date).eqNullSafe(True)
+    joined_later = (iso_day("registr_dt") > election.date).eqNullSafe(True)
     live = identified(roster).where(~removed & ~joined_later)
     live = live.withColumn("age_group", age_group(age_in(F.lit(election.year), birth_year())))
     sides = sum_by_key(
         key,
         live.select(*key, F.lit(1).alias("on_roster")),
-        counted_stats(stats, Calendar([election])).select(*key, F.col("registered_count").alias("published")),
+        counted_stats(stats, Calendar([election])).select(*key, "registered_count"),
     )
 
-    on_roster, published = F.col("on_roster"), F.col("published")
+    on_roster, published = F.col("on_roster"), F.col("registered_count")
     status = (
         F.when(published.isNull(), "roster_only")
         .when(on_roster.isNull(), "stats_only")

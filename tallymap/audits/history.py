@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.functions.dates import label_to_date, label_to_iso, loose_label_to_iso
+from tallymap.functions.dates import is_date, label_to_iso, loose_label_to_iso
 from tallymap.functions.rates import or_zero
 from tallymap.functions.text import has_text, is_data, trim_to_null
 from tallymap.plans.elections import Calendar
@@ -45,13 +45,13 @@ def audit_labels(history: DataFrame, calendar: Calendar, pattern: str) -> DataFr
         .otherwise("unreadable")
     )
     pattern_rows = F.when(label.contains(pattern), F.col("row_count")).otherwise(0)
-    described = labels.withColumns({"pattern_rows": pattern_rows, "iso_date": loose_label_to_iso(label)})
+    described = labels.withColumns({"pattern_rows": pattern_rows, "iso_date": loose_label_to_iso("election_lbl")})
     return described.withColumn("status", status)
 
 
 def election_titles(history: DataFrame) -> DataFrame:
     """Per election day and title, the number of records and of counties that use it."""
-    dated = history.where(label_to_date("election_lbl").isNotNull())
+    dated = history.where(is_date("election_lbl"))
     return dated.groupBy(label_to_iso("election_lbl").alias("election_date"), "election_desc").agg(
         F.count("*").alias("record_count"),
         F.count_distinct(F.when(has_text("county_desc"), F.col("county_desc"))).alias("county_count"),

@@ -38,7 +38,7 @@ def profile_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     cells = rows.selectExpr(f"posexplode(array({', '.join(fields)})) AS (position, value)")
     frequencies = cells.groupBy("position", value).agg(F.count("*").alias("frequency"))
 
-    filled = has_text(value)
+    filled = has_text("value")
     profiles = frequencies.groupBy("position").agg(
         F.sum(F.when(value.isNull(), frequency)).alias("null_count"),
         F.sum(F.when(value.isNotNull() & ~filled, frequency)).alias("blank_count"),

@@ -6,16 +6,17 @@ one, and is then moved one election forward. The newest election's votes serve o
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.bitsets import bit_pattern, has_bit, member_count
-from tallymap.functions.dates import label_to_date
+from tallymap.functions.dates import iso_day
 from tallymap.functions.demographics import age_in, plausible_age
 from tallymap.functions.rates import or_zero
+from tallymap.functions.text import literal_array
 from tallymap.plans.elections import Calendar
 from tallymap.plans.voters import birth_year, identified, participation
 from tallymap.session import materialize
@@ -24,6 +25,7 @@ from tallymap.sources.store import Store
 TRAINING_ELECTIONS = 3
 SCORE_DECIMALS = 6
 
+_RIDGE_PENALTY = 1e-4
 _RECENT_ELECTIONS = 3
 _MIDDLE_AGE = 50
 _TRAITS = ("elections_held", "earlier_votes", "chances", "recent_votes", "registered", "active", "age")
@@ -31,7 +33,7 @@ _TRAITS = ("elections_held", "earlier_votes", "chances", "recent_votes", "regist
 
 def registrant_records(history: DataFrame, roster: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per roster id with its attributes and votes. An unreadable registration date counts as long ago."""
-    dated = identified(roster).withColumn("registered_on", F.coalesce(label_to_date("registr_dt").cast("string"), F.lit("")))
+    dated = identified(roster).withColumn("registered_on", F.coalesce(iso_day("registr_dt"), F.lit("")))
     people = dated.groupBy("ncid").agg(
         F.min(calendar.first_position_from("registered_on")).alias("eligible_from"),
         F.bool_or(F.col("status_cd").eqNullSafe("A")).alias("active"),
@@ -43,7 +45,7 @@ def registrant_records(history: DataFrame, roster: DataFrame, calendar: Calendar
 def _on_the_eve(people: DataFrame, calendar: Calendar, positions: Sequence[int]) -> DataFrame:
     """Each person's `_TRAITS` as known just before each of the given elections, and whether they then `voted`."""
     target, past = F.col("target"), F.col("past")
-    eves = people.withColumn("target", F.explode(F.lit(list(positions)).cast("array<int>")))
+    eves = people.withColumn("target", F.explode(literal_array(positions, "int")))
     return eves.withColumn("past", F.left(bit_pattern("voted_in", len(calendar)), target)).select(
         "ncid",
         target.alias("elections_held"),
@@ -53,7 +55,7 @@ def _on_the_eve(people: DataFrame, calendar: Calendar, positions: Sequence[int])
         (F.col("eligible_from") <= target).cast("int").alias("registered"),
         F.col("active").cast("int").alias("active"),
         F.coalesce(plausible_age(age_in(calendar.year_at(target), F.col("birth_year"))), F.lit(_MIDDLE_AGE)).alias("age"),
-        has_bit("voted_in", target).alias("voted"),
+        has_bit("voted_in", "target").alias("voted"),
     )
 
 
@@ -70,19 +72,20 @@ def train_model(store: Store, people: DataFrame, calendar: Calendar) -> None:
     # People with equal traits become one weighted row, so the training set does not grow with the roster.
     cells = examples.groupBy(*_TRAITS, F.col("voted").cast("double").alias("label")).agg(F.count("*").alias("weight"))
     # One imagined voter and one abstainer keep the fit defined when history shows only one outcome, or none.
-    imagined = store.spark.range(2).select(F.col("id").cast("double").alias("label"), F.lit(1).alias("weight"))
+    imagined = store.spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(1).alias("weight"))
     training = cells.unionByName(imagined, allowMissingColumns=True).fillna({"age": _MIDDLE_AGE}).fillna(0)
 
-    model = LogisticRegression(weightCol="weight", regParam=1e-4).fit(materialize(training).withColumn("features", _features()))
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-4)
+    model = regression.fit(materialize(training).withColumn("features", _features()))
     with store.output("propensity_model").publishing() as version:
         model.save(version.folder)
 
 
 def score_people(store: Store, people: DataFrame, calendar: Calendar) -> DataFrame:
     """Everyone's `propensity` for the newest election by the stored model, beside what they really did."""
-    model = LogisticRegressionModel.load(store.output("propensity_model").require().folder)
+    model = GeneralizedLinearRegressionModel.load(store.output("propensity_model").require().folder)
     newest = _on_the_eve(people, calendar, [max(len(calendar) - 1, 0)])
-    propensity = F.bround(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS)
+    propensity = F.bround("prediction", SCORE_DECIMALS)
     scored = model.transform(newest.withColumn("features", _features()))
     return scored.select("ncid", "earlier_votes", "voted", propensity.alias("propensity"))
 

@@ -1,14 +1,18 @@
 """Weights that make today's roster match each election's published totals (iterative proportional fitting)."""
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.demographics import age_group, age_in
-from tallymap.functions.rates import or_zero
 from tallymap.operators.reshape import sum_by_key
-from tallymap.plans.buckets import counted_stats
+from tallymap.plans.buckets import registration_counts
 from tallymap.plans.elections import Calendar
 from tallymap.plans.voters import birth_year, identified
+from tallymap.schemas import text_columns
+from tallymap.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 MARGINS = ("county_desc", "party_cd", "age_group")
 _CELL_KEY = ("election_date", *MARGINS)
@@ -27,22 +31,26 @@ def _roster_cells(roster: DataFrame, calendar: Calendar) -> DataFrame:
     return aged.select(*_CELL_KEY, "roster_count")
 
 
+def _rake_election(cells: pd.DataFrame, sweeps: int) -> pd.DataFrame:
+    published = cells.dropna(subset="registered_count")
+    if published.empty:
+        return pd.DataFrame()
+    raked = cells.dropna(subset="roster_count").drop(columns="registered_count").assign(weight=1.0)
+    totals = {margin: published.groupby(margin)["registered_count"].sum().clip(lower=0) for margin in MARGINS}
+    targets = {margin: raked[margin].map(totals[margin]).fillna(0) for margin in MARGINS}
+    for margin in MARGINS * sweeps:
+        weighted = (raked["weight"] * raked["roster_count"]).groupby(raked[margin]).transform("sum")
+        raked["weight"] *= (targets[margin] / weighted).where(weighted > 0, 0.0)
+    return raked
+
+
 def rake_weights(roster: DataFrame, stats: DataFrame, calendar: Calendar, sweeps: int) -> DataFrame:
     """The `weight` of each election, county, party and age group after adjusting to each margin `sweeps` times.
 
-    Both inputs are first reduced to cells, a few thousand per election whatever the population. With
-    those partitioned by election, all the adjustments run without another shuffle.
+    Spark reduces both inputs to cells, of which an election has counties × parties × 5 whatever the
+    population. The elections are then raked side by side, without a shuffle per adjustment.
     """
-    published = counted_stats(stats, calendar).select(*_CELL_KEY, "registered_count")
-    cells = sum_by_key(_CELL_KEY, _roster_cells(roster, calendar), published).repartition("election_date")
-
-    same = {margin: Window.partitionBy("election_date", margin) for margin in MARGINS}
-    targets = {f"{margin}_target": F.greatest(F.sum("registered_count").over(same[margin]), F.lit(0)) for margin in MARGINS}
-    has_totals = F.count("registered_count").over(Window.partitionBy("election_date")) > 0
-    cells = cells.withColumns({**targets, "has_totals": has_totals, "weight": F.lit(1.0)})
-    cells = cells.where(F.col("has_totals") & F.col("roster_count").isNotNull())
-
-    for margin in MARGINS * sweeps:
-        weighted = F.sum(F.col("weight") * F.col("roster_count")).over(same[margin])
-        cells = cells.withColumn("weight", F.col("weight") * or_zero(F.try_divide(F.col(f"{margin}_target"), weighted)))
-    return cells.select(*_CELL_KEY, "roster_count", "weight")
+    published = registration_counts(stats, calendar, key=_CELL_KEY)
+    cells = sum_by_key(_CELL_KEY, _roster_cells(roster, calendar), published)
+    schema = f"{text_columns(_CELL_KEY)}, roster_count bigint, weight double"
+    return cells.groupBy("election_date").applyInPandas(lambda election: _rake_election(election, sweeps), schema)

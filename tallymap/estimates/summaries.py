@@ -40,7 +40,7 @@ def age_quantiles(history: DataFrame, roster: DataFrame, calendar: Calendar, per
     """
     position, group = F.col("position"), ("election_date", "party_cd")
     voters = roster_profiles(roster, ["party_cd", "birth_year"]).join(participation(history, calendar), "ncid")
-    votes = voters.withColumn("position", calendar.each_position()).where(has_bit("voted_in", position))
+    votes = voters.withColumn("position", calendar.each_position()).where(has_bit("voted_in", "position"))
     age = plausible_age(age_in(calendar.year_at(position), F.col("birth_year")))
     aged = votes.withColumns({"election_date": calendar.date_at(position), "age": age}).dropna(subset="age")
     histogram = aged.groupBy(*group, "age").agg(F.sum("copies").alias("voters"))

@@ -7,32 +7,26 @@ code with a hash aggregate and combines it before the shuffle.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD_BITS = 64
-_WORD_SHIFT = 6
-
 
 def _words(size: int) -> range:
-    return range(max(size - 1, 0) // WORD_BITS + 1)
+    return range(max(size - 1, 0) // 64 + 1)
 
 
-def collect_bits(member: Column, size: int) -> Column:
-    """Aggregate members from `0..size-1` into a set."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), member % WORD_BITS)
-    home = F.shiftright(member, _WORD_SHIFT)
-    return F.array(*(F.bit_or(F.when(home == word, bit).otherwise(0)) for word in _words(size)))
+def collect_bits(member: str, size: int) -> Column:
+    """Aggregate a column of members from `0..size-1` into a set."""
+    words = (f"bit_or(if({member} div 64 = {word}, shiftleft(1L, {member} % 64), 0))" for word in _words(size))
+    return F.expr(f"array({', '.join(words)})")
 
 
-def has_bit(bits: Column | str, member: Column | int) -> Column:
-    """Whether the set holds `member`. A null set is empty."""
-    member = F.lit(member)
-    word = F.get(bits, F.shiftright(member, _WORD_SHIFT))
-    return F.bit_get(word, F.pmod(member, F.lit(WORD_BITS))).eqNullSafe(1)
+def has_bit(bits: str, member: str | int) -> Column:
+    """Whether the set holds a member, given as a column or a number. A null set is empty."""
+    return F.expr(f"bit_get(get({bits}, int({member} div 64)), pmod({member}, 64)) <=> 1")
 
 
-def bit_pattern(bits: Column | str, size: int) -> Column:
+def bit_pattern(bits: str, size: int) -> Column:
     """The set as `size` characters, `1` for a member and `0` otherwise. A null set is empty."""
-    words = [F.coalesce(F.get(bits, word), F.lit(0)) for word in _words(size)]
-    return F.substring(F.concat(*(F.rpad(F.reverse(F.bin(word)), WORD_BITS, "0") for word in words)), 1, size)
+    words = (f"rpad(reverse(bin(coalesce(get({bits}, {word}), 0))), 64, '0')" for word in _words(size))
+    return F.expr(f"left(concat({', '.join(words)}), {size})")
 
 
 def member_count(pattern: Column | str) -> Column:

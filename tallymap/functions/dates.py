@@ -8,54 +8,61 @@ MICROS_PER_DAY = 86_400_000_000
 # Days after an election within which counties are expected to report its votes.
 REPORTING_DAYS = 21
 
-_PLAUSIBLE_LABEL = r"\A(?:0[1-9]|1[0-2])/(?:0[1-9]|[12][0-9]|3[01])/(?!0000)[0-9]{4}\z"
-_LOOSE_LABEL = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+# The calendar as a pattern: testing every history row this way costs a fraction of parsing it.
+_COMMON_DAY = "(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])/(?:29|30)|(?:0[13578]|1[02])/31"
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9][0-9]{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+_REAL_DAY = rf"\A(?:(?:{_COMMON_DAY})/(?!0000)[0-9]{{4}}|02/29/(?:{_LEAP_YEAR}))\z"
 
+_LOOSE_LABEL = r"\A *[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} *\z"
 
-def label_to_iso(label: Column | str) -> Column:
-    """Rearrange a label that is known to be `MM/DD/YYYY` as `YYYY-MM-DD`."""
-    dash = F.lit("-")
-    return F.concat(F.substring(label, 7, 4), dash, F.substring(label, 1, 2), dash, F.substring(label, 4, 2))
 
+def is_date(field: str) -> Column:
+    """Whether the field is a real calendar day written exactly `MM/DD/YYYY`."""
+    return F.rlike(field, F.lit(_REAL_DAY))
 
-def iso_to_label(iso_date: Column | str) -> Column:
+
+def label_to_iso(field: str) -> Column:
+    """Rearrange a field that is known to be `MM/DD/YYYY` as `YYYY-MM-DD`."""
+    return F.expr(f"concat(substr({field}, 7), '-', replace(substr({field}, 1, 5), '/', '-'))")
+
+
+def iso_to_label(field: str) -> Column:
     """Rearrange `YYYY-MM-DD` as the label `MM/DD/YYYY`."""
-    slash = F.lit("/")
-    year, month, day = F.substring(iso_date, 1, 4), F.substring(iso_date, 6, 2), F.substring(iso_date, 9, 2)
-    return F.concat(month, slash, day, slash, year)
+    return F.expr(f"concat(replace(substr({field}, 6), '-', '/'), '/', substr({field}, 1, 4))")
 
 
-def label_to_date(field: str) -> Column:
-    """The calendar day written exactly `MM/DD/YYYY`; null for other spellings and impossible days."""
-    return F.when(F.col(field).rlike(_PLAUSIBLE_LABEL), label_to_iso(field).try_cast("date"))
+def iso_day(field: str) -> Column:
+    """A real day written `MM/DD/YYYY` as `YYYY-MM-DD`; null for other spellings and impossible days."""
+    return F.when(is_date(field), label_to_iso(field))
 
 
-def loose_label_to_iso(label: Column | str) -> Column:
+def loose_label_to_iso(field: str) -> Column:
     """`M/D/YYYY`, padded or not, as `YYYY-MM-DD` without a calendar check; null for anything else."""
-    text = F.trim(label)
-    month, day, year = (F.get(F.split(text, "/"), part) for part in range(3))
-    return F.when(text.rlike(_LOOSE_LABEL), F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")))
+    month, day, year = (F.get(F.split(F.trim(field), "/"), part) for part in range(3))
+    padded = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    return F.when(F.col(field).rlike(_LOOSE_LABEL), padded)
 
 
-def iso_year(iso_date: Column | str) -> Column:
-    """The year of a `YYYY-MM-DD` text."""
-    return F.substring(iso_date, 1, 4).cast("int")
+def iso_year(field: str) -> Column:
+    """The year of a `YYYY-MM-DD` field."""
+    return F.substring(field, 1, 4).cast("int")
 
 
-def epoch_period(instant: Column | str, days: int) -> Column:
+def epoch_period(field: str, days: int) -> Column:
     """The number of the `days`-long period, counted from 1970, that an instant falls in."""
-    micros, length = F.unix_micros(instant), F.lit(days * MICROS_PER_DAY)
-    return F.call_function("div", micros - F.pmod(micros, length), length).cast("int")
+    micros, length = f"unix_micros({field})", days * MICROS_PER_DAY
+    return F.expr(f"int(({micros} - pmod({micros}, {length})) div {length})")
 
 
-def utc_day(instant: Column | str) -> Column:
+def utc_day(field: str) -> Column:
     """The calendar day of an instant in UTC."""
-    return F.date_from_unix_date(epoch_period(instant, days=1))
+    return F.date_from_unix_date(epoch_period(field, days=1))
 
 
 def reporting_delay() -> Column:
     """Days from a voting record's election to its arrival; null if its label is no date."""
-    return F.datediff(utc_day("loaded_at"), label_to_date("election_lbl"))
+    return F.datediff(utc_day("loaded_at"), iso_day("election_lbl").cast("date"))
 
 
 def arrived_late(reporting_days: int = REPORTING_DAYS) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallymap.functions.text import literal_array
+
 ALL = "All"
 VOTING_AGE = 18
 OLDEST_PLAUSIBLE_AGE = 115
@@ -63,5 +65,5 @@ def plausible_age(age: Column) -> Column:
 def code_label(dimension: Column, code: Column) -> Column:
     """The display label of a dimension's code. Unknown codes stand for themselves."""
     labels = {f"{name}={key}": label for name, known in CODE_LABELS.items() for key, label in known.items()}
-    lookup = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
+    lookup = F.map_from_arrays(literal_array(labels, "string"), literal_array(labels.values(), "string"))
     return F.coalesce(F.try_element_at(lookup, F.concat(dimension, F.lit("="), code)), code)

@@ -1,47 +1,54 @@
 """Reading text fields: blanks, header values, comparable forms and numbers."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def has_text(value: Column | str) -> Column:
-    """True unless the value is null, empty or only spaces; never null."""
-    return F.coalesce(F.trim(value) != "", F.lit(False))
+def has_text(field: str) -> Column:
+    """True unless the field is null, empty or only spaces; never null."""
+    return F.expr(f"coalesce(trim({field}) != '', false)")
 
 
 def is_data(field: str) -> Column:
     """True unless the field is null, blank or its own name, as on a header line; never null."""
-    return F.coalesce(~F.lower(F.trim(field)).isin("", field), F.lit(False))
+    return F.expr(f"coalesce(lower(trim({field})) NOT IN ('', '{field}'), false)")
 
 
-def trim_to_null(value: Column | str) -> Column:
-    """The value without outer spaces, or null if nothing is left."""
-    return F.nullif(F.trim(value), F.lit(""))
+def trim_to_null(field: str) -> Column:
+    """The field without outer spaces, or null if nothing is left."""
+    return F.expr(f"nullif(trim({field}), '')")
 
 
-def fold(value: Column | str) -> Column:
+def fold(field: str) -> Column:
     """The form in which names and addresses compare: trimmed, upper-cased and single-spaced, else null."""
-    return F.regexp_replace(F.upper(trim_to_null(value)), "  +", " ")
+    return F.regexp_replace(F.upper(trim_to_null(field)), "  +", " ")
 
 
 def compound_key(*parts: Column | str) -> Column:
     """Several fields as one key, null if any is null. Tabs separate them because no field can hold one."""
-    separated = [piece for part in parts for piece in (F.lit("\t"), part)]
-    return F.concat(*separated[1:])
+    tab = F.lit("\t")
+    return F.concat(*[piece for part in parts for piece in (tab, part)][1:])
 
 
 def to_integer(field: str, data_type: str = "bigint") -> Column:
     """An optional sign and digits, outer spaces ignored, as a number; null for anything else or on overflow."""
-    value = F.col(field)
-    return F.when(value.rlike(r"\A *[+-]?[0-9]+ *\z"), value.try_cast(data_type))
+    return F.expr(rf"if({field} RLIKE r'\A *[+-]?[0-9]+ *\z', try_cast({field} AS {data_type}), NULL)")
 
 
-def leading_integer(value: Column | str) -> Column:
+def leading_integer(field: str) -> Column:
     """The integer that the text starts with, else 0: `12.9` gives 12 and `1,024` gives 1."""
-    digits = F.regexp_substr(value, F.lit(r"\A *[+-]?[0-9]+"))
+    digits = F.regexp_substr(field, F.lit(r"\A *[+-]?[0-9]+"))
     return F.coalesce(digits.try_cast("bigint"), F.lit(0))
 
 
 def nulls_last(field: str) -> tuple[Column, Column]:
     """Struct members that order a field with nulls last, for picking a first row with `min(struct(...))`."""
-    return F.col(field).isNull().alias(f"{field}_missing"), F.col(field)
+    return F.isnull(field).alias(f"{field}_missing"), F.col(field)
+
+
+def literal_array(values: Iterable[object], element_type: str) -> Column:
+    """A constant array, typed even when it is empty."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

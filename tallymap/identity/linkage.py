@@ -16,8 +16,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymap.functions.text import literal_array
 from tallymap.identity.duplicates import identities
 from tallymap.operators.components import connected_components, link_to_anchors, with_component_sizes
+from tallymap.operators.reshape import fan_out
 from tallymap.operators.skew import salted_join
 from tallymap.session import literal_table, materialize
 from tallymap.sources.store import Store
@@ -65,7 +67,7 @@ class LinkageModel:
         return literal_table(spark, rows, f"pattern int, levels array<int>, pairs double, {kinds}")
 
 
-def _hashed_records(roster: DataFrame) -> DataFrame:
+def hashed_records(roster: DataFrame) -> DataFrame:
     """Distinct records with each field as an array of hashes, one per level; null where it is missing."""
 
     def level_hashes(field: str) -> Column:
@@ -82,17 +84,23 @@ def _level(field: str) -> Column:
 
 def _with_keys(records: DataFrame) -> DataFrame:
     """Each record once per pattern that it has the fields for, with the `key` shared by all who agree that far."""
-    patterns = F.from_json(F.lit(str(_PATTERNS.tolist())), "array<array<int>>")
+    patterns = literal_array(_PATTERNS.tolist(), "array<int>")
     key = reduce(Column.bitwiseXOR, (F.get(field, _level(field)) for field in LEVELS))
     keyed = records.select("*", F.posexplode(patterns).alias("pattern", "levels")).withColumn("key", key)
     return keyed.where(F.col("key").isNotNull())
 
 
-def count_patterns(shared_keys: DataFrame) -> np.ndarray:
+def shared_keys(records: DataFrame) -> DataFrame:
+    """The keys of every pattern that two or more `records` have."""
+    counts = _with_keys(records).groupBy("key", "pattern").agg(F.count("*").alias("records"))
+    return counts.where(F.col("records") > 1)
+
+
+def count_patterns(shared: DataFrame) -> np.ndarray:
     """The number of record pairs with exactly each pattern, from the `records` per pattern and key."""
     records = F.col("records").cast("decimal(18,0)")
     at_least = np.zeros(len(_PATTERNS), dtype=object)
-    for pattern, ordered_pairs in shared_keys.groupBy("pattern").agg(F.sum(records * (records - 1))).collect():
+    for pattern, ordered_pairs in shared.groupBy("pattern").agg(F.sum(records * (records - 1))).collect():
         at_least[pattern] = int(ordered_pairs) // 2
 
     exactly = at_least.reshape(tuple(LEVELS.values()))
@@ -156,12 +164,11 @@ def link_people(store: Store, roster: DataFrame, min_probability: float) -> Data
     `person_id` is the smallest of a person's `id_count` ids. `match_probability` and `agreeing_fields`
     describe the strongest evidence that ties an id to another.
     """
-    records = materialize(_hashed_records(roster))
+    records = materialize(fan_out(hashed_records(roster), "ncid", *LEVELS))
     record_count = records.count()
-    key_counts = _with_keys(records).groupBy("key", "pattern").agg(F.count("*").alias("records"))
-    shared_keys = materialize(key_counts.where(F.col("records") > 1))
+    shared = materialize(shared_keys(records))
 
-    model = fit_mixture(count_patterns(shared_keys), record_count)
+    model = fit_mixture(count_patterns(shared), record_count)
     patterns = store.table("linkage_model").replace(model.table(store.spark))
     log.info("About %.0f pairs among %d records are one person.", model.chances[0] @ model.pairs, record_count)
 
@@ -169,7 +176,7 @@ def link_people(store: Store, roster: DataFrame, min_probability: float) -> Data
     weighed = _with_keys(_with_commonness(records, model, record_count)).join(F.broadcast(patterns.drop("levels")), "pattern")
     evidence = weighed.select("key", "ncid", "levels", _match_probability().alias("match_probability"))
     convincing = evidence.where(F.col("match_probability") >= min_probability)
-    links = materialize(link_to_anchors(salted_join(convincing, shared_keys.select("key"), "key", "left_semi"), "ncid", "key"))
+    links = materialize(link_to_anchors(salted_join(convincing, shared.select("key"), "key", "left_semi"), "ncid", "key"))
 
     agreeing = F.concat_ws(",", *(F.when(_level(field) > 0, field) for field in LEVELS)).alias("agreeing_fields")
     strongest = links.groupBy("ncid").agg(F.max(F.struct("match_probability", agreeing)).alias("evidence"))

@@ -1,6 +1,7 @@
 """The turnout builds, from tab-delimited files to a stored table, a CSV export and QA reports."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,18 +48,18 @@ class InputFiles:
     def read_history(self, spark: SparkSession) -> DataFrame:
         """The history fields that turnout needs, as delivered."""
         lines = _existing_lines(spark, self.history)
-        return parse_tolerantly(lines, HISTORY_FIELDS, BALLOT_FIELDS, self.max_line_bytes).select(*BALLOT_FIELDS)
+        return parse_tolerantly(lines, HISTORY_FIELDS, BALLOT_FIELDS, self.max_line_bytes)
 
     def read_roster(self, spark: SparkSession) -> DataFrame:
         """The roster fields that turnout needs, as delivered."""
         lines = _existing_lines(spark, self.roster)
-        return parse_tolerantly(lines, ROSTER_FIELDS, REGISTRATION_FIELDS, self.max_line_bytes).select(*REGISTRATION_FIELDS)
+        return parse_tolerantly(lines, ROSTER_FIELDS, REGISTRATION_FIELDS, self.max_line_bytes)
 
 
-def _existing_lines(spark: SparkSession, path: str) -> DataFrame:
+def _existing_lines(spark: SparkSession, path: str, origin: Sequence[str] = ()) -> DataFrame:
     if not files.exists(spark, path):
         raise InputError(f"There is no file at {path}.")
-    return read_lines(spark, path)
+    return read_lines(spark, path, origin)
 
 
 def turnout_table(store: Store) -> StoredTable:
@@ -95,7 +96,7 @@ def build_all_elections(store: Store, inputs: InputFiles) -> DataFrame:
     """Build every election that has a statistics file, and return the stored turnout table."""
     spark = store.spark
     calendar = discover_calendar(files.list_names(spark, f"{inputs.stats}/*"), inputs.stats)
-    stats = clean_fields(parse_strictly(read_lines(spark, f"{inputs.stats}/{DATED_STATS_FILE}"), STATS_FIELDS))
+    stats = clean_fields(parse_strictly(read_lines(spark, f"{inputs.stats}/{DATED_STATS_FILE}", ["file_name"]), STATS_FIELDS))
     voters = distinct_voters(clean_fields(inputs.read_history(spark)), calendar)
     return _publish(store, voters, clean_fields(inputs.read_roster(spark)), stats, calendar)
 
@@ -121,7 +122,7 @@ def build_one_election(store: Store, inputs: InputFiles, election: Election) ->
     The statistics file counts as this election's whatever its name.
     """
     spark, calendar = store.spark, Calendar([election])
-    stats = clean_fields(parse_strictly(_existing_lines(spark, inputs.stats), STATS_FIELDS))
+    stats = clean_fields(parse_strictly(_existing_lines(spark, inputs.stats, ["file_name"]), STATS_FIELDS))
     stats = stats.withColumn("file_name", F.lit(election.stats_file))
 
     # Several outputs need these few fields, so the wide text files are parsed only once.

@@ -27,14 +27,12 @@ from tallymap.schemas import (
 )
 from tallymap.session import materialize, run_together
 from tallymap.sources import files
-from tallymap.sources.delimited import malformation, parse_tolerantly, read_lines, skip_reason, split_fields
+from tallymap.sources.delimited import FILE_KEY, malformation, parse_tolerantly, read_lines, skip_reason, split_fields
 from tallymap.sources.store import Store
 from tallymap.sources.tables import clean_fields
 
 log = logging.getLogger(__name__)
 
-FILE_KEY = ("folder", "file_name")
-
 
 @dataclass(frozen=True)
 class TolerantLoad:

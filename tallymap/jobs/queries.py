@@ -18,7 +18,7 @@ from tallymap.sources.csv_files import read_csv_numbered
 from tallymap.sources.layout import restore_deliveries, write_records, write_stats_files
 
 
-def lay_out_tables(data: Dataset, stats_files: Sequence[str]) -> build.InputFiles:
+def _laid_out(data: Dataset, stats_files: Sequence[str]) -> build.InputFiles:
     """Write history, roster and the named statistics files as a delivery in the shared folder."""
     root = scratch_folder(data.spark, "delivery")
     paths = run_together(
@@ -39,14 +39,14 @@ def _restored(spark: SparkSession, data_dir: str, wanted: Column) -> str:
 def turnout_all_elections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish turnout by county and demographic group for every election with a statistics file."""
     data = Dataset(spark, data_dir)
-    inputs = lay_out_tables(data, data.stats_listing)
+    inputs = _laid_out(data, data.stats_listing)
     return build.build_all_elections(query_store(spark, "turnout_all_elections"), inputs)
 
 
 def turnout_single_election(spark: SparkSession, data_dir: str, election: str = "11/04/2025") -> DataFrame:
     """Build and publish one election's turnout with its QA summary, exception lists and closing checks."""
     chosen = Election.parse(election)
-    delivery = lay_out_tables(Dataset(spark, data_dir), [chosen.stats_file])
+    delivery = _laid_out(Dataset(spark, data_dir), [chosen.stats_file])
     inputs = replace(delivery, stats=f"{delivery.stats}/{chosen.stats_file}")
     return build.build_one_election(query_store(spark, "turnout_single_election"), inputs, chosen)
 

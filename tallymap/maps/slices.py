@@ -9,7 +9,7 @@ from tallymap.errors import InputError
 from tallymap.functions.demographics import ALL
 from tallymap.functions.display import percent_text
 from tallymap.functions.rates import clamp, summed_counts, turnout_rate
-from tallymap.operators.reshape import sum_by_key
+from tallymap.operators.reshape import fan_out, sum_by_key
 from tallymap.plans.buckets import county_buckets
 from tallymap.schemas import BUCKET_KEY, CODES, COUNTS, COUNTY_KEY, SLICE_KEY
 from tallymap.session import literal_table
@@ -37,9 +37,8 @@ def one_slice(buckets: DataFrame, election_date: str | None, choices: Mapping[st
 def _in_every_slice(rows: DataFrame) -> DataFrame:
     """Repeat each row under `All` for every code, and under its own value where a filter can choose that."""
     for code in CODES:
-        value = F.col(code)
-        choosable = (value == F.trim(value)) & ~value.isin("", ALL)
-        rows = rows.withColumn(code, F.explode(F.array(F.lit(ALL), F.when(choosable, value)))).dropna(subset=code)
+        choosable = f"{code} = trim({code}) AND {code} NOT IN ('', '{ALL}')"
+        rows = rows.withColumn(code, F.expr(f"explode(if({choosable}, array('{ALL}', {code}), array('{ALL}')))"))
     return rows
 
 
@@ -49,7 +48,7 @@ def county_cube(buckets: DataFrame) -> DataFrame:
     A bucket belongs to up to 32 slices, all in its own election and county. Partitioning by those first
     means that the copies are made and summed within a task and never shuffled.
     """
-    colocated = county_buckets(buckets).select(*BUCKET_KEY, *COUNTS).repartition(*COUNTY_KEY)
+    colocated = fan_out(county_buckets(buckets).select(*BUCKET_KEY, *COUNTS), *COUNTY_KEY)
     counts = _in_every_slice(colocated).groupBy(*BUCKET_KEY).agg(*summed_counts())
     return counts.withColumn("turnout", clamp(turnout_rate()))
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymap.session import shuffle_partitions
+
 _GRID_BANDS = 16
 
 
@@ -21,7 +23,15 @@ def sum_by_key(key: Sequence[str], *tables: DataFrame) -> DataFrame:
 
 def is_complete(key: Sequence[str]) -> Column:
     """Whether no column of the key is null, which is when an equi-join would match it."""
-    return reduce(Column.__and__, (F.col(name).isNotNull() for name in key))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
+
+
+def fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by key at full width, ahead of a step that multiplies rows.
+
+    Left alone, Spark would size the partitions by the small input instead of the large output.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
 def complete_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
@@ -39,4 +49,5 @@ def complete_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
 
     tiled_rows = rows.select("*", own_band(rows).alias("_row_band"), every_band().alias("_column_band"))
     tiled_columns = columns.select("*", every_band().alias("_row_band"), own_band(columns).alias("_column_band"))
-    return tiled_rows.join(tiled_columns, ["_row_band", "_column_band"]).drop("_row_band", "_column_band")
+    tile = ["_row_band", "_column_band"]
+    return fan_out(tiled_rows, *tile).join(tiled_columns, tile).drop(*tile)

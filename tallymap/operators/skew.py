@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.rates import or_zero
-from tallymap.session import ship_with_tasks
+from tallymap.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -49,7 +49,7 @@ def salted_join(
     if not hot:
         return skewed.join(other, key, how)
 
-    shards = max(_MIN_SHARDS, int(skewed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shards = max(_MIN_SHARDS, shuffle_partitions(skewed.sparkSession))
     is_hot = F.col(key).isin(hot).eqNullSafe(True)
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *skewed.columns), F.lit(shards))
     spread = skewed.withColumns({"_shard": F.when(is_hot, salt).otherwise(0).cast("int"), "_found": F.lit(True)})

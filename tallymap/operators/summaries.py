@@ -34,16 +34,16 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     One pass fills a fixed-size frequent-items sketch. Estimates never fall short and exceed the true
     count by less than half of `share` of all rows, so a value slightly below `share` may be reported.
     """
-    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(math.ceil(8 / share)))
+    tracked = F.lit(math.ceil(8 / share))
     partial = (
-        rows.where(F.col(column).isNotNull())
+        rows.dropna(subset=column)
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("row_count"))
+        .agg(F.call_function("approx_top_k_accumulate", column, tracked).alias("sketch"), F.count("*").alias("seen"))
     )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(math.ceil(8 / share))).alias("sketch"),
-        F.sum("row_count").alias("total_rows"),
+    # Grouping by a constant gives no row for no input, where the combining aggregate would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("seen").alias("total_rows")
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
     estimates = merged.select(F.inline(top).alias("value", "estimated_rows"), "total_rows")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.bitsets import bit_pattern, first_member, has_bit
-from tallymap.functions.dates import iso_year, label_to_date, label_to_iso
+from tallymap.functions.dates import is_date, iso_year, label_to_iso
 from tallymap.functions.demographics import age_in, plausible_age
 from tallymap.functions.rates import summed_counts, turnout_rate
 from tallymap.functions.text import compound_key, fold, has_text
@@ -26,7 +26,7 @@ LARGEST_HOUSEHOLD_CLASS = 6
 
 def with_eligibility(roster: DataFrame, calendar: Calendar) -> DataFrame:
     """Identified rows with a readable registration date, as `registered_on` and the position `eligible_from`."""
-    dated = identified(roster).where(label_to_date("registr_dt").isNotNull())
+    dated = identified(roster).where(is_date("registr_dt"))
     registered = dated.withColumn("registered_on", label_to_iso("registr_dt"))
     return registered.withColumn("eligible_from", calendar.first_position_from("registered_on"))
 
@@ -41,7 +41,7 @@ def _count_by(registrants: DataFrame, calendar: Calendar, groups: Sequence[Colum
     position = F.col("position")
     eligible = registrants.withColumn("position", calendar.each_position()).where(position >= F.col("eligible_from"))
     counts = eligible.groupBy(position, *groups).agg(
-        F.sum("copies").alias("registered_count"), _copies_where(has_bit("voted_in", position)).alias("voted_count"), *extra
+        F.sum("copies").alias("registered_count"), _copies_where(has_bit("voted_in", "position")).alias("voted_count"), *extra
     )
     return counts.select(calendar.date_at(position).alias("election_date"), *counts.columns[1:])
 

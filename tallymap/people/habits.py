@@ -31,7 +31,7 @@ def retention(history: DataFrame, calendar: Calendar) -> DataFrame:
     vector of overlaps, so no pair of votes is ever formed.
     """
     patterns = participation(history, calendar).groupBy("voted_in").agg(F.count("*").alias("people"))
-    voted_earlier = patterns.withColumn("earlier", calendar.each_position()).where(has_bit("voted_in", F.col("earlier")))
+    voted_earlier = patterns.withColumn("earlier", calendar.each_position()).where(has_bit("voted_in", "earlier"))
     overlaps = (F.sum(F.col("people") * has_bit("voted_in", later).cast("int")) for later in range(len(calendar)))
     vectors = voted_earlier.groupBy("earlier").agg(
         F.sum("people").alias("earlier_voters"), F.array(*overlaps).cast("array<bigint>").alias("overlaps")

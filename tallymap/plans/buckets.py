@@ -5,6 +5,8 @@ the voter's registration. Both sides stay unaggregated, as rows of bucket key an
 aggregate lines them up.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,16 +31,25 @@ def counts_registrations() -> Column:
     return F.lower("stats_type").eqNullSafe("voter")
 
 
+def _registration_rows(stats: DataFrame, calendar: Calendar | None) -> DataFrame:
+    if calendar is None:
+        rows = stats.where(is_dated_stats_file("file_name") & is_for_own_election())
+        election_date = label_to_iso("election_date_raw")
+    else:
+        position = calendar.position_of_file("file_name")
+        listed = stats.where(F.col("file_name").isin(calendar.stats_files))
+        rows = listed.where(F.col("election_date_raw").eqNullSafe(calendar.label_at(position)))
+        election_date = calendar.date_at(position)
+    counts = {"election_date": election_date, "registered_count": to_integer("total_voters")}
+    return rows.where(counts_registrations()).withColumns(counts)
+
+
 def counted_stats(stats: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """The statistics rows that make up denominators, with `election_date` and `registered_count`.
 
     Without a calendar, every correctly named file counts. Zero and negative counts stay.
     """
-    in_scope = is_dated_stats_file("file_name") if calendar is None else F.col("file_name").isin(calendar.stats_files)
-    counted = stats.where(in_scope & is_for_own_election() & counts_registrations()).withColumns(
-        {"election_date": label_to_iso("election_date_raw"), "registered_count": to_integer("total_voters")}
-    )
-    return counted.where(F.col("registered_count").isNotNull())
+    return _registration_rows(stats, calendar).dropna(subset="registered_count")
 
 
 def newest_counted(stats: DataFrame, calendar: Calendar) -> Calendar:
@@ -47,9 +58,9 @@ def newest_counted(stats: DataFrame, calendar: Calendar) -> Calendar:
     return next((one for one in candidates if not counted_stats(stats, one).isEmpty()), Calendar([]))
 
 
-def registration_counts(stats: DataFrame, calendar: Calendar) -> DataFrame:
-    """Rows of bucket key and `registered_count`, not yet summed."""
-    return counted_stats(stats, calendar).select(*BUCKET_KEY, "registered_count")
+def registration_counts(stats: DataFrame, calendar: Calendar, key: Sequence[str] = BUCKET_KEY) -> DataFrame:
+    """Rows of key and `registered_count`, not yet summed. An unreadable count is null, which a sum ignores."""
+    return _registration_rows(stats, calendar).select(*key, "registered_count")
 
 
 def bucket_votes(profiles: DataFrame, calendar: Calendar, applies: Column | None = None) -> DataFrame:
@@ -57,13 +68,13 @@ def bucket_votes(profiles: DataFrame, calendar: Calendar, applies: Column | None
 
     `applies` may restrict a profile to some values of `position`. Profiles without county count nowhere.
     """
-    position = F.col("position")
-    votes = profiles.where(F.col("county_desc").isNotNull()).withColumn("position", calendar.each_position())
-    return votes.where(has_bit("voted_in", position) & (True if applies is None else applies)).select(
-        calendar.date_at(position).alias("election_date"),
+    chances = profiles.dropna(subset="county_desc").withColumn("position", calendar.each_position())
+    votes = chances.where(has_bit("voted_in", "position"))
+    return (votes if applies is None else votes.where(applies)).select(
+        calendar.date_at("position").alias("election_date"),
         "county_desc",
         *PERSON_CODES,
-        age_group(age_in(calendar.year_at(position), F.col("birth_year"))).alias("age_group"),
+        age_group(age_in(calendar.year_at("position"), F.col("birth_year"))).alias("age_group"),
         F.col("copies").alias("voted_count"),
     )
 
@@ -78,7 +89,7 @@ def bucket_ledger(registrations: DataFrame, votes: DataFrame) -> DataFrame:
     return sum_by_key(BUCKET_KEY, registrations, votes)
 
 
-def ledger_turnout(ledger: DataFrame, key: tuple[str, ...] = BUCKET_KEY) -> DataFrame:
+def ledger_turnout(ledger: DataFrame, key: Sequence[str] = BUCKET_KEY) -> DataFrame:
     """Turnout for a ledger's keys that have a denominator. A key with a null part gets no votes."""
     matched_votes = or_zero(F.when(is_complete(key), F.col("voted_count")))
     registered = ledger.where(F.col("registered_count").isNotNull())

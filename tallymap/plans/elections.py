@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.errors import InputError
-from tallymap.functions.dates import label_to_date, label_to_iso
-from tallymap.functions.text import is_data
+from tallymap.functions.dates import iso_day
+from tallymap.functions.text import is_data, literal_array
 from tallymap.schemas import ANY_STATS_FILE, DATED_STATS_FILE, STATS_FILE_PREFIX, STATS_FILE_SUFFIX
 from tallymap.session import literal_table
 
@@ -82,7 +82,7 @@ class Calendar:
     def from_history(cls, history: DataFrame) -> "Calendar":
         """The real calendar days on which anyone has a vote."""
         labels = history.groupBy("election_lbl").agg(F.bool_or(is_data("ncid")).alias("has_voter"))
-        day = F.when(F.col("has_voter") & label_to_date("election_lbl").isNotNull(), label_to_iso("election_lbl"))
+        day = F.when(F.col("has_voter"), iso_day("election_lbl"))
         return cls(Election(date) for (date,) in labels.select(day.alias("day")).dropna().collect())
 
     def __len__(self) -> int:
@@ -98,34 +98,38 @@ class Calendar:
         """One row with `election_date` per election."""
         return literal_table(spark, zip(self.dates), "election_date string")
 
-    def position_of(self, label: Column | str) -> Column:
+    def position_of_label(self, field: str) -> Column:
         """The position of the election with exactly this label, or -1."""
-        return (F.array_position(_texts(self.labels), _column(label)) - 1).cast("int")
+        return _position_in(self.labels, field)
 
-    def first_position_from(self, iso_day: Column | str) -> Column:
+    def position_of_file(self, field: str) -> Column:
+        """The position of the election with this statistics file, or -1."""
+        return _position_in(self.stats_files, field)
+
+    def first_position_from(self, field: str) -> Column:
         """The position of the first election on or after a `YYYY-MM-DD` day; the list's length if none is."""
-        tests = (F.when(_column(iso_day) <= date, position) for position, date in enumerate(self.dates))
-        return F.coalesce(*tests, F.lit(len(self)))
+        cases = " ".join(f"WHEN {field} <= '{date}' THEN {position}" for position, date in enumerate(self.dates))
+        return F.expr(f"CASE {cases} ELSE {len(self)} END") if cases else F.lit(0)
 
     def each_position(self) -> Column:
         """A generator that repeats a row once per election."""
-        return F.explode(F.slice(F.sequence(F.lit(0), F.lit(len(self))), 1, len(self)))
+        return F.explode(literal_array(range(len(self)), "int"))
 
     def date_at(self, position: Column | str) -> Column:
         """The date of the election at a position; null outside the list."""
-        return F.get(_texts(self.dates), position)
+        return F.get(literal_array(self.dates, "string"), position)
+
+    def label_at(self, position: Column | str) -> Column:
+        """The label of the election at a position; null outside the list."""
+        return F.get(literal_array(self.labels, "string"), position)
 
     def year_at(self, position: Column | str) -> Column:
         """The year of the election at a position; null outside the list."""
-        return F.get(F.lit([election.year for election in self]).cast("array<int>"), position)
-
-
-def _texts(values: list[str]) -> Column:
-    return F.lit(values).cast("array<string>")
+        return F.get(literal_array((election.year for election in self), "int"), position)
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _position_in(values: Sequence[str], field: str) -> Column:
+    return (F.array_position(literal_array(values, "string"), F.col(field)) - 1).cast("int")
 
 
 def is_stats_file(field: str) -> Column:
@@ -140,9 +144,8 @@ def is_dated_stats_file(field: str) -> Column:
 
 def stats_file_label(field: str) -> Column:
     """The `MM/DD/YYYY` label in a file name that is known to be dated."""
-    start, slash = len(STATS_FILE_PREFIX) + 1, F.lit("/")
-    year, month, day = (F.substring(field, start + skip, size) for skip, size in ((0, 4), (4, 2), (6, 2)))
-    return F.concat(month, slash, day, slash, year)
+    digits = F.substring(field, len(STATS_FILE_PREFIX) + 1, 8)
+    return F.regexp_replace(digits, "(....)(..)(..)", "$2/$3/$1")
 
 
 def require_stats_files(file_names: Sequence[str], location: str) -> None:

@@ -13,7 +13,7 @@ from tallymap.schemas import BUCKET_KEY
 def registered_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denominators: precinct registration counts summed per election, county and demographic group."""
     data = Dataset(spark, data_dir)
-    return sum_by_key(BUCKET_KEY, registration_counts(data.stats, data.listed_elections))
+    return sum_by_key(BUCKET_KEY, registration_counts(data.stats, data.listed_elections)).dropna(subset="registered_count")
 
 
 def election_voters(spark: SparkSession, data_dir: str) -> DataFrame:

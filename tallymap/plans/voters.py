@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.bitsets import collect_bits
-from tallymap.functions.dates import iso_year, label_to_date, label_to_iso
+from tallymap.functions.dates import is_date, iso_year, label_to_iso
 from tallymap.functions.demographics import age_group, age_in
 from tallymap.functions.text import is_data, to_integer
 from tallymap.operators.skew import salted_join
@@ -23,18 +23,16 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where(is_data("ncid"))
 
 
-def _with_election_date(records: DataFrame) -> DataFrame:
-    return records.withColumn("election_date", label_to_iso("election_lbl"))
-
-
 def listed_records(history: DataFrame, calendar: Calendar) -> DataFrame:
-    """Identified voting records whose label is exactly that of a calendar election, with `election_date`."""
-    return _with_election_date(identified(history.where(F.col("election_lbl").isin(calendar.labels))))
+    """Identified voting records labelled exactly as a calendar election, with `position` and `election_date`."""
+    listed = identified(history.where(F.col("election_lbl").isin(calendar.labels)))
+    position = calendar.position_of_label("election_lbl")
+    return listed.withColumns({"position": position, "election_date": calendar.date_at(position)})
 
 
 def dated_records(history: DataFrame) -> DataFrame:
     """Identified voting records whose label is any real day written `MM/DD/YYYY`, with `election_date`."""
-    return _with_election_date(identified(history.where(label_to_date("election_lbl").isNotNull())))
+    return identified(history.where(is_date("election_lbl"))).withColumn("election_date", label_to_iso("election_lbl"))
 
 
 def distinct_voters(history: DataFrame, calendar: Calendar) -> DataFrame:
@@ -51,8 +49,8 @@ def participation(history: DataFrame, calendar: Calendar) -> DataFrame:
     This deduplicates all elections in one shuffle and leaves the rows partitioned by `ncid`, so a join
     to the roster does not move history again.
     """
-    votes = listed_records(history, calendar).select("ncid", calendar.position_of("election_lbl").alias("position"))
-    return votes.groupBy("ncid").agg(collect_bits(F.col("position"), len(calendar)).alias("voted_in"))
+    people = listed_records(history, calendar).groupBy("ncid")
+    return people.agg(collect_bits("position", len(calendar)).alias("voted_in"))
 
 
 def birth_year() -> Column:
@@ -66,8 +64,8 @@ def roster_profiles(roster: DataFrame, fields: Sequence[str] = PROFILE_FIELDS) -
     Repeated ids count once per row in every result. Carrying them as a weight keeps a much-repeated id
     from swamping one task of the join.
     """
-    typed = identified(roster).withColumn("birth_year", birth_year()) if "birth_year" in fields else identified(roster)
-    return typed.groupBy("ncid", *fields).agg(F.count("*").alias("copies"))
+    values = (birth_year().alias(field) if field == "birth_year" else field for field in fields)
+    return identified(roster).select("ncid", *values).groupBy("ncid", *fields).agg(F.count("*").alias("copies"))
 
 
 def attach_registrations(voters: DataFrame, roster: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.errors import InputError
+from tallymap.schemas import text_columns
 from tallymap.session import literal_table
 from tallymap.sources import files
 
@@ -22,7 +23,7 @@ MAX_LINE_BYTES = 10_000_000
 # A line has the first of these classes that fits.
 LINE_CLASSES = ("empty", "oversize", "undecodable", "short", "wide", "good")
 
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+FILE_KEY = ("folder", "file_name")
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -31,32 +32,34 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
-def _url_decoded(name: Column) -> Column:
-    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+def _evaluated_once(value: Column) -> Column:
+    """The value as a one-row generator, so that later filters are not pushed below it to compute it again."""
+    return F.explode(F.array(value))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    def path_segment(from_end: int) -> Column:
-        return F.substring_index(F.substring_index("_metadata.file_path", "/", -from_end), "/", 1)
+def _with_origin(text: DataFrame, origin: Sequence[str]) -> DataFrame:
+    lines = text.select(F.col("value").alias("line"), "_metadata.file_path", F.col("_metadata.file_name").alias("leaf"))
+    for column in origin:
+        depth = len(FILE_KEY) - FILE_KEY.index(column)
+        tail = F.expr(f"substring_index(file_path, '/', -{depth} - int(startswith(leaf, 'part-')))")
+        decoded = F.expr("if(contains(segment, '%'), url_decode(replace(segment, '+', '%2B')), segment)")
+        lines = lines.withColumn("segment", _evaluated_once(F.substring_index(tail, "/", 1))).withColumn(column, decoded)
+    return lines.select(*origin, "line")
 
-    is_part = F.col("_metadata.file_name").startswith("part-")
-    return text.select(
-        _url_decoded(F.when(is_part, path_segment(3)).otherwise(path_segment(2))).alias("folder"),
-        _url_decoded(F.when(is_part, path_segment(2)).otherwise(path_segment(1))).alias("file_name"),
-        without_carriage_return(F.col("value")).alias("line"),
-    )
 
+def read_lines(spark: SparkSession, pattern: str, origin: Sequence[str] = FILE_KEY) -> DataFrame:
+    """Every `line` of the files that match a path or glob, with the wanted parts of `FILE_KEY`.
 
-def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """`folder`, `file_name` and `line` of every line in the files that match a path or glob pattern."""
+    Lines may end in LF or CRLF.
+    """
     if not files.exists(spark, pattern):
-        return literal_table(spark, [], "folder string, file_name string, line string")
-    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(pattern))
+        return literal_table(spark, [], text_columns([*origin, "line"]))
+    return _with_origin(spark.read.text(pattern, recursiveFileLookup=True), origin)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_lines`, as a stream of the files that land in a folder."""
-    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS).text(folder))
+    """`file_name` and `line` of the files that land in a folder, as a stream."""
+    return _with_origin(spark.readStream.text(folder, recursiveFileLookup=True), ["file_name"])
 
 
 def skip_reason(max_line_bytes: int | None = MAX_LINE_BYTES) -> Column:
@@ -83,11 +86,9 @@ def malformation(layout: Sequence[str]) -> Column:
 def split_fields(lines: DataFrame, layout: Sequence[str], fields: Sequence[str] | None = None) -> DataFrame:
     """Replace `line` by the wanted fields of a layout. Every tab splits; missing and empty fields are null."""
     positions = {field: layout.index(field) for field in fields or layout}
-    cells = F.split("line", "\t", max(positions.values()) + 2)
-    # A generator keeps later filters from being pushed below the split and repeating it.
-    split = lines.withColumn("cells", F.explode(F.array(cells)))
-    values = {field: F.nullif(F.get("cells", position), F.lit("")) for field, position in positions.items()}
-    return split.withColumns(values).drop("line", "cells")
+    split = lines.withColumn("cells", _evaluated_once(F.split("line", "\t", max(positions.values()) + 2)))
+    values = (f"nullif(get(cells, {position}), '') AS {field}" for field, position in positions.items())
+    return split.selectExpr("* EXCEPT (line, cells)", *values)
 
 
 def parse_tolerantly(

@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymap.errors import InputError
 from tallymap.schemas import STATS_FIELDS
 from tallymap.sources import files
 
@@ -31,7 +32,7 @@ def _move_partitions(spark: SparkSession, source: str, target: str, columns: Seq
 
 def _child(folder: str, name: str) -> str:
     if "/" in name or name in ("", ".", ".."):
-        raise ValueError(f"{name!r} is not a plain file or folder name")
+        raise InputError(f"{name!r} is not a plain file or folder name.")
     return f"{folder}/{name}"
 
 

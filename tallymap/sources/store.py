@@ -118,9 +118,12 @@ class StoredTable(Output):
         it is still computed, as the stream's state requires, but not merged again.
         """
         changes, current = materialize(changes), self.require()
-        stored = self._rows(current)
-        if batch_id is not None and batch_id == current.note["batch_id"]:
-            return stored
+        stored, last_batch = self._rows(current), current.note["batch_id"]
+        if batch_id is not None and last_batch is not None:
+            if batch_id < last_batch:
+                raise InputError(f"{self.path} already holds batch {last_batch}; the stream has lost its checkpoint.")
+            if batch_id == last_batch:
+                return stored
         if self.partition_by is None:
             return self.replace(combine(stored, changes), batch_id)
         touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]

@@ -1,13 +1,14 @@
 """Reading landing folders as streams, and running a stream job continuously or until it has caught up."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymap.schemas import TABLE_SCHEMAS
+from tallymap.session import default_settings
 from tallymap.sources.store import Store
 from tallymap.sources.tables import clean_fields
 
@@ -22,6 +23,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_starting = threading.Lock()
+
 
 def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The cleaned rows of the Parquet files that land in a folder, under a source table's declared schema."""
@@ -29,18 +32,6 @@ def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return clean_fields(reader.parquet(folder))
 
 
-@contextmanager
-def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that maintains a table in a store. `result` reads that table as it stands."""
@@ -50,11 +41,16 @@ class StreamJob:
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
+    @property
+    def checkpoint(self) -> str:
+        """Where Spark keeps the job's progress and state."""
+        return f"{self.store.root}/{self.name}_checkpoint"
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start from the job's checkpoint with a Spark trigger, such as `processingTime="1 minute"`."""
-        checkpoint = f"{self.store.root}/{self.name}_checkpoint"
-        with _with_defaults(self.store.spark, STREAM_SETTINGS):
-            return self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        # A stream copies the session's settings when it starts, so they are only needed for that moment.
+        with _starting, default_settings(self.store.spark, STREAM_SETTINGS):
+            return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process everything that has landed since the last run, then stop."""

@@ -33,10 +33,17 @@ LEVELS = {"first_name": 3, "middle_name": 2, "last_name": 2, "birth_year": 2, "a
 # The fields in which housemates agree only by chance.
 _PERSONAL_FIELDS = ("first_name", "middle_name", "birth_year")
 
-# First guesses of how often each kind of pair agrees in a field beyond chance. They only seed the fit.
+# First guesses of how often each kind of pair reaches each level above 0 beyond chance. They only seed the fit.
 _SEED_AGREEMENT = {
-    "person": {"first_name": 0.9, "middle_name": 0.7, "last_name": 0.9, "birth_year": 0.95, "address": 0.5, "phone": 0.4},
-    "housemates": {"last_name": 0.7, "address": 0.99, "phone": 0.2},
+    "person": {
+        "first_name": [0.1, 0.8],
+        "middle_name": [0.7],
+        "last_name": [0.9],
+        "birth_year": [0.95],
+        "address": [0.5],
+        "phone": [0.4],
+    },
+    "housemates": {"last_name": [0.7], "address": [0.99], "phone": [0.2]},
     "strangers": {},
 }
 _EM_ITERATIONS = 200
@@ -109,14 +116,18 @@ def count_patterns(shared: DataFrame) -> np.ndarray:
     return exactly.ravel().astype(float).clip(min=0)
 
 
+def _seed_rates(field: str, by_chance: np.ndarray) -> np.ndarray:
+    """Per kind of pair, the first guess of how its pairs divide over a field's levels."""
+    nothing = [0.0] * (LEVELS[field] - 1)
+    beyond = np.array([[0.0, *agreement.get(field, nothing)] for agreement in _SEED_AGREEMENT.values()])
+    return beyond + (1 - beyond.sum(axis=1, keepdims=True)) * by_chance
+
+
 def fit_mixture(pairs: np.ndarray, record_count: int) -> LinkageModel:
     """Expectation-maximization over the pattern counts, with fields independent within each kind of pair."""
     at_level = [np.eye(levels)[_PATTERNS[:, place]] for place, levels in enumerate(LEVELS.values())]
-    seeds = []
-    for field, indicator in zip(LEVELS, at_level, strict=True):
-        by_chance = (pairs + 1) @ indicator / (pairs + 1).sum()
-        beyond = np.array([[agreement.get(field, 0.0)] for agreement in _SEED_AGREEMENT.values()])
-        seeds.append((1 - beyond) * by_chance + beyond * np.eye(LEVELS[field])[-1])
+    overall = (pairs + 1) / (pairs + 1).sum()
+    seeds = [_seed_rates(field, overall @ indicator) for field, indicator in zip(LEVELS, at_level, strict=True)]
 
     sizes, rates = np.array([0.01 * record_count, record_count, pairs.sum()]) + 1, seeds
     for _ in range(_EM_ITERATIONS):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.demographics import ALL, code_label
 from tallymap.functions.text import trim_to_null
-from tallymap.schemas import CODES
+from tallymap.schemas import CODES, SLICE_KEY
 
 # What the election filter shows before any data has been built.
 PLACEHOLDER_ELECTION = "2025-11-04"
@@ -13,7 +13,7 @@ PLACEHOLDER_ELECTION = "2025-11-04"
 
 def code_choices(buckets: DataFrame) -> DataFrame:
     """Per election and dimension, `All` at position 0 and then the values that occur, with their labels."""
-    values = buckets.unpivot("election_date", list(CODES), "dimension", "code").distinct()
+    values = buckets.select(*SLICE_KEY).distinct().unpivot("election_date", list(CODES), "dimension", "code")
 
     # Null stands for the `All` entry, which every list has and which sorts first.
     entry = F.explode(F.array(F.lit(None), trim_to_null("code")))
@@ -31,8 +31,9 @@ def code_choices(buckets: DataFrame) -> DataFrame:
 
 def election_choices(buckets: DataFrame, wanted: str | None = None) -> DataFrame:
     """The elections with data, newest first. The wanted one is `selected` if it is there, else the newest."""
-    found = F.sort_array(F.collect_set("election_date"), asc=False)
-    offered = buckets.agg(F.when(F.size(found) > 0, found).otherwise(F.lit([PLACEHOLDER_ELECTION])).alias("dates"))
+    found = F.sort_array(F.collect_list("election_date"), asc=False)
+    dates = F.when(F.size(found) > 0, found).otherwise(F.lit([PLACEHOLDER_ELECTION]))
+    offered = buckets.select("election_date").distinct().agg(dates.alias("dates"))
     wanted_date = F.lit(wanted).cast("string")
     shown = F.when(F.array_contains("dates", wanted_date), wanted_date).otherwise(F.get("dates", 0))
     return offered.select("dates", F.posexplode("dates").alias("place", "election_date")).select(

@@ -26,6 +26,13 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Rows of short codes compress to a few bytes each, so Spark's size floors would leave millions of them to
+# one task while other cores idle. These settings change only how work is divided.
+PARALLELISM_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Sizing (memory, shuffle partitions) is left to `spark-submit`."""
@@ -33,16 +40,22 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings that the session does not have already."""
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session does not have already, and return their names."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like `apply_defaults`, for the length of a block."""
+    applied = apply_defaults(spark, defaults)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
@@ -86,9 +99,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be given as text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A typed, possibly empty table of a few rows whose exact size the planner knows."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = as_struct(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 

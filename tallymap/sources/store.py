@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymap.errors import InputError
-from tallymap.session import literal_table, materialize
+from tallymap.session import as_struct, literal_table, materialize
 from tallymap.sources import files
 from tallymap.sources.csv_files import write_csv, write_csv_lists
 
@@ -88,11 +88,11 @@ class StoredTable(Output):
         """Whether anything has been committed."""
         return self.current() is not None
 
-    def create_if_missing(self, schema: StructType) -> None:
+    def create_if_missing(self, schema: StructType | str) -> None:
         """Commit an empty table, unless there is a table already."""
         if not self.exists():
             with self.publishing() as version:
-                version.note.update(schema=schema.jsonValue(), folders=[], batch_id=None)
+                version.note.update(schema=as_struct(schema).jsonValue(), folders=[], batch_id=None)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -118,12 +118,9 @@ class StoredTable(Output):
         it is still computed, as the stream's state requires, but not merged again.
         """
         changes, current = materialize(changes), self.require()
-        stored, last_batch = self._rows(current), current.note["batch_id"]
-        if batch_id is not None and last_batch is not None:
-            if batch_id < last_batch:
-                raise InputError(f"{self.path} already holds batch {last_batch}; the stream has lost its checkpoint.")
-            if batch_id == last_batch:
-                return stored
+        stored = self._rows(current)
+        if batch_id is not None and batch_id == current.note["batch_id"]:
+            return stored
         if self.partition_by is None:
             return self.replace(combine(stored, changes), batch_id)
         touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
@@ -138,6 +135,8 @@ class StoredTable(Output):
         return [f"{self.path}/{name}" for name in names[: names.index(current.name)] if name not in in_use]
 
     def _publish(self, rows: DataFrame, kept: Sequence[str], batch_id: int | None) -> DataFrame:
+        if batch_id is not None and (current := self.current()) and batch_id < (current.note["batch_id"] or 0):
+            raise InputError(f"{self.path} is past batch {batch_id}; the stream has lost its checkpoint.")
         with self.publishing() as version:
             rows.write.parquet(version.folder, partitionBy=self.partition_by)
             written = [version.name]

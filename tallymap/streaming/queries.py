@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymap.plans.dataset import Dataset, query_store
 from tallymap.sources.layout import write_stats_files
-from tallymap.streaming import registrations, uploads, votes
+from tallymap.streaming import newcomers, registrations, uploads, votes
 from tallymap.streaming.replay import Feed, replay
 from tallymap.streaming.runner import stream_table
 
@@ -59,4 +59,4 @@ def stream_new_registrant_ballots(spark: SparkSession, data_dir: str, within_day
     data, store = Dataset(spark, data_dir), query_store(spark, "stream_new_registrant_ballots")
     history_feed, history = _replayed(data, "vote_history", "ncid", "election_lbl", "loaded_at")
     change_feed, changes = _replayed(data, "roster_changes", "ncid", "change_id", "change_type", "changed_at")
-    return replay(registrations.new_registrants_job(store, history, changes, within_days), history_feed, change_feed)
+    return replay(newcomers.new_registrants_job(store, history, changes, within_days), history_feed, change_feed)

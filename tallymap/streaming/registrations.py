@@ -1,20 +1,19 @@
-"""Registrations as they change: published totals, live counts and ballots of people who have just joined."""
+"""Registration counts kept current: the published totals as their files land, and live counts from the log."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.functions.dates import MICROS_PER_DAY, epoch_period
 from tallymap.operators.reshape import sum_by_key
-from tallymap.operators.skew import drop_nearby_repeats
 from tallymap.plans.buckets import counted_stats
 from tallymap.plans.changes import is_registered, last_changes
 from tallymap.plans.elections import is_dated_stats_file
-from tallymap.plans.voters import dated_records, identified
-from tallymap.schemas import COUNTY_KEY, STATS_FIELDS
+from tallymap.plans.voters import identified
+from tallymap.schemas import COUNTY_KEY, STATS_FIELDS, text_columns
 from tallymap.session import materialize, run_together
 from tallymap.sources.delimited import parse_strictly, stream_lines
 from tallymap.sources.store import Store
 from tallymap.sources.tables import clean_fields
+from tallymap.streaming.batch_log import BatchLog
 from tallymap.streaming.runner import StreamJob
 
 # The log of people's states is rewritten to one row per person after this many batches.
@@ -22,32 +21,39 @@ COMPACTION_INTERVAL = 50
 
 _GROUP = ("county_desc", "party_cd")
 _STATE = ("changed_at", "change_id", "change_type", *_GROUP)
-_MATCH_KEY = ("change_id", "election_date", "ncid", "registered_at")
+
+
+def _upsert_totals(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    same_county = [F.col(f"stored.{column}").eqNullSafe(F.col(f"changed.{column}")) for column in COUNTY_KEY]
+    return stored.alias("stored").join(changed.alias("changed"), same_county, "left_anti").unionByName(changed)
 
 
 def stats_totals_job(store: Store, stats_folder: str) -> StreamJob:
     """Keep `county_registrations` current as statistics files land. A malformed file stops the job."""
     lines = stream_lines(store.spark, stats_folder).where(is_dated_stats_file("file_name"))
-    counted = counted_stats(clean_fields(parse_strictly(lines, STATS_FIELDS)))
-    totals = counted.groupBy(*COUNTY_KEY).agg(F.count("*").alias("row_count"), F.sum("registered_count").alias("registered_count"))
+    totals = (
+        counted_stats(clean_fields(parse_strictly(lines, STATS_FIELDS)))
+        .groupBy(*COUNTY_KEY)
+        .agg(F.count("*").alias("row_count"), F.sum("registered_count").alias("registered_count"))
+    )
     table = store.table("county_registrations")
     table.create_if_missing(totals.schema)
 
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        old, new = stored.alias("old"), changed.alias("new")
-        same_county = [F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in COUNTY_KEY]
-        return old.join(new, same_county, "left_anti").unionByName(changed)
+    def store_batch(changed: DataFrame, batch_id: int) -> None:
+        table.merge(changed, _upsert_totals, batch_id)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: table.merge(batch, upsert, batch_id))
+    writer = totals.writeStream.outputMode("update").foreachBatch(store_batch)
     return StreamJob(store, "county_registrations", writer, table.read)
 
 
 def _transitions(states: DataFrame, changes: DataFrame) -> DataFrame:
     """The people whose last change is among `changes`, with their state `before` and `after`."""
-    known = states.join(changes.select("ncid").distinct(), "ncid", "left_semi")
+    known = states.join(changes.select("ncid").distinct(), "ncid", "left_semi").withColumn("known", F.lit(True))
     state = F.struct(*_STATE)
-    people = known.unionByName(changes, allowMissingColumns=True).groupBy("ncid").agg(
-        F.max(F.when(F.col("batch_id").isNotNull(), state)).alias("before"), F.max(state).alias("after")
+    people = (
+        known.unionByName(changes, allowMissingColumns=True)
+        .groupBy("ncid")
+        .agg(F.max(F.when(F.col("known"), state)).alias("before"), F.max(state).alias("after"))
     )
     return people.where(~F.col("after.change_id").eqNullSafe(F.col("before.change_id")))
 
@@ -72,56 +78,18 @@ def counts_job(store: Store, changes: DataFrame, compaction_interval: int = COMP
     their new states there. Removals are kept too, so that an older change cannot revive someone.
     """
     changes = identified(changes).select("ncid", *_STATE)
-    states, counts = store.table("registration_states", partition_by="batch_id"), store.table("registration_counts")
-    states.create_if_missing(changes.withColumn("batch_id", F.lit(0).cast("bigint")).schema)
-    counts.create_if_missing(changes.select(*_GROUP, F.lit(0).cast("bigint").alias("registered_count")).schema)
+    states = BatchLog(store, "registration_states", changes.schema)
+    counts = store.table("registration_counts")
+    counts.create_if_missing(f"{text_columns(_GROUP)}, registered_count bigint")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # Reading only earlier batches lets a replayed batch find the same transitions again.
-        earlier = states.read().where(F.col("batch_id") < batch_id)
         if batch_id and batch_id % compaction_interval == 0:
-            earlier = states.replace(last_changes(earlier).withColumn("batch_id", F.lit(batch_id - 1).cast("bigint")))
-        transitions = materialize(_transitions(earlier, batch))
-        new_states = transitions.select("ncid", "after.*", F.lit(batch_id).cast("bigint").alias("batch_id"))
+            states.compact(last_changes(states.before(batch_id)), batch_id)
+        transitions = materialize(_transitions(states.before(batch_id), batch))
         run_together(
             store.spark,
-            lambda: states.replace_partitions(new_states, [batch_id]),
+            lambda: states.append(transitions.select("ncid", "after.*"), batch_id),
             lambda: counts.merge(_count_changes(transitions), _add_counts, batch_id),
         )
 
     return StreamJob(store, "registration_counts", changes.writeStream.foreachBatch(apply_batch), counts.read)
-
-
-def _ballots_soon_after_joining(history: DataFrame, changes: DataFrame, within_days: int) -> DataFrame:
-    """Every addition with each voting record of its person that arrived within `within_days` of it.
-
-    The join key includes a period of that length, so a record meets only the additions near it in time
-    and a busy id's state is spread over many keys.
-    """
-    additions = identified(changes).where(F.col("change_type") == "add")
-    additions = drop_nearby_repeats(additions.select("change_id", "ncid", F.col("changed_at").alias("registered_at")))
-    ballots = drop_nearby_repeats(dated_records(history).select("ncid", "election_date", "loaded_at"))
-
-    first_period = epoch_period("registered_at", within_days)
-    nearby = additions.withColumn("period", F.explode(F.array(first_period, first_period + 1))).join(
-        ballots.withColumn("period", epoch_period("loaded_at", within_days)), ["ncid", "period"]
-    )
-    waited = F.unix_micros("loaded_at") - F.unix_micros("registered_at")
-    matches = nearby.where(waited.between(0, within_days * MICROS_PER_DAY))
-    return matches.select(*_MATCH_KEY, F.col("loaded_at").alias("first_loaded_at"))
-
-
-def _earliest(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*_MATCH_KEY).agg(F.min("first_loaded_at").alias("first_loaded_at"))
-
-
-def new_registrants_job(store: Store, history: DataFrame, changes: DataFrame, within_days: int) -> StreamJob:
-    """Keep `new_registrant_ballots` current by joining the two streams; either side may arrive first."""
-    matches = _ballots_soon_after_joining(history, changes, within_days)
-    table = store.table("new_registrant_ballots", partition_by="election_date")
-    table.create_if_missing(matches.schema)
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_earliest(batch), lambda stored, found: _earliest(stored.unionByName(found)), batch_id)
-
-    return StreamJob(store, "new_registrant_ballots", matches.writeStream.foreachBatch(store_batch), table.read)

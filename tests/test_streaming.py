@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymap.plans.dataset import Dataset
 from tallymap.sources.layout import write_stats_files
 from tallymap.sql_specs import sql_spec
-from tallymap.streaming import registrations, uploads, votes
+from tallymap.streaming import newcomers, registrations, uploads, votes
 from tallymap.streaming.replay import DELIVERIES, Feed
 from tallymap.streaming.runner import STREAM_SETTINGS, stream_table
 from tests.support import assert_same_table, bag, run_duckdb, write_tables
@@ -29,7 +29,7 @@ JOBS = {
     ),
     "new_registrant_ballots": (
         ["vote_history", "roster_changes"],
-        lambda store, data, history, changes: registrations.new_registrants_job(store, history, changes, 45),
+        lambda store, data, history, changes: newcomers.new_registrants_job(store, history, changes, 45),
     ),
 }
 

@@ -27,12 +27,13 @@ def turnout_trend(buckets: DataFrame, running_elections: int = 3) -> DataFrame:
     """Each county's turnout, its change since the county's previous election, and a pooled running rate."""
     over_time = Window.partitionBy("county_desc").orderBy("election_date")
     recent = over_time.rowsBetween(1 - running_elections, Window.currentRow)
+    recent_registrations, recent_votes = (F.sum(count).over(recent) for count in COUNTS)
     rated = county_totals(buckets).withColumn("turnout", positive_turnout())
     return rated.withColumns(
         {
             "previous_election": F.lag("election_date").over(over_time),
             "turnout_change": F.col("turnout") - F.lag("turnout").over(over_time),
-            "running_turnout": positive_ratio(F.sum("voted_count").over(recent), F.sum("registered_count").over(recent)),
+            "running_turnout": positive_ratio(recent_votes, recent_registrations),
         }
     )
 

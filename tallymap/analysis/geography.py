@@ -17,7 +17,8 @@ def _junctions(features: DataFrame) -> DataFrame:
 
     A border of any number of points collapses to one row, and only a handful of counties can touch at once.
     """
-    points = features.where(F.col("county_key") != "").select("county_key", F.explode(ring_points("geometry")).alias("point"))
+    named = features.where(F.col("county_key") != "")
+    points = named.select("county_key", F.explode(ring_points("geometry")).alias("point"))
     located = points.select("county_key", F.get("point", 0).alias("lon"), F.get("point", 1).alias("lat")).dropna()
     meeting = located.groupBy("lon", "lat").agg(F.sort_array(F.collect_set("county_key")).alias("counties"))
     return meeting.where(F.size("counties") > 1).select("counties").distinct()
@@ -53,8 +54,9 @@ def low_regions(buckets: DataFrame, features: DataFrame, below: float) -> DataFr
     rated = county_totals(buckets).withColumns({"state_rate": state_rate, "node": compound_key(*COUNTY_KEY)})
     low = materialize(rated.where(positive_turnout() < below * F.col("state_rate")))
 
-    touching = _junctions(features).select(F.to_json("counties").alias("junction"), F.explode("counties").alias("county_desc"))
-    meetings = low.join(touching, "county_desc").select("node", compound_key("election_date", "junction").alias("meeting"))
+    touching = _junctions(features).withColumn("county_desc", F.explode("counties"))
+    meeting = compound_key("election_date", F.to_json("counties")).alias("meeting")
+    meetings = low.join(touching, "county_desc").select("node", meeting)
     regions = connected_components(link_to_anchors(meetings, "node", "meeting").select("node", "anchor"))
 
     placed = low.join(regions, "node", "left").withColumn("component", F.coalesce("component", "node"))

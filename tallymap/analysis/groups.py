@@ -23,7 +23,8 @@ def _margins(buckets: DataFrame, area: Sequence[str]) -> DataFrame:
 
 def turnout_gaps(buckets: DataFrame) -> DataFrame:
     """Each group's turnout in a county, that of the rest of the county, and the gap between them."""
-    rest = positive_ratio(F.col("all_voted") - F.col("voted_count"), F.col("all_registered") - F.col("registered_count"))
+    registered, voted = map(F.col, COUNTS)
+    rest = positive_ratio(F.col("all_voted") - voted, F.col("all_registered") - registered)
     groups = _margins(county_buckets(buckets), COUNTY_KEY).where(has_text("group_value"))
     rates = {"turnout": positive_turnout(), "rest_turnout": rest, "gap": positive_turnout() - rest}
     return groups.withColumns(rates).drop("all_registered", "all_voted")

@@ -38,7 +38,8 @@ def score_outliers(precincts: DataFrame, min_registered: int, threshold: float)
     rates = materialize(comparable.select(*PRECINCT_KEY, "turnout_rate"))
     deviation = F.col("turnout_rate") - F.col("median_rate")
     centred = with_group_median(rates, "election_date", "turnout_rate", "median_rate")
-    spread = with_group_median(materialize(centred.withColumn("distance", F.abs(deviation))), "election_date", "distance", "mad")
+    distances = materialize(centred.withColumn("distance", F.abs(deviation)))
+    spread = with_group_median(distances, "election_date", "distance", "mad")
     score = F.try_divide(_NORMAL_MAD * deviation, F.col("mad"))
     is_outlier = (F.abs(score) > threshold).eqNullSafe(True)
     return spread.select(*rates.columns, "median_rate", score.alias("score"), is_outlier.alias("is_outlier"))

@@ -50,7 +50,9 @@ def precinct_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
     return precincts.turnout_by_precinct(data.history, data.stats, data.listed_elections)
 
 
-def precinct_outliers(spark: SparkSession, data_dir: str, min_registered: int = 20, threshold: float = 3.5) -> DataFrame:
+def precinct_outliers(
+    spark: SparkSession, data_dir: str, min_registered: int = 20, threshold: float = 3.5
+) -> DataFrame:
     """Precincts whose turnout is so far from the election's norm that records may be missing or doubled."""
     return precincts.score_outliers(precinct_turnout(spark, data_dir), min_registered, threshold)
 

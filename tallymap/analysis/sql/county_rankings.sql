@@ -8,7 +8,8 @@ WITH sums AS (
 ), rated AS (
     SELECT *, least(1, voted_count / registered_count) AS turnout FROM sums WHERE registered_count >= 10
 ), ranked AS (
-    SELECT *, 'top' AS side, row_number() OVER (PARTITION BY election_date, party_cd ORDER BY turnout DESC, county_desc) AS place
+    SELECT *, 'top' AS side,
+        row_number() OVER (PARTITION BY election_date, party_cd ORDER BY turnout DESC, county_desc) AS place
     FROM rated
     UNION ALL
     SELECT *, 'bottom', row_number() OVER (PARTITION BY election_date, party_cd ORDER BY turnout, county_desc)

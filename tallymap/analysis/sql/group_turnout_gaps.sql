@@ -7,7 +7,8 @@ WITH sums AS (
 ), rated AS (
     SELECT sums.* RENAME (registered AS registered_count, votes AS voted_count),
         CASE WHEN registered > 0 THEN votes / registered END AS turnout,
-        CASE WHEN c.registered_count > registered THEN (c.voted_count - votes) / (c.registered_count - registered) END AS rest_turnout
+        CASE WHEN c.registered_count > registered
+            THEN (c.voted_count - votes) / (c.registered_count - registered) END AS rest_turnout
     FROM sums
     JOIN county_totals AS c USING (election_date, county_desc)
 )

@@ -1,6 +1,7 @@
 -- With a minimum of 10 registered.
 WITH pools AS (
-    SELECT election_date, county_desc, sum(registered_count)::BIGINT AS registered_count, sum(voted_count)::BIGINT AS voted_count
+    SELECT election_date, county_desc, sum(registered_count)::BIGINT AS registered_count,
+        sum(voted_count)::BIGINT AS voted_count
     FROM turnout_buckets
     WHERE registered_count < 10
     GROUP BY ALL

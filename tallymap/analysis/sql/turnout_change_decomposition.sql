@@ -2,7 +2,8 @@ WITH steps AS (
     SELECT election_date, lag(election_date) OVER (ORDER BY election_date) AS previous_election
     FROM (SELECT DISTINCT election_date FROM county_buckets)
 ), sums AS (
-    SELECT election_date, county_desc, party_cd, age_group, sum(registered_count) AS registered, sum(voted_count) AS votes
+    SELECT election_date, county_desc, party_cd, age_group, sum(registered_count) AS registered,
+        sum(voted_count) AS votes
     FROM county_buckets
     GROUP BY ALL
     HAVING registered > 0

@@ -1,13 +1,17 @@
-"""What the voting history holds: its labels, its election titles and votes reported by several counties."""
+"""What the voting history holds: labels, election titles, reporting speed and votes that need a second look."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.functions.dates import is_date, label_to_iso, loose_label_to_iso
+from tallymap.functions.dates import is_date, iso_day, iso_year, label_to_iso, loose_label_to_iso, reporting_delay
+from tallymap.functions.demographics import VOTING_AGE, age_in
 from tallymap.functions.rates import or_zero
-from tallymap.functions.text import has_text, is_data, trim_to_null
+from tallymap.functions.text import has_text, is_data, literal_array, trim_to_null
 from tallymap.plans.elections import Calendar
-from tallymap.plans.voters import dated_records
+from tallymap.plans.voters import birth_year, dated_records, identified
+from tallymap.schemas import COUNTY_KEY
 
 SHOWN_LABELS = 15
 
@@ -26,9 +30,10 @@ def last_sorting_labels(histogram: DataFrame, shown: int = SHOWN_LABELS) -> Data
     return ranked.select((F.col("place") + 1).alias("position"), "label.*")
 
 
-def rows_mentioning(histogram: DataFrame, text: str) -> int:
-    """How many rows have `text` anywhere in their label."""
-    return histogram.where(F.col("election_lbl").contains(text)).agg(or_zero(F.sum("row_count"))).first()[0]
+def rows_mentioning(histogram: DataFrame, text: str) -> DataFrame:
+    """One row: how many history rows have `text` anywhere in their label."""
+    matching = histogram.where(F.col("election_lbl").contains(text))
+    return matching.agg(F.lit(text).alias("text"), or_zero(F.sum("row_count")).alias("row_count"))
 
 
 def audit_labels(history: DataFrame, calendar: Calendar, pattern: str) -> DataFrame:
@@ -70,3 +75,33 @@ def votes_in_several_counties(history: DataFrame) -> DataFrame:
         F.size("reporters").cast("bigint").alias("county_count"),
         F.array_join(F.sort_array("reporters"), "|").alias("counties"),
     )
+
+
+def votes_reported_by(history: DataFrame, deadlines: Sequence[int]) -> DataFrame:
+    """Per election, county and deadline in days, how many of the county's voters it had reported by then."""
+    records = dated_records(history).withColumn("county_desc", trim_to_null("county_desc"))
+    votes = records.groupBy("ncid", *COUNTY_KEY).agg(F.min(reporting_delay()).alias("delay"))
+    delays = votes.groupBy(*COUNTY_KEY, "delay").agg(F.count("*").alias("votes"))
+    in_time = F.when(F.col("delay") <= F.col("days_after"), F.col("votes")).otherwise(0)
+    progress = (
+        delays.withColumn("days_after", F.explode(literal_array(deadlines, "int")))
+        .groupBy(*COUNTY_KEY, "days_after")
+        .agg(F.sum(in_time).alias("reported_votes"), F.sum("votes").alias("final_votes"))
+    )
+    return progress.withColumn("reported_share", F.col("reported_votes") / F.col("final_votes"))
+
+
+def votes_against_roster(history: DataFrame, roster: DataFrame) -> DataFrame:
+    """Votes that every roster row of their id contradicts: the voter was `under_age` or `registered_later`.
+
+    A row with an unreadable birth year or date contradicts nothing, so it gives the benefit of the doubt.
+    """
+    people = identified(roster).groupBy("ncid").agg(
+        F.min(or_zero(birth_year())).alias("earliest_birth_year"),
+        F.min(F.coalesce(iso_day("registr_dt"), F.lit(""))).alias("earliest_registration"),
+    )
+    oldest_possible = age_in(iso_year("election_date"), F.col("earliest_birth_year"))
+    too_late = F.col("earliest_registration") > F.col("election_date")
+    reason = F.when(oldest_possible < VOTING_AGE, "under_age").when(too_late, "registered_later")
+    votes = dated_records(history).select("election_date", "ncid").distinct()
+    return votes.join(people, "ncid").select("election_date", "ncid", reason.alias("reason")).dropna()

@@ -91,6 +91,17 @@ def multi_county_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.votes_in_several_counties(Dataset(spark, data_dir).history)
 
 
+def reporting_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of its votes that each county had reported 1, 3, 7, 21 and 90 days after each election."""
+    return history.votes_reported_by(Dataset(spark, data_dir).history, (1, 3, 7, 21, 90))
+
+
+def doubtful_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes of people whom the roster makes too young or not yet registered, a sign of a wrong id or date."""
+    data = Dataset(spark, data_dir)
+    return history.votes_against_roster(data.history, data.roster)
+
+
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable random sample of voters from each election and county, for checking by hand."""
     voters = Dataset(spark, data_dir).voters()

@@ -8,4 +8,5 @@ WITH flows AS (
 SELECT forth.*, coalesce(back.voter_count, 0) AS reverse_count, forth.voter_count - reverse_count AS net_flow
 FROM flows AS forth
 LEFT JOIN flows AS back
-    ON back.election_date = forth.election_date AND back.from_county = forth.to_county AND back.to_county = forth.from_county
+    ON back.election_date = forth.election_date AND back.from_county = forth.to_county
+        AND back.to_county = forth.from_county

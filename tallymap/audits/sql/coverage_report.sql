@@ -1,7 +1,8 @@
 WITH voted AS (
     SELECT election_date, count(*) AS voted_buckets FROM voted_by_bucket GROUP BY ALL
 ), lost AS (
-    SELECT election_date, count(*) AS lost_buckets, sum(voted_count)::BIGINT AS lost_votes FROM lost_vote_buckets GROUP BY ALL
+    SELECT election_date, count(*) AS lost_buckets, sum(voted_count)::BIGINT AS lost_votes
+    FROM lost_vote_buckets GROUP BY ALL
 ), totals AS (
     SELECT election_date, sum(registered_count)::BIGINT AS registered, sum(voted_count)::BIGINT AS votes,
         count(*) FILTER (registered_count = 0) AS empty_buckets

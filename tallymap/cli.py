@@ -102,7 +102,8 @@ def _parser() -> ArgumentParser:
         "map": (_map, "turnout-csv", "features"),
     }
     for name, (run, *required) in jobs.items():
-        _add_required(commands.add_parser(name, help=run.__doc__, description=run.__doc__), *required).set_defaults(run=run)
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        _add_required(command, *required).set_defaults(run=run)
     commands.choices["backfill"].add_argument("--max-elections", type=int, help="leave the rest to a later run")
     commands.choices["map"].add_argument("--election", help=f"{_ARGUMENT_HELP['election']}; default: the newest")
     _add_queries(commands.add_parser("query", help=_query.__doc__))

@@ -76,7 +76,8 @@ def project_turnout(buckets: DataFrame) -> DataFrame:
         predicted = reduce(DataFrame.unionByName, parts)
     else:
         predicted = current.withColumn("prediction", F.col("group_record") + F.col("bucket_record"))
-    return predicted.select(*BUCKET_KEY, "registered_count", "actual_rate", clamp(F.col("prediction")).alias("predicted_rate"))
+    predicted_rate = clamp(F.col("prediction")).alias("predicted_rate")
+    return predicted.select(*BUCKET_KEY, "registered_count", "actual_rate", predicted_rate)
 
 
 def projection_errors(projected: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tallymap.functions.rates import or_zero
 from tallymap.functions.text import literal_array
 from tallymap.plans.elections import Calendar
 from tallymap.plans.voters import birth_year, identified, participation
-from tallymap.session import materialize
+from tallymap.session import literal_table, materialize
 from tallymap.sources.store import Store
 
 TRAINING_ELECTIONS = 3
@@ -45,6 +45,7 @@ def registrant_records(history: DataFrame, roster: DataFrame, calendar: Calendar
 def _on_the_eve(people: DataFrame, calendar: Calendar, positions: Sequence[int]) -> DataFrame:
     """Each person's `_TRAITS` as known just before each of the given elections, and whether they then `voted`."""
     target, past = F.col("target"), F.col("past")
+    age = plausible_age(age_in(calendar.year_at(target), F.col("birth_year")))
     eves = people.withColumn("target", F.explode(literal_array(positions, "int")))
     return eves.withColumn("past", F.left(bit_pattern("voted_in", len(calendar)), target)).select(
         "ncid",
@@ -54,7 +55,7 @@ def _on_the_eve(people: DataFrame, calendar: Calendar, positions: Sequence[int])
         member_count(F.right(past, F.lit(_RECENT_ELECTIONS))).alias("recent_votes"),
         (F.col("eligible_from") <= target).cast("int").alias("registered"),
         F.col("active").cast("int").alias("active"),
-        F.coalesce(plausible_age(age_in(calendar.year_at(target), F.col("birth_year"))), F.lit(_MIDDLE_AGE)).alias("age"),
+        F.coalesce(age, F.lit(_MIDDLE_AGE)).alias("age"),
         has_bit("voted_in", "target").alias("voted"),
     )
 
@@ -72,7 +73,7 @@ def train_model(store: Store, people: DataFrame, calendar: Calendar) -> None:
     # People with equal traits become one weighted row, so the training set does not grow with the roster.
     cells = examples.groupBy(*_TRAITS, F.col("voted").cast("double").alias("label")).agg(F.count("*").alias("weight"))
     # One imagined voter and one abstainer keep the fit defined when history shows only one outcome, or none.
-    imagined = store.spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(1).alias("weight"))
+    imagined = literal_table(store.spark, [(0.0, 1), (1.0, 1)], "label double, weight bigint")
     training = cells.unionByName(imagined, allowMissingColumns=True).fillna({"age": _MIDDLE_AGE}).fillna(0)
 
     regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-4)
@@ -92,5 +93,5 @@ def score_people(store: Store, people: DataFrame, calendar: Calendar) -> DataFra
 
 def area_under_curve(scores: DataFrame, score: str = "propensity") -> float:
     """The chance that a random voter has a higher score than a random non-voter."""
-    outcomes = scores.select(F.col(score).cast("double").alias("rawPrediction"), F.col("voted").cast("double").alias("label"))
+    outcomes = scores.selectExpr(f"double({score}) AS rawPrediction", "double(voted) AS label")
     return BinaryClassificationEvaluator().evaluate(outcomes)

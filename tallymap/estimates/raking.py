@@ -21,7 +21,8 @@ _CELL_KEY = ("election_date", *MARGINS)
 def _roster_cells(roster: DataFrame, calendar: Calendar) -> DataFrame:
     """Roster rows per cell, not yet summed. People are counted per birth year before elections multiply them."""
     placed = identified(roster).dropna(subset=["county_desc", "party_cd"])
-    cohorts = placed.groupBy("county_desc", "party_cd", birth_year().alias("born")).agg(F.count("*").alias("roster_count"))
+    by_birth = placed.withColumn("born", birth_year()).groupBy("county_desc", "party_cd", "born")
+    cohorts = by_birth.agg(F.count("*").alias("roster_count"))
     aged = cohorts.withColumn("position", calendar.each_position()).withColumns(
         {
             "election_date": calendar.date_at("position"),

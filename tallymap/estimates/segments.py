@@ -50,6 +50,7 @@ def segment_precincts(store: Store, profiles: DataFrame, segments: int) -> DataF
     """Each precinct's k-means `segment` and `distance` from its centre. Stores the centres as `segment_centres`."""
     assigned = _assign_segments(materialize(profiles), segments)
     means = (F.avg(share).alias(f"mean_{share}") for share in PROFILE_SHARES)
-    centres = store.table("segment_centres").replace(assigned.groupBy("segment").agg(F.count("*").alias("precincts"), *means))
+    centres = assigned.groupBy("segment").agg(F.count("*").alias("precincts"), *means)
+    centred = assigned.join(store.table("segment_centres").replace(centres), "segment")
     distance = F.sqrt(sum((F.col(share) - F.col(f"mean_{share}")) ** 2 for share in PROFILE_SHARES))
-    return assigned.join(centres, "segment").select(*_PRECINCT, "registered_count", "segment", distance.alias("distance"))
+    return centred.select(*_PRECINCT, "registered_count", "segment", distance.alias("distance"))

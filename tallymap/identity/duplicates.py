@@ -27,24 +27,30 @@ def identities(roster: DataFrame) -> DataFrame:
     )
 
 
+def _name_key(first_name: str) -> Column:
+    return compound_key("block", first_name)
+
+
+def _matching_names(people: DataFrame) -> DataFrame:
+    """`name_a`, `name_b` and `edits` for each first name of a block with itself and with those one edit away."""
+    same = people.select(_name_key("first_name"), _name_key("first_name"), F.lit(0)).toDF("name_a", "name_b", "edits")
+    close = one_edit_pairs(people, "block", "first_name").select(_name_key("text_a"), _name_key("text_b"), F.lit(1))
+    return same.distinct().union(close)
+
+
 def similar_pairs(roster: DataFrame) -> DataFrame:
     """Pairs of ids that agree in last name, birth year and address, with first names at most one edit apart.
 
-    Names are matched first and ids attached afterwards, so every pair that is formed is a result.
+    Names are matched first and ids attached afterwards, so only ids that do match are ever paired.
     """
-    household = compound_key("last_name", "birth_year", "address").alias("household")
-    people = identities(roster).select(household, "first_name", "ncid").dropna()
-    repeated = people.groupBy("household").count().where(F.col("count") > 1).select("household")
-    suspects = materialize(salted_join(people, repeated, "household", "left_semi").distinct())
-
-    def name(first_name: str, alias: str) -> Column:
-        return compound_key("household", first_name).alias(alias)
+    block = compound_key("last_name", "birth_year", "address").alias("block")
+    people = materialize(identities(roster).select(block, "first_name", "ncid")).dropna()
+    repeated = people.groupBy("block").count().where(F.col("count") > 1).select("block")
+    suspects = materialize(salted_join(people, repeated, "block", "left_semi").distinct())
 
-    same = suspects.select(name("first_name", "name_a"), name("first_name", "name_b"), F.lit(0).alias("edits")).distinct()
-    close = one_edit_pairs(suspects, "household", "first_name")
-    matches = same.unionByName(close.select(name("text_a", "name_a"), name("text_b", "name_b"), F.lit(1).alias("edits")))
+    matches = _matching_names(suspects)
     for side in ("a", "b"):
-        bearers = suspects.select(name("first_name", f"name_{side}"), F.col("ncid").alias(f"ncid_{side}"))
+        bearers = suspects.select(_name_key("first_name").alias(f"name_{side}"), F.col("ncid").alias(f"ncid_{side}"))
         matches = salted_join(bearers, matches, f"name_{side}", hot_rows=_CROWDED_NAME_ROWS)
     ordered = matches.where(F.col("ncid_a") < F.col("ncid_b"))
     return ordered.groupBy("ncid_a", "ncid_b").agg(F.min("edits").alias("name_distance"))

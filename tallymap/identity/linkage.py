@@ -1,23 +1,21 @@
-"""Probabilistic record linkage after Fellegi and Sunter, without blocking and without forming pairs.
+"""Probabilistic record linkage after Fellegi and Sunter (1969), without labels, blocking or pairs.
 
-Two records have an agreement pattern: the level at which they agree in each field. The pairs that agree at
-least at given levels are those that share a key made of those fields, so a count per key gives their number,
-and differencing gives the number of pairs with each exact pattern over the whole roster. A mixture fitted
-to those counts tells pairs of one person from housemates and strangers. Records are then linked through
-every key that makes one person likely enough, where a common name counts for less than a rare one.
+A mixture fitted to the roster's agreement patterns tells pairs of one person from housemates and strangers.
+Records are then linked through every key that makes one person likely enough, where agreeing on a common
+name counts for less than agreeing on a rare one.
 """
 
 import logging
-import operator
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymap.functions.text import literal_array
-from tallymap.identity.duplicates import identities
+from tallymap.identity import agreement
+from tallymap.identity.agreement import LEVELS, PATTERNS, level_of, value_hash
 from tallymap.operators.components import connected_components, link_to_anchors, with_component_sizes
 from tallymap.operators.reshape import fan_out
 from tallymap.operators.skew import salted_join
@@ -26,10 +24,6 @@ from tallymap.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Levels per field. Level 0 is disagreement or a missing value and the last is equality; first names have
-# "sounds alike" in between, which forgives most typing errors.
-LEVELS = {"first_name": 3, "middle_name": 2, "last_name": 2, "birth_year": 2, "address": 2, "phone": 2}
-
 # The fields in which housemates agree only by chance.
 _PERSONAL_FIELDS = ("first_name", "middle_name", "birth_year")
 
@@ -46,127 +40,105 @@ _SEED_AGREEMENT = {
     "housemates": {"last_name": [0.7], "address": [0.99], "phone": [0.2]},
     "strangers": {},
 }
+_SEED_DUPLICATE_SHARE = 0.01
 _EM_ITERATIONS = 200
 
 # At most this many values per field, each on at least so many records, are weighed by their own frequency.
+# All rarer values are still linked, weighed cautiously as if they were just below that cut.
 _COMMON_VALUES = 1000
 _COMMON_MIN_RECORDS = 10
 
-_PATTERNS = np.array(list(np.ndindex(*LEVELS.values())))
-
 
 @dataclass(frozen=True)
 class LinkageModel:
     """Per agreement pattern, its number of pairs and the chances of one person, housemates and strangers."""
 
+    record_count: int
     pairs: np.ndarray
     chances: np.ndarray
 
-    def agreement_rate(self, field: str) -> float:
-        """The share of all pairs that are equal in a field."""
-        equal = _PATTERNS[:, list(LEVELS).index(field)] == LEVELS[field] - 1
-        return float((self.pairs[equal].sum() + 1) / (self.pairs.sum() + 1))
+    def usual_bearers(self, field: str) -> float:
+        """How many records share the typical record's value of a field."""
+        equal = PATTERNS[:, list(LEVELS).index(field)] == LEVELS[field] - 1
+        return max(self.record_count, 1) * float((self.pairs[equal].sum() + 1) / (self.pairs.sum() + 1))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per pattern, with each field's level in `levels`."""
-        rows = zip(range(len(_PATTERNS)), _PATTERNS.tolist(), self.pairs.tolist(), *self.chances.tolist(), strict=True)
+        rows = zip(range(len(PATTERNS)), PATTERNS.tolist(), self.pairs.tolist(), *self.chances.tolist(), strict=True)
         kinds = ", ".join(f"{kind} double" for kind in _SEED_AGREEMENT)
         return literal_table(spark, rows, f"pattern int, levels array<int>, pairs double, {kinds}")
 
 
-def hashed_records(roster: DataFrame) -> DataFrame:
-    """Distinct records with each field as an array of hashes, one per level; null where it is missing."""
-
-    def level_hashes(field: str) -> Column:
-        forms = [F.soundex(field), F.col(field)] if LEVELS[field] == 3 else [F.col(field)]
-        hashes = (F.when(form.isNotNull(), F.xxhash64(F.lit(f"{field} {level}"), form)) for level, form in enumerate(forms))
-        return F.array(F.lit(0), *hashes).alias(field)
-
-    return identities(roster).distinct().select("ncid", *map(level_hashes, LEVELS))
-
-
-def _level(field: str) -> Column:
-    return F.get("levels", list(LEVELS).index(field))
-
-
-def _with_keys(records: DataFrame) -> DataFrame:
-    """Each record once per pattern that it has the fields for, with the `key` shared by all who agree that far."""
-    patterns = literal_array(_PATTERNS.tolist(), "array<int>")
-    key = reduce(Column.bitwiseXOR, (F.get(field, _level(field)) for field in LEVELS))
-    keyed = records.select("*", F.posexplode(patterns).alias("pattern", "levels")).withColumn("key", key)
-    return keyed.where(F.col("key").isNotNull())
-
-
-def shared_keys(records: DataFrame) -> DataFrame:
-    """The keys of every pattern that two or more `records` have."""
-    counts = _with_keys(records).groupBy("key", "pattern").agg(F.count("*").alias("records"))
-    return counts.where(F.col("records") > 1)
-
-
-def count_patterns(shared: DataFrame) -> np.ndarray:
-    """The number of record pairs with exactly each pattern, from the `records` per pattern and key."""
-    records = F.col("records").cast("decimal(18,0)")
-    at_least = np.zeros(len(_PATTERNS), dtype=object)
-    for pattern, ordered_pairs in shared.groupBy("pattern").agg(F.sum(records * (records - 1))).collect():
-        at_least[pattern] = int(ordered_pairs) // 2
-
-    exactly = at_least.reshape(tuple(LEVELS.values()))
-    for axis in range(len(LEVELS)):
-        exactly = -np.diff(exactly, axis=axis, append=0)
-    return exactly.ravel().astype(float).clip(min=0)
-
-
 def _seed_rates(field: str, by_chance: np.ndarray) -> np.ndarray:
     """Per kind of pair, the first guess of how its pairs divide over a field's levels."""
     nothing = [0.0] * (LEVELS[field] - 1)
-    beyond = np.array([[0.0, *agreement.get(field, nothing)] for agreement in _SEED_AGREEMENT.values()])
+    beyond = np.array([[0.0, *seed.get(field, nothing)] for seed in _SEED_AGREEMENT.values()])
     return beyond + (1 - beyond.sum(axis=1, keepdims=True)) * by_chance
 
 
 def fit_mixture(pairs: np.ndarray, record_count: int) -> LinkageModel:
     """Expectation-maximization over the pattern counts, with fields independent within each kind of pair."""
-    at_level = [np.eye(levels)[_PATTERNS[:, place]] for place, levels in enumerate(LEVELS.values())]
+    at_level = [np.eye(levels)[PATTERNS[:, place]] for place, levels in enumerate(LEVELS.values())]
     overall = (pairs + 1) / (pairs + 1).sum()
     seeds = [_seed_rates(field, overall @ indicator) for field, indicator in zip(LEVELS, at_level, strict=True)]
 
-    sizes, rates = np.array([0.01 * record_count, record_count, pairs.sum()]) + 1, seeds
+    sizes, rates = np.array([_SEED_DUPLICATE_SHARE * record_count, record_count, pairs.sum()]) + 1, seeds
     for _ in range(_EM_ITERATIONS):
-        joint = sizes[:, None] * np.prod([rate @ indicator.T for rate, indicator in zip(rates, at_level)], axis=0)
+        joint = sizes[:, None] * math.prod(rate @ indicator.T for rate, indicator in zip(rates, at_level))
         chances = joint / joint.sum(axis=0)
         expected = chances * pairs
         # One imagined pair of each kind keeps every rate above zero.
         sizes = expected.sum(axis=1) + 1
         rates = [(expected @ indicator + seed) / sizes[:, None] for indicator, seed in zip(at_level, seeds)]
-    return LinkageModel(pairs, chances)
+    return LinkageModel(record_count, pairs, chances)
 
 
-def _with_commonness(records: DataFrame, model: LinkageModel, record_count: int) -> DataFrame:
-    """Add `<field>_commonness`: how many times likelier than usual a chance agreement on this value is."""
-    values = records.select(*(F.get(field, LEVELS[field] - 1).alias(field) for field in LEVELS))
-    counts = values.unpivot([], list(LEVELS), "field", "value").dropna().groupBy("field", "value").count()
-    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("field").orderBy(F.desc("count"), "value")))
-    common = materialize(ranked.where((F.col("rank") <= _COMMON_VALUES) & (F.col("count") >= _COMMON_MIN_RECORDS)))
-    cutoffs = dict(common.where(F.col("rank") == _COMMON_VALUES).select("field", "count").collect())
+def _common_values(records: DataFrame) -> DataFrame:
+    """`field`, `value`, `bearers` and `rank` of each field's most frequent values."""
+    values = records.select(*(value_hash(field).alias(field) for field in LEVELS))
+    cells = values.unpivot([], list(LEVELS), "field", "value").dropna()
+    counts = cells.groupBy("field", "value").agg(F.count("*").alias("bearers"))
+    rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("bearers"), "value"))
+    frequent = counts.where(F.col("bearers") >= _COMMON_MIN_RECORDS)
+    return frequent.withColumn("rank", rank).where(F.col("rank") <= _COMMON_VALUES)
 
+
+def _with_commonness(records: DataFrame, model: LinkageModel) -> DataFrame:
+    """Add `<field>_commonness`: how many times likelier than usual a chance agreement on this value is."""
+    common = materialize(_common_values(records))
+    cuts = dict(common.where(F.col("rank") == _COMMON_VALUES).select("field", "bearers").collect())
     for field in LEVELS:
-        usual = model.agreement_rate(field) * max(record_count, 1)
-        lookup = common.where(F.col("field") == field).select("value", (F.col("count") / usual).alias("commonness"))
-        of_rare_values = min(1.0, cutoffs.get(field, _COMMON_MIN_RECORDS) / usual)
-        records = records.join(F.broadcast(lookup), F.get(field, LEVELS[field] - 1) == F.col("value"), "left").select(
-            *records.columns, F.coalesce("commonness", F.lit(of_rare_values)).alias(f"{field}_commonness")
-        )
+        usual = model.usual_bearers(field)
+        if_rare = min(usual, cuts.get(field, _COMMON_MIN_RECORDS))
+        commonness = (F.coalesce("bearers", F.lit(if_rare)) / usual).alias(f"{field}_commonness")
+        # Hashes differ between fields, so all fields share one broadcast of a fixed greatest size.
+        looked_up = records.join(F.broadcast(common), value_hash(field) == F.col("value"), "left")
+        records = looked_up.select(*records.columns, commonness)
     return records
 
 
-def _match_probability() -> Column:
-    """The chance that two records with this pattern and these values are one person."""
+def _chance_factor(fields: Iterable[str]) -> Column:
+    """How many times likelier than usual it is to agree by chance on the equal ones of these fields."""
+    return math.prod(
+        F.when(level_of(field) == LEVELS[field] - 1, F.col(f"{field}_commonness")).otherwise(1.0) for field in fields
+    )
 
-    def by_chance(fields: tuple[str, ...]) -> Column:
-        factors = (F.when(_level(field) == LEVELS[field] - 1, F.col(f"{field}_commonness")).otherwise(1.0) for field in fields)
-        return reduce(operator.mul, factors)
 
-    others = F.col("housemates") * by_chance(_PERSONAL_FIELDS) + F.col("strangers") * by_chance(tuple(LEVELS))
-    return F.col("person") / (F.col("person") + others)
+def _evidence(records: DataFrame, model: LinkageModel) -> DataFrame:
+    """Each record's keys, with the `match_probability` that another record with that key is the same person."""
+    chances = model.table(records.sparkSession).drop("levels")
+    keys = agreement.with_keys(_with_commonness(records, model)).join(chances, "pattern")
+    others = F.col("housemates") * _chance_factor(_PERSONAL_FIELDS) + F.col("strangers") * _chance_factor(LEVELS)
+    probability = F.col("person") / (F.col("person") + others)
+    return keys.select("key", "ncid", "levels", probability.alias("match_probability"))
+
+
+def _people(links: DataFrame) -> DataFrame:
+    agreeing = F.concat_ws(",", *(F.when(level_of(field) > 0, field) for field in LEVELS)).alias("agreeing_fields")
+    strongest = links.groupBy("ncid").agg(F.max(F.struct("match_probability", agreeing)).alias("evidence"))
+    components = connected_components(links.select("ncid", "anchor"))
+    people = with_component_sizes(components).toDF("ncid", "person_id", "id_count")
+    return people.join(strongest, "ncid").select(*people.columns, "evidence.*")
 
 
 def link_people(store: Store, roster: DataFrame, min_probability: float) -> DataFrame:
@@ -175,21 +147,12 @@ def link_people(store: Store, roster: DataFrame, min_probability: float) -> Data
     `person_id` is the smallest of a person's `id_count` ids. `match_probability` and `agreeing_fields`
     describe the strongest evidence that ties an id to another.
     """
-    records = materialize(fan_out(hashed_records(roster), "ncid", *LEVELS))
-    record_count = records.count()
-    shared = materialize(shared_keys(records))
-
-    model = fit_mixture(count_patterns(shared), record_count)
-    patterns = store.table("linkage_model").replace(model.table(store.spark))
-    log.info("About %.0f pairs among %d records are one person.", model.chances[0] @ model.pairs, record_count)
-
-    # The model has one row per pattern, a fixed number.
-    weighed = _with_keys(_with_commonness(records, model, record_count)).join(F.broadcast(patterns.drop("levels")), "pattern")
-    evidence = weighed.select("key", "ncid", "levels", _match_probability().alias("match_probability"))
-    convincing = evidence.where(F.col("match_probability") >= min_probability)
-    links = materialize(link_to_anchors(salted_join(convincing, shared.select("key"), "key", "left_semi"), "ncid", "key"))
-
-    agreeing = F.concat_ws(",", *(F.when(_level(field) > 0, field) for field in LEVELS)).alias("agreeing_fields")
-    strongest = links.groupBy("ncid").agg(F.max(F.struct("match_probability", agreeing)).alias("evidence"))
-    people = with_component_sizes(connected_components(links.select("ncid", "anchor"))).toDF("ncid", "person_id", "id_count")
-    return people.join(strongest, "ncid").select(*people.columns, "evidence.*")
+    records = materialize(fan_out(agreement.hashed_records(roster), "ncid", *LEVELS))
+    shared = materialize(agreement.shared_keys(records))
+    model = fit_mixture(agreement.count_patterns(shared), records.count())
+    store.table("linkage_model").replace(model.table(store.spark).coalesce(1))
+    log.info("About %.0f pairs among %d records are one person.", model.chances[0] @ model.pairs, model.record_count)
+
+    convincing = materialize(_evidence(records, model).where(F.col("match_probability") >= min_probability))
+    claims = salted_join(convincing, shared.select("key"), "key", "left_semi")
+    return _people(materialize(link_to_anchors(claims, "ncid", "key")))

@@ -96,17 +96,17 @@ def build_all_elections(store: Store, inputs: InputFiles) -> DataFrame:
     """Build every election that has a statistics file, and return the stored turnout table."""
     spark = store.spark
     calendar = discover_calendar(files.list_names(spark, f"{inputs.stats}/*"), inputs.stats)
-    stats = clean_fields(parse_strictly(read_lines(spark, f"{inputs.stats}/{DATED_STATS_FILE}", ["file_name"]), STATS_FIELDS))
+    stats_lines = read_lines(spark, f"{inputs.stats}/{DATED_STATS_FILE}", ["file_name"])
+    stats = clean_fields(parse_strictly(stats_lines, STATS_FIELDS))
     voters = distinct_voters(clean_fields(inputs.read_history(spark)), calendar)
     return _publish(store, voters, clean_fields(inputs.read_roster(spark)), stats, calendar)
 
 
-def _report_labels(raw_history: DataFrame, election: Election) -> None:
-    """Log how the history spells its labels, the first thing to look at when an election comes out empty."""
+def _report_labels(store: Store, raw_history: DataFrame, election: Election) -> None:
+    """Report how the history spells its labels, the first thing to look at when an election comes out empty."""
     histogram = materialize(label_histogram(raw_history))
-    for position, label, row_count in last_sorting_labels(histogram).collect():
-        log.info("Label %d from the end: %s on %d rows", position, label, row_count)
-    log.info("%d rows have %d in their label", rows_mentioning(histogram, str(election.year)), election.year)
+    store.report("last_labels", last_sorting_labels(histogram))
+    store.report("labels_with_year", rows_mentioning(histogram, str(election.year)))
 
 
 def _export_exceptions(store: Store, voters: DataFrame, roster: DataFrame, calendar: Calendar) -> None:
@@ -133,7 +133,9 @@ def build_one_election(store: Store, inputs: InputFiles, election: Election) ->
     )
     voters = distinct_voters(clean_fields(raw_history), calendar)
     stored, _ = run_together(
-        spark, lambda: _publish(store, voters, roster, stats, calendar), lambda: _report_labels(raw_history, election)
+        spark,
+        lambda: _publish(store, voters, roster, stats, calendar),
+        lambda: _report_labels(store, raw_history, election),
     )
     _export_exceptions(store, voters, roster, calendar)
     return stored

@@ -55,7 +55,8 @@ def _load_tolerantly(store: Store, pattern: str, table: str, parse: Callable[[Da
     lines = read_lines(store.spark, pattern)
 
     def set_aside() -> DataFrame:
-        marked = lines.select(*FILE_KEY, skip_reason().alias("reason"), F.col("line").cast("binary").alias("line_bytes"))
+        line_bytes = F.col("line").cast("binary").alias("line_bytes")
+        marked = lines.select(*FILE_KEY, skip_reason().alias("reason"), line_bytes)
         skipped = materialize(marked.where(F.col("reason").isNotNull()))
         store.table(f"{table}_quarantine").replace(skipped.where(F.col("reason") != "empty"))
         return skipped.groupBy(*FILE_KEY, "reason").agg(F.count("*").alias("skipped_lines"))

@@ -1,5 +1,7 @@
 """The jobs that feed the map from files: the county shapes and the coloured layer."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tallymap.sources.csv_files import read_csv
 from tallymap.sources.features import read_feature_collections
 from tallymap.sources.store import Output, Store
 
+log = logging.getLogger(__name__)
+
 
 def read_turnout_export(spark: SparkSession, path: str) -> DataFrame:
     """Buckets from a turnout CSV file, a folder of them, or the current version of a published export.
@@ -33,7 +37,10 @@ def read_turnout_export(spark: SparkSession, path: str) -> DataFrame:
 
 def shown_election(buckets: DataFrame, wanted: str | None = None) -> str:
     """The date of the wanted election if it has buckets, else that of the newest."""
-    return election_choices(buckets, wanted).where("selected").first().election_date
+    shown = election_choices(buckets, wanted).where("selected").first().election_date
+    if wanted not in (None, shown):
+        log.warning("There is no turnout for %s; showing %s instead.", wanted, shown)
+    return shown
 
 
 def publish_layer(store: Store, turnout_csv: str, features: DataFrame, election_date: str | None = None) -> DataFrame:

@@ -18,32 +18,40 @@ LEGEND_STOPS = 5
 MIN_RATED_COUNTIES = 5
 
 
-def _bounds(sorted_rates: Column) -> dict[str, Column]:
-    """`lo` and `hi`: the rates at the two percentiles' positions, taken downwards and never interpolated."""
-    count = F.size(sorted_rates)
+def _ranked(cube: DataFrame) -> DataFrame:
+    """Add the slice's number of `rated_counties` and each rate's `rank` among them, from 0."""
+    by_rate = Window.partitionBy(*SLICE_KEY).orderBy(F.asc_nulls_last("turnout"))
+    whole_slice = by_rate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return cube.withColumns(
+        {"rank": F.row_number().over(by_rate) - 1, "rated_counties": F.count("turnout").over(whole_slice)}
+    )
+
 
-    def rate_at(percentile: float, fallback: float) -> Column:
-        position = F.floor(percentile * (count - 1)).cast("int")
-        return F.when(count >= MIN_RATED_COUNTIES, F.get(sorted_rates, position)).otherwise(fallback)
+def _bound(percentile: float, fallback: float) -> Column:
+    """Aggregate ranked rates to the one at the percentile's rank, taken downwards and never interpolated."""
+    count = F.col("rated_counties")
+    at_percentile = F.col("rank") == F.floor(percentile * (count - 1))
+    return F.max(F.when(count < MIN_RATED_COUNTIES, fallback).when(at_percentile, F.col("turnout")))
 
-    return {"lo": rate_at(LOW_PERCENTILE, 0.0), "hi": rate_at(HIGH_PERCENTILE, 1.0)}
+
+def _bounds() -> dict[str, Column]:
+    return {"lo": _bound(LOW_PERCENTILE, 0.0), "hi": _bound(HIGH_PERCENTILE, 1.0)}
 
 
 def scale_bounds(cube: DataFrame) -> DataFrame:
     """Per slice, the number of counties with a rate and the bounds `lo` and `hi` of its scale."""
-    slices = cube.groupBy(*SLICE_KEY).agg(F.sort_array(F.collect_list("turnout")).alias("rates"))
-    rated_counties = F.size("rates").cast("bigint")
-    return slices.withColumns({"rated_counties": rated_counties, **_bounds(F.col("rates"))}).drop("rates")
+    slices = _ranked(cube).groupBy(*SLICE_KEY, "rated_counties")
+    return slices.agg(*(bound.alias(name) for name, bound in _bounds().items()))
 
 
 def with_scaled_rates(cube: DataFrame) -> DataFrame:
     """Add `scaled`, a county's place from 0 to 1 on its slice's scale; 0.5 where the scale has no width."""
+    in_slice = Window.partitionBy(*SLICE_KEY)
+    bounded = _ranked(cube).withColumns({name: bound.over(in_slice) for name, bound in _bounds().items()})
+
     turnout, low, high = F.col("turnout"), F.col("lo"), F.col("hi")
-    by_rate = Window.partitionBy(*SLICE_KEY).orderBy(turnout.asc_nulls_last())
-    whole_slice = by_rate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bounded = cube.withColumn("rates", F.collect_list(turnout).over(whole_slice)).withColumns(_bounds(F.col("rates")))
-    scaled = F.when(turnout.isNotNull(), F.when(low == high, 0.5).otherwise((clamp(turnout, low, high) - low) / (high - low)))
-    return bounded.select(*cube.columns, scaled.alias("scaled"))
+    stretched = F.when(low == high, 0.5).otherwise((clamp(turnout, low, high) - low) / (high - low))
+    return bounded.select(*cube.columns, F.when(turnout.isNotNull(), stretched).alias("scaled"))
 
 
 def legend(bounds: DataFrame) -> DataFrame:

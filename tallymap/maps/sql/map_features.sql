@@ -1,5 +1,6 @@
 WITH readable AS (
-    SELECT feature_id, CASE WHEN json_valid(feature_json) THEN feature_json ELSE '{}' END AS feature FROM county_features
+    SELECT feature_id, CASE WHEN json_valid(feature_json) THEN feature_json ELSE '{}' END AS feature
+    FROM county_features
 )
 SELECT feature_id, coalesce(feature ->> '$.properties.County', '') AS county_name, upper(county_name) AS county_key,
     feature ->> '$.geometry.type' AS geometry_type,

@@ -17,7 +17,7 @@ WITH shown AS (
 SELECT election_date, party_cd, race_code, ethnic_code, sex_code, age_group, feature_id, county_name,
     registered_count, voted_count, turnout, scaled,
     CASE WHEN scaled IS NULL THEN '#cccccc' ELSE '#' || array_to_string([
-        printf('%02x', floor(colors[below][channel] + (colors[below + 1][channel] - colors[below][channel]) * share + 0.5)::INTEGER)
-        FOR channel IN [1, 2, 3]
+        printf('%02x', floor(channel[1] + (channel[2] - channel[1]) * share + 0.5)::INTEGER)
+        FOR channel IN list_zip(colors[below], colors[below + 1])
     ], '') END AS fill_color
 FROM placed

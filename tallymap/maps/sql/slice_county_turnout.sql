@@ -1,8 +1,10 @@
 -- For Democrats aged 26 to 40 in the newest election.
 WITH sums AS (
-    SELECT county_desc, coalesce(sum(registered_count), 0)::BIGINT AS registered, coalesce(sum(voted_count), 0)::BIGINT AS votes
+    SELECT county_desc, coalesce(sum(registered_count), 0)::BIGINT AS registered,
+        coalesce(sum(voted_count), 0)::BIGINT AS votes
     FROM county_buckets
-    WHERE election_date = (SELECT max(election_date) FROM turnout_buckets) AND party_cd = 'DEM' AND age_group = 'Age 26 - 40'
+    WHERE election_date = (SELECT max(election_date) FROM turnout_buckets) AND party_cd = 'DEM'
+        AND age_group = 'Age 26 - 40'
     GROUP BY ROLLUP (county_desc)
 )
 SELECT county_desc, registered AS registered_count, votes AS voted_count, CASE

@@ -4,7 +4,8 @@ WITH sums AS (
     FROM slice_cube
     GROUP BY ALL
 ), rated AS (
-    SELECT *, voted_count / nullif(registered_count, 0) AS turnout, floor(turnout * 100 * 10 + 0.5)::BIGINT AS tenths FROM sums
+    SELECT *, voted_count / nullif(registered_count, 0) AS turnout, floor(turnout * 100 * 10 + 0.5)::BIGINT AS tenths
+    FROM sums
 )
 SELECT * EXCLUDE (tenths), coalesce(printf('%.1f%%', tenths / 10), 'No data') AS turnout_text
 FROM rated

@@ -23,28 +23,50 @@ INTERCEPT = "intercept"
 _MAX_NEWTON_STEPS = 200
 _TOLERANCE = 1e-10
 
+# A null value points at a spare last slot, which stays zero and is cut off from every sum.
+_NO_TERM = -1
 
-def _indicators(cells: pd.DataFrame, factors: Sequence[str]) -> tuple[list[tuple[str, str | None]], np.ndarray]:
-    """The model's terms, intercept first, and which cells each applies to."""
-    terms, blocks = [(INTERCEPT, None)], [np.ones((len(cells), 1))]
-    for factor in factors:
-        numbers, values = pd.factorize(cells[factor], sort=True)
-        terms += [(factor, value) for value in values]
-        blocks.append(numbers[:, None] == np.arange(len(values)))
-    return terms, np.hstack(blocks)
 
+class _Design:
+    """Which terms apply to which cell, kept as term numbers so that memory is linear in the cells."""
 
-def _fit(design: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:
+    def __init__(self, cells: pd.DataFrame, factors: Sequence[str]):
+        self.terms: list[tuple[str, str | None]] = [(INTERCEPT, None)]
+        columns = [np.zeros(len(cells), dtype=int)]
+        for factor in factors:
+            numbers, values = pd.factorize(cells[factor], sort=True)
+            columns.append(np.where(numbers < 0, _NO_TERM, numbers + len(self.terms)))
+            self.terms += [(factor, value) for value in values]
+        self._numbers = np.column_stack(columns)
+
+    def per_cell(self, of_terms: np.ndarray) -> np.ndarray:
+        """The sum of each cell's terms."""
+        return np.append(of_terms, 0)[self._numbers].sum(axis=1)
+
+    def per_term(self, of_cells: np.ndarray) -> np.ndarray:
+        """The sum of each term's cells."""
+        sums = np.zeros(len(self.terms) + 1, dtype=of_cells.dtype)
+        np.add.at(sums, self._numbers, of_cells[:, None])
+        return sums[:_NO_TERM]
+
+    def per_term_pair(self, of_cells: np.ndarray) -> np.ndarray:
+        """The sum of the cells that any two terms have in common."""
+        sums = np.zeros((len(self.terms) + 1,) * 2)
+        np.add.at(sums, (self._numbers[:, :, None], self._numbers[:, None, :]), of_cells[:, None, None])
+        return sums[:_NO_TERM, :_NO_TERM]
+
+
+def _fit(design: _Design, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:
     """Newton's method, with steps shortened so that no cell's log-odds move by more than 1."""
-    penalty = np.r_[0.0, np.ones(design.shape[1] - 1)]
-    coefficients = np.zeros(design.shape[1])
+    penalty = np.r_[0.0, np.ones(len(design.terms) - 1)]
+    coefficients = np.zeros(len(design.terms))
     coefficients[0] = np.log(successes.sum() / (trials - successes).sum())
     for _ in range(_MAX_NEWTON_STEPS):
-        chance = 1 / (1 + np.exp(-design @ coefficients))
-        gradient = design.T @ (trials * chance - successes) + penalty * coefficients
-        hessian = (design.T * (trials * chance * (1 - chance))) @ design + np.diag(penalty)
+        chance = 1 / (1 + np.exp(-design.per_cell(coefficients)))
+        gradient = design.per_term(trials * chance - successes) + penalty * coefficients
+        hessian = design.per_term_pair(trials * chance * (1 - chance)) + np.diag(penalty)
         step = np.linalg.solve(hessian, gradient)
-        largest_move = np.abs(design @ step).max()
+        largest_move = np.abs(design.per_cell(step)).max()
         coefficients -= step / max(1.0, largest_move)
         if largest_move < _TOLERANCE:
             break
@@ -70,9 +92,9 @@ def logistic_coefficients(rows: DataFrame, group: str, factors: Sequence[str]) -
         trials, successes = _outcomes(cells)
         if not 0 < successes.sum() < trials.sum():
             return pd.DataFrame()
-        terms, design = _indicators(cells, factors)
-        return pd.DataFrame(terms, columns=["factor", "value"]).assign(
-            trials=design.T.astype(np.int64) @ cells["trials"].to_numpy(),
+        design = _Design(cells, factors)
+        return pd.DataFrame(design.terms, columns=["factor", "value"]).assign(
+            trials=design.per_term(cells["trials"].to_numpy()),
             coefficient=_fit(design, trials, successes),
             **{group: cells[group].iloc[0]},
         )
@@ -89,9 +111,9 @@ def logistic_log_odds(rows: DataFrame, group: str, factors: Sequence[str]) -> Da
 
     def fit_group(cells: pd.DataFrame) -> pd.DataFrame:
         trials, successes = _outcomes(cells)
-        _, design = _indicators(cells, factors)
+        design = _Design(cells, factors)
         coefficients = _fit(design, trials + 1 / len(cells), successes + 0.5 / len(cells))
-        return cells[[group, *factors]].assign(log_odds=design @ coefficients)
+        return cells[[group, *factors]].assign(log_odds=design.per_cell(coefficients))
 
     schema = f"{text_columns([group, *factors])}, log_odds double"
     return _cells_by_group(rows, group, factors).applyInPandas(fit_group, schema)

@@ -19,13 +19,15 @@ def method_mix(history: DataFrame) -> DataFrame:
     method = F.coalesce(fold("voting_method"), F.lit(UNKNOWN_METHOD)).alias("voting_method")
     first_report = F.min(F.struct(*nulls_last("county_desc"), "loaded_at", method))
     votes = dated_records(history).groupBy("ncid", "election_date").agg(first_report.alias("report"))
-    mix = votes.groupBy("election_date", "report.county_desc", "report.voting_method").agg(F.count("*").alias("vote_count"))
+    by_method = votes.groupBy("election_date", "report.county_desc", "report.voting_method")
+    mix = by_method.agg(F.count("*").alias("vote_count"))
     return mix.withColumn("share", _share("vote_count", *COUNTY_KEY))
 
 
 def party_switches(history: DataFrame) -> DataFrame:
     """Per election, voters by their party at their previous vote and at this one, loyal ones included."""
-    partisan = dated_records(history).withColumn("party", F.upper(trim_to_null("voted_party_cd"))).dropna(subset="party")
+    party = F.upper(trim_to_null("voted_party_cd"))
+    partisan = dated_records(history).withColumn("party", party).dropna(subset="party")
     votes = partisan.groupBy("ncid", "election_date").agg(F.min("party").alias("to_party"))
 
     # After that aggregate a person has at most one row per election.

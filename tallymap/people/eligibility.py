@@ -41,7 +41,9 @@ def _count_by(registrants: DataFrame, calendar: Calendar, groups: Sequence[Colum
     position = F.col("position")
     eligible = registrants.withColumn("position", calendar.each_position()).where(position >= F.col("eligible_from"))
     counts = eligible.groupBy(position, *groups).agg(
-        F.sum("copies").alias("registered_count"), _copies_where(has_bit("voted_in", "position")).alias("voted_count"), *extra
+        F.sum("copies").alias("registered_count"),
+        _copies_where(has_bit("voted_in", "position")).alias("voted_count"),
+        *extra,
     )
     return counts.select(calendar.date_at(position).alias("election_date"), *counts.columns[1:])
 
@@ -55,7 +57,8 @@ def turnout_per_district(history: DataFrame, roster: DataFrame, calendar: Calend
     fields = list(DISTRICT_FIELDS)
     registrants = _registrants(with_eligibility(roster, calendar), fields, history, calendar)
     overlaps = _count_by(registrants, calendar, fields).withColumnsRenamed(DISTRICT_FIELDS)
-    districts = overlaps.unpivot(["election_date", *COUNTS], list(DISTRICT_FIELDS.values()), "district_type", "district")
+    district_types = list(DISTRICT_FIELDS.values())
+    districts = overlaps.unpivot(["election_date", *COUNTS], district_types, "district_type", "district")
     totals = districts.where(has_text("district")).groupBy("election_date", "district_type", "district")
     return totals.agg(*summed_counts()).withColumn("turnout", turnout_rate())
 
@@ -82,7 +85,8 @@ def turnout_per_household_size(history: DataFrame, roster: DataFrame, calendar:
 
     A household is reduced to two counters per election, so a crowded address costs no more than any other.
     """
-    located = with_eligibility(roster, calendar).withColumn("household", compound_key(fold("street_address"), fold("zip_code")))
+    address = compound_key(fold("street_address"), fold("zip_code"))
+    located = with_eligibility(roster, calendar).withColumn("household", address)
     residents = located.select("ncid", "household", "eligible_from").dropna(subset="household")
     members = (
         salted_join(residents, participation(history, calendar), "ncid", "left")

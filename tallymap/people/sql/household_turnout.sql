@@ -1,5 +1,6 @@
 WITH residents AS (
-    SELECT DISTINCT election_date, ncid, voted, regexp_replace(upper(trim(COLUMNS('street_address|zip_code'), ' ')), ' +', ' ', 'g')
+    SELECT DISTINCT election_date, ncid, voted,
+        regexp_replace(upper(trim(COLUMNS('street_address|zip_code'), ' ')), ' +', ' ', 'g')
     FROM eligible_rows
 ), households AS (
     SELECT election_date, street_address, zip_code, count(*) AS members, count(*) FILTER (voted) AS voters

@@ -60,6 +60,24 @@ def registration_versions(changes: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> D
     )
 
 
+def monthly_churn(versions: DataFrame) -> DataFrame:
+    """Per month and county, the registrations that it gained and lost, and how many it had at the month's end.
+
+    A version is a gain at its start and a loss at its end. An update that stays in the county ends one
+    version and starts the next at the same instant, so the two cancel.
+    """
+    ends = F.expr("stack(2, valid_from, 1, valid_to, -1)").alias("instant", "step")
+    steps = versions.select("ncid", "county_desc", ends).dropna(subset="instant")
+    net = steps.groupBy("ncid", "county_desc", "instant").agg(F.sum("step").alias("step")).where(F.col("step") != 0)
+
+    month = F.trunc(utc_day("instant"), "month").alias("month")
+    churn = net.groupBy(month, "county_desc").agg(
+        F.count_if(F.col("step") > 0).alias("gained"), F.count_if(F.col("step") < 0).alias("lost")
+    )
+    to_date = Window.partitionBy("county_desc").orderBy("month")
+    return churn.withColumn("registered_count", F.sum(F.col("gained") - F.col("lost")).over(to_date))
+
+
 def _profile_spans(roster: DataFrame, changes: DataFrame, calendar: Calendar) -> DataFrame:
     """Profiles with the positions `since` (inclusive) and `until` (exclusive) of the elections they describe."""
     dated = identified(changes).where(is_registered()).withColumn("day", utc_day("changed_at").cast("string"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymap.operators.reshape import sum_by_key
 from tallymap.plans.buckets import bucket_ledger, ledger_turnout, registration_counts, vote_counts
-from tallymap.plans.changes import registration_versions, vote_counts_as_of
+from tallymap.plans.changes import monthly_churn, registration_versions, vote_counts_as_of
 from tallymap.plans.dataset import Dataset, query_store
 from tallymap.plans.voters import attach_registrations
 from tallymap.schemas import BUCKET_KEY
@@ -13,7 +13,8 @@ from tallymap.schemas import BUCKET_KEY
 def registered_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denominators: precinct registration counts summed per election, county and demographic group."""
     data = Dataset(spark, data_dir)
-    return sum_by_key(BUCKET_KEY, registration_counts(data.stats, data.listed_elections)).dropna(subset="registered_count")
+    buckets = sum_by_key(BUCKET_KEY, registration_counts(data.stats, data.listed_elections))
+    return buckets.dropna(subset="registered_count")
 
 
 def election_voters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +46,8 @@ def roster_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the change log as numbered registration versions with validity periods."""
     table = query_store(spark, "roster_versions").table("roster_versions")
     return table.replace(registration_versions(Dataset(spark, data_dir).changes))
+
+
+def roster_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's monthly gains and losses in the change log, which show how fast a snapshot goes stale."""
+    return monthly_churn(registration_versions(Dataset(spark, data_dir).changes))

@@ -1,5 +1,6 @@
 -- Every statistics row, cleaned; `head_count` is its count if that is an integer.
-SELECT *, CASE WHEN regexp_full_match(total_voters, ' *[+-]?\d+ *') THEN try_cast(total_voters AS BIGINT) END AS head_count
+SELECT *, CASE WHEN regexp_full_match(total_voters, ' *[+-]?\d+ *')
+    THEN try_cast(total_voters AS BIGINT) END AS head_count
 FROM (
     SELECT
         replace(trim(COLUMNS(* EXCLUDE (county_desc, file_name)), ' '), '"', ''),

@@ -43,7 +43,8 @@ def _with_origin(text: DataFrame, origin: Sequence[str]) -> DataFrame:
         depth = len(FILE_KEY) - FILE_KEY.index(column)
         tail = F.expr(f"substring_index(file_path, '/', -{depth} - int(startswith(leaf, 'part-')))")
         decoded = F.expr("if(contains(segment, '%'), url_decode(replace(segment, '+', '%2B')), segment)")
-        lines = lines.withColumn("segment", _evaluated_once(F.substring_index(tail, "/", 1))).withColumn(column, decoded)
+        segment = _evaluated_once(F.substring_index(tail, "/", 1))
+        lines = lines.withColumn("segment", segment).withColumn(column, decoded)
     return lines.select(*origin, "line")
 
 

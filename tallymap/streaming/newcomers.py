@@ -43,7 +43,8 @@ def _near(earlier: DataFrame, new: DataFrame, within_days: int) -> DataFrame:
     if first is None:
         return earlier.limit(0)
     reach = within_days * MICROS_PER_DAY
-    return earlier.where(F.col("time").between(*(F.timestamp_micros(F.lit(end)) for end in (first - reach, last + reach))))
+    since, until = F.timestamp_micros(F.lit(first - reach)), F.timestamp_micros(F.lit(last + reach))
+    return earlier.where(F.col("time").between(since, until))
 
 
 def _new_matches(earlier: DataFrame, new: DataFrame, within_days: int) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymap.plans.dataset import Dataset, query_store
+from tallymap.plans.dataset import Dataset
 from tallymap.sources.layout import write_stats_files
 from tallymap.streaming import newcomers, registrations, uploads, votes
-from tallymap.streaming.replay import Feed, replay
+from tallymap.streaming.replay import Feed, replay, replay_store
 from tallymap.streaming.runner import stream_table
 
 
@@ -18,12 +18,12 @@ def _replayed(data: Dataset, table: str, *columns: str) -> tuple[Feed, DataFrame
 def stream_election_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each voter of each election once as history records stream in."""
     feed, history = _replayed(Dataset(spark, data_dir), "vote_history", "ncid", "election_lbl", "loaded_at")
-    return replay(votes.voters_job(query_store(spark, "stream_election_voters"), history), feed)
+    return replay(votes.voters_job(replay_store(spark), history), feed)
 
 
 def stream_turnout_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the turnout table current while voting records stream in."""
-    data, store = Dataset(spark, data_dir), query_store(spark, "stream_turnout_buckets")
+    data, store = Dataset(spark, data_dir), replay_store(spark)
     feed, history = _replayed(data, "vote_history", "ncid", "election_lbl", "loaded_at")
     return replay(votes.turnout_job(store, history, data.roster, data.stats, data.listed_elections), feed)
 
@@ -32,31 +32,31 @@ def stream_stats_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the statistics folder and keep county registration totals current as files land."""
     stats = Dataset(spark, data_dir).raw("voter_stats")
     feed = Feed.of_files(spark, lambda folder: write_stats_files(stats, folder))
-    return replay(registrations.stats_totals_job(query_store(spark, "stream_stats_files"), feed.landing), feed)
+    return replay(registrations.stats_totals_job(replay_store(spark), feed.landing), feed)
 
 
 def stream_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor each county's daily uploads for volume, bad ids, unmatched ids and late records."""
     data = Dataset(spark, data_dir)
     feed, history = _replayed(data, "vote_history", "ncid", "election_lbl", "county_desc", "loaded_at")
-    return replay(uploads.arrivals_job(query_store(spark, "stream_daily_arrivals"), history, data.roster), feed)
+    return replay(uploads.arrivals_job(replay_store(spark), history, data.roster), feed)
 
 
 def stream_upload_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> DataFrame:
     """Group each county's arriving records into upload sessions."""
     feed, history = _replayed(Dataset(spark, data_dir), "vote_history", "county_desc", "loaded_at")
-    return replay(uploads.sessions_job(query_store(spark, "stream_upload_sessions"), history, gap_minutes), feed)
+    return replay(uploads.sessions_job(replay_store(spark), history, gap_minutes), feed)
 
 
 def stream_registration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live registration counts by county and party as people join, move, switch party and leave."""
     feed, changes = _replayed(Dataset(spark, data_dir), "roster_changes", "*")
-    return replay(registrations.counts_job(query_store(spark, "stream_registration_counts"), changes), feed)
+    return replay(registrations.counts_job(replay_store(spark), changes), feed)
 
 
 def stream_new_registrant_ballots(spark: SparkSession, data_dir: str, within_days: int = 45) -> DataFrame:
     """Match arriving voting records with recent registrations, which the statistics may have missed."""
-    data, store = Dataset(spark, data_dir), query_store(spark, "stream_new_registrant_ballots")
+    data, store = Dataset(spark, data_dir), replay_store(spark)
     history_feed, history = _replayed(data, "vote_history", "ncid", "election_lbl", "loaded_at")
     change_feed, changes = _replayed(data, "roster_changes", "ncid", "change_id", "change_type", "changed_at")
     return replay(newcomers.new_registrants_job(store, history, changes, within_days), history_feed, change_feed)

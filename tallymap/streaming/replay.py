@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymap.session import scratch_folder
 from tallymap.sources import files
+from tallymap.sources.store import Store
 from tallymap.streaming.runner import StreamJob
 
 DELIVERIES = 3
@@ -42,6 +43,11 @@ class Feed:
             files.move(self.spark, f"{self.staging}/{name}", f"{self.landing}/{name}")
 
 
+def replay_store(spark: SparkSession) -> Store:
+    """A new store. A replay feeds everything again, so it must not continue an earlier job's checkpoint."""
+    return Store(spark, scratch_folder(spark, "replay"))
+
+
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     """Land each delivery in turn and restart the job from its checkpoint to take it in. Returns its table."""
     for delivery in range(DELIVERIES):

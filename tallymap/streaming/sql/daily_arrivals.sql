@@ -1,4 +1,5 @@
-SELECT loaded_at::DATE AS arrival_day, county_desc, count(*) AS record_count, count(*) FILTER (NOT usable) AS bad_id_count,
+SELECT loaded_at::DATE AS arrival_day, county_desc, count(*) AS record_count,
+    count(*) FILTER (NOT usable) AS bad_id_count,
     count(*) FILTER (usable AND known IS NULL) AS unmatched_count,
     count(*) FILTER (loaded_at::DATE - election_day > 21) AS late_count
 FROM clean_history

@@ -50,7 +50,9 @@ def upload_sessions(history: DataFrame, gap_minutes: int) -> DataFrame:
     """Each county's runs of records that are at most `gap_minutes` apart, from a stream or a table."""
     session = F.session_window("loaded_at", f"{gap_minutes} minutes")
     sessions = history.where(has_text("county_desc")).groupBy("county_desc", session).agg(
-        F.min("loaded_at").alias("session_start"), F.max("loaded_at").alias("session_end"), F.count("*").alias("record_count")
+        F.min("loaded_at").alias("session_start"),
+        F.max("loaded_at").alias("session_end"),
+        F.count("*").alias("record_count"),
     )
     return sessions.drop("session_window")
 

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # The tests' jobs are too short for the optimizing compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.shuffle.partitions": "3",
         # No result may depend on the session's time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",

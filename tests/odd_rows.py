@@ -17,7 +17,9 @@ LISTED_LABELS = ["02/29/2020", "11/08/2022", "10/03/2023", "11/05/2024", "11/04/
 MINOR_LABELS = [f"{date(2010, 1, 5) + timedelta(weeks=5 * number):%m/%d/%Y}" for number in range(66)]
 HOT_ID = "P000"
 
-_BAD_DATES = ["11/4/2025", "2025-11-04", "00/00/0000", "02/29/2023", "04/31/2020", "11/04/0000", "11/04/2025 ", "١١/04/2025"]
+_BAD_DATES = [
+    "11/4/2025", "2025-11-04", "00/00/0000", "02/29/2023", "04/31/2020", "11/04/0000", "11/04/2025 ", "١١/04/2025",
+]
 _BAD_YEARS = ["unk", "0", "2091", "19.5", " 1990 ", "+1990", "-2147483648", "2147483648", "1e3"]
 _BAD_COUNTS = ["0", "-1", "-40", "+2", " 3 ", "n/a", "3 est", "1,024", "12.9", "5000000000", "99999999999999999999"]
 _FIRST_NAMES = ["ANN", "ANNA", "ANNE", "AN", "NAN", "ZOË", "ZOE", "ZO𝒵", " ann ", "MARY  JO", "MARY JO"]
@@ -98,7 +100,7 @@ def _roster(draw):
         }
         for _ in range(280)
     ]
-    twice = {"first_name": "ILKA", "middle_name": "Y", "last_name": "QUORN", "birth_year": "1944", "phone_number": "5550199"}
+    twice = dict(first_name="ILKA", middle_name="Y", last_name="QUORN", birth_year="1944", phone_number="5550199")
     rows += [{"ncid": ncid, "street_address": "9 HILL CT", "zip_code": "90002", **twice} for ncid in ("Q1", "Q2")]
     return [_header(ROSTER_FIELDS), *rows, *draw.sample(rows, 20)]
 

@@ -52,8 +52,12 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def _without_zone(kind: pa.DataType) -> pa.DataType:
+    return pa.timestamp("us") if pa.types.is_timestamp(kind) else kind
+
+
 def _comparable(table: pa.Table) -> pa.Table:
-    types = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    types = [(field.name, _without_zone(field.type)) for field in table.schema]
     order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.cast(pa.schema(types)).sort_by([(field.name, "ascending") for field in order])
 
@@ -65,7 +69,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if not actual.equals(expected):
         for got, wanted in zip(actual.to_pylist(), expected.to_pylist(), strict=True):
-            close = {key: pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for key, value in wanted.items()}
+            close = wanted | {key: pytest.approx(x, rel=1e-9) for key, x in wanted.items() if isinstance(x, float)}
             assert got == close, f"{got}\n!=\n{wanted}"
 
 

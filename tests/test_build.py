@@ -38,7 +38,8 @@ ROSTER = [
     ("V13", None, "DEM", "1990"),
 ]
 HISTORY = [
-    *((ncid, "ASH", "11/04/2025") for ncid in ("V01", "V02", "V03", "V04", "V05", "V07", "V10", "V11", "V12", "V13", "")),
+    *((f"V{number:02}", "ASH", "11/04/2025") for number in (1, 2, 3, 4, 5, 7, 10, 11, 12, 13)),
+    ("", "ASH", "11/04/2025"),
     *((ncid, "BIRCH", "11/04/2025") for ncid in ("V02", "V06", "V08")),
     *((ncid, None, "11/04/2025") for ncid in ("V07", "V09")),
     ("V99", "CEDAR", "11/04/2025"),
@@ -147,8 +148,8 @@ def test_one_election_with_its_lists_and_checks(store, inputs, caplog):
     assert [tuple(row.values()) for row in exported(store, "coverage")] == [
         ("2025-11-04", "8", "6", "2", "35", "11", str(11 / 35), "1")
     ]
-    assert 'Label 1 from the end: "election_lbl" on 1 rows' in caplog.text
-    assert "17 rows have 2025 in their label" in caplog.text
+    assert exported(store, "last_labels")[1] == {"position": "2", "election_lbl": '"11/5/2024"', "row_count": "1"}
+    assert "labels_with_year: text=2025, row_count=17" in caplog.text
 
 
 def test_a_malformed_statistics_file_stops_the_build_before_it_publishes(store, inputs):
@@ -177,7 +178,8 @@ def test_deliveries_set_damage_aside_and_fail_only_the_affected_election(store,
     assert turnout_of(store) == Counter(bucket for bucket in TURNOUT if bucket[0] != "2024-11-05")
     assert exported(store, "failed_elections") == [{"election_date": "2024-11-05"}]
     assert bag(store.table("stats_rejected").read()) == {("second", "voter_stats_20241105.txt", "wide", 1): 1}
-    assert bag(store.table("history_quarantine").read()) == {("first", HISTORY_FILE, "undecodable", b"\xf1 undecodable"): 1}
+    quarantined = bag(store.table("history_quarantine").read())
+    assert quarantined == {("first", HISTORY_FILE, "undecodable", b"\xf1 undecodable"): 1}
     assert sorted(columns(exported(store, "skipped_lines"), "file_name", "reason", "skipped_lines")) == [
         (HISTORY_FILE, "empty", "1"),
         (HISTORY_FILE, "undecodable", "1"),

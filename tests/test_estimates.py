@@ -52,11 +52,13 @@ def test_distinct_voter_estimates_are_close_in_every_scope(spark, data_dir):
 
 
 def test_preview_is_within_sampling_error_and_exact_at_full_share(spark, data_dir):
-    statement = "SELECT election_date, party_cd, sum(registered_count), sum(voted_count) FROM turnout_buckets GROUP BY ALL"
+    statement = """SELECT election_date, party_cd, sum(registered_count), sum(voted_count)
+        FROM turnout_buckets GROUP BY ALL"""
     exact = {row[:3]: int(row[3]) for row in sql_rows(data_dir, statement)}
 
     def preview(share):
-        return {tuple(row[:3]): row.estimated_votes for row in queries.sampled_turnout_preview(spark, data_dir, share).collect()}
+        rows = queries.sampled_turnout_preview(spark, data_dir, share).collect()
+        return {row[:3]: row.estimated_votes for row in rows}
 
     assert preview(1.0) == exact
     assert preview(0.1) == {key: pytest.approx(votes, abs=16 * math.sqrt(votes) + 40) for key, votes in exact.items()}
@@ -78,7 +80,8 @@ def test_odds_ratios_minimize_the_penalized_likelihood(spark, data_dir):
     trials = Counter()
     for election, _, *codes, registered, voted, _ in sql_rows(data_dir, "SELECT * FROM turnout_buckets"):
         if registered > 0 and (election, "intercept", None) in fitted:
-            terms = [(election, "intercept", None), *((election, *term) for term in zip(CODES, codes) if term[1] is not None)]
+            values = [(election, code, value) for code, value in zip(CODES, codes) if value is not None]
+            terms = [(election, "intercept", None), *values]
             odds = math.prod(fitted[term].odds_ratio for term in terms)
             for term in terms:
                 gradient[term] += registered * odds / (1 + odds) - min(voted, registered)
@@ -107,28 +110,33 @@ def test_projection_beats_a_constant_and_never_sees_the_countys_own_votes(simula
     assert errors.model_error < 0.7 * errors.constant_error
 
     own = (F.col("county_desc") == "C7") & (F.col("election_date") == "2024-01-01")
-    blanked = projection.project_turnout(buckets.withColumn("voted_count", F.when(own, 0).otherwise(F.col("voted_count"))))
-    before, after = ({row[: len(BUCKET_KEY)]: row.predicted_rate for row in rows.where(own).collect()} for rows in (projected, blanked))
+    without_own_votes = buckets.withColumn("voted_count", F.when(own, 0).otherwise(F.col("voted_count")))
+    before, after = (
+        {row[: len(BUCKET_KEY)]: row.predicted_rate for row in rows.where(own).collect()}
+        for rows in (projected, projection.project_turnout(without_own_votes))
+    )
     assert len(before) == 20
     assert after == pytest.approx(before)
 
 
 def test_a_lone_county_is_projected_from_its_past(simulated):
-    rates = [row.predicted_rate for row in projection.project_turnout(simulated[0].where("county_desc = 'C7'")).collect()]
+    lone = simulated[0].where("county_desc = 'C7'")
+    rates = [row.predicted_rate for row in projection.project_turnout(lone).collect()]
     assert len(rates) == 20
     assert all(0 <= rate <= 1 for rate in rates)
 
 
 def test_propensity_ranks_the_unseen_election_and_ignores_its_votes(spark, medium_dir, tmp_path):
     scores = queries.vote_propensity_model(spark, medium_dir)
-    facts = """SELECT ncid, count(*) FILTER (election_date < '2025-11-04'), count(*) FILTER (election_date = '2025-11-04') > 0
+    facts = """SELECT ncid, count(*) FILTER (election_date < '2025-11-04'),
+            count(*) FILTER (election_date = '2025-11-04') > 0
         FROM (SELECT DISTINCT ncid FROM registrations) LEFT JOIN distinct_votes USING (ncid) GROUP BY ncid"""
     assert bag(scores.drop("propensity")) == Counter(sql_rows(medium_dir, facts))
     assert propensity.area_under_curve(scores) > propensity.area_under_curve(scores, "earlier_votes")
 
     tables = read_tables(medium_dir)
     history = enumerate(tables["vote_history"])
-    tables["vote_history"] = [row for place, row in history if place % 2 or "11/04/2025" not in str(row["election_lbl"])]
+    tables["vote_history"] = [row for at, row in history if at % 2 or "11/04/2025" not in str(row["election_lbl"])]
     rescored = queries.vote_propensity_model(spark, write_tables(tmp_path, **tables))
     assert bag(rescored.select("ncid", "voted")) != bag(scores.select("ncid", "voted"))
     assert bag(rescored.select("ncid", "propensity")) == bag(scores.select("ncid", "propensity"))
@@ -144,7 +152,8 @@ def test_segments_are_a_converged_clustering(spark, store, medium_dir):
     for row in rows:
         members[row.segment].append(shares[row[:2]])
     centres = np.array([np.mean(members[segment], axis=0) for segment in range(5)])
-    assert np.array([row[2:] for row in sorted(store.table("segment_centres").read().collect())]) == pytest.approx(centres)
+    stored = sorted(store.table("segment_centres").read().collect())
+    assert np.array([row[2:] for row in stored]) == pytest.approx(centres)
 
     points = np.array([shares[row[:2]] for row in rows])
     distances = np.linalg.norm(points[:, None] - centres, axis=2)

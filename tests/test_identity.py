@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallymap.identity import duplicates, linkage, queries
+from tallymap.identity import agreement, duplicates, linkage, queries
 from tallymap.plans.dataset import Dataset
 from tests.support import sql_rows, write_tables
 
@@ -52,7 +52,8 @@ def planted_roster():
 
 def test_linkage_finds_moves_name_changes_and_typos_but_not_housemates(spark, store, tmp_path):
     rows = planted_roster()
-    roster = Dataset(spark, write_tables(tmp_path / "tables", voter_roster=[*rows, *rows[:50], {"ncid": "bare"}])).roster
+    rows += [*rows[:50], {"ncid": "bare"}]
+    roster = Dataset(spark, write_tables(tmp_path / "tables", voter_roster=rows)).roster
     linked = linkage.link_people(store, roster, min_probability=0.9).collect()
 
     joined = [row for row in linked if row.ncid != row.person_id]
@@ -63,19 +64,19 @@ def test_linkage_finds_moves_name_changes_and_typos_but_not_housemates(spark, st
 
 
 def test_pattern_counts_equal_comparing_every_pair(spark, odd_dir):
-    records = linkage.hashed_records(Dataset(spark, odd_dir).roster)
+    records = agreement.hashed_records(Dataset(spark, odd_dir).roster)
 
     def level(first, second):
         return max(place for place, (a, b) in enumerate(zip(first, second)) if a is not None and a == b)
 
-    expected = np.zeros(tuple(linkage.LEVELS.values()))
+    expected = np.zeros(tuple(agreement.LEVELS.values()))
     for first, second in combinations(records.collect(), 2):
-        expected[tuple(level(first[field], second[field]) for field in linkage.LEVELS)] += 1
-    assert linkage.count_patterns(linkage.shared_keys(records)).tolist() == expected.ravel().tolist()
+        expected[tuple(level(first[field], second[field]) for field in agreement.LEVELS)] += 1
+    assert agreement.count_patterns(agreement.shared_keys(records)).tolist() == expected.ravel().tolist()
 
 
 def test_many_namesakes_at_one_address_form_one_cluster(spark, tmp_path):
-    person = {"first_name": "ANN", "last_name": "VELD", "birth_year": "1990", "street_address": "1 MAIN ST", "zip_code": "9"}
+    person = dict(first_name="ANN", last_name="VELD", birth_year="1990", street_address="1 MAIN ST", zip_code="9")
     rows = [{"ncid": f"P{number:04}", **person} for number in range(1500)]
     roster = Dataset(spark, write_tables(tmp_path, voter_roster=rows)).roster
     assert Counter(row[1:] for row in duplicates.person_clusters(roster).collect()) == {("P0000", 1500): 1500}

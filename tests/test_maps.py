@@ -32,7 +32,8 @@ def test_bounds_are_rates_at_positions_taken_downwards(spark, count, positions):
     ],
 )
 def test_scaling(spark, rates, scaled):
-    assert [row.scaled for row in scale.with_scaled_rates(cube_of(spark, rates)).orderBy("county_desc").collect()] == scaled
+    counties = sorted(scale.with_scaled_rates(cube_of(spark, rates)).collect())
+    assert [county.scaled for county in counties] == scaled
 
 
 def test_legend_labels_take_halves_up(spark):

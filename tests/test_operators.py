@@ -35,7 +35,8 @@ def spread_out(spark):
 def test_salted_join_equals_the_plain_join(spread_out, how):
     rows = [("hot", value % 9) for value in range(60)] + [("hot alone", 0)] * 30 + [("cold", 1), ("left", 2), (None, 3)]
     skewed = literal_table(spread_out, rows, "key string, a int")
-    other = literal_table(spread_out, [("hot", 1), ("hot", 2), ("cold", 3), ("right", 4), (None, 5)], "key string, b int")
+    partners = [("hot", 1), ("hot", 2), ("cold", 3), ("right", 4), (None, 5)]
+    other = literal_table(spread_out, partners, "key string, b int")
     assert hot_keys(skewed, "key", hot_rows=10) == ["hot", "hot alone"]
     assert bag(salted_join(skewed, other, "key", how, hot_rows=10)) == bag(skewed.join(other, "key", how))
 
@@ -92,7 +93,7 @@ def test_group_medians_are_exact(spread_out):
     draw = random.Random(3)
     groups = {f"n{size}": [draw.expovariate(1) for _ in range(size)] for size in (1, 2, 3, 10, 5001, 9998, 60_000)}
     groups["ties"] = [0.0] * 20_000 + [1.0] * 20_000
-    rows = literal_table(spread_out, [(key, x) for key, values in groups.items() for x in values], "key string, x double")
+    rows = literal_table(spread_out, [(key, x) for key in groups for x in groups[key]], "key string, x double")
     medians = with_group_median(rows.repartition(5), "key", "x", "median").select("key", "median").distinct()
     assert dict(medians.collect()) == {key: statistics.median(values) for key, values in groups.items()}
 

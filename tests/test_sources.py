@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallymap.errors import InputError
+from tallymap.schemas import TABLE_SCHEMAS
 from tallymap.session import literal_table
 from tallymap.sources import delimited
 from tallymap.sources.csv_files import read_csv, read_csv_numbered, write_csv, write_csv_lists
@@ -29,7 +30,8 @@ def lines_of(spark, tmp_path):
 
 
 def test_tolerant_reader_pads_cuts_and_skips(lines_of):
-    content = b'1\t2\t3\r\n\n\r\nshort\n1\t2\t3\t4\n"open\t\t""\nbad\xf1\t2\t3\n' + b"x" * 21 + b"\n" + b"y" * 20 + b"\r\n"
+    content = b'1\t2\t3\r\n\n\r\nshort\n1\t2\t3\t4\n"open\t\t""\nbad\xf1\t2\t3\n'
+    content += b"x" * 21 + b"\n" + b"y" * 20 + b"\r\n"
     rows = delimited.parse_tolerantly(lines_of(content), LAYOUT, LAYOUT, max_line_bytes=20).select(*LAYOUT)
     expected = [("1", "2", "3"), ("1", "2", "3"), ("short", None, None), ('"open', None, '""'), ("y" * 20, None, None)]
     assert bag(rows) == Counter(expected)
@@ -45,7 +47,7 @@ def test_strict_reader_ignores_empty_lines(lines_of):
     assert bag(delimited.parse_strictly(lines_of(b"\n1\t\t3\r\n\r\n"), LAYOUT).select(*LAYOUT)) == {("1", None, "3"): 1}
 
 
-@pytest.mark.parametrize(("line", "fault"), [(b"1\t2", "short"), (b"1\t2\t3\t", "wide"), (b"1\t2\t\xf1", "undecodable")])
+@pytest.mark.parametrize(("line", "fault"), [(b"1\t2", "short"), (b"1\t2\t3\t", "wide"), (b"\t\t\xf1", "undecodable")])
 def test_strict_reader_refuses_a_line_even_if_no_field_is_used(lines_of, line, fault):
     with pytest.raises(InputError, match=f"data.txt: {fault} line"), delimited.refusing_malformed():
         delimited.parse_strictly(lines_of(b"1\t2\t3\n" + line), LAYOUT).count()
@@ -62,7 +64,7 @@ def test_deliveries_are_restored_byte_for_byte(spark, odd_dir, tmp_path):
 
 
 def test_a_delivery_cannot_name_a_place_outside_its_root(spark, tmp_path):
-    lines = literal_table(spark, [(1, "../up", "a.txt", b"x")], "line_id int, folder string, file_name string, line_bytes binary")
+    lines = literal_table(spark, [(1, "../up", "a.txt", b"x")], TABLE_SCHEMAS["extract_lines"])
     with pytest.raises(InputError, match="not a plain"):
         restore_deliveries(lines, str(tmp_path / "root"))
 

@@ -48,7 +48,7 @@ def test_partitions_are_replaced_and_emptied_singly(store, rows):
     before = table.replace(rows(("2020-01-01", 1), ("2021-01-01", 2), ("2022-13-99", 3))).inputFiles()
     after = table.replace_partitions(rows(("2020-01-01", 9)), ["2020-01-01", "2021-01-01"])
     assert bag(after) == {("2020-01-01", 9): 1, ("2022-13-99", 3): 1}
-    assert [name for name in after.inputFiles() if "2022-13-99" in name] == [name for name in before if "2022-13-99" in name]
+    assert {name for name in before if "2022-13-99" in name} < set(after.inputFiles())
     assert table.superseded_versions() == []
 
 

@@ -21,7 +21,10 @@ JOBS = {
         ["vote_history"],
         lambda store, data, history: votes.turnout_job(store, history, data.roster, data.stats, data.listed_elections),
     ),
-    "daily_arrivals": (["vote_history"], lambda store, data, history: uploads.arrivals_job(store, history, data.roster)),
+    "daily_arrivals": (
+        ["vote_history"],
+        lambda store, data, history: uploads.arrivals_job(store, history, data.roster),
+    ),
     "upload_sessions": (["vote_history"], lambda store, data, history: uploads.sessions_job(store, history, 60)),
     "registration_counts": (
         ["roster_changes"],
@@ -52,7 +55,8 @@ def test_a_replayed_batch_counts_once(spark, store, odd_dir, spec):
     data, (tables, make_job) = Dataset(spark, odd_dir), JOBS[spec]
     feeds = [Feed.of_rows(data.raw(table)) for table in tables]
     streams = [stream_table(spark, feed.landing, table) for feed, table in zip(feeds, tables)]
-    assert_same_table(run_with_a_crash(lambda: make_job(store, data, *streams), feeds), run_duckdb(odd_dir, sql_spec(spec)))
+    result = run_with_a_crash(lambda: make_job(store, data, *streams), feeds)
+    assert_same_table(result, run_duckdb(odd_dir, sql_spec(spec)))
 
 
 def test_a_statistics_file_counts_once(spark, store, odd_dir):
@@ -94,7 +98,12 @@ def test_a_late_record_joins_two_sessions(spark, store, landing):
 def test_counts_follow_a_person_and_ignore_stale_changes(spark, store, landing):
     folder, land = landing
     job = registrations.counts_job(store, stream_table(spark, folder, "roster_changes"))
-    steps = [(1, "add", "ASH", ["ASH"]), (2, "update", "ELM", ["ELM"]), (4, "remove", None, []), (3, "update", "FIR", [])]
+    steps = [
+        (1, "add", "ASH", ["ASH"]),
+        (2, "update", "ELM", ["ELM"]),
+        (4, "remove", None, []),
+        (3, "update", "FIR", []),
+    ]
     for day, kind, county, counted in steps:
         change = {"change_id": day, "changed_at": datetime(2020, 1, day), "change_type": kind}
         land("roster_changes", {**change, "ncid": "P1", "county_desc": county})

@@ -126,8 +126,9 @@ def _chance_factor(fields: Iterable[str]) -> Column:
 
 def _evidence(records: DataFrame, model: LinkageModel) -> DataFrame:
     """Each record's keys, with the `match_probability` that another record with that key is the same person."""
+    # The number of patterns is fixed by the fields, so their table is always small.
     chances = model.table(records.sparkSession).drop("levels")
-    keys = agreement.with_keys(_with_commonness(records, model)).join(chances, "pattern")
+    keys = agreement.with_keys(_with_commonness(records, model)).join(F.broadcast(chances), "pattern")
     others = F.col("housemates") * _chance_factor(_PERSONAL_FIELDS) + F.col("strangers") * _chance_factor(LEVELS)
     probability = F.col("person") / (F.col("person") + others)
     return keys.select("key", "ncid", "levels", probability.alias("match_probability"))

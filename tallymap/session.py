@@ -27,11 +27,14 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Rows of short codes compress to a few bytes each, so Spark's size floors would leave millions of them to
-# one task while other cores idle. These settings change only how work is divided.
-PARALLELISM_SETTINGS = {
+# Rows of short codes compress to a few bytes each, which misleads Spark's defaults: it leaves millions of rows
+# to one task while other cores idle, and takes a whole roster to be small enough to broadcast. These settings
+# change only how work is done, and are applied where a session does not set them itself.
+TUNING_SETTINGS = {
     "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymap.schemas import HISTORY_FIELDS, ROSTER_FIELDS, STATS_FIELDS, TABLE_SCHEMAS
-from tallymap.session import PARALLELISM_SETTINGS, apply_defaults
+from tallymap.session import TUNING_SETTINGS, apply_defaults
 
 _DELIVERED_FIELDS = frozenset((*HISTORY_FIELDS, *ROSTER_FIELDS, *STATS_FIELDS))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table under its declared schema, with fields still as delivered."""
-    apply_defaults(spark, PARALLELISM_SETTINGS)
+    apply_defaults(spark, TUNING_SETTINGS)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymap.operators.lookups import narrowed_to
 from tallymap.operators.reshape import sum_by_key
 from tallymap.plans.buckets import counted_stats
 from tallymap.plans.changes import is_registered, last_changes
@@ -48,7 +49,7 @@ def stats_totals_job(store: Store, stats_folder: str) -> StreamJob:
 
 def _transitions(states: DataFrame, changes: DataFrame) -> DataFrame:
     """The people whose last change is among `changes`, with their state `before` and `after`."""
-    known = states.join(changes.select("ncid").distinct(), "ncid", "left_semi").withColumn("known", F.lit(True))
+    known = narrowed_to(states, changes, "ncid").withColumn("known", F.lit(True))
     state = F.struct(*_STATE)
     people = (
         known.unionByName(changes, allowMissingColumns=True)

@@ -1,10 +1,13 @@
 """Monitoring what counties upload: daily volume and quality, and upload sessions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.dates import arrived_late, utc_day
 from tallymap.functions.text import has_text, is_data
+from tallymap.operators.lookups import narrowed_to
 from tallymap.operators.reshape import sum_by_key
 from tallymap.plans.voters import identified
 from tallymap.session import materialize
@@ -40,7 +43,8 @@ def arrivals_job(store: Store, history: DataFrame, roster: DataFrame) -> StreamJ
     table = store.table("daily_arrivals")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(daily_counts(batch, known_ids), lambda *counts: sum_by_key(_DAY_KEY, *counts), batch_id)
+        counts = daily_counts(batch, narrowed_to(known_ids, batch, "ncid"))
+        table.merge(counts, partial(sum_by_key, _DAY_KEY), batch_id)
 
     table.create_if_missing(daily_counts(history, known_ids).schema)
     return StreamJob(store, "daily_arrivals", history.writeStream.foreachBatch(count_batch), table.read)

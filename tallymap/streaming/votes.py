@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.jobs.build import turnout_table
+from tallymap.operators.lookups import narrowed_to
 from tallymap.operators.reshape import sum_by_key
 from tallymap.operators.skew import drop_nearby_repeats
 from tallymap.plans.buckets import bucket_ledger, bucket_votes, ledger_turnout, registration_counts
@@ -42,8 +43,9 @@ def turnout_job(store: Store, history: DataFrame, roster: DataFrame, stats: Data
 
     def count_batch(new_voters: DataFrame, batch_id: int) -> None:
         # The stream's state advances only if the whole batch is read, which a join need not do.
-        voters = participation(materialize(new_voters), calendar)
-        table.merge(sum_by_key(BUCKET_KEY, bucket_votes(profiles.join(voters, "ncid"), calendar)), _add_votes, batch_id)
+        new_voters = materialize(new_voters)
+        voters = narrowed_to(profiles, new_voters, "ncid").join(participation(new_voters, calendar), "ncid")
+        table.merge(sum_by_key(BUCKET_KEY, bucket_votes(voters, calendar)), _add_votes, batch_id)
 
     votes = _first_reports(listed_records(history, calendar).select("election_lbl", "ncid"))
     return StreamJob(store, "turnout", votes.writeStream.foreachBatch(count_batch), table.read)

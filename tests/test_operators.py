@@ -4,15 +4,18 @@ import math
 import random
 import statistics
 from collections import Counter
+from datetime import UTC, datetime, timedelta
 from itertools import permutations, product
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallymap.operators.asof import first_events
 from tallymap.operators.components import connected_components, link_to_anchors
 from tallymap.operators.edits import one_edit_pairs
 from tallymap.operators.logistic import logistic_coefficients
+from tallymap.operators.lookups import narrowed_to
 from tallymap.operators.reshape import complete_grid, sum_by_key
 from tallymap.operators.sampling import stratified_sample
 from tallymap.operators.skew import drop_nearby_repeats, hot_keys, salted_join, with_sequence
@@ -62,6 +65,36 @@ def test_dropping_nearby_repeats_keeps_every_distinct_row(spark):
     assert bag(drop_nearby_repeats(rows)) == Counter([("a", 1), ("a", None), (None, None)])
 
 
+def test_a_batch_is_broadcast_only_while_it_is_small(spark):
+    table = spark.range(100).selectExpr("string(id) AS key")
+    batch = literal_table(spark, [("7",), ("7",), ("x",), (None,)], "key string")
+    assert bag(narrowed_to(table, batch, "key")) == {("7",): 1}
+    assert narrowed_to(table, batch, "key", max_bytes=100) is table
+
+
+def test_first_events_equal_brute_force(spark):
+    draw, reach = random.Random(6), timedelta(days=20)
+
+    def instant():
+        return datetime(1969, 11, 1, tzinfo=UTC) + timedelta(days=draw.randrange(150), microseconds=draw.randrange(2))
+
+    starts = [(draw.choice("ab"), number, instant()) for number in range(300)]
+    events = [(draw.choice("ac"), draw.choice("xy"), instant()) for _ in range(25)]
+    expected = {}
+    for (key, number, start), (event_key, series, at) in product(starts, events):
+        if key == event_key and start <= at <= start + reach:
+            expected[number, series] = min(at, expected.get((number, series), at))
+
+    found = first_events(
+        literal_table(spark, starts, "key string, number int, start_time timestamp"),
+        literal_table(spark, events * 2, "key string, series string, event_time timestamp"),
+        key="key",
+        series="series",
+        within_days=reach.days,
+    )
+    assert {(row.number, row.series): row.event_time.astimezone(UTC) for row in found.collect()} == expected
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spread_out):
     chain = [f"c{number:03}" for number in random.Random(2).sample(range(300), 300)]
     star = [f"s{number:02}" for number in range(80)]

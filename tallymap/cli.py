@@ -1,10 +1,12 @@
-"""The command line: one command per job, and `query` for everything that runs on a folder of tables."""
+"""The command line: one command per batch job, `query` for the queries and `watch` for the stream jobs."""
 
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from tallymap.catalog import all_queries
 from tallymap.errors import InputError
 from tallymap.jobs import build, refresh
@@ -14,6 +16,7 @@ from tallymap.plans.dataset import OUTPUT_SETTING, Dataset
 from tallymap.plans.elections import Election
 from tallymap.session import create_session, default_settings
 from tallymap.sources.store import Store
+from tallymap.streaming.commands import STREAM_JOBS
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +27,8 @@ _ARGUMENT_HELP = {
     "stats-file": "the election's statistics file",
     "deliveries": "folder with one subfolder of raw files per delivery",
     "tables": "folder of Parquet source tables",
+    "history-landing": "folder in which Parquet files of voting records land",
+    "changes-landing": "folder in which Parquet files of roster changes land",
     "turnout-csv": "turnout export, or any CSV file with its columns",
     "features": "GeoJSON feature collection of the counties",
     "election": "election day, as MM/DD/YYYY or YYYY-MM-DD",
@@ -65,10 +70,22 @@ def _map(store: Store, args: Namespace) -> None:
 
 def _query(store: Store, args: Namespace) -> None:
     """Run a query on a folder of source tables and export its result."""
-    options = {option: getattr(args, option) for option in args.options}
     with default_settings(store.spark, {OUTPUT_SETTING: store.root}):
-        result = all_queries()[args.name](store.spark, args.tables, **options)
-    log.info("Exported the result to %s", store.export(f"{args.name}/result", result))
+        result = all_queries()[args.name](store.spark, args.tables, **_options(args))
+    store.export(f"{args.name}/result", result)
+
+
+def _watch(store: Store, args: Namespace) -> None:
+    """Run a stream job on the files that land in folders."""
+    job = STREAM_JOBS[args.name](store, **_options(args))
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
+def _options(args: Namespace) -> dict[str, object]:
+    return {option: getattr(args, option) for option in args.options}
 
 
 def _add_required(parser: ArgumentParser, *names: str) -> ArgumentParser:
@@ -90,6 +107,17 @@ def _add_queries(parser: ArgumentParser) -> None:
         command.set_defaults(run=_query, options=[option.name for option in options])
 
 
+def _add_streams(parser: ArgumentParser) -> None:
+    """One subcommand per stream job, with the folders that it reads as options."""
+    names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, make_job in STREAM_JOBS.items():
+        folders = list(inspect.signature(make_job).parameters)[1:]
+        command = names.add_parser(name, help=make_job.__doc__, description=make_job.__doc__)
+        _add_required(command, *(folder.replace("_", "-") for folder in folders))
+        command.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: run once")
+        command.set_defaults(run=_watch, options=folders)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallymap", description="Build, audit and map election turnout with Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -107,6 +135,7 @@ def _parser() -> ArgumentParser:
     commands.choices["backfill"].add_argument("--max-elections", type=int, help="leave the rest to a later run")
     commands.choices["map"].add_argument("--election", help=f"{_ARGUMENT_HELP['election']}; default: the newest")
     _add_queries(commands.add_parser("query", help=_query.__doc__))
+    _add_streams(commands.add_parser("watch", help=_watch.__doc__))
     return parser
 
 
@@ -120,4 +149,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except InputError as refusal:
         log.error("%s", refusal)
         return 1
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.error("There is nothing at %s.", failure.getMessageParameters()["path"])
+        return 1
     return 0

@@ -81,14 +81,13 @@ def _publish(store: Store, voters: DataFrame, roster: DataFrame, stats: DataFram
     with refusing_malformed():
         ledger = materialize(bucket_ledger(registration_counts(stats, calendar), match_tally(voters, roster)))
     buckets = ledger_turnout(ledger)
-    stored, csv_folder, *_ = run_together(
+    stored, *_ = run_together(
         store.spark,
         lambda: turnout_table(store).replace(buckets),
         lambda: export_turnout(store, buckets),
         lambda: store.report("qa_summary", match_summary(ledger, calendar)),
         lambda: store.report("coverage", coverage(ledger, calendar)),
     )
-    log.info("Exported turnout of %d elections to %s", len(calendar), csv_folder)
     return stored
 
 
@@ -162,11 +161,10 @@ def build_from_deliveries(store: Store, delivery_root: str) -> DataFrame:
     voters = distinct_voters(history.rows, calendar)
     registrations = roster.rows.withColumnRenamed("reg_county_desc", "county_desc")
     counts = stats.rows.withColumn("total_voters", F.col("total_voters").cast("string"))
-    stored, skipped_folder, _ = run_together(
+    stored, *_ = run_together(
         store.spark,
         lambda: _publish(store, voters, registrations, counts, calendar),
         lambda: store.export("skipped_lines", history.skipped.unionByName(roster.skipped)),
         lambda: store.export("failed_elections", stats.incomplete.table(store.spark)),
     )
-    log.info("Skipped lines are counted per file in %s", skipped_folder)
     return stored

@@ -65,6 +65,13 @@ class Output:
             raise InputError(f"Nothing has been stored at {self.path}.")
         return version
 
+    def superseded_versions(self) -> list[str]:
+        """Earlier version folders that the current one does not draw on, for a retention job to expire."""
+        current = self.require()
+        names = [f"version={number}" for number in self._numbers()]
+        in_use = {folder.partition("/")[0] for folder in current.note.get("folders", [])}
+        return [f"{self.path}/{name}" for name in names[: names.index(current.name)] if name not in in_use]
+
     @contextmanager
     def publishing(self) -> Iterator[Version]:
         """Hand out a fresh version to write, which becomes current unless the block raises."""
@@ -73,6 +80,7 @@ class Output:
         note = f"{version.folder}/{_COMMIT_NOTE}"
         files.create_text(self.spark, f"{note}.pending", json.dumps(version.note))
         files.move(self.spark, f"{note}.pending", note)
+        log.info("Published %s", version.folder)
 
 
 @dataclass(frozen=True)
@@ -127,13 +135,6 @@ class StoredTable(Output):
         affected = stored.where(F.col(self.partition_by).isin(touched))
         return self.replace_partitions(combine(affected, changes), touched, batch_id)
 
-    def superseded_versions(self) -> list[str]:
-        """Version folders that the table no longer uses, for a retention job to expire."""
-        current = self.require()
-        names = [f"version={number}" for number in self._numbers()]
-        in_use = {folder.partition("/")[0] for folder in current.note["folders"]}
-        return [f"{self.path}/{name}" for name in names[: names.index(current.name)] if name not in in_use]
-
     def _publish(self, rows: DataFrame, kept: Sequence[str], batch_id: int | None) -> DataFrame:
         if batch_id is not None and (current := self.current()) and batch_id < (current.note["batch_id"] or 0):
             raise InputError(f"{self.path} is past batch {batch_id}; the stream has lost its checkpoint.")

@@ -16,6 +16,9 @@ from tallymap.sources.store import Store
 from tallymap.streaming.batch_log import BatchLog
 from tallymap.streaming.runner import StreamJob
 
+# How long after registering someone counts as new.
+NEW_FOR_DAYS = 45
+
 _MATCH_SCHEMA = (
     "change_id bigint, election_date string, ncid string, registered_at timestamp, first_loaded_at timestamp"
 )
@@ -65,7 +68,9 @@ def _keep_earliest(stored: DataFrame, found: DataFrame) -> DataFrame:
     return matches.agg(F.min("first_loaded_at").alias("first_loaded_at"))
 
 
-def new_registrants_job(store: Store, history: DataFrame, changes: DataFrame, within_days: int) -> StreamJob:
+def new_registrants_job(
+    store: Store, history: DataFrame, changes: DataFrame, within_days: int = NEW_FOR_DAYS
+) -> StreamJob:
     """Keep `new_registrant_ballots` current from the two streams; either side of a match may arrive first."""
     arrivals = _arrivals(history, changes)
     arrival_log = BatchLog(store, "new_registrant_arrivals", arrivals.schema)

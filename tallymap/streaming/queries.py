@@ -42,10 +42,10 @@ def stream_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(uploads.arrivals_job(replay_store(spark), history, data.roster), feed)
 
 
-def stream_upload_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> DataFrame:
+def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each county's arriving records into upload sessions."""
     feed, history = _replayed(Dataset(spark, data_dir), "vote_history", "county_desc", "loaded_at")
-    return replay(uploads.sessions_job(replay_store(spark), history, gap_minutes), feed)
+    return replay(uploads.sessions_job(replay_store(spark), history), feed)
 
 
 def stream_registration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +54,9 @@ def stream_registration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(registrations.counts_job(replay_store(spark), changes), feed)
 
 
-def stream_new_registrant_ballots(spark: SparkSession, data_dir: str, within_days: int = 45) -> DataFrame:
+def stream_new_registrant_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving voting records with recent registrations, which the statistics may have missed."""
     data, store = Dataset(spark, data_dir), replay_store(spark)
     history_feed, history = _replayed(data, "vote_history", "ncid", "election_lbl", "loaded_at")
     change_feed, changes = _replayed(data, "roster_changes", "ncid", "change_id", "change_type", "changed_at")
-    return replay(newcomers.new_registrants_job(store, history, changes, within_days), history_feed, change_feed)
+    return replay(newcomers.new_registrants_job(store, history, changes), history_feed, change_feed)

@@ -14,6 +14,8 @@ from tallymap.session import materialize
 from tallymap.sources.store import Store
 from tallymap.streaming.runner import StreamJob
 
+SESSION_GAP_MINUTES = 60
+
 _DAY_KEY = ("arrival_day", "county_desc")
 
 
@@ -61,7 +63,7 @@ def upload_sessions(history: DataFrame, gap_minutes: int) -> DataFrame:
     return sessions.drop("session_window")
 
 
-def sessions_job(store: Store, history: DataFrame, gap_minutes: int) -> StreamJob:
+def sessions_job(store: Store, history: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> StreamJob:
     """Keep the `upload_sessions` table current. A late record can join two sessions, so it is replaced whole."""
     sessions, table = upload_sessions(history, gap_minutes), store.table("upload_sessions")
     table.create_if_missing(sessions.schema)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.jobs.build import turnout_table
 from tallymap.operators.lookups import narrowed_to
 from tallymap.operators.reshape import sum_by_key
 from tallymap.operators.skew import drop_nearby_repeats
@@ -34,8 +33,11 @@ def _add_votes(buckets: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def turnout_job(store: Store, history: DataFrame, roster: DataFrame, stats: DataFrame, calendar: Calendar) -> StreamJob:
-    """Add the new voters of a history stream to the `turnout` table, which starts with every bucket at 0 votes."""
-    table = turnout_table(store)
+    """Add the new voters of a history stream to `live_turnout`, which starts with every bucket at 0 votes.
+
+    The table is the stream's own: adding to one that a batch build has filled would count voters twice.
+    """
+    table = store.table("live_turnout", partition_by="election_date")
     if not table.exists():
         unvoted = registration_counts(stats, calendar).withColumn("voted_count", F.lit(0))
         table.replace(ledger_turnout(sum_by_key(BUCKET_KEY, unvoted)))
@@ -48,4 +50,4 @@ def turnout_job(store: Store, history: DataFrame, roster: DataFrame, stats: Data
         table.merge(sum_by_key(BUCKET_KEY, bucket_votes(voters, calendar)), _add_votes, batch_id)
 
     votes = _first_reports(listed_records(history, calendar).select("election_lbl", "ncid"))
-    return StreamJob(store, "turnout", votes.writeStream.foreachBatch(count_batch), table.read)
+    return StreamJob(store, "live_turnout", votes.writeStream.foreachBatch(count_batch), table.read)

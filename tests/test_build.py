@@ -189,6 +189,11 @@ def test_deliveries_set_damage_aside_and_fail_only_the_affected_election(store,
     assert "Ignoring voter_stats_latest.txt" in caplog.text
 
 
+def test_missing_tables_are_refused_by_name(store, caplog):
+    assert main(["query", "election_voters", "--tables", f"{store.root}/nowhere", "--output", store.root]) == 1
+    assert "nowhere" in caplog.records[-1].message
+
+
 def test_query_command_passes_typed_options(spark, store, odd_dir):
     assert main(["query", "county_rankings", "--tables", odd_dir, "--k", "2", "--output", store.root]) == 0
     assert spark.conf.get(OUTPUT_SETTING, None) is None

@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallymap.cli import main
 from tallymap.plans.dataset import Dataset
 from tallymap.sources.layout import write_stats_files
 from tallymap.sql_specs import sql_spec
 from tallymap.streaming import newcomers, registrations, uploads, votes
 from tallymap.streaming.replay import DELIVERIES, Feed
 from tallymap.streaming.runner import STREAM_SETTINGS, stream_table
-from tests.support import assert_same_table, bag, run_duckdb, write_tables
+from tests.support import assert_same_table, bag, read_tables, run_duckdb, write_tables
 
 # Per specification: the tables that are streamed, and how to make the job from their streams.
 JOBS = {
@@ -79,6 +80,15 @@ def landing(tmp_path):
     return str(folder), land
 
 
+def test_live_turnout_does_not_add_to_a_batch_build_in_the_same_store(store, odd_dir, landing):
+    folder, land = landing
+    land("vote_history", *read_tables(odd_dir)["vote_history"])
+    assert main(["backfill", "--tables", odd_dir, "--output", store.root]) == 0
+    assert main(["watch", "turnout", "--history-landing", folder, "--tables", odd_dir, "--output", store.root]) == 0
+    for table in ("turnout", "live_turnout"):
+        assert_same_table(store.table(table).read().toArrow(), run_duckdb(odd_dir, sql_spec("turnout_buckets")))
+
+
 def test_a_late_record_joins_two_sessions(spark, store, landing):
     def record(minutes):
         return {"county_desc": "ASH", "loaded_at": datetime(2020, 1, 1) + timedelta(minutes=minutes)}
@@ -95,9 +105,8 @@ def test_a_late_record_joins_two_sessions(spark, store, landing):
     assert bag(job.result().select(minutes, "record_count")) == {(120, 3): 1, (0, 1): 1}
 
 
-def test_counts_follow_a_person_and_ignore_stale_changes(spark, store, landing):
+def test_counts_follow_a_person_and_ignore_stale_changes(store, landing):
     folder, land = landing
-    job = registrations.counts_job(store, stream_table(spark, folder, "roster_changes"))
     steps = [
         (1, "add", "ASH", ["ASH"]),
         (2, "update", "ELM", ["ELM"]),
@@ -107,5 +116,5 @@ def test_counts_follow_a_person_and_ignore_stale_changes(spark, store, landing):
     for day, kind, county, counted in steps:
         change = {"change_id": day, "changed_at": datetime(2020, 1, day), "change_type": kind}
         land("roster_changes", {**change, "ncid": "P1", "county_desc": county})
-        job.catch_up()
-        assert bag(job.result()) == {(name, None, 1): 1 for name in counted}
+        assert main(["watch", "registrations", "--changes-landing", folder, "--output", store.root]) == 0
+        assert bag(store.table("registration_counts").read()) == {(name, None, 1): 1 for name in counted}

@@ -59,7 +59,7 @@ def lost_votes(ledger: DataFrame) -> DataFrame:
     return explained.select(*BUCKET_KEY, "voted_count", reason.alias("reason"))
 
 
-def reconcile_roster(roster: DataFrame, stats: DataFrame, election: Election) -> DataFrame:
+def reconcile_roster(roster: DataFrame, stats: DataFrame, calendar: Calendar, election: Election) -> DataFrame:
     """Roster rows that were live at an election beside its published counts, per county and group."""
     key = ("county_desc", *CODES)
     removed = F.col("status_cd").eqNullSafe("R")
@@ -69,7 +69,7 @@ def reconcile_roster(roster: DataFrame, stats: DataFrame, election: Election) ->
     sides = sum_by_key(
         key,
         live.select(*key, F.lit(1).alias("on_roster")),
-        counted_stats(stats, Calendar([election])).select(*key, "registered_count"),
+        counted_stats(stats, calendar.only(election)).select(*key, "registered_count"),
     )
 
     on_roster, published = F.col("on_roster"), F.col("registered_count")

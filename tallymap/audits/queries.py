@@ -64,7 +64,7 @@ def lost_vote_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_stats_reconciliation(spark: SparkSession, data_dir: str, election: str = "2025-11-04") -> DataFrame:
     """The roster beside an election's published registration counts, group by group."""
     data = Dataset(spark, data_dir)
-    return coverage.reconcile_roster(data.roster, data.stats, Election.parse(election))
+    return coverage.reconcile_roster(data.roster, data.stats, data.listed_elections, Election.parse(election))
 
 
 def top_election_labels(spark: SparkSession, data_dir: str) -> DataFrame:

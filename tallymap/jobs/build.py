@@ -12,7 +12,7 @@ from tallymap.audits.history import label_histogram, last_sorting_labels, rows_m
 from tallymap.audits.matching import conflicting, match_summary, match_tally, unmatched
 from tallymap.errors import InputError
 from tallymap.jobs import ingest
-from tallymap.plans.buckets import bucket_ledger, ledger_turnout, registration_counts
+from tallymap.plans.buckets import bucket_ledger, ledger_turnout, registered_buckets
 from tallymap.plans.elections import Calendar, Election, discover_calendar, require_stats_files
 from tallymap.plans.voters import attach_registrations, distinct_voters
 from tallymap.schemas import (
@@ -76,10 +76,10 @@ def _publish(store: Store, voters: DataFrame, roster: DataFrame, stats: DataFram
     """Store and export turnout with its QA summary and closing checks.
 
     All input is read, once, before anything is published, so a malformed file leaves the last run's
-    outputs current.
+    outputs current. The statistics are summed in a stage of their own, which meets such a file early.
     """
     with refusing_malformed():
-        ledger = materialize(bucket_ledger(registration_counts(stats, calendar), match_tally(voters, roster)))
+        ledger = materialize(bucket_ledger(registered_buckets(stats, calendar), match_tally(voters, roster)))
     buckets = ledger_turnout(ledger)
     stored, *_ = run_together(
         store.spark,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,11 +82,11 @@ def export_sorted_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_one_election(
-    spark: SparkSession, data_dir: str, election: str = "2025-11-04", cutoff: str = "2025-11-10T00:00:00+00:00"
+    spark: SparkSession, data_dir: str, election: str = "2025-11-04", cutoff: str = "2025-11-10"
 ) -> DataFrame:
-    """Store turnout as it was known at the cutoff, then refresh one election from all records."""
+    """Store turnout as it was known before the cutoff day (UTC), then refresh one election from all records."""
     data, store = Dataset(spark, data_dir), query_store(spark, "rebuild_one_election")
-    known_then = data.history.where(F.col("loaded_at") < datetime.fromisoformat(cutoff))
+    known_then = data.history.where(F.col("loaded_at") < datetime.combine(date.fromisoformat(cutoff), time(), UTC))
     build.turnout_table(store).replace(turnout_buckets(known_then, data.roster, data.stats, data.listed_elections))
     return refresh.rebuild_election(store, data, Election.parse(election))
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.jobs.build import turnout_table
-from tallymap.plans.buckets import turnout_buckets
 from tallymap.plans.changes import apply_changes, snapshot_rows
 from tallymap.plans.dataset import Dataset
 from tallymap.plans.elections import Calendar, Election
@@ -24,8 +23,7 @@ def rebuild_election(store: Store, data: Dataset, election: Election) -> DataFra
     if election not in data.listed_elections:
         log.warning("Election %s has no statistics file; the turnout table stays as it is.", election.date)
         return table.read()
-    rebuilt = turnout_buckets(data.history, data.roster, data.stats, Calendar([election]))
-    return table.replace_partitions(rebuilt, [election.date])
+    return table.replace_partitions(data.turnout(Calendar([election])), [election.date])
 
 
 def _voters_table(store: Store) -> StoredTable:

@@ -13,9 +13,7 @@ from tallymap.sources.features import write_feature_collections
 
 
 def _chosen_election(data: Dataset, election: str | None) -> Calendar:
-    if election is None:
-        return data.newest_election
-    return Calendar(set(data.listed_elections) & {Election.parse(election)})
+    return data.newest_election if election is None else data.listed_elections.only(Election.parse(election))
 
 
 def slice_county_turnout(

@@ -63,6 +63,11 @@ def registration_counts(stats: DataFrame, calendar: Calendar, key: Sequence[str]
     return _registration_rows(stats, calendar).select(*key, "registered_count")
 
 
+def registered_buckets(stats: DataFrame, calendar: Calendar) -> DataFrame:
+    """The denominators: `registered_count` per bucket."""
+    return sum_by_key(BUCKET_KEY, registration_counts(stats, calendar)).dropna(subset="registered_count")
+
+
 def bucket_votes(profiles: DataFrame, calendar: Calendar, applies: Column | None = None) -> DataFrame:
     """Rows of bucket key and `voted_count`, not yet summed, from roster profiles with their `voted_in` sets.
 

@@ -94,6 +94,10 @@ class Calendar:
     def __getitem__(self, positions: slice) -> "Calendar":
         return Calendar(self.elections[positions])
 
+    def only(self, election: Election) -> "Calendar":
+        """That one election if it is in the list, else none."""
+        return Calendar({election}.intersection(self))
+
     def table(self, spark: SparkSession) -> DataFrame:
         """One row with `election_date` per election."""
         return literal_table(spark, zip(self.dates), "election_date string")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymap.operators.reshape import sum_by_key
-from tallymap.plans.buckets import bucket_ledger, ledger_turnout, registration_counts, vote_counts
+from tallymap.plans.buckets import bucket_ledger, ledger_turnout, registered_buckets, registration_counts, vote_counts
 from tallymap.plans.changes import monthly_churn, registration_versions, vote_counts_as_of
 from tallymap.plans.dataset import Dataset, query_store
 from tallymap.plans.voters import attach_registrations
@@ -13,8 +13,7 @@ from tallymap.schemas import BUCKET_KEY
 def registered_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denominators: precinct registration counts summed per election, county and demographic group."""
     data = Dataset(spark, data_dir)
-    buckets = sum_by_key(BUCKET_KEY, registration_counts(data.stats, data.listed_elections))
-    return buckets.dropna(subset="registered_count")
+    return registered_buckets(data.stats, data.listed_elections)
 
 
 def election_voters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,15 +37,18 @@ def _evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _path_segment(column: str) -> Column:
+    """The delivered file's `folder` or `file_name` in its URL, one level further up if the file has parts."""
+    from_end = f"{FILE_KEY.index(column) - len(FILE_KEY)} - int(startswith(_metadata.file_name, 'part-'))"
+    return F.expr(f"substring_index(substring_index(_metadata.file_path, '/', {from_end}), '/', 1)").alias(column)
+
+
 def _with_origin(text: DataFrame, origin: Sequence[str]) -> DataFrame:
-    lines = text.select(F.col("value").alias("line"), "_metadata.file_path", F.col("_metadata.file_name").alias("leaf"))
+    lines = text.select(*map(_path_segment, origin), F.col("value").alias("line"))
     for column in origin:
-        depth = len(FILE_KEY) - FILE_KEY.index(column)
-        tail = F.expr(f"substring_index(file_path, '/', -{depth} - int(startswith(leaf, 'part-')))")
-        decoded = F.expr("if(contains(segment, '%'), url_decode(replace(segment, '+', '%2B')), segment)")
-        segment = _evaluated_once(F.substring_index(tail, "/", 1))
-        lines = lines.withColumn("segment", segment).withColumn(column, decoded)
-    return lines.select(*origin, "line")
+        decoded = F.expr(f"if(contains({column}, '%'), url_decode(replace({column}, '+', '%2B')), {column})")
+        lines = lines.withColumn(column, _evaluated_once(decoded))
+    return lines
 
 
 def read_lines(spark: SparkSession, pattern: str, origin: Sequence[str] = FILE_KEY) -> DataFrame:
@@ -72,16 +75,19 @@ def skip_reason(max_line_bytes: int | None = MAX_LINE_BYTES) -> Column:
     return reason.when(~F.is_valid_utf8("line"), "undecodable")
 
 
+def _width_fault(expected_fields: Column | int) -> Column:
+    width = F.octet_length("line") - F.octet_length(F.replace("line", F.lit("\t"))) + 1
+    return F.when(width != expected_fields, F.when(width < expected_fields, "short").otherwise("wide"))
+
+
 def line_class(expected_fields: Column | int, max_line_bytes: int | None = MAX_LINE_BYTES) -> Column:
     """The line's entry in `LINE_CLASSES`."""
-    width = F.octet_length("line") - F.octet_length(F.replace("line", F.lit("\t"))) + 1
-    by_width = F.get(F.lit(["short", "good", "wide"]), F.signum(width - expected_fields).cast("int") + 1)
-    return F.coalesce(skip_reason(max_line_bytes), by_width)
+    return F.coalesce(skip_reason(max_line_bytes), _width_fault(expected_fields), F.lit("good"))
 
 
 def malformation(layout: Sequence[str]) -> Column:
     """Why a strict reader refuses the line: `undecodable`, `short` or `wide`; null if it does not."""
-    return F.when(F.col("line") != "", F.nullif(line_class(len(layout), max_line_bytes=None), F.lit("good")))
+    return F.when(~F.is_valid_utf8("line"), "undecodable").when(F.col("line") != "", _width_fault(len(layout)))
 
 
 def split_fields(lines: DataFrame, layout: Sequence[str], fields: Sequence[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.support import assert_same_table, run_duckdb
 
 # Queries whose specification is named for the table that they produce.
 SPEC_NAMES = {
-    "turnout_all_elections": "turnout_buckets",
+    "turnout_all_elections": "all_elections_turnout",
     "turnout_single_election": "single_election_turnout",
     "turnout_from_extracts": "delivered_turnout",
     "load_history_files": "delivered_history",
@@ -25,8 +25,8 @@ SPEC_NAMES = {
     "discover_elections": "stats_file_overview",
     "rake_roster_weights": "raked_roster_weights",
     "approx_age_quantiles": "age_quantiles",
-    "stream_election_voters": "distinct_votes",
-    "stream_turnout_buckets": "turnout_buckets",
+    "stream_election_voters": "streamed_votes",
+    "stream_turnout_buckets": "live_turnout",
     "stream_stats_files": "county_registrations",
     "stream_daily_arrivals": "daily_arrivals",
     "stream_upload_sessions": "upload_sessions",

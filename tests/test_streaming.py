@@ -17,8 +17,8 @@ from tests.support import assert_same_table, bag, read_tables, run_duckdb, write
 
 # Per specification: the tables that are streamed, and how to make the job from their streams.
 JOBS = {
-    "distinct_votes": (["vote_history"], lambda store, data, history: votes.voters_job(store, history)),
-    "turnout_buckets": (
+    "streamed_votes": (["vote_history"], lambda store, data, history: votes.voters_job(store, history)),
+    "live_turnout": (
         ["vote_history"],
         lambda store, data, history: votes.turnout_job(store, history, data.roster, data.stats, data.listed_elections),
     ),
@@ -62,6 +62,7 @@ def test_a_replayed_batch_counts_once(spark, store, odd_dir, spec):
 
 def test_a_statistics_file_counts_once(spark, store, odd_dir):
     feed = Feed.of_files(spark, lambda folder: write_stats_files(Dataset(spark, odd_dir).raw("voter_stats"), folder))
+    Path(feed.landing, "notes.txt").write_text("not a statistics file")
     totals = run_with_a_crash(lambda: registrations.stats_totals_job(store, feed.landing), [feed])
     assert_same_table(totals, run_duckdb(odd_dir, sql_spec("county_registrations")))
     assert all(spark.conf.get(setting, None) is None for setting in STREAM_SETTINGS)

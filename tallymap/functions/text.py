@@ -24,7 +24,8 @@ def trim_to_null(field: str) -> Column:
 
 def fold(field: str) -> Column:
     """The form in which names and addresses compare: trimmed, upper-cased and single-spaced, else null."""
-    return F.regexp_replace(F.upper(trim_to_null(field)), "  +", " ")
+    single_spaced = f"if(contains({field}, '  '), regexp_replace({field}, ' +', ' '), {field})"
+    return F.expr(f"if(trim({field}) = '', NULL, upper(trim({single_spaced})))")
 
 
 def compound_key(*parts: Column | str) -> Column:

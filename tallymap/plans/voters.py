@@ -37,10 +37,9 @@ def dated_records(history: DataFrame) -> DataFrame:
 
 def distinct_voters(history: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per election and person. Of several reporting counties, the first by name is kept."""
-    voters = listed_records(history, calendar).groupBy("ncid", "election_date")
-    return voters.agg(F.min("county_desc").alias("voted_county_desc")).select(
-        "election_date", "ncid", "voted_county_desc"
-    )
+    records = listed_records(history, calendar)
+    voters = records.groupBy("ncid", "election_date").agg(F.min("county_desc").alias("voted_county_desc"))
+    return voters.select("election_date", "ncid", "voted_county_desc")
 
 
 def participation(history: DataFrame, calendar: Calendar) -> DataFrame:
@@ -62,7 +61,7 @@ def roster_profiles(roster: DataFrame, fields: Sequence[str] = PROFILE_FIELDS) -
     """Each id's distinct values of `fields`, `birth_year` as a number, with how many `copies` the roster has.
 
     Repeated ids count once per row in every result. Carrying them as a weight keeps a much-repeated id
-    from swamping one task of the join.
+    from swamping one task of the join: however many rows it has, it keeps at most one per combination of codes.
     """
     values = (birth_year().alias(field) if field == "birth_year" else field for field in fields)
     return identified(roster).select("ncid", *values).groupBy("ncid", *fields).agg(F.count("*").alias("copies"))

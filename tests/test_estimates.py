@@ -15,6 +15,7 @@ from tallymap.plans.buckets import counted_stats
 from tallymap.plans.dataset import Dataset
 from tallymap.schemas import BUCKET_KEY, CODES, TURNOUT_SCHEMA
 from tallymap.session import literal_table
+from tests.odd_rows import odd_tables
 from tests.support import bag, read_tables, sql_rows, write_tables
 
 
@@ -142,6 +143,44 @@ def test_propensity_ranks_the_unseen_election_and_ignores_its_votes(spark, mediu
     assert bag(rescored.select("ncid", "propensity")) == bag(scores.select("ncid", "propensity"))
 
 
+def test_propensity_recovers_planted_habits_among_odd_rows(spark, tmp_path):
+    draw, tables = random.Random(8), odd_tables()
+    habits = {f"H{number}": draw.choice([0.1, 0.5, 0.9]) for number in range(1500)}
+    labels = [f"11/04/{year}" for year in range(2026, 2036)]
+    tables["voter_roster"] += [{"ncid": ncid, "registr_dt": "01/01/2026", "status_cd": "A"} for ncid in habits]
+    tables["vote_history"] += [
+        {"ncid": ncid, "election_lbl": label} for ncid, label in product(habits, labels) if draw.random() < habits[ncid]
+    ]
+    scores = queries.vote_propensity_model(spark, write_tables(tmp_path, **tables)).collect()
+
+    assert all(0 <= row.propensity <= 1 for row in scores)
+    for habit in (0.1, 0.5, 0.9):
+        typical = np.mean([row.propensity for row in scores if habits.get(row.ncid) == habit])
+        assert typical == pytest.approx(habit, abs=0.1)
+
+
+def test_precinct_profiles_equal_plain_sums(spark, odd_dir):
+    data = Dataset(spark, odd_dir)
+    profiles = segments.precinct_profiles(counted_stats(data.stats, data.newest_election), min_registered=10)
+    shares = ", ".join(
+        f"sum(if({code} = '{value}', head_count, 0)) / sum(head_count)"
+        for code, value in segments.PROFILE_SHARES.values()
+    )
+    statement = f"""SELECT county_desc, precinct_abbrv, sum(head_count) AS total, {shares} FROM counted_stats
+        WHERE election_date = '2025-11-04' AND head_count > 0 AND county_desc || precinct_abbrv IS NOT NULL
+        GROUP BY ALL HAVING total >= 10"""
+    assert bag(profiles) == Counter(sql_rows(odd_dir, statement))
+
+
+@pytest.mark.parametrize("kinds", [1, 3, 5])
+def test_identical_precincts_share_a_segment_and_different_ones_do_not(spark, store, kinds):
+    shares = (f"double(id % {kinds} = {place}) AS {share}" for place, share in enumerate(segments.PROFILE_SHARES))
+    names = (f"string(id % {kinds}) AS county_desc", "string(id) AS precinct_abbrv", "10 AS registered_count")
+    rows = segments.segment_precincts(store, spark.range(30).selectExpr(*names, *shares), segments=5).collect()
+    assert len({row.segment for row in rows}) == len({(row.county_desc, row.segment) for row in rows}) == kinds
+    assert [row.distance for row in rows] == [0] * 30
+
+
 def test_segments_are_a_converged_clustering(spark, store, medium_dir):
     data = Dataset(spark, medium_dir)
     profiles = segments.precinct_profiles(counted_stats(data.stats, data.newest_election), min_registered=10)

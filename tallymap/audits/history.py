@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymap.functions.arrays import literal_array
 from tallymap.functions.dates import is_date, iso_day, iso_year, label_to_iso, loose_label_to_iso, reporting_delay
 from tallymap.functions.demographics import VOTING_AGE, age_in
 from tallymap.functions.rates import or_zero
-from tallymap.functions.text import has_text, is_data, literal_array, trim_to_null
+from tallymap.functions.text import has_text, is_data, trim_to_null
 from tallymap.plans.elections import Calendar
 from tallymap.plans.voters import birth_year, dated_records, identified
 from tallymap.schemas import COUNTY_KEY

@@ -15,8 +15,8 @@ from tallymap.sources.delimited import without_carriage_return
 
 
 def _ledger(data: Dataset) -> DataFrame:
-    calendar = data.listed_elections
-    return bucket_ledger(registration_counts(data.stats, calendar), vote_counts(data.history, data.roster, calendar))
+    registrations = registration_counts(data.county_stats, data.listed_elections)
+    return bucket_ledger(registrations, vote_counts(data.history, data.roster, data.listed_elections))
 
 
 def qa_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def lost_vote_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_stats_reconciliation(spark: SparkSession, data_dir: str, election: str = "2025-11-04") -> DataFrame:
     """The roster beside an election's published registration counts, group by group."""
     data = Dataset(spark, data_dir)
-    return coverage.reconcile_roster(data.roster, data.stats, data.listed_elections, Election.parse(election))
+    return coverage.reconcile_roster(data.roster, data.county_stats, data.listed_elections, Election.parse(election))
 
 
 def top_election_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymap.functions.arrays import literal_array
 from tallymap.functions.bitsets import bit_pattern, has_bit, member_count
 from tallymap.functions.dates import iso_day
 from tallymap.functions.demographics import age_in, plausible_age
 from tallymap.functions.rates import or_zero
-from tallymap.functions.text import literal_array
 from tallymap.plans.elections import Calendar
 from tallymap.plans.voters import birth_year, identified, participation
 from tallymap.session import literal_table, materialize

@@ -23,13 +23,13 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_turnout_preview(spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = 0) -> DataFrame:
     """Statewide turnout by party from a sample of the people, as a preview of the full build."""
     data = Dataset(spark, data_dir)
-    return summaries.preview_by_party(data.history, data.roster, data.stats, data.listed_elections, share, seed)
+    return summaries.preview_by_party(data.history, data.roster, data.county_stats, data.listed_elections, share, seed)
 
 
 def rake_roster_weights(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
     """Weights that make today's roster match each election's registration totals by county, party and age."""
     data = Dataset(spark, data_dir)
-    return raking.rake_weights(data.roster, data.stats, data.listed_elections, sweeps)
+    return raking.rake_weights(data.roster, data.county_stats, data.listed_elections, sweeps)
 
 
 def turnout_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

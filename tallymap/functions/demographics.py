@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymap.functions.text import literal_array
+from tallymap.functions.arrays import literal_array
 
 ALL = "All"
 VOTING_AGE = 18

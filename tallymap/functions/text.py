@@ -1,8 +1,5 @@
 """Reading text fields: blanks, header values, comparable forms and numbers."""
 
-import json
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,8 +45,3 @@ def leading_integer(field: str) -> Column:
 def nulls_last(field: str) -> tuple[Column, Column]:
     """Struct members that order a field with nulls last, for picking a first row with `min(struct(...))`."""
     return F.isnull(field).alias(f"{field}_missing"), F.col(field)
-
-
-def literal_array(values: Iterable[object], element_type: str) -> Column:
-    """A constant array, typed even when it is empty."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

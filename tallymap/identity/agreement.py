@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.functions.text import literal_array
+from tallymap.functions.arrays import literal_array
 from tallymap.identity.duplicates import identities
 
 # Levels per field. Level 0 is disagreement or a missing value and the last is equality; first names have

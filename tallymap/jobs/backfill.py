@@ -60,7 +60,7 @@ class Backfill:
 
     def _write(self, step: Calendar) -> None:
         tally = match_tally(distinct_voters(self.data.history, step), self.data.roster)
-        ledger = materialize(bucket_ledger(registration_counts(self.data.stats, step), tally))
+        ledger = materialize(bucket_ledger(registration_counts(self.data.county_stats, step), tally))
         qa_table = self.store.table("qa", partition_by="election_date")
         run_together(
             self.store.spark,

@@ -12,7 +12,7 @@ from tallymap.audits.history import label_histogram, last_sorting_labels, rows_m
 from tallymap.audits.matching import conflicting, match_summary, match_tally, unmatched
 from tallymap.errors import InputError
 from tallymap.jobs import ingest
-from tallymap.plans.buckets import bucket_ledger, ledger_turnout, registered_buckets
+from tallymap.plans.buckets import bucket_ledger, ledger_turnout, registration_counts
 from tallymap.plans.elections import Calendar, Election, discover_calendar, require_stats_files
 from tallymap.plans.voters import attach_registrations, distinct_voters
 from tallymap.schemas import (
@@ -28,7 +28,7 @@ from tallymap.session import materialize, run_together
 from tallymap.sources import files
 from tallymap.sources.delimited import MAX_LINE_BYTES, parse_strictly, parse_tolerantly, read_lines, refusing_malformed
 from tallymap.sources.store import Store, StoredTable
-from tallymap.sources.tables import clean_fields
+from tallymap.sources.tables import clean_county_stats, clean_fields
 
 log = logging.getLogger(__name__)
 
@@ -76,10 +76,10 @@ def _publish(store: Store, voters: DataFrame, roster: DataFrame, stats: DataFram
     """Store and export turnout with its QA summary and closing checks.
 
     All input is read, once, before anything is published, so a malformed file leaves the last run's
-    outputs current. The statistics are summed in a stage of their own, which meets such a file early.
+    outputs current.
     """
     with refusing_malformed():
-        ledger = materialize(bucket_ledger(registered_buckets(stats, calendar), match_tally(voters, roster)))
+        ledger = materialize(bucket_ledger(registration_counts(stats, calendar), match_tally(voters, roster)))
     buckets = ledger_turnout(ledger)
     stored, *_ = run_together(
         store.spark,
@@ -96,7 +96,7 @@ def build_all_elections(store: Store, inputs: InputFiles) -> DataFrame:
     spark = store.spark
     calendar = discover_calendar(files.list_names(spark, f"{inputs.stats}/*"), inputs.stats)
     stats_lines = read_lines(spark, f"{inputs.stats}/{DATED_STATS_FILE}", ["file_name"])
-    stats = clean_fields(parse_strictly(stats_lines, STATS_FIELDS))
+    stats = clean_county_stats(parse_strictly(stats_lines, STATS_FIELDS))
     voters = distinct_voters(clean_fields(inputs.read_history(spark)), calendar)
     return _publish(store, voters, clean_fields(inputs.read_roster(spark)), stats, calendar)
 
@@ -121,7 +121,7 @@ def build_one_election(store: Store, inputs: InputFiles, election: Election) ->
     The statistics file counts as this election's whatever its name.
     """
     spark, calendar = store.spark, Calendar([election])
-    stats = clean_fields(parse_strictly(_existing_lines(spark, inputs.stats, ["file_name"]), STATS_FIELDS))
+    stats = clean_county_stats(parse_strictly(_existing_lines(spark, inputs.stats, ["file_name"]), STATS_FIELDS))
     stats = stats.withColumn("file_name", F.lit(election.stats_file))
 
     # Several outputs need these few fields, so the wide text files are parsed only once.

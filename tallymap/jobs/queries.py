@@ -87,7 +87,8 @@ def rebuild_one_election(
     """Store turnout as it was known before the cutoff day (UTC), then refresh one election from all records."""
     data, store = Dataset(spark, data_dir), query_store(spark, "rebuild_one_election")
     known_then = data.history.where(F.col("loaded_at") < datetime.combine(date.fromisoformat(cutoff), time(), UTC))
-    build.turnout_table(store).replace(turnout_buckets(known_then, data.roster, data.stats, data.listed_elections))
+    first_build = turnout_buckets(known_then, data.roster, data.county_stats, data.listed_elections)
+    build.turnout_table(store).replace(first_build)
     return refresh.rebuild_election(store, data, Election.parse(election))
 
 

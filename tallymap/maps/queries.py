@@ -83,7 +83,7 @@ def load_county_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each election's choices for the five demographic filters, in order and with display labels."""
     data = Dataset(spark, data_dir)
-    return options.code_choices(counted_stats(data.stats, data.listed_elections))
+    return options.code_choices(counted_stats(data.county_stats, data.listed_elections))
 
 
 def election_options(spark: SparkSession, data_dir: str, wanted: str = "2023-10-03") -> DataFrame:

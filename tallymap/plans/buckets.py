@@ -40,14 +40,16 @@ def _registration_rows(stats: DataFrame, calendar: Calendar | None) -> DataFrame
         listed = stats.where(F.col("file_name").isin(calendar.stats_files))
         rows = listed.where(F.col("election_date_raw").eqNullSafe(calendar.label_at(position)))
         election_date = calendar.date_at(position)
-    counts = {"election_date": election_date, "registered_count": to_integer("total_voters")}
+    copies = F.col("copies") if "copies" in stats.columns else 1
+    counts = {"election_date": election_date, "registered_count": to_integer("total_voters") * copies}
     return rows.where(counts_registrations()).withColumns(counts)
 
 
 def counted_stats(stats: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """The statistics rows that make up denominators, with `election_date` and `registered_count`.
 
-    Without a calendar, every correctly named file counts. Zero and negative counts stay.
+    Without a calendar, every correctly named file counts. Zero and negative counts stay, and a row that
+    stands for several `copies` counts that many times.
     """
     return _registration_rows(stats, calendar).dropna(subset="registered_count")
 

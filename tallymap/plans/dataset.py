@@ -11,7 +11,7 @@ from tallymap.plans.voters import distinct_voters
 from tallymap.session import scratch_folder
 from tallymap.sources.features import parse_features
 from tallymap.sources.store import Store
-from tallymap.sources.tables import clean_fields, read_table
+from tallymap.sources.tables import clean_county_stats, clean_fields, read_table
 
 OUTPUT_SETTING = "spark.tallymap.output"
 
@@ -42,6 +42,11 @@ class Dataset:
         """Cleaned rows of all statistics files."""
         return clean_fields(self.raw("voter_stats"))
 
+    @cached_property
+    def county_stats(self) -> DataFrame:
+        """The same with equal rows of a county counted together, for jobs that need no precincts."""
+        return clean_county_stats(self.raw("voter_stats"))
+
     @cached_property
     def changes(self) -> DataFrame:
         """The cleaned log of roster changes."""
@@ -79,7 +84,7 @@ class Dataset:
     def turnout(self, calendar: Calendar | None = None) -> DataFrame:
         """The turnout table of the given elections, by default all listed ones."""
         calendar = self.listed_elections if calendar is None else calendar
-        return turnout_buckets(self.history, self.roster, self.stats, calendar)
+        return turnout_buckets(self.history, self.roster, self.county_stats, calendar)
 
 
 def query_store(spark: SparkSession, query: str) -> Store:

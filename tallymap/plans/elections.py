@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.errors import InputError
+from tallymap.functions.arrays import literal_array
 from tallymap.functions.dates import iso_day
-from tallymap.functions.text import is_data, literal_array
+from tallymap.functions.text import is_data
 from tallymap.schemas import ANY_STATS_FILE, DATED_STATS_FILE, STATS_FILE_PREFIX, STATS_FILE_SUFFIX
 from tallymap.session import literal_table
 

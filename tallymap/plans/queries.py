@@ -13,7 +13,7 @@ from tallymap.schemas import BUCKET_KEY
 def registered_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denominators: precinct registration counts summed per election, county and demographic group."""
     data = Dataset(spark, data_dir)
-    return registered_buckets(data.stats, data.listed_elections)
+    return registered_buckets(data.county_stats, data.listed_elections)
 
 
 def election_voters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def turnout_as_of_election(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnout with each voter's county and party on election day, so later moves do not shift past votes."""
     data = Dataset(spark, data_dir)
     votes = vote_counts_as_of(data.history, data.roster, data.changes, data.listed_elections)
-    return ledger_turnout(bucket_ledger(registration_counts(data.stats, data.listed_elections), votes))
+    return ledger_turnout(bucket_ledger(registration_counts(data.county_stats, data.listed_elections), votes))
 
 
 def roster_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymap.functions.arrays import evaluated_once
 from tallymap.functions.bitsets import collect_bits
 from tallymap.functions.dates import is_date, iso_year, label_to_iso
 from tallymap.functions.demographics import age_group, age_in
@@ -20,14 +21,13 @@ from tallymap.schemas import PERSON_CODES, PROFILE_FIELDS, REGISTRATION_FIELDS
 
 def identified(rows: DataFrame) -> DataFrame:
     """The rows whose `ncid` names a person: neither null, blank nor a header."""
-    return rows.where(is_data("ncid"))
+    return rows.withColumn("ncid", evaluated_once("ncid")).where(is_data("ncid"))
 
 
 def listed_records(history: DataFrame, calendar: Calendar) -> DataFrame:
     """Identified voting records labelled exactly as a calendar election, with `position` and `election_date`."""
-    listed = identified(history.where(F.col("election_lbl").isin(calendar.labels)))
-    position = calendar.position_of_label("election_lbl")
-    return listed.withColumns({"position": position, "election_date": calendar.date_at(position)})
+    placed = history.withColumn("position", evaluated_once(calendar.position_of_label("election_lbl")))
+    return identified(placed.where("position >= 0")).withColumn("election_date", calendar.date_at("position"))
 
 
 def dated_records(history: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ PERSON_CODES = ("party_cd", "race_code", "ethnic_code", "sex_code")
 CODES = (*PERSON_CODES, "age_group")
 COUNTS = ("registered_count", "voted_count")
 
-# What turnout needs to know about a voting record and about a registration.
+# What turnout needs to know about a statistics row, a voting record and a registration.
+COUNT_FIELDS = ("county_desc", "election_date_raw", "stats_type", *CODES, "total_voters")
 BALLOT_FIELDS = ("election_lbl", "ncid", "county_desc")
 PROFILE_FIELDS = ("county_desc", *PERSON_CODES, "birth_year")
 REGISTRATION_FIELDS = ("ncid", *PROFILE_FIELDS)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.errors import InputError
+from tallymap.functions.arrays import evaluated_once
 from tallymap.schemas import text_columns
 from tallymap.session import literal_table
 from tallymap.sources import files
@@ -32,11 +33,6 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
-def _evaluated_once(value: Column) -> Column:
-    """The value as a one-row generator, so that later filters are not pushed below it to compute it again."""
-    return F.explode(F.array(value))
-
-
 def _path_segment(column: str) -> Column:
     """The delivered file's `folder` or `file_name` in its URL, one level further up if the file has parts."""
     from_end = f"{FILE_KEY.index(column) - len(FILE_KEY)} - int(startswith(_metadata.file_name, 'part-'))"
@@ -47,7 +43,7 @@ def _with_origin(text: DataFrame, origin: Sequence[str]) -> DataFrame:
     lines = text.select(*map(_path_segment, origin), F.col("value").alias("line"))
     for column in origin:
         decoded = F.expr(f"if(contains({column}, '%'), url_decode(replace({column}, '+', '%2B')), {column})")
-        lines = lines.withColumn(column, _evaluated_once(decoded))
+        lines = lines.withColumn(column, evaluated_once(decoded))
     return lines
 
 
@@ -93,7 +89,7 @@ def malformation(layout: Sequence[str]) -> Column:
 def split_fields(lines: DataFrame, layout: Sequence[str], fields: Sequence[str] | None = None) -> DataFrame:
     """Replace `line` by the wanted fields of a layout. Every tab splits; missing and empty fields are null."""
     positions = {field: layout.index(field) for field in fields or layout}
-    split = lines.withColumn("cells", _evaluated_once(F.split("line", "\t", max(positions.values()) + 2)))
+    split = lines.withColumn("cells", evaluated_once(F.split("line", "\t", max(positions.values()) + 2)))
     values = (f"nullif(get(cells, {position}), '') AS {field}" for field, position in positions.items())
     return split.selectExpr("* EXCEPT (line, cells)", *values)
 

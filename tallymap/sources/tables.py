@@ -1,8 +1,10 @@
 """The Parquet source tables, and the cleaning that every delivered field gets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymap.schemas import HISTORY_FIELDS, ROSTER_FIELDS, STATS_FIELDS, TABLE_SCHEMAS
+from tallymap.functions.arrays import evaluated_once
+from tallymap.schemas import COUNT_FIELDS, HISTORY_FIELDS, ROSTER_FIELDS, STATS_FIELDS, TABLE_SCHEMAS
 from tallymap.session import TUNING_SETTINGS, apply_defaults
 
 _DELIVERED_FIELDS = frozenset((*HISTORY_FIELDS, *ROSTER_FIELDS, *STATS_FIELDS))
@@ -28,3 +30,14 @@ def clean_fields(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         *(f"{_cleaned(name)} AS {name}" if name in _DELIVERED_FIELDS else f"`{name}`" for name in rows.columns)
     )
+
+
+def clean_county_stats(raw_stats: DataFrame) -> DataFrame:
+    """Statistics rows without their precinct, cleaned, each with the number of `copies` that it stands for.
+
+    A county's precincts repeat the same few codes and small counts, so equal rows are counted as they are
+    and only the distinct ones are cleaned and parsed. A filter on `file_name` still reaches the scan.
+    """
+    counted = raw_stats.groupBy("file_name", *COUNT_FIELDS).agg(F.count("*").alias("copies"))
+    shielded = counted.select("file_name", "copies", evaluated_once(F.struct(*COUNT_FIELDS)).alias("fields"))
+    return clean_fields(shielded.select("file_name", "copies", "fields.*"))

@@ -14,7 +14,7 @@ def _votes(store: Store, history_landing: str) -> StreamJob:
 def _turnout(store: Store, history_landing: str, tables: str) -> StreamJob:
     """Keep the turnout table current."""
     data, history = Dataset(store.spark, tables), stream_table(store.spark, history_landing, "vote_history")
-    return votes.turnout_job(store, history, data.roster, data.stats, data.listed_elections)
+    return votes.turnout_job(store, history, data.roster, data.county_stats, data.listed_elections)
 
 
 def _arrivals(store: Store, history_landing: str, tables: str) -> StreamJob:

@@ -25,7 +25,7 @@ def stream_turnout_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the turnout table current while voting records stream in."""
     data, store = Dataset(spark, data_dir), replay_store(spark)
     feed, history = _replayed(data, "vote_history", "ncid", "election_lbl", "loaded_at")
-    return replay(votes.turnout_job(store, history, data.roster, data.stats, data.listed_elections), feed)
+    return replay(votes.turnout_job(store, history, data.roster, data.county_stats, data.listed_elections), feed)
 
 
 def stream_stats_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from tallymap.catalog import all_queries
 from tallymap.maps.slices import county_cube
 from tallymap.plans.dataset import Dataset
+from tallymap.schemas import COUNT_FIELDS
 from tests.support import physical_plan
 
 LAZY_QUERIES = [
@@ -36,6 +37,7 @@ def test_turnout_scans_each_table_once_and_shuffles_history_once(large, small_di
     assert "Python" not in plan
     assert shuffle_keys(plan) == [
         "election_date, county_desc, party_cd, race_code, ethnic_code, sex_code, age_group",
+        f"file_name, {', '.join(COUNT_FIELDS)}",
         "ncid",
         "ncid",
         "ncid, county_desc, party_cd, race_code, ethnic_code, sex_code, birth_year",

@@ -25,6 +25,9 @@ from tallymap.sources.store import Store
 TRAINING_ELECTIONS = 3
 SCORE_DECIMALS = 6
 
+# An election is trained on only if it had this share of the voters of the largest one.
+_MIN_ATTENDANCE = 0.1
+
 _RIDGE_PENALTY = 1e-4
 _RECENT_ELECTIONS = 3
 _MIDDLE_AGE = 50
@@ -60,24 +63,36 @@ def _on_the_eve(people: DataFrame, calendar: Calendar, positions: Sequence[int])
     )
 
 
-def _features() -> Column:
+def _with_features(traits: DataFrame) -> DataFrame:
+    """Add `own_log_odds`, the person's record so far, and the `features` from which the model corrects it."""
     votes, age = F.col("earlier_votes"), (F.col("age") - _MIDDLE_AGE) / _MIDDLE_AGE
     own_log_odds = F.log((votes + 1) / (F.col("chances") - votes + 1))
     share_of_all = or_zero(F.try_divide(votes, "elections_held"))
-    return array_to_vector(F.array(own_log_odds, share_of_all, "recent_votes", "registered", "active", age, age * age))
+    features = F.array(own_log_odds, share_of_all, "recent_votes", "registered", "active", age, age * age)
+    return traits.withColumns({"own_log_odds": own_log_odds, "features": array_to_vector(features)})
+
+
+def _training_positions(people: DataFrame, calendar: Calendar) -> list[int]:
+    """The last well-attended elections before the newest. A local vote or a mistyped date teaches nothing."""
+    votes = people.withColumn("position", calendar[:-1].each_position()).where(has_bit("voted_in", "position"))
+    voters = dict(votes.groupBy("position").count().collect())
+    enough = _MIN_ATTENDANCE * max(voters.values(), default=0)
+    return sorted(position for position, count in voters.items() if count >= enough)[-TRAINING_ELECTIONS:]
 
 
 def train_model(store: Store, people: DataFrame, calendar: Calendar) -> None:
     """Fit a logistic regression on the elections before the newest, and store it as `propensity_model`."""
-    examples = _on_the_eve(people, calendar, range(len(calendar) - 1)[-TRAINING_ELECTIONS:])
+    examples = _on_the_eve(people, calendar, _training_positions(people, calendar))
     # People with equal traits become one weighted row, so the training set does not grow with the roster.
     cells = examples.groupBy(*_TRAITS, F.col("voted").cast("double").alias("label")).agg(F.count("*").alias("weight"))
     # One imagined voter and one abstainer keep the fit defined when history shows only one outcome, or none.
     imagined = literal_table(store.spark, [(0.0, 1), (1.0, 1)], "label double, weight bigint")
     training = cells.unionByName(imagined, allowMissingColumns=True).fillna({"age": _MIDDLE_AGE}).fillna(0)
 
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-4)
-    model = regression.fit(materialize(training).withColumn("features", _features()))
+    regression = GeneralizedLinearRegression(
+        family="binomial", offsetCol="own_log_odds", weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-4
+    )
+    model = regression.fit(_with_features(materialize(training)))
     with store.output("propensity_model").publishing() as version:
         model.save(version.folder)
 
@@ -87,7 +102,7 @@ def score_people(store: Store, people: DataFrame, calendar: Calendar) -> DataFra
     model = GeneralizedLinearRegressionModel.load(store.output("propensity_model").require().folder)
     newest = _on_the_eve(people, calendar, [max(len(calendar) - 1, 0)])
     propensity = F.bround("prediction", SCORE_DECIMALS)
-    scored = model.transform(newest.withColumn("features", _features()))
+    scored = model.transform(_with_features(newest))
     return scored.select("ncid", "earlier_votes", "voted", propensity.alias("propensity"))
 
 

@@ -40,7 +40,7 @@ def _assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE_SHARES)))
     for seed in range(_STARTS):
-        model = KMeans(k=attainable, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3, predictionCol="segment").fit(points)
+        model = KMeans(k=attainable, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == attainable:
             break
     return model.transform(points).drop("features")

@@ -21,7 +21,7 @@ HOT_KEY_ROWS = 100_000
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MIN_SHARDS = 64
+_MIN_SHARDS = 256
 
 
 def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> list[object]:

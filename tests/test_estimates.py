@@ -159,6 +159,22 @@ def test_propensity_recovers_planted_habits_among_odd_rows(spark, tmp_path):
         assert typical == pytest.approx(habit, abs=0.1)
 
 
+@pytest.mark.parametrize("earlier_years", [1, 6])
+def test_propensity_copes_with_a_short_past_and_with_stray_dates(spark, tmp_path, earlier_years):
+    draw = random.Random(9)
+    habits = {f"H{number}": draw.betavariate(1, 1) for number in range(1500)}
+    labels = [f"11/04/{year}" for year in range(2025 - earlier_years, 2026)]
+    votes = [(ncid, label) for ncid, label in product(habits, labels) if draw.random() < habits[ncid]]
+    votes += [(min(habits, key=habits.get), f"01/0{day}/2025") for day in range(1, 5)]
+    data_dir = write_tables(
+        tmp_path,
+        voter_roster=[{"ncid": ncid} for ncid in habits],
+        vote_history=[{"ncid": ncid, "election_lbl": label} for ncid, label in votes],
+    )
+    scores = queries.vote_propensity_model(spark, data_dir)
+    assert propensity.area_under_curve(scores) > propensity.area_under_curve(scores, "earlier_votes") - 0.01
+
+
 def test_precinct_profiles_equal_plain_sums(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     profiles = segments.precinct_profiles(counted_stats(data.stats, data.newest_election), min_registered=10)

@@ -15,7 +15,7 @@ WITH RECURSIVE cells AS (
     UNION ALL
     SELECT election_date, county_desc, party_cd, age_group, roster_count,
         coalesce(weight * target / nullif(sum(weight * roster_count) OVER (PARTITION BY election_date, member), 0), 0),
-            step + 1
+        step + 1
     FROM (SELECT *, step % 3 AS margin, [county_desc, party_cd, age_group][step % 3 + 1] AS member
         FROM raked WHERE step < 30)
     LEFT JOIN targets USING (election_date, margin, member)

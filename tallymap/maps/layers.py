@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.display import NO_DATA_TEXT, count_text, fill_color, percent_text
@@ -33,10 +33,8 @@ def colored_layer(buckets: DataFrame, features: DataFrame) -> DataFrame:
     return layer.select(*SLICE_KEY, "feature_id", "county_name", *COUNTS, "turnout", "scaled", color)
 
 
-def tooltips(buckets: DataFrame, features: DataFrame) -> DataFrame:
-    """The hover text of every feature on each election's unfiltered map."""
-    county = trim_to_null("county_desc").alias("county_desc")
-    counties = buckets.groupBy("election_date", county).agg(*summed_counts())
+def tooltip_text() -> Column:
+    """The hover text of a feature from its `county_name` and counts, such as a row of `colored_layer` has."""
     figures = F.format_string(
         "Turnout: %s<br/>Voted: %s<br/>Registered: %s",
         percent_text(clamp(turnout_rate())),
@@ -44,6 +42,13 @@ def tooltips(buckets: DataFrame, features: DataFrame) -> DataFrame:
         count_text("registered_count"),
     )
     body = F.when(F.col("registered_count").isNotNull(), figures).otherwise(NO_DATA_TEXT)
-    tooltip = F.format_string("<strong>%s County</strong><br/>%s", "county_name", body)
+    return F.format_string("<strong>%s County</strong><br/>%s", "county_name", body)
+
+
+def tooltips(buckets: DataFrame, features: DataFrame) -> DataFrame:
+    """The hover text of every feature on each election's unfiltered map."""
+    # Buckets without county stay, under null, so that an election with only those still gets its map.
+    county = trim_to_null("county_desc").alias("county_desc")
+    counties = buckets.groupBy("election_date", county).agg(*summed_counts())
     hovered = _on_every_feature(counties, features, ["election_date"])
-    return hovered.select("election_date", "feature_id", "county_name", tooltip.alias("tooltip"))
+    return hovered.select("election_date", "feature_id", "county_name", tooltip_text().alias("tooltip"))

@@ -5,9 +5,10 @@ WITH shown AS (
         USING (election_date, county_desc, party_cd, race_code, ethnic_code, sex_code, age_group)
     WHERE election_date = (SELECT max(election_date) FROM turnout_buckets)
 ), placed AS (
-    -- The palette's stops, and their colours as red, green and blue.
+    -- The palette's stops and their colours.
     SELECT *, [0, 0.5, 0.6, 0.7, 1]::DOUBLE[] AS stops,
-        [[254, 229, 217], [252, 174, 145], [251, 106, 74], [222, 45, 38], [165, 15, 21]] AS colors,
+        ['#fee5d9', '#fcae91', '#fb6a4a', '#de2d26', '#a50f15'] AS palette,
+        [[('0x' || color[digit:digit + 1])::INTEGER FOR digit IN [2, 4, 6]] FOR color IN palette] AS colors,
         1 + len([stop FOR stop IN stops[2:] IF stop < scaled]) AS below,
         (scaled - stops[below]) / (stops[below + 1] - stops[below]) AS share
     FROM (SELECT DISTINCT election_date, party_cd, race_code, ethnic_code, sex_code, age_group FROM shown)

@@ -9,7 +9,8 @@ from collections.abc import Iterator
 from itertools import cycle, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,11 @@ ship_with_tasks(__name__)
 # Arrow batches that a task collapses together, which bounds its memory.
 _BATCHES_AT_ONCE = 50
 
+# Links that are dealt to a task together. The more of a component one task sees, the fewer passes it takes.
+LINKS_PER_TASK = 250_000
 
-def _smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+
+def smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For each of `size` numbered nodes, the smallest node that the links connect it to."""
     root = np.arange(size)
     while not np.array_equal(root[left], root[right]):
@@ -32,13 +36,23 @@ def _smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.nd
     return root
 
 
-def _collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _order_codes(nodes: pa.Array) -> np.ndarray:
+    """Integers that compare as the nodes do."""
+    codes = np.zeros(len(nodes), np.uint64)
+    for field in nodes.flatten() if pa.types.is_struct(nodes.type) else [nodes]:
+        codes = codes * len(nodes) + pc.rank(field, tiebreaker="dense").to_numpy()
+        codes = pc.rank(codes, tiebreaker="dense").to_numpy()
+    return codes
+
+
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-        links = pd.concat(chunk)
-        numbers, nodes = pd.factorize(pd.concat([links["node"], links["parent"]]), sort=True)
-        root = _smallest_reachable(numbers[: len(links)], numbers[len(links) :], len(nodes))
-        children = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pd.DataFrame({"node": nodes[children], "parent": nodes[root[children]]})
+        ends = pa.concat_arrays([batch[end] for end in ("node", "parent") for batch in chunk])
+        _, first_seen, numbers = np.unique(_order_codes(ends), return_index=True, return_inverse=True)
+        root = smallest_reachable(*np.split(numbers, 2), len(first_seen))
+        children = np.flatnonzero(root != np.arange(len(root)))
+        nodes = ends.take(first_seen)
+        yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -59,16 +73,18 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.select(child.alias("node"), F.col("lowest").alias("parent"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """`node` and `component`, the smallest node it is connected to, from a table of two end columns.
 
-    Nodes that are linked only to themselves are left out.
+    A node is a plain value or a struct of non-null plain values. Nodes linked only to themselves are left out.
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
-    links = links.where(F.col("node") != F.col("parent"))
+    links = materialize(links.where(F.col("node") != F.col("parent")))
+    task = F.pmod(F.xxhash64("parent"), F.lit(links.count() // links_per_task + 1))
     steps = cycle((_large_star, _small_star))
     while True:
-        links = materialize(links.hint("rebalance", "parent").mapInPandas(_collapse, links.schema))
+        dealt = links.withColumn("task", task).hint("rebalance", "task").drop("task")
+        links = materialize(dealt.mapInArrow(_collapse, links.schema))
         claims = links.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
         labels = claims.groupBy("node").agg(F.min("parent").alias("component"), F.max("parent").alias("rival"))
         if labels.where(F.col("component") != F.col("rival")).isEmpty():

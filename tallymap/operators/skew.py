@@ -45,12 +45,13 @@ def salted_join(
     """
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type: {how}")
-    hot = hot_keys(skewed, key, hot_rows)
+    hashed = F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key).cast(skewed.schema[key].dataType.simpleString())))
+    hot = hot_keys(skewed.select(hashed.alias(key)), key, hot_rows)
     if not hot:
         return skewed.join(other, key, how)
 
     shards = max(_MIN_SHARDS, shuffle_partitions(skewed.sparkSession))
-    is_hot = F.col(key).isin(hot).eqNullSafe(True)
+    is_hot = hashed.isin(hot).eqNullSafe(True)
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *skewed.columns), F.lit(shards))
     spread = skewed.withColumns({"_shard": F.when(is_hot, salt).otherwise(0).cast("int"), "_found": F.lit(True)})
     copied = other.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.when(is_hot, shards - 1).otherwise(0))))

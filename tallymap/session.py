@@ -87,9 +87,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, so that several readers survive a lost executor."""
+    """Compute `rows` once into the shared folder, so that several readers survive a lost executor.
+
+    The shuffles that led there are never read again, so Spark is told to free their disk space at once.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        # A frame takes on this setting when it is created.
+        self_cleaning = rows.select("*")
+    return self_cleaning.checkpoint()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

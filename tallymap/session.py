@@ -30,7 +30,7 @@ SESSION_SETTINGS = {
 
 # Rows of short codes compress to a few bytes each, which misleads Spark's defaults: it leaves millions of rows
 # to one task while other cores idle, and takes a whole roster to be small enough to broadcast. These settings
-# change only how work is done, and are applied where a session does not set them itself.
+# change only how work is done, and `create_session` applies those that were not submitted with the job.
 TUNING_SETTINGS = {
     "spark.sql.files.openCostInBytes": "64k",
     "spark.sql.autoBroadcastJoinThreshold": "1m",
@@ -42,7 +42,9 @@ TUNING_SETTINGS = {
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Sizing (memory, shuffle partitions) is left to `spark-submit`."""
     builder = SparkSession.builder.appName("tallymap").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, TUNING_SETTINGS)
+    return spark
 
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:

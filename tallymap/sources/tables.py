@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.arrays import evaluated_once
 from tallymap.schemas import COUNT_FIELDS, HISTORY_FIELDS, ROSTER_FIELDS, STATS_FIELDS, TABLE_SCHEMAS
-from tallymap.session import TUNING_SETTINGS, apply_defaults
 
 _DELIVERED_FIELDS = frozenset((*HISTORY_FIELDS, *ROSTER_FIELDS, *STATS_FIELDS))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table under its declared schema, with fields still as delivered."""
-    apply_defaults(spark, TUNING_SETTINGS)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

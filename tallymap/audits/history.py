@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.arrays import literal_array
@@ -11,16 +11,16 @@ from tallymap.functions.demographics import VOTING_AGE, age_in
 from tallymap.functions.rates import or_zero
 from tallymap.functions.text import has_text, is_data, trim_to_null
 from tallymap.plans.elections import Calendar
-from tallymap.plans.voters import birth_year, dated_records, identified
+from tallymap.plans.voters import birth_year, dated_records, identified, vote_days
 from tallymap.schemas import COUNTY_KEY
 
 SHOWN_LABELS = 15
 
 
-def label_histogram(raw_history: DataFrame) -> DataFrame:
-    """Rows per label as the file spells it, quotes included."""
-    labels = raw_history.select(trim_to_null("election_lbl").alias("election_lbl")).dropna()
-    return labels.groupBy("election_lbl").agg(F.count("*").alias("row_count"))
+def label_histogram(raw_history: DataFrame, weight: str | None = None) -> DataFrame:
+    """Rows per label as the file spells it, quotes included. A row may stand for `weight` rows."""
+    rows = F.sum(weight) if weight else F.count("*")
+    return raw_history.groupBy(trim_to_null("election_lbl").alias("election_lbl")).agg(rows.alias("row_count")).dropna()
 
 
 def last_sorting_labels(histogram: DataFrame, shown: int = SHOWN_LABELS) -> DataFrame:
@@ -92,17 +92,30 @@ def votes_reported_by(history: DataFrame, deadlines: Sequence[int]) -> DataFrame
     return progress.withColumn("reported_share", F.col("reported_votes") / F.col("final_votes"))
 
 
+def _day_number(iso_date: Column) -> Column:
+    return F.replace(iso_date, F.lit("-")).cast("bigint")
+
+
 def votes_against_roster(history: DataFrame, roster: DataFrame) -> DataFrame:
-    """Votes that every roster row of their id contradicts: the voter was `under_age` or `registered_later`.
+    """Votes cast before any roster row of their id could vote, being both registered and in the year of turning 18.
 
-    A row with an unreadable birth year or date contradicts nothing, so it gives the benefit of the doubt.
+    The `reason` is the first that holds for all rows: `impossible_birth_year` (not born yet, so a placeholder),
+    `under_age` or `registered_later`; it is `mixed` if the rows fail in different ways. An unreadable birth year
+    or date contradicts nothing.
     """
+    born, registered = or_zero(birth_year()).cast("bigint"), or_zero(_day_number(iso_day("registr_dt")))
     people = identified(roster).groupBy("ncid").agg(
-        F.min(or_zero(birth_year())).alias("earliest_birth_year"),
-        F.min(F.coalesce(iso_day("registr_dt"), F.lit(""))).alias("earliest_registration"),
+        F.min(born).alias("earliest_birth_year"),
+        F.min(registered).alias("earliest_registration"),
+        F.min(F.greatest(registered, (born + VOTING_AGE) * 10_000)).alias("first_voting_day"),
     )
+    day = _day_number(F.col("election_date"))
     oldest_possible = age_in(iso_year("election_date"), F.col("earliest_birth_year"))
-    too_late = F.col("earliest_registration") > F.col("election_date")
-    reason = F.when(oldest_possible < VOTING_AGE, "under_age").when(too_late, "registered_later")
-    votes = dated_records(history).select("election_date", "ncid").distinct()
-    return votes.join(people, "ncid").select("election_date", "ncid", reason.alias("reason")).dropna()
+    reason = (
+        F.when(oldest_possible < 0, "impossible_birth_year")
+        .when(oldest_possible < VOTING_AGE, "under_age")
+        .when(F.col("earliest_registration") > day, "registered_later")
+        .otherwise("mixed")
+    )
+    votes = vote_days(history).join(people, "ncid").withColumn("election_date", F.explode("voted_on"))
+    return votes.where(day < F.col("first_voting_day")).select("election_date", "ncid", reason.alias("reason"))

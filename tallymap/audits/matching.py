@@ -1,40 +1,50 @@
 """How well voters match the roster: who is missing from it and who voted in another county."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.dates import iso_to_label, iso_year
 from tallymap.functions.demographics import age_group, age_in
 from tallymap.functions.rates import or_zero
 from tallymap.functions.text import trim_to_null
-from tallymap.operators.reshape import sum_by_key
+from tallymap.operators.reshape import repeat_rows, sum_by_key
 from tallymap.plans.elections import Calendar
-from tallymap.plans.voters import identified, roster_profiles
+from tallymap.plans.voters import identified
 from tallymap.schemas import BUCKET_KEY
 
 
-def _match_counts() -> list[Column]:
-    """What a voter joined to a roster profile, or to none, adds to the pairs and to the county conflicts."""
+def match_pairs(voters: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each voter with each of their roster profiles, or with none, and what the pair adds to the counts."""
     pairs = F.coalesce("copies", F.lit(1))
-    conflicts = F.when(F.col("voted_county_desc") != F.col("county_desc"), pairs)
-    return [pairs.alias("voted_count"), conflicts.alias("conflict_count")]
+    return voters.join(profiles, "ncid", "left").withColumns(
+        {
+            "age_group": age_group(age_in(iso_year("election_date"), F.col("birth_year"))),
+            "voted_count": pairs,
+            "conflict_count": F.when(F.col("voted_county_desc") != F.col("county_desc"), pairs),
+        }
+    )
 
 
-def match_tally(voters: DataFrame, roster: DataFrame) -> DataFrame:
-    """`voted_count` and `conflict_count` per bucket, with unmatched voters under a null county.
+def match_tally(pairs: DataFrame) -> DataFrame:
+    """Bucket key, `voted_count` and `conflict_count`, not yet summed, with unmatched voters under a null county.
 
-    This small table holds all that the turnout table and its checks need from the person-level join, so
-    a build with several outputs runs that join once.
+    That is all that the turnout table and its checks need, so a build with several outputs joins only once.
     """
-    age = age_in(iso_year("election_date"), F.col("birth_year"))
-    pairs = voters.join(roster_profiles(roster), "ncid", "left").withColumn("age_group", age_group(age))
-    return sum_by_key(BUCKET_KEY, pairs.select(*BUCKET_KEY, *_match_counts()))
+    return pairs.select(*BUCKET_KEY, "voted_count", "conflict_count")
+
+
+def tally_with_exceptions(pairs: DataFrame) -> DataFrame:
+    """The summed `match_tally`, in which unmatched and conflicting voters keep a row each, with their id."""
+    is_exception = ~(F.col("voted_county_desc") == F.col("county_desc")).eqNullSafe(True)
+    person = ("ncid", "voted_county_desc")
+    masked = pairs.withColumns({column: F.when(is_exception, F.col(column)) for column in person})
+    return sum_by_key((*BUCKET_KEY, *person), masked.select(*match_tally(pairs).columns, *person))
 
 
-def county_matches(voters: DataFrame, roster: DataFrame) -> DataFrame:
-    """The counts of `match_tally` by registration county alone and not yet summed, which reads less roster."""
-    pairs = voters.join(roster_profiles(roster, ["county_desc"]), "ncid", "left")
-    return pairs.select("election_date", "county_desc", *_match_counts())
+def exceptions(tally: DataFrame) -> DataFrame:
+    """The people in a `tally_with_exceptions`, once per roster row, as `unmatched` and `conflicting` take them."""
+    people = tally.dropna(subset="ncid").withColumnRenamed("county_desc", "reg_county_desc")
+    return repeat_rows(people, "voted_count")
 
 
 def match_summary(tally: DataFrame, calendar: Calendar) -> DataFrame:

@@ -8,7 +8,7 @@ from tallymap.operators.sampling import stratified_sample
 from tallymap.plans.buckets import bucket_ledger, registration_counts, vote_counts
 from tallymap.plans.dataset import Dataset, query_store
 from tallymap.plans.elections import Election, discover_calendar
-from tallymap.plans.voters import attach_registrations
+from tallymap.plans.voters import attach_registrations, distinct_voters
 from tallymap.schemas import ROSTER_FIELDS
 from tallymap.session import materialize
 from tallymap.sources.delimited import without_carriage_return
@@ -22,7 +22,7 @@ def _ledger(data: Dataset) -> DataFrame:
 def qa_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export per election how many voters miss the roster and how many voted outside their county."""
     data = Dataset(spark, data_dir)
-    matches = matching.county_matches(data.voters(), data.roster)
+    matches = matching.match_pairs(data.voters(), data.profiles())
     summary = materialize(matching.match_summary(matches, data.listed_elections))
     query_store(spark, "qa_summary").report("qa_summary", summary)
     return summary
@@ -104,7 +104,8 @@ def doubtful_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable random sample of voters from each election and county, for checking by hand."""
-    voters = Dataset(spark, data_dir).voters()
+    data = Dataset(spark, data_dir)
+    voters = distinct_voters(data.history, data.listed_elections)
     return stratified_sample(voters, ["election_date", "voted_county_desc"], ["election_date", "ncid"], size, seed)
 
 

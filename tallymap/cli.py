@@ -7,13 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 
+from tallymap.audits.revisions import revised_buckets
 from tallymap.catalog import all_queries
 from tallymap.errors import InputError
 from tallymap.jobs import build, refresh
 from tallymap.jobs.backfill import Backfill
-from tallymap.maps.publish import publish_features, publish_layer
+from tallymap.maps.publish import publish_features, publish_layer, read_turnout_export, shown_election
 from tallymap.plans.dataset import OUTPUT_SETTING, Dataset
 from tallymap.plans.elections import Election
+from tallymap.schemas import ANY_STATS_FILE
 from tallymap.session import create_session, default_settings
 from tallymap.sources.store import Store
 from tallymap.streaming.commands import STREAM_JOBS
@@ -32,13 +34,37 @@ _ARGUMENT_HELP = {
     "turnout-csv": "turnout export, or any CSV file with its columns",
     "features": "GeoJSON feature collection of the counties",
     "election": "election day, as MM/DD/YYYY or YYYY-MM-DD",
+    "csv": "the one CSV file to write or replace",
+    "qa-folder": "folder that receives the QA summary",
+    "earlier-build": "output folder of the earlier build",
+    "later-build": "output folder of the later build",
+    "earlier-tables": "folder of source tables with the earlier roster",
+    "later-tables": "folder of source tables with the later roster",
     "output": "folder that receives the tables, exports and reports",
 }
 
 
 def _build_all(store: Store, args: Namespace) -> None:
     """Build turnout for every election that has a statistics file."""
-    build.build_all_elections(store, build.InputFiles(args.history, args.roster, args.stats))
+    build.build_all_elections(store, build.InputFiles(args.history, args.roster, args.stats), args.pattern)
+
+
+def _publish(store: Store, args: Namespace) -> None:
+    """Build turnout and write it as one CSV file at a fixed path."""
+    inputs = build.InputFiles(args.history, args.roster, args.stats)
+    build.publish_elections(store, inputs, args.pattern, args.csv, args.qa_folder)
+
+
+def _compare(store: Store, args: Namespace) -> None:
+    """Export the buckets that differ between two stored builds."""
+    builds = (build.turnout_table(Store(store.spark, root)).read() for root in (args.earlier_build, args.later_build))
+    store.export_file("revisions", revised_buckets(*builds))
+
+
+def _diff_roster(store: Store, args: Namespace) -> None:
+    """Store the additions, updates and removals between two roster snapshots."""
+    earlier, later = (Dataset(store.spark, tables).roster for tables in (args.earlier_tables, args.later_tables))
+    refresh.derive_changes(store, earlier, later)
 
 
 def _build_one(store: Store, args: Namespace) -> None:
@@ -64,7 +90,8 @@ def _backfill(store: Store, args: Namespace) -> None:
 
 def _map(store: Store, args: Namespace) -> None:
     """Store the county features and one election's coloured layer for every filter combination."""
-    election_date = Election.parse(args.election).date if args.election else None
+    wanted = Election.parse(args.election).date if args.election else None
+    election_date = shown_election(read_turnout_export(store.spark, args.turnout_csv), wanted)
     publish_layer(store, args.turnout_csv, publish_features(store, args.features), election_date)
 
 
@@ -125,6 +152,9 @@ def _parser() -> ArgumentParser:
         "build-all": (_build_all, "history", "roster", "stats"),
         "build-one": (_build_one, "election", "history", "roster", "stats-file"),
         "build-deliveries": (_build_deliveries, "deliveries"),
+        "publish": (_publish, "history", "roster", "stats", "csv", "qa-folder"),
+        "compare": (_compare, "earlier-build", "later-build"),
+        "diff-roster": (_diff_roster, "earlier-tables", "later-tables"),
         "rebuild": (_rebuild, "election", "tables"),
         "backfill": (_backfill, "tables"),
         "map": (_map, "turnout-csv", "features"),
@@ -132,6 +162,10 @@ def _parser() -> ArgumentParser:
     for name, (run, *required) in jobs.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         _add_required(command, *required).set_defaults(run=run)
+    for name in ("build-all", "publish"):
+        commands.choices[name].add_argument(
+            "--pattern", default=ANY_STATS_FILE, help="which statistics files to build; default: %(default)s"
+        )
     commands.choices["backfill"].add_argument("--max-elections", type=int, help="leave the rest to a later run")
     commands.choices["map"].add_argument("--election", help=f"{_ARGUMENT_HELP['election']}; default: the newest")
     _add_queries(commands.add_parser("query", help=_query.__doc__))

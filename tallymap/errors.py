@@ -3,3 +3,7 @@
 
 class InputError(Exception):
     """The delivered files or the job's arguments do not allow a trustworthy result."""
+
+
+class NothingToBuild(InputError):
+    """No statistics file matches what the job was asked to build."""

@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.audits.matching import match_summary, match_tally
+from tallymap.audits.matching import match_pairs, match_summary, match_tally
 from tallymap.functions.rates import summed_counts
 from tallymap.jobs.build import turnout_table
 from tallymap.plans.buckets import bucket_ledger, ledger_turnout, registration_counts
 from tallymap.plans.dataset import Dataset
 from tallymap.plans.elections import Calendar
-from tallymap.plans.voters import distinct_voters
 from tallymap.session import literal_table, materialize, run_together
 from tallymap.sources.store import Output, Store
 
@@ -59,7 +58,7 @@ class Backfill:
             log.info("Run %d finished %s", run_no, ", ".join(step.dates))
 
     def _write(self, step: Calendar) -> None:
-        tally = match_tally(distinct_voters(self.data.history, step), self.data.roster)
+        tally = match_tally(match_pairs(self.data.voters(step), self.data.profiles()))
         ledger = materialize(bucket_ledger(registration_counts(self.data.county_stats, step), tally))
         qa_table = self.store.table("qa", partition_by="election_date")
         run_together(

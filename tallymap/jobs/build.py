@@ -1,7 +1,7 @@
 """The turnout builds, from tab-delimited files to a stored table, a CSV export and QA reports."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,51 +9,87 @@ from pyspark.sql import functions as F
 
 from tallymap.audits.coverage import coverage
 from tallymap.audits.history import label_histogram, last_sorting_labels, rows_mentioning
-from tallymap.audits.matching import conflicting, match_summary, match_tally, unmatched
+from tallymap.audits.matching import (
+    conflicting,
+    exceptions,
+    match_pairs,
+    match_summary,
+    match_tally,
+    tally_with_exceptions,
+    unmatched,
+)
 from tallymap.errors import InputError
 from tallymap.jobs import ingest
+from tallymap.operators.skew import hot_keys
 from tallymap.plans.buckets import bucket_ledger, ledger_turnout, registration_counts
 from tallymap.plans.elections import Calendar, Election, discover_calendar, require_stats_files
-from tallymap.plans.voters import attach_registrations, distinct_voters
+from tallymap.plans.voters import distinct_voters, roster_profiles
 from tallymap.schemas import (
+    ANY_STATS_FILE,
     BALLOT_FIELDS,
     BUCKET_KEY,
-    DATED_STATS_FILE,
     HISTORY_FIELDS,
     REGISTRATION_FIELDS,
     ROSTER_FIELDS,
     STATS_FIELDS,
 )
-from tallymap.session import materialize, run_together
+from tallymap.session import literal_table, materialize, run_together
 from tallymap.sources import files
-from tallymap.sources.delimited import MAX_LINE_BYTES, parse_strictly, parse_tolerantly, read_lines, refusing_malformed
-from tallymap.sources.store import Store, StoredTable
+from tallymap.sources.census import Census, take_census
+from tallymap.sources.delimited import parse_strictly, parse_tolerantly, read_lines, refusing_malformed
+from tallymap.sources.store import CURRENT_CSV, Store, StoredTable
 from tallymap.sources.tables import clean_county_stats, clean_fields
 
 log = logging.getLogger(__name__)
 
+QA_FILE = "qa_summary_ALL.csv"
+
 
 @dataclass(frozen=True)
 class InputFiles:
-    """Paths of a build's inputs. `stats` is the statistics folder, or one file when building one election.
-
-    History and roster lines longer than `max_line_bytes` are taken for damage and skipped.
-    """
+    """Paths of a build's inputs. `stats` is the statistics folder, or one file when building one election."""
 
     history: str
     roster: str
     stats: str
-    max_line_bytes: int | None = MAX_LINE_BYTES
 
-    def read_history(self, spark: SparkSession) -> DataFrame:
-        """The history fields that turnout needs, as delivered."""
-        lines = _existing_lines(spark, self.history)
-        return parse_tolerantly(lines, HISTORY_FIELDS, BALLOT_FIELDS, self.max_line_bytes)
 
-    def read_roster(self, spark: SparkSession) -> DataFrame:
-        """The roster fields that turnout needs, as delivered."""
-        lines = _existing_lines(spark, self.roster)
-        return parse_tolerantly(lines, ROSTER_FIELDS, REGISTRATION_FIELDS, self.max_line_bytes)
+@dataclass(frozen=True)
+class PersonFiles:
+    """The lines of a build's history and roster, and what a first look at each has shown."""
+
+    history: DataFrame
+    roster: DataFrame
+    history_census: Census
+    roster_census: Census
+
+    @classmethod
+    def read(cls, spark: SparkSession, inputs: InputFiles, counted_fields: Sequence[str] = ()) -> "PersonFiles":
+        """Open both files and take their census, counting the values of some history fields on the way."""
+        history, roster = _existing_lines(spark, inputs.history), _existing_lines(spark, inputs.roster)
+        censuses = run_together(
+            spark,
+            lambda: take_census(history, HISTORY_FIELDS, counted_fields),
+            lambda: take_census(roster, ROSTER_FIELDS),
+        )
+        return cls(history, roster, *censuses)
+
+    def pairs(self, calendar: Calendar) -> DataFrame:
+        """The calendar's voters joined to the roster, with one shuffle of each."""
+        history = clean_fields(parse_tolerantly(self.history, HISTORY_FIELDS, BALLOT_FIELDS))
+        roster = clean_fields(parse_tolerantly(self.roster, ROSTER_FIELDS, REGISTRATION_FIELDS))
+        voters = distinct_voters(history, calendar, self.history_census.hot_ids)
+        return match_pairs(voters, roster_profiles(roster, hot=self.roster_census.hot_ids))
+
+    def report_skipped(self, store: Store) -> None:
+        """Export how many lines were skipped and why as `skipped_totals`, and warn of those that held something."""
+        censuses = {"history": self.history_census, "roster": self.roster_census}
+        rows = [(name, *entry) for name, census in censuses.items() for entry in sorted(census.skipped.items())]
+        for name, reason, count in rows:
+            if reason != "empty":
+                log.warning("Skipped %d %s lines of the %s; their records are not counted.", count, reason, name)
+        schema = "input string, reason string, skipped_lines bigint"
+        store.export_file("skipped_totals", literal_table(store.spark, rows, schema).coalesce(1))
 
 
 def _existing_lines(spark: SparkSession, path: str, origin: Sequence[str] = ()) -> DataFrame:
@@ -69,17 +105,18 @@ def turnout_table(store: Store) -> StoredTable:
 
 def export_turnout(store: Store, buckets: DataFrame) -> str:
     """Publish buckets as `turnout_csv`, sorted by their key with nulls last. Returns the files' folder."""
-    return store.export("turnout_csv", buckets.orderBy(*map(F.asc_nulls_last, BUCKET_KEY)))
+    return store.export_file("turnout_csv", buckets.orderBy(*map(F.asc_nulls_last, BUCKET_KEY)))
 
 
-def _publish(store: Store, voters: DataFrame, roster: DataFrame, stats: DataFrame, calendar: Calendar) -> DataFrame:
-    """Store and export turnout with its QA summary and closing checks.
+def _publish(
+    store: Store, pairs: DataFrame, stats: DataFrame, calendar: Calendar, *reports: Callable[[], object]
+) -> DataFrame:
+    """Store and export turnout with its QA summary, closing checks and further `reports`.
 
-    All input is read, once, before anything is published, so a malformed file leaves the last run's
-    outputs current.
+    All input is read before anything is published, so a malformed file leaves the last run's outputs current.
     """
     with refusing_malformed():
-        ledger = materialize(bucket_ledger(registration_counts(stats, calendar), match_tally(voters, roster)))
+        ledger = materialize(bucket_ledger(registration_counts(stats, calendar), match_tally(pairs)))
     buckets = ledger_turnout(ledger)
     stored, *_ = run_together(
         store.spark,
@@ -87,57 +124,54 @@ def _publish(store: Store, voters: DataFrame, roster: DataFrame, stats: DataFram
         lambda: export_turnout(store, buckets),
         lambda: store.report("qa_summary", match_summary(ledger, calendar)),
         lambda: store.report("coverage", coverage(ledger, calendar)),
+        *reports,
     )
     return stored
 
 
-def build_all_elections(store: Store, inputs: InputFiles) -> DataFrame:
-    """Build every election that has a statistics file, and return the stored turnout table."""
+def build_all_elections(store: Store, inputs: InputFiles, pattern: str = ANY_STATS_FILE) -> DataFrame:
+    """Build every election whose statistics file matches the pattern, and return the stored turnout table."""
     spark = store.spark
-    calendar = discover_calendar(files.list_names(spark, f"{inputs.stats}/*"), inputs.stats)
-    stats_lines = read_lines(spark, f"{inputs.stats}/{DATED_STATS_FILE}", ["file_name"])
+    calendar = discover_calendar(files.list_names(spark, f"{inputs.stats}/*"), inputs.stats, pattern)
+    if calendar:
+        stats_lines = read_lines(spark, f"{inputs.stats}/{{{','.join(calendar.stats_files)}}}", ["file_name"])
+    else:
+        stats_lines = literal_table(spark, [], "file_name string, line string")
     stats = clean_county_stats(parse_strictly(stats_lines, STATS_FIELDS))
-    voters = distinct_voters(clean_fields(inputs.read_history(spark)), calendar)
-    return _publish(store, voters, clean_fields(inputs.read_roster(spark)), stats, calendar)
-
-
-def _report_labels(store: Store, raw_history: DataFrame, election: Election) -> None:
-    """Report how the history spells its labels, the first thing to look at when an election comes out empty."""
-    histogram = materialize(label_histogram(raw_history))
-    store.report("last_labels", last_sorting_labels(histogram))
-    store.report("labels_with_year", rows_mentioning(histogram, str(election.year)))
+    people = PersonFiles.read(spark, inputs)
+    return _publish(store, people.pairs(calendar), stats, calendar, lambda: people.report_skipped(store))
 
 
-def _export_exceptions(store: Store, voters: DataFrame, roster: DataFrame, calendar: Calendar) -> None:
-    agrees = (F.col("voted_county_desc") == F.col("reg_county_desc")).eqNullSafe(True)
-    doubtful = materialize(attach_registrations(voters, roster).where(~agrees))
-    store.export_lists("unmatched_voters", unmatched(doubtful), calendar.dates)
-    store.export_lists("county_conflicts", conflicting(doubtful), calendar.dates)
+def publish_elections(store: Store, inputs: InputFiles, pattern: str, csv_path: str, qa_folder: str) -> None:
+    """Build the matching elections, and put their turnout and QA summary where a map page looks for them."""
+    build_all_elections(store, inputs, pattern)
+    for export, path in (("turnout_csv", csv_path), ("qa_summary", f"{qa_folder}/{QA_FILE}")):
+        files.write_joined(store.spark, b"", [f"{store.output(export).path}/{CURRENT_CSV}"], path)
+        log.info("Wrote %s", path)
 
 
 def build_one_election(store: Store, inputs: InputFiles, election: Election) -> DataFrame:
     """Build one election, adding label diagnostics and exception lists, and return the stored turnout table.
 
-    The statistics file counts as this election's whatever its name.
+    The statistics file counts as this election's whatever its name. How the history spells its labels is
+    the first thing to look at when an election comes out empty.
     """
     spark, calendar = store.spark, Calendar([election])
     stats = clean_county_stats(parse_strictly(_existing_lines(spark, inputs.stats, ["file_name"]), STATS_FIELDS))
-    stats = stats.withColumn("file_name", F.lit(election.stats_file))
-
-    # Several outputs need these few fields, so the wide text files are parsed only once.
-    raw_history, roster = run_together(
-        spark,
-        lambda: materialize(inputs.read_history(spark)),
-        lambda: materialize(clean_fields(inputs.read_roster(spark))),
-    )
-    voters = distinct_voters(clean_fields(raw_history), calendar)
-    stored, _ = run_together(
-        spark,
-        lambda: _publish(store, voters, roster, stats, calendar),
-        lambda: _report_labels(store, raw_history, election),
+    people = PersonFiles.read(spark, inputs, ["election_lbl"])
+    labels = label_histogram(people.history_census.counts, weight="lines")
+    tally = materialize(tally_with_exceptions(people.pairs(calendar)))
+    return _publish(
+        store,
+        tally,
+        stats.withColumn("file_name", F.lit(election.stats_file)),
+        calendar,
+        lambda: people.report_skipped(store),
+        lambda: store.report("last_labels", last_sorting_labels(labels)),
+        lambda: store.report("labels_with_year", rows_mentioning(labels, str(election.year))),
+        lambda: store.export_lists("unmatched_voters", unmatched(exceptions(tally)), calendar.dates),
+        lambda: store.export_lists("county_conflicts", conflicting(exceptions(tally)), calendar.dates),
     )
-    _export_exceptions(store, voters, roster, calendar)
-    return stored
 
 
 def build_from_deliveries(store: Store, delivery_root: str) -> DataFrame:
@@ -158,13 +192,13 @@ def build_from_deliveries(store: Store, delivery_root: str) -> DataFrame:
         log.warning("Election %s failed: one of its statistics files was rejected.", election.date)
 
     calendar = Calendar(set(Calendar.from_file_names(file_names)).difference(stats.incomplete))
-    voters = distinct_voters(history.rows, calendar)
-    registrations = roster.rows.withColumnRenamed("reg_county_desc", "county_desc")
-    counts = stats.rows.withColumn("total_voters", F.col("total_voters").cast("string"))
-    stored, *_ = run_together(
-        store.spark,
-        lambda: _publish(store, voters, registrations, counts, calendar),
+    hot = hot_keys(history.rows.select("ncid").union(roster.rows.select("ncid")), "ncid")
+    profiles = roster_profiles(roster.rows.withColumnRenamed("reg_county_desc", "county_desc"), hot=hot)
+    return _publish(
+        store,
+        match_pairs(distinct_voters(history.rows, calendar, hot), profiles),
+        stats.rows.withColumn("total_voters", F.col("total_voters").cast("string")),
+        calendar,
         lambda: store.export("skipped_lines", history.skipped.unionByName(roster.skipped)),
         lambda: store.export("failed_elections", stats.incomplete.table(store.spark)),
     )
-    return stored

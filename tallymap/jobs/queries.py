@@ -1,5 +1,6 @@
 """The jobs, run on a folder of source tables. Jobs that read files first get the tables laid out as files."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, time
@@ -7,15 +8,21 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymap.functions.dates import arrived_late
+from tallymap.audits.revisions import revised_buckets
+from tallymap.errors import NothingToBuild
+from tallymap.functions.dates import arrived_late, iso_day
 from tallymap.jobs import build, ingest, refresh
 from tallymap.plans.buckets import turnout_buckets
 from tallymap.plans.dataset import Dataset, query_store
 from tallymap.plans.elections import Election, is_stats_file
-from tallymap.schemas import HISTORY_FIELDS, HISTORY_FILE, ROSTER_FIELDS, ROSTER_FILE, TURNOUT_SCHEMA
-from tallymap.session import run_together, scratch_folder
-from tallymap.sources.csv_files import read_csv_numbered
+from tallymap.schemas import ANY_STATS_FILE, HISTORY_FIELDS, HISTORY_FILE, ROSTER_FIELDS, ROSTER_FILE, TURNOUT_SCHEMA
+from tallymap.session import literal_table, run_together, scratch_folder
+from tallymap.sources import files
+from tallymap.sources.csv_files import read_csv, read_csv_numbered
 from tallymap.sources.layout import restore_deliveries, write_records, write_stats_files
+from tallymap.sources.store import Store
+
+log = logging.getLogger(__name__)
 
 
 def _laid_out(data: Dataset, stats_files: Sequence[str]) -> build.InputFiles:
@@ -27,8 +34,7 @@ def _laid_out(data: Dataset, stats_files: Sequence[str]) -> build.InputFiles:
         lambda: write_records(data.raw("voter_roster"), ROSTER_FIELDS, f"{root}/{ROSTER_FILE}"),
         lambda: write_stats_files(data.raw("voter_stats"), f"{root}/voter_stats", stats_files),
     )
-    # Every line is a whole table row, so a long one is no sign of damage.
-    return build.InputFiles(*paths, max_line_bytes=None)
+    return build.InputFiles(*paths)
 
 
 def _restored(spark: SparkSession, data_dir: str, wanted: Column) -> str:
@@ -36,6 +42,10 @@ def _restored(spark: SparkSession, data_dir: str, wanted: Column) -> str:
     return restore_deliveries(archived.where(wanted), scratch_folder(spark, "deliveries"))
 
 
+def _history_before(data: Dataset, day: str) -> DataFrame:
+    return data.history.where(F.col("loaded_at") < datetime.combine(date.fromisoformat(day), time(), UTC))
+
+
 def turnout_all_elections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish turnout by county and demographic group for every election with a statistics file."""
     data = Dataset(spark, data_dir)
@@ -51,6 +61,20 @@ def turnout_single_election(spark: SparkSession, data_dir: str, election: str =
     return build.build_one_election(query_store(spark, "turnout_single_election"), inputs, chosen)
 
 
+def publish_selected_elections(spark: SparkSession, data_dir: str, pattern: str = "voter_stats_2024*.txt") -> DataFrame:
+    """Publish all elections as one CSV file, replace it with those that match a pattern, and read that file."""
+    data, store = Dataset(spark, data_dir), query_store(spark, "publish_selected_elections")
+    inputs, csv_path = _laid_out(data, data.stats_listing), f"{store.root}/page/turnout.csv"
+    for selection in (ANY_STATS_FILE, pattern):
+        try:
+            build.publish_elections(store, inputs, selection, csv_path, f"{store.root}/page/qa")
+        except NothingToBuild as refusal:
+            log.warning("%s The published file stays as it is.", refusal)
+    if not files.exists(spark, csv_path):
+        return literal_table(spark, [], TURNOUT_SCHEMA)
+    return read_csv(spark, csv_path, TURNOUT_SCHEMA)
+
+
 def turnout_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish turnout from the archived deliveries, damaged lines and all."""
     known = F.col("file_name").isin(HISTORY_FILE, ROSTER_FILE) | is_stats_file("file_name")
@@ -86,12 +110,24 @@ def rebuild_one_election(
 ) -> DataFrame:
     """Store turnout as it was known before the cutoff day (UTC), then refresh one election from all records."""
     data, store = Dataset(spark, data_dir), query_store(spark, "rebuild_one_election")
-    known_then = data.history.where(F.col("loaded_at") < datetime.combine(date.fromisoformat(cutoff), time(), UTC))
-    first_build = turnout_buckets(known_then, data.roster, data.county_stats, data.listed_elections)
+    first_build = turnout_buckets(_history_before(data, cutoff), data.roster, data.county_stats, data.listed_elections)
     build.turnout_table(store).replace(first_build)
     return refresh.rebuild_election(store, data, Election.parse(election))
 
 
+def turnout_revisions(spark: SparkSession, data_dir: str, cutoff: str = "2025-11-10") -> DataFrame:
+    """Store turnout as it was known before the cutoff day (UTC) and as it is now, and list the buckets that differ."""
+    data, root = Dataset(spark, data_dir), query_store(spark, "turnout_revisions").root
+    stats_then = data.stats.where(F.coalesce(iso_day("update_date_raw") < cutoff, F.lit(True)))
+    known_then = turnout_buckets(_history_before(data, cutoff), data.roster, stats_then, data.listed_elections)
+    builds = run_together(
+        spark,
+        lambda: build.turnout_table(Store(spark, f"{root}/earlier")).replace(known_then),
+        lambda: build.turnout_table(Store(spark, f"{root}/later")).replace(data.turnout()),
+    )
+    return revised_buckets(*builds)
+
+
 def merge_late_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the voters that were reported in time, then merge in the records that came late."""
     history, store = Dataset(spark, data_dir).history, query_store(spark, "merge_late_ballots")
@@ -104,3 +140,10 @@ def merge_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     data, store = Dataset(spark, data_dir), query_store(spark, "merge_roster_changes")
     refresh.store_roster(store, data.roster)
     return refresh.merge_changes(store, data.changes)
+
+
+def roster_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the roster before and after its changes, and derive a log of changes from those two snapshots alone."""
+    data, store = Dataset(spark, data_dir), query_store(spark, "roster_snapshot_diff")
+    earlier = refresh.store_roster(store, data.roster)
+    return refresh.derive_changes(store, earlier, refresh.merge_changes(store, data.changes))

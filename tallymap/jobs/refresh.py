@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.jobs.build import turnout_table
-from tallymap.plans.changes import apply_changes, snapshot_rows
+from tallymap.plans.changes import apply_changes, current_registrations, snapshot_changes, snapshot_rows
 from tallymap.plans.dataset import Dataset
 from tallymap.plans.elections import Calendar, Election
 from tallymap.plans.voters import dated_records
@@ -20,10 +20,11 @@ _VOTE_KEY = ["election_date", "ncid"]
 def rebuild_election(store: Store, data: Dataset, election: Election) -> DataFrame:
     """Replace one election's rows in the stored turnout table. No other election's files are touched."""
     table = turnout_table(store)
-    if election not in data.listed_elections:
+    if election in data.listed_elections:
+        table.replace_partitions(data.turnout(Calendar([election])), [election.date])
+    else:
         log.warning("Election %s has no statistics file; the turnout table stays as it is.", election.date)
-        return table.read()
-    return table.replace_partitions(data.turnout(Calendar([election])), [election.date])
+    return table.read()
 
 
 def _voters_table(store: Store) -> StoredTable:
@@ -60,7 +61,9 @@ def merge_ballots(store: Store, history: DataFrame) -> DataFrame:
     `merge_action` tells how a vote differs from the first load, so merging the same records again
     changes nothing.
     """
-    return _voters_table(store).merge(_votes(history, "inserted"), _upsert_votes)
+    table = _voters_table(store)
+    table.merge(_votes(history, "inserted"), _upsert_votes)
+    return table.read()
 
 
 def store_roster(store: Store, roster: DataFrame) -> DataFrame:
@@ -69,6 +72,14 @@ def store_roster(store: Store, roster: DataFrame) -> DataFrame:
 
 
 def merge_changes(store: Store, changes: DataFrame) -> DataFrame:
-    """Apply the change log to the `registrations` table. Applying the same log again changes nothing."""
+    """Apply changes to the `registrations` table and return the roster as it then stands.
+
+    The outcome is the same however the log is split over merges, ordered or redelivered.
+    """
     table = store.table("registrations")
-    return table.replace(apply_changes(table.read(), changes))
+    return current_registrations(table.replace(apply_changes(table.read(), changes)))
+
+
+def derive_changes(store: Store, earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Store what changed between two cleaned snapshots as the `derived_changes` table."""
+    return store.table("derived_changes").replace(snapshot_changes(earlier, later))

@@ -10,17 +10,22 @@ from tallymap.functions.rates import clamp, summed_counts, turnout_rate
 from tallymap.functions.text import trim_to_null
 from tallymap.maps.scale import with_scaled_rates
 from tallymap.maps.slices import county_cube
-from tallymap.operators.reshape import complete_grid
 from tallymap.schemas import COUNTS, SLICE_KEY
-from tallymap.session import materialize
 
 
 def _on_every_feature(counties: DataFrame, features: DataFrame, map_key: Sequence[str]) -> DataFrame:
-    """One row per map and feature, with the columns of the feature's county on that map, if it has any."""
-    counties = materialize(counties.withColumnRenamed("county_desc", "county_key"))
+    """One row per map and feature, with the columns of the feature's county on that map, if it has any.
+
+    A map has one row per county however many people there are, so its gaps are filled where its rows already lie.
+    """
     shapes = features.select("feature_id", "county_name", "county_key")
-    blank_maps = complete_grid(counties.select(*map_key).distinct(), shapes)
-    return blank_maps.join(counties, ["county_key", *map_key], "left")
+    figures = F.struct(*(name for name in counties.columns if name not in (*map_key, "county_desc")))
+    rated = F.collect_list(F.struct("county_desc", figures.alias("figures")))
+    maps = counties.groupBy(*map_key).agg(rated.alias("rated"))
+    unrated = F.array_except(shapes.agg(F.collect_set("county_key")).scalar(), "rated.county_desc")
+    filled = maps.select(*map_key, F.concat("rated.county_desc", unrated).alias("county_key"), "rated.figures")
+    cells = filled.select(*map_key, F.inline(F.arrays_zip("county_key", "figures")))
+    return cells.join(shapes, "county_key").select(*map_key, "feature_id", "county_name", "figures.*")
 
 
 def colored_layer(buckets: DataFrame, features: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def shown_election(buckets: DataFrame, wanted: str | None = None) -> str:
 def publish_layer(store: Store, turnout_csv: str, features: DataFrame, election_date: str | None = None) -> DataFrame:
     """Store one election's layer, by default the newest's, for every combination of filters."""
     buckets = read_turnout_export(store.spark, turnout_csv)
-    of_election = buckets.where(F.col("election_date") == shown_election(buckets, election_date))
+    of_election = buckets.where(F.col("election_date") == (election_date or shown_election(buckets)))
     return store.table("map_layer").replace(colored_layer(of_election, features))
 
 

@@ -63,8 +63,9 @@ def map_legend(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_layer(spark: SparkSession, data_dir: str, election: str | None = None) -> DataFrame:
     """Export an election's turnout, by default the newest's, and store the coloured layer built from it."""
     data, store = Dataset(spark, data_dir), query_store(spark, "map_layer")
-    turnout_csv = store.export("turnout_csv", data.turnout(_chosen_election(data, election)))
-    return publish.publish_layer(store, turnout_csv, data.features)
+    calendar = _chosen_election(data, election)
+    turnout_csv = store.export("turnout_csv", data.turnout(calendar))
+    return publish.publish_layer(store, turnout_csv, data.features, max(calendar.dates, default=None))
 
 
 def map_tooltips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Combining and completing tables of counts."""
+"""Combining and expanding tables of counts."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymap.session import shuffle_partitions
 
-_GRID_BANDS = 16
+_COPIES_AT_ONCE = 10_000
 
 
 def sum_by_key(key: Sequence[str], *tables: DataFrame) -> DataFrame:
@@ -34,20 +34,8 @@ def fan_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
-def complete_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """The cells of a dense result that must have an entry for every row and column, data or not.
-
-    Both axes are cut into bands by hash, and each tile of the grid is one key of an equi-join. Tiles
-    spread over the cluster and neither axis has to fit in memory.
-    """
-
-    def own_band(axis: DataFrame) -> Column:
-        return F.pmod(F.hash(*axis.columns), F.lit(_GRID_BANDS))
-
-    def every_band() -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(_GRID_BANDS - 1)))
-
-    tiled_rows = rows.select("*", own_band(rows).alias("_row_band"), every_band().alias("_column_band"))
-    tiled_columns = columns.select("*", every_band().alias("_row_band"), own_band(columns).alias("_column_band"))
-    tile = ["_row_band", "_column_band"]
-    return fan_out(tiled_rows, *tile).join(tiled_columns, tile).drop(*tile)
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its positive `count` says. A row with very many copies is shared out among tasks."""
+    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_AT_ONCE))))
+    copies = F.sequence("_first", F.least(F.col("_first") + _COPIES_AT_ONCE - 1, count))
+    return fan_out(blocks, *blocks.columns).withColumn("_copy", F.explode(copies)).drop("_first", "_copy", count)

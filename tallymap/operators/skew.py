@@ -5,7 +5,7 @@ the optional side of an outer join. It does nothing for windows. These operators
 reduce to the plain join or window when no key is hot.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,21 +18,38 @@ ship_with_tasks(__name__)
 
 HOT_KEY_ROWS = 100_000
 
-# A key outside the most frequent thousand holds less than a thousandth of the rows.
+# A key outside the most frequent thousand has less than a thousandth of the rows, and of a self-join's pairs.
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MIN_SHARDS = 256
 
 
+def sampled_share(hot_rows: int = HOT_KEY_ROWS) -> float:
+    """The share of rows that it takes to notice a key with `hot_rows` of them."""
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+
+
+def hottest(counts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The hot keys among rows of a key and how often it was `sampled`, the most frequent first."""
+    hot = counts.where(F.col("sampled") > hot_rows * sampled_share(hot_rows))
+    return hot.orderBy(F.desc("sampled")).limit(_MAX_HOT_KEYS)
+
+
 def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> list[object]:
     """The most frequent non-null keys that a sample suggests to have more than `hot_rows` rows.
 
     The answer only decides how work is divided, so a wrong guess never changes a result.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.sample(fraction=fraction, seed=0).groupBy(key).agg(F.count(key).alias("sampled"))
-    hottest = counts.where(F.col("sampled") > hot_rows * fraction).orderBy(F.desc("sampled"))
-    return [row[key] for row in hottest.limit(_MAX_HOT_KEYS).collect()]
+    counts = rows.sample(fraction=sampled_share(hot_rows), seed=0).groupBy(key).agg(F.count(key).alias("sampled"))
+    return [row[key] for row in hottest(counts, hot_rows).collect()]
+
+
+def reduce_hot(rows: DataFrame, key: str, hot: Sequence[object], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Aggregate only the rows of hot keys, so that a single shuffle by the key serves all the others."""
+    if not hot:
+        return rows
+    is_hot = F.col(key).isin(list(hot)).eqNullSafe(True)
+    return rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
 
 
 def salted_join(

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.dates import utc_day
+from tallymap.functions.text import nulls_last
 from tallymap.operators.skew import HOT_KEY_ROWS, hot_keys, salted_join, with_sequence
 from tallymap.plans.buckets import bucket_votes
 from tallymap.plans.elections import Calendar
 from tallymap.plans.voters import birth_year, identified, participation, roster_profiles
 from tallymap.schemas import PROFILE_FIELDS, REGISTRATION_FIELDS
+from tallymap.session import materialize
 
 _SECONDS_PER_HOUR = 3600
+_CHANGE_COLUMNS = {"change_id": "bigint", "changed_at": "timestamp", "change_type": "string"}
 
 
 def is_registered() -> Column:
@@ -28,15 +31,48 @@ def last_changes(changes: DataFrame, key: Sequence[str] = ("ncid",)) -> DataFram
 
 
 def snapshot_rows(roster: DataFrame) -> DataFrame:
-    """The roster as a table that changes can be applied to; no row has a `change_id` yet."""
-    return identified(roster).select(*REGISTRATION_FIELDS, F.lit(None).cast("bigint").alias("change_id"))
+    """The roster as a table that changes can be applied to; no row stems from a change yet."""
+    unchanged = (F.lit(None).cast(kind).alias(name) for name, kind in _CHANGE_COLUMNS.items())
+    return identified(roster).select(*REGISTRATION_FIELDS, *unchanged)
 
 
 def apply_changes(registrations: DataFrame, changes: DataFrame) -> DataFrame:
-    """Registrations after the log: a changed id keeps the one row of its last change, or none if removed."""
-    last = last_changes(identified(changes))
-    untouched = salted_join(registrations, last.select("ncid"), "ncid", "left_anti")
-    return untouched.unionByName(last.where(is_registered()).select(*registrations.columns))
+    """A changed id keeps one row: its last change so far.
+
+    Removals stay too, so that an older change that arrives in a later merge cannot bring someone back.
+    """
+    arriving, is_snapshot = identified(changes).select(*registrations.columns), F.isnull("change_id")
+    last = materialize(last_changes(registrations.where(~is_snapshot).unionByName(arriving)))
+    return salted_join(registrations.where(is_snapshot), last.select("ncid"), "ncid", "left_anti").unionByName(last)
+
+
+def current_registrations(registrations: DataFrame) -> DataFrame:
+    """The roster that a table of `apply_changes` stands for, with the `change_id` behind each changed row."""
+    return registrations.where(F.isnull("change_id") | is_registered()).select(*REGISTRATION_FIELDS, "change_id")
+
+
+def first_profile(*precedence: Column) -> Column:
+    """Aggregate rows to a struct of the first by `precedence` and then by the profile fields, nulls last."""
+    return F.min(F.struct(*precedence, *(member for field in PROFILE_FIELDS for member in nulls_last(field))))
+
+
+def snapshot_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The additions, updates and removals that lead from one cleaned snapshot to another.
+
+    An id's state is its first row, so repeated rows change nothing. Updates list their `changed_fields`.
+    """
+    before, after = (
+        identified(snapshot).groupBy("ncid").agg(first_profile().alias(name))
+        for name, snapshot in (("before", earlier), ("after", later))
+    )
+    kind = F.when(F.isnull("before"), "add").when(F.isnull("after"), "remove").otherwise("update")
+    differing = (F.when(~F.equal_null(f"before.{field}", f"after.{field}"), field) for field in PROFILE_FIELDS)
+    return before.join(after, "ncid", "full").where(~F.equal_null("before", "after")).select(
+        "ncid",
+        kind.alias("change_type"),
+        *(f"after.{field}" for field in PROFILE_FIELDS),
+        F.when(kind == "update", F.concat_ws(",", *differing)).alias("changed_fields"),
+    )
 
 
 def registration_versions(changes: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:

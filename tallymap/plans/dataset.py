@@ -5,9 +5,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymap.operators.skew import hot_keys
 from tallymap.plans.buckets import newest_counted, turnout_buckets
 from tallymap.plans.elections import Calendar
-from tallymap.plans.voters import distinct_voters
+from tallymap.plans.voters import distinct_voters, roster_profiles
 from tallymap.session import scratch_folder
 from tallymap.sources.features import parse_features
 from tallymap.sources.store import Store
@@ -77,9 +78,18 @@ class Dataset:
         """The newest election of the turnout table, alone."""
         return newest_counted(self.stats, self.listed_elections)
 
-    def voters(self) -> DataFrame:
-        """One row per listed election and person who voted in it."""
-        return distinct_voters(self.history, self.listed_elections)
+    @cached_property
+    def hot_ids(self) -> list[str]:
+        """The ids with too many voting records and roster rows for one task, judged by a sample of that column."""
+        return hot_keys(self.history.select("ncid").union(self.roster.select("ncid")), "ncid")
+
+    def voters(self, calendar: Calendar | None = None) -> DataFrame:
+        """One row per election, by default each listed one, and person who voted in it, ready to join by `ncid`."""
+        return distinct_voters(self.history, self.listed_elections if calendar is None else calendar, self.hot_ids)
+
+    def profiles(self) -> DataFrame:
+        """What turnout needs of the roster, ready to join by `ncid`."""
+        return roster_profiles(self.roster, hot=self.hot_ids)
 
     def turnout(self, calendar: Calendar | None = None) -> DataFrame:
         """The turnout table of the given elections, by default all listed ones."""

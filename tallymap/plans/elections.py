@@ -9,10 +9,9 @@ from fnmatch import fnmatchcase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymap.errors import InputError
+from tallymap.errors import InputError, NothingToBuild
 from tallymap.functions.arrays import literal_array
-from tallymap.functions.dates import iso_day
-from tallymap.functions.text import is_data
+from tallymap.plans.election_days import held_days
 from tallymap.schemas import ANY_STATS_FILE, DATED_STATS_FILE, STATS_FILE_PREFIX, STATS_FILE_SUFFIX
 from tallymap.session import literal_table
 
@@ -82,9 +81,7 @@ class Calendar:
     @classmethod
     def from_history(cls, history: DataFrame) -> "Calendar":
         """The real calendar days on which anyone has a vote."""
-        labels = history.groupBy("election_lbl").agg(F.bool_or(is_data("ncid")).alias("has_voter"))
-        day = F.when(F.col("has_voter"), iso_day("election_lbl"))
-        return cls(Election(date) for (date,) in labels.select(day.alias("day")).dropna().collect())
+        return cls(Election(date) for (date,) in held_days(history).collect())
 
     def __len__(self) -> int:
         return len(self.elections)
@@ -153,21 +150,23 @@ def stats_file_label(field: str) -> Column:
     return F.regexp_replace(digits, "(....)(..)(..)", "$2/$3/$1")
 
 
-def require_stats_files(file_names: Sequence[str], location: str) -> None:
-    """Stop unless a folder listing has something that claims to be a statistics file."""
-    if not any(fnmatchcase(name, ANY_STATS_FILE) for name in file_names):
-        raise InputError(f"There is no {STATS_FILE_PREFIX}YYYYMMDD{STATS_FILE_SUFFIX} file in {location}.")
+def require_stats_files(file_names: Sequence[str], location: str, pattern: str = ANY_STATS_FILE) -> list[str]:
+    """The names in a folder listing that match the pattern, of which there must be one."""
+    matching = [name for name in file_names if fnmatchcase(name, pattern)]
+    if not matching:
+        raise NothingToBuild(f"No statistics file in {location} matches {pattern}.")
+    return matching
 
 
-def warn_of_misnamed(file_names: Sequence[str], location: str) -> None:
+def warn_of_misnamed(stats_files: Sequence[str], location: str) -> None:
     """Log a warning for each statistics file whose name gives no election."""
-    for name in file_names:
-        if fnmatchcase(name, ANY_STATS_FILE) and Election.of_stats_file(name) is None:
+    for name in stats_files:
+        if Election.of_stats_file(name) is None:
             log.warning("Ignoring %s in %s: its name does not give an election as YYYYMMDD.", name, location)
 
 
-def discover_calendar(file_names: Sequence[str], location: str) -> Calendar:
-    """The elections to build from a folder listing, after checking its names."""
-    require_stats_files(file_names, location)
-    warn_of_misnamed(file_names, location)
-    return Calendar.from_file_names(file_names)
+def discover_calendar(file_names: Sequence[str], location: str, pattern: str = ANY_STATS_FILE) -> Calendar:
+    """The elections to build from those names in a folder listing that match the pattern."""
+    matching = require_stats_files(file_names, location, pattern)
+    warn_of_misnamed(matching, location)
+    return Calendar.from_file_names(matching)

@@ -6,7 +6,7 @@ from tallymap.operators.reshape import sum_by_key
 from tallymap.plans.buckets import bucket_ledger, ledger_turnout, registered_buckets, registration_counts, vote_counts
 from tallymap.plans.changes import monthly_churn, registration_versions, vote_counts_as_of
 from tallymap.plans.dataset import Dataset, query_store
-from tallymap.plans.voters import attach_registrations
+from tallymap.plans.voters import attach_registrations, distinct_voters
 from tallymap.schemas import BUCKET_KEY
 
 
@@ -18,7 +18,8 @@ def registered_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def election_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voting records reduced to one row per person and listed election."""
-    return Dataset(spark, data_dir).voters()
+    data = Dataset(spark, data_dir)
+    return distinct_voters(data.history, data.listed_elections)
 
 
 def enriched_voters(spark: SparkSession, data_dir: str) -> DataFrame:

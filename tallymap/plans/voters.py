@@ -1,7 +1,7 @@
 """From voting records to voters, and from voters to their registrations.
 
-Every function reduces history with an aggregate that Spark combines before the shuffle, so an id that is
-reported over and over leaves at most one row per election behind.
+An id that is reported over and over is reduced by an aggregate that Spark combines before the shuffle. Where
+the caller knows which ids are `hot`, only those take that extra step, and all others are shuffled once, by id.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from tallymap.functions.bitsets import collect_bits
 from tallymap.functions.dates import is_date, iso_year, label_to_iso
 from tallymap.functions.demographics import age_group, age_in
 from tallymap.functions.text import is_data, to_integer
-from tallymap.operators.skew import salted_join
+from tallymap.operators.skew import reduce_hot, salted_join
 from tallymap.plans.elections import Calendar
 from tallymap.schemas import PERSON_CODES, PROFILE_FIELDS, REGISTRATION_FIELDS
 
@@ -35,11 +35,24 @@ def dated_records(history: DataFrame) -> DataFrame:
     return identified(history.where(is_date("election_lbl"))).withColumn("election_date", label_to_iso("election_lbl"))
 
 
-def distinct_voters(history: DataFrame, calendar: Calendar) -> DataFrame:
-    """One row per election and person. Of several reporting counties, the first by name is kept."""
-    records = listed_records(history, calendar)
-    voters = records.groupBy("ncid", "election_date").agg(F.min("county_desc").alias("voted_county_desc"))
-    return voters.select("election_date", "ncid", "voted_county_desc")
+def distinct_voters(history: DataFrame, calendar: Calendar, hot: Sequence[str] | None = None) -> DataFrame:
+    """One row per election and person. Of several reporting counties, the first by name is kept.
+
+    Given the `hot` ids, the rows come out partitioned by `ncid`, so a join to the roster does not move them again.
+    """
+
+    def first_county(records: DataFrame) -> DataFrame:
+        return records.groupBy("ncid", "election_date").agg(F.min("county_desc").alias("county_desc"))
+
+    records = listed_records(history, calendar).select("ncid", "election_date", "county_desc")
+    if hot is not None:
+        records = reduce_hot(records, "ncid", hot, first_county).repartition("ncid")
+    return first_county(records).select("election_date", "ncid", F.col("county_desc").alias("voted_county_desc"))
+
+
+def vote_days(history: DataFrame) -> DataFrame:
+    """One row per person who voted, partitioned by `ncid`, with the sorted dates of their votes as `voted_on`."""
+    return dated_records(history).groupBy("ncid").agg(F.sort_array(F.collect_set("election_date")).alias("voted_on"))
 
 
 def participation(history: DataFrame, calendar: Calendar) -> DataFrame:
@@ -57,14 +70,21 @@ def birth_year() -> Column:
     return to_integer("birth_year", "int")
 
 
-def roster_profiles(roster: DataFrame, fields: Sequence[str] = PROFILE_FIELDS) -> DataFrame:
-    """Each id's distinct values of `fields`, `birth_year` as a number, with how many `copies` the roster has.
+def roster_profiles(
+    roster: DataFrame, fields: Sequence[str] = PROFILE_FIELDS, hot: Sequence[str] | None = None
+) -> DataFrame:
+    """Each id's values of `fields`, `birth_year` as a number, with how many roster rows each stands for as `copies`.
 
     Repeated ids count once per row in every result. Carrying them as a weight keeps a much-repeated id
-    from swamping one task of the join: however many rows it has, it keeps at most one per combination of codes.
+    from swamping one task of the join. Given the `hot` ids, only their equal rows are counted together.
     """
+
+    def counted(profiles: DataFrame) -> DataFrame:
+        return profiles.groupBy("ncid", *fields).agg(F.count("*").alias("copies"))
+
     values = (birth_year().alias(field) if field == "birth_year" else field for field in fields)
-    return identified(roster).select("ncid", *values).groupBy("ncid", *fields).agg(F.count("*").alias("copies"))
+    profiles = identified(roster).select("ncid", *values, F.lit(1).cast("bigint").alias("copies"))
+    return counted(profiles) if hot is None else reduce_hot(profiles, "ncid", hot, counted)
 
 
 def attach_registrations(voters: DataFrame, roster: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Null is written as nothing and the empty string as `""`. Outer spaces are kept and quotes are doubled.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,12 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT).csv(folder)
 
 
+def join_csv_parts(spark: SparkSession, folder: str, columns: Sequence[str], path: str) -> None:
+    """Make the files that `write_csv` put into a folder one file at `path`. Only for tables of bounded size."""
+    parts = (f"{folder}/{name}" for name in files.list_names(spark, f"{folder}/part-*"))
+    files.write_joined(spark, f"{','.join(columns)}\n".encode(), parts, path)
+
+
 def write_csv_lists(rows: DataFrame, folder: str, column: str, values: Iterable[str]) -> None:
     """Write one list per value of `column` in a single pass. A value without rows gets only the header."""
     spark = rows.sparkSession

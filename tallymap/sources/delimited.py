@@ -21,6 +21,9 @@ from tallymap.sources import files
 
 MAX_LINE_BYTES = 10_000_000
 
+# A stream works off a backlog in batches of about this size.
+MAX_BATCH_BYTES = 64 * 2**30
+
 # A line has the first of these classes that fits.
 LINE_CLASSES = ("empty", "oversize", "undecodable", "short", "wide", "good")
 
@@ -57,18 +60,17 @@ def read_lines(spark: SparkSession, pattern: str, origin: Sequence[str] = FILE_K
     return _with_origin(spark.read.text(pattern, recursiveFileLookup=True), origin)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """`file_name` and `line` of the files that land in a folder, as a stream."""
-    return _with_origin(spark.readStream.text(folder, recursiveFileLookup=True), ["file_name"])
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    return _with_origin(reader.text(folder, recursiveFileLookup=True), ["file_name"])
 
 
-def skip_reason(max_line_bytes: int | None = MAX_LINE_BYTES) -> Column:
+def skip_reason(max_line_bytes: int = MAX_LINE_BYTES) -> Column:
     """Why a tolerant reader skips the line: `empty`, `oversize` or `undecodable`; null if it does not."""
     size = F.octet_length("line")
-    reason = F.when(size == 0, "empty")
-    if max_line_bytes is not None:
-        reason = reason.when(size > max_line_bytes, "oversize")
-    return reason.when(~F.is_valid_utf8("line"), "undecodable")
+    by_size = F.when(size == 0, "empty").when(size > max_line_bytes, "oversize")
+    return by_size.when(~F.is_valid_utf8("line"), "undecodable")
 
 
 def _width_fault(expected_fields: Column | int) -> Column:
@@ -76,7 +78,7 @@ def _width_fault(expected_fields: Column | int) -> Column:
     return F.when(width != expected_fields, F.when(width < expected_fields, "short").otherwise("wide"))
 
 
-def line_class(expected_fields: Column | int, max_line_bytes: int | None = MAX_LINE_BYTES) -> Column:
+def line_class(expected_fields: Column | int, max_line_bytes: int = MAX_LINE_BYTES) -> Column:
     """The line's entry in `LINE_CLASSES`."""
     return F.coalesce(skip_reason(max_line_bytes), _width_fault(expected_fields), F.lit("good"))
 
@@ -95,7 +97,7 @@ def split_fields(lines: DataFrame, layout: Sequence[str], fields: Sequence[str]
 
 
 def parse_tolerantly(
-    lines: DataFrame, layout: Sequence[str], fields: Sequence[str], max_line_bytes: int | None = MAX_LINE_BYTES
+    lines: DataFrame, layout: Sequence[str], fields: Sequence[str], max_line_bytes: int = MAX_LINE_BYTES
 ) -> DataFrame:
     """Fields of every readable line: short lines are padded with nulls and extra fields are ignored."""
     return split_fields(lines.where(skip_reason(max_line_bytes).isNull()), layout, fields)

@@ -1,8 +1,14 @@
 """Listing and small-file access on any file system that Spark can reach. Nothing here deletes."""
 
+import uuid
+from collections.abc import Iterable
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from tallymap.errors import InputError
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -40,18 +46,38 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file at a path that must be free."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def write_joined(spark: SparkSession, header: bytes, parts: Iterable[str], path: str) -> None:
+    """Give the file at `path` the header and then the content of the parts, each of which starts with that header.
+
+    The content is written under a hidden name and renamed at the end, so no reader sees half of it.
+    """
+    system, target = _locate(spark, path)
+    if system.isDirectory(target):
+        raise InputError(f"{path} is a folder; name a file.")
+    # A local checksum file would make Spark refuse the result once someone has edited it.
+    system = system.getRawFileSystem() if system.getScheme() == "file" else system
+    _, pending = _locate(spark, f"{system.makeQualified(target).getParent()}/.pending-{uuid.uuid4().hex}")
+    with closing(system.create(pending, False)) as joined:
+        joined.write(header)
+        for source, location in (_locate(spark, part) for part in parts):
+            with closing(source.open(location)) as stream:
+                stream.readNBytes(len(header))
+                stream.transferTo(joined)
+    if not system.rename(pending, target):
+        # Distributed file systems rename onto an existing file only when asked to.
+        rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(system.getUri(), system.getConf()).rename(pending, target, options)

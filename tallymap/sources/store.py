@@ -1,8 +1,11 @@
 """Job outputs that are replaced by publishing a new version, never by deleting the old one.
 
-A write goes to a fresh `<output>/version=N` folder and counts once that folder holds a commit note.
+A write goes to a fresh `<output>/_versions/version=N` folder and counts once that folder holds a commit note.
 Readers follow the newest note, so a run that stops half way leaves the earlier output readable, and a
 job may read the very table that it is replacing. An output has one writer at a time.
+
+Spark skips `_versions`, so a plain read of an output's folder never adds versions up: it finds the current
+rows of a small export in `current.csv`, and fails on a table.
 """
 
 import json
@@ -19,11 +22,14 @@ from pyspark.sql.types import StructType
 from tallymap.errors import InputError
 from tallymap.session import as_struct, literal_table, materialize
 from tallymap.sources import files
-from tallymap.sources.csv_files import write_csv, write_csv_lists
+from tallymap.sources.csv_files import join_csv_parts, write_csv, write_csv_lists
 
 log = logging.getLogger(__name__)
 
+CURRENT_CSV = "current.csv"
+
 _COMMIT_NOTE = "_COMMITTED"
+_TABLE_NOTICE = "READ_THROUGH_TALLYMAP_STORE.txt"
 
 
 @dataclass(frozen=True)
@@ -46,14 +52,18 @@ class Output:
     spark: SparkSession
     path: str
 
+    @property
+    def _versions(self) -> str:
+        return f"{self.path}/_versions"
+
     def _numbers(self) -> list[int]:
-        names = files.list_names(self.spark, f"{self.path}/version=*")
+        names = files.list_names(self.spark, f"{self._versions}/version=*")
         return sorted(int(name.partition("=")[2]) for name in names)
 
     def current(self) -> Version | None:
         """The newest committed version, if there is one."""
         for number in reversed(self._numbers()):
-            folder = f"{self.path}/version={number}"
+            folder = f"{self._versions}/version={number}"
             if files.exists(self.spark, f"{folder}/{_COMMIT_NOTE}"):
                 return Version(folder, json.loads(files.read_text(self.spark, f"{folder}/{_COMMIT_NOTE}")))
         return None
@@ -70,12 +80,12 @@ class Output:
         current = self.require()
         names = [f"version={number}" for number in self._numbers()]
         in_use = {folder.partition("/")[0] for folder in current.note.get("folders", [])}
-        return [f"{self.path}/{name}" for name in names[: names.index(current.name)] if name not in in_use]
+        return [f"{self._versions}/{name}" for name in names[: names.index(current.name)] if name not in in_use]
 
     @contextmanager
     def publishing(self) -> Iterator[Version]:
         """Hand out a fresh version to write, which becomes current unless the block raises."""
-        version = Version(f"{self.path}/version={max(self._numbers(), default=0) + 1}")
+        version = Version(f"{self._versions}/version={max(self._numbers(), default=0) + 1}")
         yield version
         note = f"{version.folder}/{_COMMIT_NOTE}"
         files.create_text(self.spark, f"{note}.pending", json.dumps(version.note))
@@ -102,40 +112,43 @@ class StoredTable(Output):
             with self.publishing() as version:
                 version.note.update(schema=as_struct(schema).jsonValue(), folders=[], batch_id=None)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._rows(self.require())
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The current rows. If `partitions` are named, the files of the others are not even listed."""
+        return self._rows(self.require(), partitions)
+
+    def folders(self, version: Version, partitions: Iterable[object]) -> list[str]:
+        """The folders in which a version has rows of the given partitions."""
+        endings = tuple(f"/{self.partition_by}={value}" for value in partitions)
+        return [folder for folder in version.note["folders"] if folder.endswith(endings)]
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return it as stored."""
-        return self._publish(rows, [], batch_id)
+        return self._rows(self._publish(rows, [], batch_id))
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object], batch_id: int | None = None) -> DataFrame:
-        """Make `rows` the content of the given partitions, leaving all other files untouched."""
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object], batch_id: int | None = None) -> None:
+        """Drop the content of the given partitions and add `rows`, leaving all other files untouched."""
         current = self.current()
-        replaced = tuple(f"/{self.partition_by}={value}" for value in values)
-        kept = [folder for folder in current.note["folders"] if not folder.endswith(replaced)] if current else []
-        return self._publish(rows, kept, batch_id)
+        kept = sorted(set(current.note["folders"]).difference(self.folders(current, values))) if current else []
+        self._publish(rows, kept, batch_id)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
-    ) -> DataFrame:
+    ) -> None:
         """Store `combine(stored rows, changes)`, reading and rewriting only the partitions that change.
 
         A stream passes its `batch_id`, which is committed with the rows. When a restart replays that batch,
         it is still computed, as the stream's state requires, but not merged again.
         """
         changes, current = materialize(changes), self.require()
-        stored = self._rows(current)
         if batch_id is not None and batch_id == current.note["batch_id"]:
-            return stored
+            return
         if self.partition_by is None:
-            return self.replace(combine(stored, changes), batch_id)
-        touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
-        affected = stored.where(F.col(self.partition_by).isin(touched))
-        return self.replace_partitions(combine(affected, changes), touched, batch_id)
+            self._publish(combine(self._rows(current), changes), [], batch_id)
+        else:
+            touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
+            self.replace_partitions(combine(self._rows(current, touched), changes), touched, batch_id)
 
-    def _publish(self, rows: DataFrame, kept: Sequence[str], batch_id: int | None) -> DataFrame:
+    def _publish(self, rows: DataFrame, kept: Sequence[str], batch_id: int | None) -> Version:
         if batch_id is not None and (current := self.current()) and batch_id < (current.note["batch_id"] or 0):
             raise InputError(f"{self.path} is past batch {batch_id}; the stream has lost its checkpoint.")
         with self.publishing() as version:
@@ -145,14 +158,17 @@ class StoredTable(Output):
                 partitions = files.list_names(self.spark, f"{version.folder}/{self.partition_by}=*")
                 written = [f"{version.name}/{partition}" for partition in partitions]
             version.note.update(schema=rows.schema.jsonValue(), folders=[*kept, *written], batch_id=batch_id)
-        return self._rows(version)
+        if not files.exists(self.spark, notice := f"{self.path}/{_TABLE_NOTICE}"):
+            files.create_text(self.spark, notice, "Store(spark, root).table(name).read() finds the current version.\n")
+        return version
 
-    def _rows(self, version: Version) -> DataFrame:
+    def _rows(self, version: Version, partitions: Iterable[object] | None = None) -> DataFrame:
         schema = StructType.fromJson(version.note["schema"]).toNullable()
-        folders = [f"{self.path}/{folder}" for folder in version.note["folders"]]
+        folders = version.note["folders"] if partitions is None else self.folders(version, partitions)
         if not folders:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self._versions)
+        return reader.parquet(*(f"{self._versions}/{folder}" for folder in folders)).select(*schema.names)
 
 
 @dataclass(frozen=True)
@@ -176,6 +192,12 @@ class Store:
             write_csv(rows, version.folder)
         return version.folder
 
+    def export_file(self, name: str, rows: DataFrame) -> str:
+        """Like `export`, for a table that does not grow with the population: it also becomes `current.csv`."""
+        folder = self.export(name, rows)
+        join_csv_parts(self.spark, folder, rows.columns, f"{self.root}/{name}/{CURRENT_CSV}")
+        return folder
+
     def export_lists(self, name: str, rows: DataFrame, election_dates: Iterable[str]) -> str:
         """Like `export`, with one list per election, even if it has no rows."""
         with self.output(name).publishing() as version:
@@ -187,4 +209,4 @@ class Store:
         rows = sorted(summary.collect(), key=lambda row: row[0])
         for row in rows:
             log.info("%s: %s", name, ", ".join(f"{column}={value}" for column, value in row.asDict().items()))
-        return self.export(name, literal_table(self.spark, rows, summary.schema).coalesce(1))
+        return self.export_file(name, literal_table(self.spark, rows, summary.schema).coalesce(1))

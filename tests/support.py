@@ -1,6 +1,7 @@
 """Building small source tables and comparing results."""
 
 import csv
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -81,3 +82,7 @@ def exported(store: Store, name: str) -> list[dict[str, str]]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_keys(plan: str) -> list[str]:
+    return sorted(re.sub(r"#\w+", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan))

@@ -12,11 +12,12 @@ from tallymap.errors import InputError
 from tallymap.functions.demographics import ADULT_AGE_GROUPS, INVALID_AGE_GROUP
 from tallymap.jobs import build
 from tallymap.plans.dataset import OUTPUT_SETTING
-from tallymap.plans.elections import Election
-from tallymap.schemas import HISTORY_FIELDS, HISTORY_FILE, ROSTER_FIELDS, ROSTER_FILE, STATS_FIELDS
+from tallymap.plans.elections import Calendar, Election
+from tallymap.schemas import HISTORY_FIELDS, HISTORY_FILE, PROFILE_FIELDS, ROSTER_FIELDS, ROSTER_FILE, STATS_FIELDS
 from tallymap.sources.delimited import MAX_LINE_BYTES
+from tallymap.sources.store import Store
 from tests.odd_rows import feature
-from tests.support import bag, exported
+from tests.support import bag, exported, physical_plan, shuffle_keys
 
 YOUNG, MIDDLE, SENIOR, OLDEST = ADULT_AGE_GROUPS
 OTHER_CODES = {"race_code": "W", "ethnic_code": "NL", "sex_code": "F"}
@@ -152,6 +153,74 @@ def test_one_election_with_its_lists_and_checks(store, inputs, caplog):
     assert "labels_with_year: text=2025, row_count=17" in caplog.text
 
 
+def test_both_builds_count_and_report_the_lines_that_they_skip(store, inputs, caplog):
+    append(inputs.history, "\tASH\t\t11/04/2025\tMUÑOZ\t\t\t\t\t\tV01\n".encode("latin-1"))
+    append(inputs.roster, b"x" * (MAX_LINE_BYTES + 1))
+    one_file = replace(inputs, stats=f"{inputs.stats}/voter_stats_20251104.txt")
+    for run in (
+        lambda: build.build_all_elections(store, inputs),
+        lambda: build.build_one_election(store, one_file, Election("2025-11-04")),
+    ):
+        caplog.clear()
+        run()
+        assert "Skipped 1 undecodable lines of the history" in caplog.text
+        assert [tuple(row.values()) for row in exported(store, "skipped_totals")] == [
+            ("history", "empty", "1"),
+            ("history", "undecodable", "1"),
+            ("roster", "oversize", "1"),
+        ]
+
+
+def test_a_build_shuffles_each_side_once_and_spreads_a_hot_id(spark, store, inputs):
+    def shuffles():
+        large = spark.newSession()
+        large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        people = build.PersonFiles.read(large, inputs)
+        return people, shuffle_keys(physical_plan(people.pairs(Calendar([Election("2025-11-04")]))))
+
+    assert shuffles()[1] == ["ncid", "ncid"]
+    for path in (inputs.history, inputs.roster):
+        append(path, b"\n".join([Path(path).read_bytes().splitlines()[1]] * 200_000))
+    people, keys = shuffles()
+    assert people.history_census.hot_ids == people.roster_census.hot_ids == ["V01"]
+    assert keys == ["ncid", "ncid", f"ncid, {', '.join(PROFILE_FIELDS)}", "ncid, election_date"]
+    build.build_all_elections(store, inputs)
+    assert ("2025-11-04", "ASH", "DEM", YOUNG, 4, 200_002, 50_000.5) in turnout_of(store)
+
+
+def test_selected_elections_replace_the_one_file_that_the_page_reads(store, inputs, tmp_path, caplog):
+    page = tmp_path / "site" / "data"
+    paths = ["--history", inputs.history, "--roster", inputs.roster, "--stats", inputs.stats, "--output", store.root]
+    command = ["publish", *paths, "--csv", str(page / "turnout.csv"), "--qa-folder", str(page / "qa")]
+
+    def first_fields():
+        published = (page / "turnout.csv", page / "qa" / build.QA_FILE)
+        return [[line.split(",")[0] for line in file.read_text().splitlines()] for file in published]
+
+    assert main(command) == 0
+    assert first_fields()[0] == ["election_date", *(bucket[0] for bucket in TURNOUT)]
+    append(f"{inputs.stats}/voter_stats_20251104.txt", b"malformed, but not selected")
+    assert main([*command, "--pattern", "voter_stats_2024*.txt"]) == 0
+    assert main([*command, "--pattern", "voter_stats_1999*.txt"]) == 1
+    assert "matches voter_stats_1999*.txt" in caplog.records[-1].message
+    assert first_fields() == [["election_date", "2024-11-05"]] * 2
+    assert sorted(path.name for path in page.iterdir()) == ["qa", "turnout.csv"]
+
+
+def test_two_builds_are_compared(store, inputs, tmp_path):
+    earlier, later = (Store(store.spark, str(tmp_path / name)) for name in ("earlier", "later"))
+    build.build_all_elections(earlier, inputs, "voter_stats_202[25]*.txt")
+    append(inputs.roster, Path(inputs.roster).read_bytes().splitlines()[1])
+    build.build_all_elections(later, inputs, "voter_stats_202[45]*.txt")
+    assert main(["compare", "--earlier-build", earlier.root, "--later-build", later.root, "--output", store.root]) == 0
+    changes = columns(exported(store, "revisions"), "election_date", "revision", "registered_change", "voted_change")
+    assert sorted(changes) == [
+        ("2022-11-08", "removed", "-6", "0"),
+        ("2024-11-05", "added", "4", "1"),
+        ("2025-11-04", "changed", "0", "1"),
+    ]
+
+
 def test_a_malformed_statistics_file_stops_the_build_before_it_publishes(store, inputs):
     append(f"{inputs.stats}/voter_stats_20241105.txt", b"too\tshort")
     with pytest.raises(InputError, match="voter_stats_20241105.txt"):

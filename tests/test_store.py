@@ -4,7 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame
 
 from tallymap.errors import InputError
@@ -22,7 +22,7 @@ def test_a_new_version_replaces_the_last(store, rows):
     first = table.replace(rows(("a", 1)))
     table.replace(first.selectExpr("day", "n + 1 AS n"))
     assert bag(table.read()) == {("a", 2): 1}
-    assert table.superseded_versions() == [f"{table.path}/version=1"]
+    assert table.superseded_versions() == [f"{table.path}/_versions/version=1"]
 
 
 def test_an_export_replaces_the_last_and_leaves_foreign_files_alone(store, rows):
@@ -34,6 +34,21 @@ def test_an_export_replaces_the_last_and_leaves_foreign_files_alone(store, rows)
     assert foreign.read_text() == "mine"
 
 
+def test_a_plain_read_never_adds_versions_up(spark, store, rows):
+    for run in (1, 2):
+        store.export_file("small", rows(("a", run), ("b", run)).repartition(2))
+        store.export("large", rows(("a", run)))
+        store.table("t").replace(rows(("a", run)))
+    with pytest.raises(SparkRuntimeException):
+        store.export_file("small", store.table("t").read().where("raise_error('stopped') IS NULL"))
+
+    assert bag(spark.read.csv(f"{store.root}/small", header=True)) == {("a", "2"): 1, ("b", "2"): 1}
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.csv(f"{store.root}/large", header=True)
+    with pytest.raises(Exception, match="READ_THROUGH_TALLYMAP_STORE"):
+        spark.read.schema(rows().schema).parquet(f"{store.root}/t").collect()
+
+
 def test_a_failed_write_leaves_the_earlier_table_current(store, rows):
     table = store.table("t")
     stored = table.replace(rows(("a", 1)))
@@ -46,7 +61,8 @@ def test_a_failed_write_leaves_the_earlier_table_current(store, rows):
 def test_partitions_are_replaced_and_emptied_singly(store, rows):
     table = store.table("t", partition_by="day")
     before = table.replace(rows(("2020-01-01", 1), ("2021-01-01", 2), ("2022-13-99", 3))).inputFiles()
-    after = table.replace_partitions(rows(("2020-01-01", 9)), ["2020-01-01", "2021-01-01"])
+    table.replace_partitions(rows(("2020-01-01", 9)), ["2020-01-01", "2021-01-01"])
+    after = table.read()
     assert bag(after) == {("2020-01-01", 9): 1, ("2022-13-99", 3): 1}
     assert {name for name in before if "2022-13-99" in name} < set(after.inputFiles())
     assert table.superseded_versions() == []

@@ -56,6 +56,13 @@ def test_a_stopped_roster_merge_is_invisible_and_a_repeated_one_harmless(store,
     assert_as_specified(refresh.merge_changes(store, data.changes), data, "merged_roster")
 
 
+def test_merging_the_log_in_shuffled_parts_with_redeliveries_equals_merging_it_once(store, data):
+    refresh.store_roster(store, data.roster)
+    for parts in ("2", "0, 2", "1", "0"):
+        merged = refresh.merge_changes(store, data.changes.where(f"pmod(hash(change_id), 3) IN ({parts})"))
+    assert_as_specified(merged, data, "merged_roster")
+
+
 def test_versions_of_a_hot_id_are_stitched_correctly(data):
     assert_as_specified(registration_versions(data.changes, hot_rows=5), data, "roster_versions")
 

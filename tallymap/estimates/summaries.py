@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.functions.bitsets import has_bit
 from tallymap.functions.dates import iso_year
 from tallymap.functions.demographics import age_in, plausible_age
 from tallymap.functions.display import nearest_whole
 from tallymap.functions.rates import summed_counts
 from tallymap.functions.text import has_text
 from tallymap.operators.sampling import random_share
+from tallymap.operators.skew import hot_keys
 from tallymap.plans.buckets import turnout_buckets
 from tallymap.plans.elections import Calendar
-from tallymap.plans.voters import dated_records, participation, roster_profiles
+from tallymap.plans.voters import dated_records, roster_profiles, vote_days
 from tallymap.schemas import COUNTY_KEY
 
 # 2^14 registers take 16 KB and give a standard error of 0.8%.
@@ -33,16 +33,16 @@ def distinct_voter_estimates(sketches: DataFrame) -> DataFrame:
     return scopes.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimated_voters"))
 
 
-def age_quantiles(history: DataFrame, roster: DataFrame, calendar: Calendar, percents: Sequence[int]) -> DataFrame:
+def age_quantiles(history: DataFrame, roster: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Quantiles of voters' ages per election and party.
 
     There are fewer than a hundred plausible ages, so a histogram is smaller than any sketch and has no error.
     """
-    position, group = F.col("position"), ("election_date", "party_cd")
-    voters = roster_profiles(roster, ["party_cd", "birth_year"]).join(participation(history, calendar), "ncid")
-    votes = voters.withColumn("position", calendar.each_position()).where(has_bit("voted_in", "position"))
-    age = plausible_age(age_in(calendar.year_at(position), F.col("birth_year")))
-    aged = votes.withColumns({"election_date": calendar.date_at(position), "age": age}).dropna(subset="age")
+    group = ("election_date", "party_cd")
+    profiles = roster_profiles(roster, ["party_cd", "birth_year"], hot_keys(roster, "ncid"))
+    voters = profiles.join(vote_days(history), "ncid")
+    age = plausible_age(age_in(iso_year("election_date"), F.col("birth_year")))
+    aged = voters.withColumn("election_date", F.explode("voted_on")).withColumn("age", age).dropna(subset="age")
     histogram = aged.groupBy(*group, "age").agg(F.sum("copies").alias("voters"))
 
     whole = Window.partitionBy(*group)

@@ -1,22 +1,24 @@
 """Turnout with the roster as denominator, for groupings that the statistics files do not have.
 
 A roster row is eligible for every election from its registration date on, whatever its status.
+Votes are counted from the votes themselves, and denominators are running totals over registration dates.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.functions.bitsets import bit_pattern, first_member, has_bit
 from tallymap.functions.dates import is_date, iso_year, label_to_iso
 from tallymap.functions.demographics import age_in, plausible_age
 from tallymap.functions.rates import summed_counts, turnout_rate
 from tallymap.functions.text import compound_key, fold, has_text
-from tallymap.operators.skew import salted_join
-from tallymap.plans.elections import Calendar
-from tallymap.plans.voters import identified, participation, roster_profiles
+from tallymap.operators.reshape import sum_by_key
+from tallymap.operators.skew import hot_keys, salted_join
+from tallymap.plans.election_days import held_days, totals_on_election_days
+from tallymap.plans.voters import identified, roster_profiles, vote_days
 from tallymap.schemas import COUNTS
+from tallymap.session import materialize
 
 DISTRICT_FIELDS = {"congress_dist": "congress", "senate_dist": "senate", "house_dist": "house"}
 
@@ -24,90 +26,98 @@ DISTRICT_FIELDS = {"congress_dist": "congress", "senate_dist": "senate", "house_
 LARGEST_HOUSEHOLD_CLASS = 6
 
 
-def with_eligibility(roster: DataFrame, calendar: Calendar) -> DataFrame:
-    """Identified rows with a readable registration date, as `registered_on` and the position `eligible_from`."""
-    dated = identified(roster).where(is_date("registr_dt"))
-    registered = dated.withColumn("registered_on", label_to_iso("registr_dt"))
-    return registered.withColumn("eligible_from", calendar.first_position_from("registered_on"))
+def dated_registrations(roster: DataFrame) -> DataFrame:
+    """Identified rows with a readable registration date, as `registered_on`."""
+    return identified(roster).where(is_date("registr_dt")).withColumn("registered_on", label_to_iso("registr_dt"))
 
 
-def _registrants(rows: DataFrame, fields: Sequence[str], history: DataFrame, calendar: Calendar) -> DataFrame:
-    profiles = roster_profiles(rows, [*fields, "eligible_from"])
-    return profiles.join(participation(history, calendar), "ncid", "left")
+def _eligible_votes() -> Column:
+    return F.filter("voted_on", lambda day: day >= F.col("registered_on"))
 
 
-def _count_by(registrants: DataFrame, calendar: Calendar, groups: Sequence[Column | str], *extra: Column) -> DataFrame:
-    """Eligible rows and their votes per election and group. The rows per election are summed as they are made."""
-    position = F.col("position")
-    eligible = registrants.withColumn("position", calendar.each_position()).where(position >= F.col("eligible_from"))
-    counts = eligible.groupBy(position, *groups).agg(
-        F.sum("copies").alias("registered_count"),
-        _copies_where(has_bit("voted_in", "position")).alias("voted_count"),
-        *extra,
-    )
-    return counts.select(calendar.date_at(position).alias("election_date"), *counts.columns[1:])
-
+def _count_by(history: DataFrame, registrations: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per election and values of `fields`: eligible rows, their votes, and the votes that were the person's first."""
+    profiles = roster_profiles(registrations, [*fields, "registered_on"], hot_keys(registrations, "ncid"))
+    entries = profiles.select(*fields, F.col("registered_on").alias("day"), F.col("copies").alias("registered_count"))
+    registered = totals_on_election_days(entries, fields, held_days(history))
 
-def _copies_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+    day = F.col("election_date")
+    cast = profiles.join(vote_days(history), "ncid").withColumn("election_date", F.explode("voted_on"))
+    votes = cast.where(day >= F.col("registered_on")).select(
+        day,
+        *fields,
+        F.col("copies").alias("voted_count"),
+        F.when(day == F.get("voted_on", 0), F.col("copies")).alias("first_time_count"),
+    )
+    return sum_by_key(["election_date", *fields], registered, votes).fillna(0, ["voted_count", "first_time_count"])
 
 
-def turnout_per_district(history: DataFrame, roster: DataFrame, calendar: Calendar) -> DataFrame:
+def turnout_per_district(history: DataFrame, roster: DataFrame) -> DataFrame:
     """Turnout in every congress, senate and house district."""
-    fields = list(DISTRICT_FIELDS)
-    registrants = _registrants(with_eligibility(roster, calendar), fields, history, calendar)
-    overlaps = _count_by(registrants, calendar, fields).withColumnsRenamed(DISTRICT_FIELDS)
+    counts = _count_by(history, dated_registrations(roster), list(DISTRICT_FIELDS))
+    overlaps = counts.withColumnsRenamed(DISTRICT_FIELDS)
     district_types = list(DISTRICT_FIELDS.values())
     districts = overlaps.unpivot(["election_date", *COUNTS], district_types, "district_type", "district")
     totals = districts.where(has_text("district")).groupBy("election_date", "district_type", "district")
     return totals.agg(*summed_counts()).withColumn("turnout", turnout_rate())
 
 
-def turnout_per_age(history: DataFrame, roster: DataFrame, calendar: Calendar) -> DataFrame:
+def turnout_per_age(history: DataFrame, roster: DataFrame) -> DataFrame:
     """Turnout by sex and single year of age; implausible ages are counted under null."""
-    registrants = _registrants(with_eligibility(roster, calendar), ["sex_code", "birth_year"], history, calendar)
-    age = plausible_age(age_in(calendar.year_at("position"), F.col("birth_year")))
-    return _count_by(registrants, calendar, ["sex_code", age.alias("age")]).withColumn("turnout", turnout_rate())
+    by_birth_year = _count_by(history, dated_registrations(roster), ["sex_code", "birth_year"])
+    age = plausible_age(age_in(iso_year("election_date"), F.col("birth_year"))).alias("age")
+    counts = by_birth_year.groupBy("election_date", "sex_code", age).agg(*summed_counts())
+    return counts.withColumn("turnout", turnout_rate())
 
 
-def turnout_per_cohort(history: DataFrame, roster: DataFrame, calendar: Calendar) -> DataFrame:
+def turnout_per_cohort(history: DataFrame, roster: DataFrame) -> DataFrame:
     """Turnout by year of registration, and how many in the cohort cast their first vote."""
-    cohorts = with_eligibility(roster, calendar).withColumn("cohort_year", iso_year("registered_on"))
-    registrants = _registrants(cohorts, ["cohort_year"], history, calendar)
-    debuts = registrants.withColumn("debut", first_member(bit_pattern("voted_in", len(calendar))))
-    first_timers = _copies_where(F.col("debut") == F.col("position")).alias("first_time_count")
-    counts = _count_by(debuts, calendar, ["cohort_year"], first_timers)
+    cohorts = dated_registrations(roster).withColumn("cohort_year", iso_year("registered_on"))
+    counts = _count_by(history, cohorts, ["cohort_year"])
     return counts.select("cohort_year", "election_date", *COUNTS, "first_time_count", turnout_rate().alias("turnout"))
 
 
-def turnout_per_household_size(history: DataFrame, roster: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per election and household size: households, members, votes, and households that all or none voted in.
+def _household_days(history: DataFrame, roster: DataFrame) -> DataFrame:
+    """How many `households` had, on a `day`, so many members who `joined` and `voters`, and that `size` by its end.
 
-    A household is reduced to two counters per election, so a crowded address costs no more than any other.
+    A household is reduced to one row per eventful day before it is sorted, however crowded its address.
     """
-    address = compound_key(fold("street_address"), fold("zip_code"))
-    located = with_eligibility(roster, calendar).withColumn("household", address)
-    residents = located.select("ncid", "household", "eligible_from").dropna(subset="household")
-    members = (
-        salted_join(residents, participation(history, calendar), "ncid", "left")
-        .groupBy("household", "ncid", "voted_in")
-        .agg(F.min("eligible_from").alias("eligible_from"))
-    )
+    address = compound_key(fold("street_address"), fold("zip_code")).alias("household")
+    residents = dated_registrations(roster).select("ncid", address, "registered_on").dropna(subset="household")
+    members = materialize(residents.groupBy("ncid", "household").agg(F.min("registered_on").alias("registered_on")))
 
-    def tally(position: int) -> Column:
-        is_member = F.col("eligible_from") <= position
-        return F.struct(F.count_if(is_member), F.count_if(is_member & has_bit("voted_in", position)))
-
-    tallies = F.array(*map(tally, range(len(calendar)))).cast("array<struct<members: bigint, voters: bigint>>")
-    households = members.groupBy("household").agg(tallies.alias("tallies"))
-    at_elections = households.select(F.posexplode("tallies").alias("position", "tally")).select("position", "tally.*")
-
-    size, voters = F.col("members"), F.col("voters")
-    size_class = F.least(size, F.lit(LARGEST_HOUSEHOLD_CLASS)).cast("int").alias("household_size")
-    return at_elections.where(size > 0).groupBy(calendar.date_at("position").alias("election_date"), size_class).agg(
-        F.count("*").alias("household_count"),
-        F.sum(size).alias("member_count"),
-        F.sum(voters).alias("voted_count"),
-        F.count_if(voters == size).alias("all_voted"),
-        F.count_if(voters == 0).alias("none_voted"),
+    eventful = F.concat(F.array("registered_on"), F.coalesce(_eligible_votes(), F.array()))
+    events = salted_join(members, vote_days(history), "ncid", "left").select(
+        "household", F.posexplode(eventful).alias("number", "day")
+    )
+    daily = events.groupBy("household", "day").agg(
+        F.count_if(F.col("number") == 0).alias("joined"), F.count_if(F.col("number") > 0).alias("voters")
+    )
+    sized = daily.withColumn("size", F.sum("joined").over(Window.partitionBy("household").orderBy("day")))
+    return sized.groupBy("day", "size", "joined", "voters").agg(F.count("*").alias("households"))
+
+
+def turnout_per_household_size(history: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per election and household size: households, members, votes, and households that all or none voted in."""
+    days = materialize(_household_days(history, roster))
+    size, joined, voters, households = map(F.col, ("size", "joined", "voters", "households"))
+
+    def size_class(members: Column) -> Column:
+        return F.least(members, F.lit(LARGEST_HOUSEHOLD_CLASS)).cast("int").alias("household_size")
+
+    def moving(members: Column, count: Column) -> DataFrame:
+        counts = (count.alias("household_count"), (count * members).alias("member_count"))
+        return days.where((joined > 0) & (members > 0)).select("day", size_class(members), *counts)
+
+    # A household that grows leaves one size and enters another.
+    moves = moving(size, households).union(moving(size - joined, -households))
+    present = totals_on_election_days(moves, ["household_size"], held_days(history))
+    votes = days.where(voters > 0).select(
+        F.col("day").alias("election_date"),
+        size_class(size),
+        (households * voters).alias("voted_count"),
+        F.when(voters == size, households).alias("all_voted"),
+        households.alias("any_voted"),
     )
+    counts = sum_by_key(["election_date", "household_size"], present, votes).where("household_count > 0").fillna(0)
+    return counts.withColumn("none_voted", F.col("household_count") - F.col("any_voted")).drop("any_voted")

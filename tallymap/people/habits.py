@@ -4,10 +4,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.functions.bitsets import bit_pattern, first_member, has_bit, last_member, longest_run, member_count
-from tallymap.people.eligibility import with_eligibility
+from tallymap.functions.bitsets import bit_pattern, first_member, last_member, longest_run, member_count
+from tallymap.functions.rates import or_zero
+from tallymap.operators.reshape import fan_out
+from tallymap.people.eligibility import dated_registrations
+from tallymap.plans.election_days import held_days, number_days
 from tallymap.plans.elections import Calendar
-from tallymap.plans.voters import dated_records, participation
+from tallymap.plans.voters import participation, vote_days
 from tallymap.session import materialize
 
 
@@ -24,52 +27,52 @@ def voting_records(history: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def retention(history: DataFrame, calendar: Calendar) -> DataFrame:
+def retention(history: DataFrame) -> DataFrame:
     """For every two elections, how many voters of the earlier one also voted in the later one.
 
-    People are counted per voting pattern. Each election then sums the patterns that include it into one
-    vector of overlaps, so no pair of votes is ever formed.
+    People are counted per voting record first, and only the days within a distinct record are paired.
     """
-    patterns = participation(history, calendar).groupBy("voted_in").agg(F.count("*").alias("people"))
-    voted_earlier = patterns.withColumn("earlier", calendar.each_position()).where(has_bit("voted_in", "earlier"))
-    overlaps = (F.sum(F.col("people") * has_bit("voted_in", later).cast("int")) for later in range(len(calendar)))
-    vectors = voted_earlier.groupBy("earlier").agg(
-        F.sum("people").alias("earlier_voters"), F.array(*overlaps).cast("array<bigint>").alias("overlaps")
-    )
+    records = vote_days(history).groupBy("voted_on").agg(F.count("*").alias("people"))
+    from_each = records.select("*", F.posexplode("voted_on").alias("place", "earlier_election"))
+    onwards = F.explode(F.slice("voted_on", F.col("place") + 1, F.size("voted_on")))
+    pair = ["earlier_election", "later_election"]
+    paired = from_each.withColumn("later_election", onwards)
+    overlaps = materialize(paired.groupBy(*pair).agg(F.sum("people").alias("both_voters")))
 
-    cells = vectors.select("earlier", "earlier_voters", F.posexplode("overlaps").alias("later", "both_voters"))
-    # No election overlaps the later one more than that election itself.
-    sized = cells.withColumn("later_voters", F.max("both_voters").over(Window.partitionBy("later")))
-    return sized.where(F.col("earlier") < F.col("later")).select(
-        calendar.date_at("earlier").alias("earlier_election"),
-        calendar.date_at("later").alias("later_election"),
+    with_itself = overlaps.where("earlier_election = later_election")
+    days = number_days(with_itself.selectExpr("later_election AS day", "both_voters AS voters", "true AS is_election"))
+    earlier = fan_out(days.where("position + 1 < elections"), "position").selectExpr(
+        "day AS earlier_election", "voters AS earlier_voters", "explode(sequence(position + 1, elections - 1)) AS later"
+    )
+    later = days.selectExpr("day AS later_election", "voters AS later_voters", "position AS later")
+    both = or_zero("both_voters")
+    return earlier.join(later, "later").join(overlaps, pair, "left").select(
+        *pair,
         "earlier_voters",
         "later_voters",
-        "both_voters",
-        (F.col("both_voters") / F.col("earlier_voters")).alias("retention"),
+        both.alias("both_voters"),
+        (both / F.col("earlier_voters")).alias("retention"),
     )
 
 
-def lapsed_registrants(history: DataFrame, roster: DataFrame, calendar: Calendar, recent_elections: int) -> DataFrame:
+def lapsed_registrants(history: DataFrame, roster: DataFrame, recent_elections: int) -> DataFrame:
     """Active registrants who could have voted in all of the most recent elections and voted in none."""
-    first_recent = max(0, len(calendar) - recent_elections)
-    in_time = (F.col("eligible_from") <= first_recent) & (F.col("eligible_from") < len(calendar))
-    active = with_eligibility(roster, calendar).where((F.col("status_cd") == "A") & in_time)
+    recent = held_days(history).orderBy(F.desc("election_date")).take(recent_elections)
+    first_recent = F.lit(recent[-1].election_date if recent else None)
+    active = dated_registrations(roster).where((F.col("status_cd") == "A") & (F.col("registered_on") <= first_recent))
     people = active.groupBy("ncid").agg(F.min("county_desc").alias("county_desc"))
-    records = people.join(participation(history, calendar), "ncid", "left")
-    patterns = records.withColumn("pattern", bit_pattern("voted_in", len(calendar)))
-    return patterns.where(last_member("pattern") < first_recent).select(
+    records = people.join(vote_days(history), "ncid", "left").select(
         "ncid",
         "county_desc",
-        member_count("pattern").alias("earlier_votes"),
-        calendar.date_at(last_member("pattern")).alias("last_election"),
+        or_zero(F.array_size("voted_on")).alias("earlier_votes"),
+        F.array_max("voted_on").alias("last_election"),
     )
+    return records.where(F.isnull("last_election") | (F.col("last_election") < first_recent))
 
 
 def frequent_sets(history: DataFrame, min_support: float) -> DataFrame:
     """Every set of elections that at least `min_support` of all voters voted in."""
-    people = dated_records(history).groupBy("ncid").agg(F.collect_set("election_date").alias("items"))
-    baskets = materialize(people.select("items"))
+    baskets = materialize(vote_days(history).select(F.col("voted_on").alias("items")))
     voters = baskets.count()
 
     # Mining half a voter below the threshold leaves the borderline sets to the exact test that follows.

@@ -9,25 +9,25 @@ from tallymap.plans.dataset import Dataset
 def district_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnout of registered people in every congress, senate and house district."""
     data = Dataset(spark, data_dir)
-    return eligibility.turnout_per_district(data.history, data.roster, data.held_elections)
+    return eligibility.turnout_per_district(data.history, data.roster)
 
 
 def turnout_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnout curves by single year of age and sex, finer than the five age groups."""
     data = Dataset(spark, data_dir)
-    return eligibility.turnout_per_age(data.history, data.roster, data.held_elections)
+    return eligibility.turnout_per_age(data.history, data.roster)
 
 
 def registration_cohort_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registration-year cohort through the elections: who votes, and who votes for the first time."""
     data = Dataset(spark, data_dir)
-    return eligibility.turnout_per_cohort(data.history, data.roster, data.held_elections)
+    return eligibility.turnout_per_cohort(data.history, data.roster)
 
 
 def household_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How turnout varies with household size, and how often whole households vote together."""
     data = Dataset(spark, data_dir)
-    return eligibility.turnout_per_household_size(data.history, data.roster, data.held_elections)
+    return eligibility.turnout_per_household_size(data.history, data.roster)
 
 
 def voter_participation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +38,13 @@ def voter_participation_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def voter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two elections, how many voters of the earlier one returned for the later one."""
-    data = Dataset(spark, data_dir)
-    return habits.retention(data.history, data.held_elections)
+    return habits.retention(Dataset(spark, data_dir).history)
 
 
 def lapsed_voters(spark: SparkSession, data_dir: str, recent_elections: int = 4) -> DataFrame:
     """Active registrants who sat out all of the most recent elections, for outreach and list upkeep."""
     data = Dataset(spark, data_dir)
-    return habits.lapsed_registrants(data.history, data.roster, data.held_elections, recent_elections)
+    return habits.lapsed_registrants(data.history, data.roster, recent_elections)
 
 
 def frequent_election_sets(spark: SparkSession, data_dir: str, min_support: float = 0.1) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 
@@ -8,13 +9,19 @@ from tallymap.catalog import all_queries
 from tallymap.maps.slices import county_cube
 from tallymap.plans.dataset import Dataset
 from tallymap.schemas import COUNT_FIELDS
-from tests.support import physical_plan
+from tallymap.sql_specs import sql_spec
+from tests.support import assert_same_table, physical_plan, read_tables, run_duckdb, shuffle_keys, write_tables
+from tests.test_queries import SPEC_NAMES
 
 LAZY_QUERIES = [
     "audit_sample", "county_flows", "coverage_report", "district_turnout", "group_turnout_gaps", "household_turnout",
     "lapsed_voters", "map_legend", "precinct_turnout", "slice_scaled_rates", "slice_totals",
     "turnout_as_of_election", "voter_retention",
 ]
+BY_ELECTION_DAY = [
+    "approx_age_quantiles", "district_turnout", "household_turnout", "lapsed_voters", "registration_cohort_turnout",
+    "turnout_by_age", "voter_retention",
+]
 
 
 @pytest.fixture(scope="module")
@@ -25,10 +32,6 @@ def large(spark):
     return session
 
 
-def shuffle_keys(plan):
-    return sorted(re.sub(r"#\w+", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan))
-
-
 def test_turnout_scans_each_table_once_and_shuffles_history_once(large, small_dir):
     plan = physical_plan(Dataset(large, small_dir).turnout())
     assert plan.count("FileScan") == 3
@@ -57,3 +60,27 @@ def test_the_audit_sample_is_cut_before_its_shuffle(large, small_dir):
 def test_no_product_forced_broadcast_or_single_task(large, small_dir, name):
     plan = physical_plan(all_queries()[name](large, small_dir))
     assert not re.search("CartesianProduct|Broadcast|SinglePartition|Python", plan)
+
+
+@pytest.fixture(scope="module")
+def stray_dir(small_dir, tmp_path_factory):
+    """The sample tables with three hundred records reported once more under a mistyped date."""
+    tables = read_tables(small_dir)
+    days = (date(2012, 1, 1) + timedelta(days=19 * number) for number in range(300))
+    history = tables["vote_history"]
+    history += [row | {"election_lbl": f"{day:%m/%d/%Y}"} for row, day in zip(history, days)]
+    return write_tables(tmp_path_factory.mktemp("stray"), **tables)
+
+
+@pytest.mark.parametrize("name", BY_ELECTION_DAY)
+def test_stray_dates_count_without_growing_the_plan(large, small_dir, stray_dir, name):
+    usual, with_strays = (all_queries()[name](large, data_dir) for data_dir in (small_dir, stray_dir))
+    assert len(physical_plan(with_strays)) < 1.1 * len(physical_plan(usual))
+    assert_same_table(with_strays.toArrow(), run_duckdb(stray_dir, sql_spec(SPEC_NAMES.get(name, name))))
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, small_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Dataset(session, small_dir).turnout()
+    assert session.conf.getAll == before

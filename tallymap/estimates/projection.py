@@ -1,5 +1,6 @@
 """Projecting a county's turnout by group while its own records for the newest election are still missing."""
 
+import logging
 from functools import partial, reduce
 
 from pyspark.ml import Pipeline
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.rates import clamp, or_zero, summed_counts, turnout_rate
 from tallymap.plans.buckets import county_buckets
-from tallymap.schemas import BUCKET_KEY, CODES
+from tallymap.schemas import BUCKET_KEY, CODES, COUNTY_KEY
 from tallymap.session import materialize, run_together
 
+log = logging.getLogger(__name__)
+
 COUNTY_FOLDS = 4
 
 _RIDGE_PENALTY = 0.01
@@ -59,15 +62,17 @@ def _predict_fold(rows: DataFrame, fold: int) -> DataFrame:
 def project_turnout(buckets: DataFrame) -> DataFrame:
     """The actual and the predicted rate of every populated bucket of the newest election.
 
-    Counties are split into folds, and each fold is predicted by a ridge regression on the others. A
-    county's own past is among the features; its votes in the newest election never reach its predictions.
-    Without another fold to learn from, the past alone is the prediction.
+    Counties are dealt into folds by name, and each fold is predicted by a ridge regression on the others.
+    A county's own past is among the features; its votes in the newest election never reach its predictions.
+    A lone county has no other to learn from: its past alone is the prediction, and a warning says so.
     """
     counts = materialize(county_buckets(buckets).groupBy(*BUCKET_KEY).agg(*summed_counts()))
     newest = counts.agg(F.max("election_date")).first()[0]
     rated = counts.where(F.col("registered_count") > 0).withColumn("actual_rate", clamp(turnout_rate()))
     current = _with_track_records(rated, newest).where(F.col("election_date") == newest)
-    current = materialize(current.withColumn("fold", F.pmod(F.xxhash64("county_desc"), F.lit(COUNTY_FOLDS))))
+    fold = F.row_number().over(Window.partitionBy("election_date").orderBy("county_desc")) % COUNTY_FOLDS
+    counties = rated.where(F.col("election_date") == newest).select(*COUNTY_KEY).distinct()
+    current = materialize(current.join(counties.withColumn("fold", fold), list(COUNTY_KEY)))
 
     folds = [fold for (fold,) in current.select("fold").distinct().collect()]
     if len(folds) > 1:
@@ -75,6 +80,7 @@ def project_turnout(buckets: DataFrame) -> DataFrame:
         parts = run_together(buckets.sparkSession, *(partial(_predict_fold, featured, fold) for fold in folds))
         predicted = reduce(DataFrame.unionByName, parts)
     else:
+        log.warning("Fewer than two counties have buckets, so nothing is learned; projecting from the past alone.")
         predicted = current.withColumn("prediction", F.col("group_record") + F.col("bucket_record"))
     predicted_rate = clamp(F.col("prediction")).alias("predicted_rate")
     return predicted.select(*BUCKET_KEY, "registered_count", "actual_rate", predicted_rate)

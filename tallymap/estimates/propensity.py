@@ -1,15 +1,16 @@
 """Each registrant's chance of voting in the newest election, learned from the elections before it.
 
-The model is trained to predict each of the last few earlier elections from what was known before that
-one, and is then moved one election forward. The newest election's votes serve only to grade the scores.
+The model is trained to predict earlier elections from what was known before each of them, and is then moved
+one election forward. The newest election's votes serve only to grade the scores.
 """
 
-from collections.abc import Sequence
+import logging
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.arrays import literal_array
@@ -17,17 +18,18 @@ from tallymap.functions.bitsets import bit_pattern, has_bit, member_count
 from tallymap.functions.dates import iso_day
 from tallymap.functions.demographics import age_in, plausible_age
 from tallymap.functions.rates import or_zero
+from tallymap.operators.sampling import random_share
 from tallymap.plans.elections import Calendar
 from tallymap.plans.voters import birth_year, identified, participation
 from tallymap.session import literal_table, materialize
 from tallymap.sources.store import Store
 
-TRAINING_ELECTIONS = 3
-SCORE_DECIMALS = 6
+log = logging.getLogger(__name__)
 
-# An election is trained on only if it had this share of the voters of the largest one.
-_MIN_ATTENDANCE = 0.1
+EXAMPLES_PER_PERSON = 8
+SCORE_DECIMALS = 6
 
+_MAX_ITERATIONS = 50
 _RIDGE_PENALTY = 1e-4
 _RECENT_ELECTIONS = 3
 _MIDDLE_AGE = 50
@@ -45,11 +47,10 @@ def registrant_records(history: DataFrame, roster: DataFrame, calendar: Calendar
     return people.join(participation(history, calendar), "ncid", "left")
 
 
-def _on_the_eve(people: DataFrame, calendar: Calendar, positions: Sequence[int]) -> DataFrame:
-    """Each person's `_TRAITS` as known just before each of the given elections, and whether they then `voted`."""
+def _on_the_eve(eves: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each person's `_TRAITS` as known just before the election at position `target`, and whether they `voted`."""
     target, past = F.col("target"), F.col("past")
     age = plausible_age(age_in(calendar.year_at(target), F.col("birth_year")))
-    eves = people.withColumn("target", F.explode(literal_array(positions, "int")))
     return eves.withColumn("past", F.left(bit_pattern("voted_in", len(calendar)), target)).select(
         "ncid",
         target.alias("elections_held"),
@@ -63,26 +64,44 @@ def _on_the_eve(people: DataFrame, calendar: Calendar, positions: Sequence[int])
     )
 
 
-def _with_features(traits: DataFrame) -> DataFrame:
-    """Add `own_log_odds`, the person's record so far, and the `features` from which the model corrects it."""
+def _with_features(traits: DataFrame, appeal: Column) -> DataFrame:
+    """Add an `offset`, the person's record so far plus the election's `appeal`, and the `features` that correct it."""
     votes, age = F.col("earlier_votes"), (F.col("age") - _MIDDLE_AGE) / _MIDDLE_AGE
     own_log_odds = F.log((votes + 1) / (F.col("chances") - votes + 1))
     share_of_all = or_zero(F.try_divide(votes, "elections_held"))
     features = F.array(own_log_odds, share_of_all, "recent_votes", "registered", "active", age, age * age)
-    return traits.withColumns({"own_log_odds": own_log_odds, "features": array_to_vector(features)})
+    return traits.withColumns({"offset": own_log_odds + appeal, "features": array_to_vector(features)})
+
+
+def _attendance(people: DataFrame, earlier: Calendar) -> np.ndarray:
+    """The share of people who voted in each election, kept off 0 and 1 by half an imagined vote."""
+    records = people.groupBy("voted_in").count().withColumn("position", earlier.each_position())
+    share = (or_zero(F.sum(F.when(has_bit("voted_in", "position"), F.col("count")))) + 0.5) / (F.sum("count") + 1)
+    return np.array([value for _, value in sorted(records.groupBy("position").agg(share).collect())])
+
+
+def _with_drawn_targets(people: DataFrame, chances: np.ndarray, draws: int) -> DataFrame:
+    """Each person `draws` times, with a `target` election drawn from evenly spaced points at a hashed offset."""
+    point = (F.col("draw") + random_share("ncid", seed=0)) / draws
+    bounds = literal_array(np.cumsum(chances)[:-1].tolist(), "double")
+    drawn = people.withColumn("draw", F.explode(literal_array(range(draws if len(chances) else 0), "int")))
+    return drawn.withColumn("target", F.size(F.filter(bounds, lambda bound: bound <= point)))
 
 
-def _training_positions(people: DataFrame, calendar: Calendar) -> list[int]:
-    """The last well-attended elections before the newest. A local vote or a mistyped date teaches nothing."""
-    votes = people.withColumn("position", calendar[:-1].each_position()).where(has_bit("voted_in", "position"))
-    voters = dict(votes.groupBy("position").count().collect())
-    enough = _MIN_ATTENDANCE * max(voters.values(), default=0)
-    return sorted(position for position, count in voters.items() if count >= enough)[-TRAINING_ELECTIONS:]
+def train_model(
+    store: Store, people: DataFrame, calendar: Calendar, examples_per_person: int = EXAMPLES_PER_PERSON
+) -> None:
+    """Fit a logistic regression on the elections before the newest, and store it as `propensity_model`.
 
+    Everyone is a training example `examples_per_person` times, in elections drawn from all earlier ones in
+    proportion to their votes. Each election has its own offset, so a local vote or a mistyped date does not
+    make everybody look idle. The newest is then scored as an election of typical appeal.
+    """
+    attendance = _attendance(people, calendar[:-1])
+    chances, log_odds = attendance / attendance.sum(), np.log(attendance / (1 - attendance))
+    appeal = or_zero(F.get(literal_array((log_odds - chances @ log_odds).tolist(), "double"), "elections_held"))
 
-def train_model(store: Store, people: DataFrame, calendar: Calendar) -> None:
-    """Fit a logistic regression on the elections before the newest, and store it as `propensity_model`."""
-    examples = _on_the_eve(people, calendar, _training_positions(people, calendar))
+    examples = _on_the_eve(_with_drawn_targets(people, chances, examples_per_person), calendar)
     # People with equal traits become one weighted row, so the training set does not grow with the roster.
     cells = examples.groupBy(*_TRAITS, F.col("voted").cast("double").alias("label")).agg(F.count("*").alias("weight"))
     # One imagined voter and one abstainer keep the fit defined when history shows only one outcome, or none.
@@ -90,9 +109,11 @@ def train_model(store: Store, people: DataFrame, calendar: Calendar) -> None:
     training = cells.unionByName(imagined, allowMissingColumns=True).fillna({"age": _MIDDLE_AGE}).fillna(0)
 
     regression = GeneralizedLinearRegression(
-        family="binomial", offsetCol="own_log_odds", weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-4
+        family="binomial", offsetCol="offset", weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-4
     )
-    model = regression.fit(_with_features(materialize(training)))
+    model = regression.setMaxIter(_MAX_ITERATIONS).fit(materialize(_with_features(training, appeal)))
+    if model.summary.numIterations >= _MAX_ITERATIONS:
+        log.warning("The propensity model has not converged after %d iterations.", _MAX_ITERATIONS)
     with store.output("propensity_model").publishing() as version:
         model.save(version.folder)
 
@@ -100,13 +121,13 @@ def train_model(store: Store, people: DataFrame, calendar: Calendar) -> None:
 def score_people(store: Store, people: DataFrame, calendar: Calendar) -> DataFrame:
     """Everyone's `propensity` for the newest election by the stored model, beside what they really did."""
     model = GeneralizedLinearRegressionModel.load(store.output("propensity_model").require().folder)
-    newest = _on_the_eve(people, calendar, [max(len(calendar) - 1, 0)])
+    newest = _on_the_eve(people.withColumn("target", F.lit(max(len(calendar) - 1, 0))), calendar)
     propensity = F.bround("prediction", SCORE_DECIMALS)
-    scored = model.transform(_with_features(newest))
+    scored = model.transform(_with_features(newest, appeal=F.lit(0.0)))
     return scored.select("ncid", "earlier_votes", "voted", propensity.alias("propensity"))
 
 
 def area_under_curve(scores: DataFrame, score: str = "propensity") -> float:
     """The chance that a random voter has a higher score than a random non-voter."""
     outcomes = scores.selectExpr(f"double({score}) AS rawPrediction", "double(voted) AS label")
-    return BinaryClassificationEvaluator().evaluate(outcomes)
+    return BinaryClassificationEvaluator(numBins=0).evaluate(outcomes)

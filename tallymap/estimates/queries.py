@@ -17,7 +17,7 @@ def approx_distinct_voters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10th, 25th, 50th, 75th and 90th percentile of the age of each election's voters, by party."""
     data = Dataset(spark, data_dir)
-    return summaries.age_quantiles(data.history, data.roster, data.held_elections, (10, 25, 50, 75, 90))
+    return summaries.age_quantiles(data.history, data.roster, (10, 25, 50, 75, 90))
 
 
 def sampled_turnout_preview(spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = 0) -> DataFrame:
@@ -49,11 +49,13 @@ def bucket_turnout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return projected
 
 
-def vote_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def vote_propensity_model(
+    spark: SparkSession, data_dir: str, examples_per_person: int = propensity.EXAMPLES_PER_PERSON
+) -> DataFrame:
     """Train and store a model of who votes, score every registrant with it and report the area under the curve."""
     data, store = Dataset(spark, data_dir), query_store(spark, "vote_propensity_model")
     people = materialize(propensity.registrant_records(data.history, data.roster, data.held_elections))
-    propensity.train_model(store, people, data.held_elections)
+    propensity.train_model(store, people, data.held_elections, examples_per_person)
     scores = materialize(propensity.score_people(store, people, data.held_elections))
     quality = literal_table(spark, [[propensity.area_under_curve(scores)]], "area_under_curve double")
     store.report("propensity_quality", quality)

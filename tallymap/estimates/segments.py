@@ -1,5 +1,7 @@
 """Peer groups of precincts with a similar party and age make-up, for comparing their turnout fairly."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +12,8 @@ from tallymap.functions.rates import or_zero
 from tallymap.session import materialize
 from tallymap.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 _PRECINCT = ("county_desc", "precinct_abbrv")
 
 # The shares that make up a profile: each with the code and the value that it counts.
@@ -20,7 +24,7 @@ PROFILE_SHARES = {
 
 # K-means can leave a segment empty; another start nearly always fills it.
 _STARTS = 5
-_MAX_ITERATIONS = 40
+_MAX_ITERATIONS = 100
 
 
 def precinct_profiles(counted: DataFrame, min_registered: int) -> DataFrame:
@@ -43,6 +47,10 @@ def _assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
         model = KMeans(k=attainable, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == attainable:
             break
+    else:
+        log.warning("All %d starts of the clustering left a segment empty.", _STARTS)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("The segments have not converged after %d iterations.", _MAX_ITERATIONS)
     return model.transform(points).drop("features")
 
 

@@ -21,7 +21,7 @@ ship_with_tasks(__name__)
 INTERCEPT = "intercept"
 
 _MAX_NEWTON_STEPS = 200
-_TOLERANCE = 1e-10
+_TOLERANCE = 1e-6
 
 # A null value points at a spare last slot, which stays zero and is cut off from every sum.
 _NO_TERM = -1
@@ -57,7 +57,10 @@ class _Design:
 
 
 def _fit(design: _Design, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:
-    """Newton's method, with steps shortened so that no cell's log-odds move by more than 1."""
+    """Newton's method, with steps shortened so that no cell's log-odds move by more than 1.
+
+    What remains after a step is about its square. A fit that does not settle fails the job.
+    """
     penalty = np.r_[0.0, np.ones(len(design.terms) - 1)]
     coefficients = np.zeros(len(design.terms))
     coefficients[0] = np.log(successes.sum() / (trials - successes).sum())
@@ -69,8 +72,8 @@ def _fit(design: _Design, trials: np.ndarray, successes: np.ndarray) -> np.ndarr
         largest_move = np.abs(design.per_cell(step)).max()
         coefficients -= step / max(1.0, largest_move)
         if largest_move < _TOLERANCE:
-            break
-    return coefficients
+            return coefficients
+    raise ArithmeticError(f"A logistic fit has not converged after {_MAX_NEWTON_STEPS} steps.")
 
 
 def _outcomes(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

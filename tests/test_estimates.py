@@ -120,11 +120,23 @@ def test_projection_beats_a_constant_and_never_sees_the_countys_own_votes(simula
     assert after == pytest.approx(before)
 
 
-def test_a_lone_county_is_projected_from_its_past(simulated):
+def test_any_two_counties_learn_from_each_other(simulated):
+    pair = simulated[0].where("county_desc IN ('C1', 'C2')")
+    newest_of_other = "county_desc = 'C2' AND election_date = '2024-01-01'"
+    idle_neighbour = pair.withColumn("voted_count", F.expr(f"if({newest_of_other}, 0, voted_count)"))
+    usual, lowered = (
+        projection.project_turnout(buckets).where("county_desc = 'C1'").agg(F.avg("predicted_rate")).first()[0]
+        for buckets in (pair, idle_neighbour)
+    )
+    assert lowered < 0.1 < usual
+
+
+def test_a_lone_county_is_projected_from_its_past(simulated, caplog):
     lone = simulated[0].where("county_desc = 'C7'")
     rates = [row.predicted_rate for row in projection.project_turnout(lone).collect()]
     assert len(rates) == 20
     assert all(0 <= rate <= 1 for rate in rates)
+    assert "nothing is learned" in caplog.text
 
 
 def test_propensity_ranks_the_unseen_election_and_ignores_its_votes(spark, medium_dir, tmp_path):

@@ -8,15 +8,17 @@ from datetime import UTC, datetime, timedelta
 from itertools import permutations, product
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallymap.operators import logistic
 from tallymap.operators.asof import first_events
 from tallymap.operators.components import connected_components, link_to_anchors
 from tallymap.operators.edits import one_edit_pairs
 from tallymap.operators.logistic import logistic_coefficients
 from tallymap.operators.lookups import narrowed_to
-from tallymap.operators.reshape import complete_grid, sum_by_key
+from tallymap.operators.reshape import repeat_rows, sum_by_key
 from tallymap.operators.sampling import stratified_sample
 from tallymap.operators.skew import drop_nearby_repeats, hot_keys, salted_join, with_sequence
 from tallymap.operators.summaries import frequent_values, with_group_median
@@ -95,14 +97,24 @@ def test_first_events_equal_brute_force(spark):
     assert {(row.number, row.series): row.event_time.astimezone(UTC) for row in found.collect()} == expected
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spread_out):
+@pytest.mark.parametrize("links_per_task", [20, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spread_out, links_per_task):
     chain = [f"c{number:03}" for number in random.Random(2).sample(range(300), 300)]
     star = [f"s{number:02}" for number in range(80)]
     edges = [*zip(chain, chain[1:]), *(("s40", leaf) for leaf in star), ("x", "y"), ("y", "z"), ("z", "x"), ("o", "o")]
-    found = dict(connected_components(literal_table(spread_out, edges * 2, "a string, b string")).collect())
+    table = literal_table(spread_out, edges * 2, "a string, b string")
+    found = dict(connected_components(table, links_per_task).collect())
     assert found == dict.fromkeys(chain, "c000") | dict.fromkeys(star, "s00") | dict.fromkeys("xyz", "x")
 
 
+def test_components_and_salted_joins_take_structs(spread_out):
+    nodes = random.Random(2).sample(list(product(range(-3, 4), repeat=2)), 49)
+    edges = literal_table(spread_out, zip(nodes, nodes[1:]), "a struct<x: int, y: int>, b struct<x: int, y: int>")
+    found = connected_components(edges, links_per_task=10)
+    assert dict(found.collect()) == dict.fromkeys(nodes, (-3, -3))
+    assert salted_join(found, found.groupBy("component").count(), "component", hot_rows=10).count() == 49
+
+
 def test_anchors_link_only_shared_keys(spark):
     rows = [("b", "k"), ("a", "k"), ("c", "own"), ("c", "own"), ("d", None), ("e", None)]
     links = link_to_anchors(literal_table(spark, rows, "node string, key string"), "node", "key")
@@ -160,9 +172,18 @@ def test_sum_by_key_matches_null_keys_and_marks_absent_sides(spark):
     assert bag(sum_by_key(["key"], left, right)) == Counter([(None, 3, 5), ("a", 0, None), ("b", None, 7)])
 
 
-def test_grid_has_every_cell_once(spread_out):
-    grid = complete_grid(spread_out.range(40).toDF("row"), spread_out.range(23).toDF("column"))
-    assert bag(grid) == Counter(product(range(40), range(23)))
+def test_rows_are_repeated_by_their_count(spread_out):
+    counts = {"a": 1, None: 10_000, "b": 25_001}
+    rows = literal_table(spread_out, counts.items(), "key string, copies bigint")
+    assert bag(repeat_rows(rows, "copies")) == {(key,): count for key, count in counts.items()}
+
+
+def test_a_logistic_fit_that_does_not_settle_fails(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_NEWTON_STEPS", 1)
+    rows = [("g", "a", 100, 99), ("g", "b", 100, 1)]
+    table = literal_table(spark, rows, "model string, f string, trials bigint, successes bigint")
+    with pytest.raises(PythonException, match="has not converged"):
+        logistic_coefficients(table, "model", ["f"]).collect()
 
 
 def test_logistic_fit_has_a_zero_gradient(spark):

@@ -2,7 +2,8 @@
 
 Two records have an agreement pattern: the level at which they agree in each field. The pairs that agree at
 least at given levels are those that share a key made of those fields. A count per key therefore gives their
-number, and differencing gives the number of pairs with each exact pattern.
+number, and differencing gives the number of pairs with each exact pattern. Pairs are also told apart by the
+fields that either record lacks, because those say nothing for or against them.
 """
 
 from functools import reduce
@@ -11,61 +12,80 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.functions.arrays import literal_array
 from tallymap.identity.duplicates import identities
+from tallymap.operators.skew import salted_join
+from tallymap.session import materialize
 
-# Levels per field. Level 0 is disagreement or a missing value and the last is equality; first names have
-# "sounds alike" in between, which forgives most typing errors.
-LEVELS = {"first_name": 3, "middle_name": 2, "last_name": 2, "birth_year": 2, "address": 2, "phone": 2}
+# Levels per field. Level 0 is disagreement and the last is equality; first names have "sounds alike" in
+# between, which forgives most typing errors. Keys are built in this order, so the most telling fields lead.
+LEVELS = {"phone": 2, "address": 2, "last_name": 2, "first_name": 3, "middle_name": 2, "birth_year": 2}
 
 # Every combination of levels, one row per pattern.
 PATTERNS = np.array(list(np.ndindex(*LEVELS.values())))
 
+# Every set of missing fields, one row per value of `gaps`.
+GAPS = np.arange(2 ** len(LEVELS))[:, None] >> np.arange(len(LEVELS)) & 1 == 1
 
-def _level_hashes(field: str) -> Column:
-    forms = {"sound": F.soundex(field)} if field == "first_name" else {}
-    forms["value"] = F.col(field)
-    hashes = (F.when(form.isNotNull(), F.xxhash64(F.lit(f"{field} {name}"), form)) for name, form in forms.items())
-    return F.array(F.lit(0), *hashes).alias(field)
+_STEPS = [(field, level) for field, levels in LEVELS.items() for level in range(1, levels)]
 
 
-def hashed_records(roster: DataFrame) -> DataFrame:
-    """Distinct records with each field as an array of hashes, one per level; null where it is missing."""
-    return identities(roster).distinct().select("ncid", *map(_level_hashes, LEVELS))
-
-
-def value_hash(field: str) -> Column:
-    """The hash of a record's exact value in a field."""
-    return F.get(field, LEVELS[field] - 1)
+def pattern_of(field: str, level: int) -> int:
+    """The number of the pattern with one field at a level and all others at 0. Numbers of fields add up."""
+    return int(np.ravel_multi_index([level * (name == field) for name in LEVELS], tuple(LEVELS.values())))
 
 
-def level_of(field: str) -> Column:
-    """A field's entry in the `levels` of a pattern."""
-    return F.get("levels", list(LEVELS).index(field))
+def _hash(field: str, level: int) -> Column:
+    form = F.col(field) if level == LEVELS[field] - 1 else F.soundex(field)
+    return F.when(form.isNotNull(), F.xxhash64(F.lit(f"{field} {level}"), form)).alias(f"{field}_{level}")
 
 
-def with_keys(records: DataFrame) -> DataFrame:
-    """Each record once per `pattern` that it has the fields for, with the `key` of all who agree that far."""
-    patterns = F.posexplode(literal_array(PATTERNS.tolist(), "array<int>")).alias("pattern", "levels")
-    key = reduce(Column.bitwiseXOR, (F.get(field, level_of(field)) for field in LEVELS))
-    return records.select("*", patterns).withColumn("key", key).dropna(subset="key")
+def hashed_records(roster: DataFrame) -> DataFrame:
+    """Each distinct `record` with its `gaps`, and a hash per field and level that is null where it is missing."""
+    gaps = sum(F.isnull(field).cast("int") * 2**place for place, field in enumerate(LEVELS))
+    record, hashes = F.xxhash64("ncid", gaps, *LEVELS), (_hash(*step) for step in _STEPS)
+    return identities(roster).distinct().select("ncid", record.alias("record"), gaps.alias("gaps"), *hashes)
 
 
 def shared_keys(records: DataFrame) -> DataFrame:
-    """The keys of every pattern that two or more `records` have."""
-    counts = with_keys(records).groupBy("key", "pattern").agg(F.count("*").alias("records"))
-    return counts.where(F.col("records") > 1)
-
-
-def count_patterns(shared: DataFrame) -> np.ndarray:
-    """The number of record pairs with exactly each of `PATTERNS`, from `shared_keys`."""
-    records = F.col("records").cast("decimal(18,0)")
+    """Each record once per `pattern` in which another agrees with it, with the `key` of all who agree that far.
+
+    Keys grow one field at a time, and a key that only one record has is not extended. The empty pattern is
+    always there.
+    """
+    found = [records.withColumns({"pattern": F.lit(0), "key": F.lit(0).cast("bigint")})]
+    for field, level in _STEPS:
+        value, one_below = f"{field}_{level}", np.flatnonzero(PATTERNS[:, list(LEVELS).index(field)] == level - 1)
+        shorter = reduce(DataFrame.unionByName, found).where(F.col("pattern").isin(one_below.tolist()))
+        longer = {"pattern": F.col("pattern") + pattern_of(field, 1), "key": F.xxhash64("key", value)}
+        extended = shorter.dropna(subset=value).withColumns(longer).drop(value)
+        repeated = extended.groupBy("key").count().where("count > 1").select("key")
+        shared = materialize(salted_join(extended, repeated, "key", "left_semi"))
+        found = [*(keys.drop(value) for keys in found), shared]
+    return reduce(DataFrame.unionByName, found)
+
+
+def key_holders(keys: DataFrame) -> DataFrame:
+    """Per key, its `holders` summed up by their `gaps`: the number of `records` and the `first` and `last` id."""
+    classes = keys.groupBy("key", "pattern", "gaps").agg(
+        F.count("*").alias("records"), F.min("ncid").alias("first"), F.max("ncid").alias("last")
+    )
+    holders = F.collect_list(F.struct("gaps", "records", "first", "last"))
+    return classes.groupBy("key", "pattern").agg(holders.alias("holders"))
+
+
+def count_patterns(holders: DataFrame) -> np.ndarray:
+    """The number of record pairs with each of `GAPS` (rows) and exactly each of `PATTERNS` (columns)."""
+    paired = holders.withColumn("a", F.explode("holders")).withColumn("b", F.explode("holders"))
+    partners = F.col("b.records") - (F.col("a.gaps") == F.col("b.gaps")).cast("int")
+    counts = paired.groupBy(F.expr("a.gaps | b.gaps"), "pattern").agg(
+        F.sum(F.col("a.records").cast("decimal(18,0)") * partners)
+    )
     # Python integers keep the small differences between huge counts exact.
-    at_least = np.zeros(len(PATTERNS), dtype=object)
-    for pattern, ordered_pairs in shared.groupBy("pattern").agg(F.sum(records * (records - 1))).collect():
-        at_least[pattern] = int(ordered_pairs) // 2
+    at_least = np.zeros((len(GAPS), len(PATTERNS)), dtype=object)
+    for gaps, pattern, ordered_pairs in counts.collect():
+        at_least[gaps, pattern] = int(ordered_pairs) // 2
 
-    exactly = at_least.reshape(tuple(LEVELS.values()))
-    for axis in range(len(LEVELS)):
+    exactly = at_least.reshape(len(GAPS), *LEVELS.values())
+    for axis in range(1, exactly.ndim):
         exactly = -np.diff(exactly, axis=axis, append=0)
-    return exactly.ravel().astype(float).clip(min=0)
+    return exactly.reshape(at_least.shape).astype(float).clip(min=0)

@@ -2,22 +2,21 @@
 
 A mixture fitted to the roster's agreement patterns tells pairs of one person from housemates and strangers.
 Records are then linked through every key that makes one person likely enough, where agreeing on a common
-name counts for less than agreeing on a rare one.
+name counts for less than agreeing on a rare one, and a missing field counts for nothing.
 """
 
 import logging
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.identity import agreement
-from tallymap.identity.agreement import LEVELS, PATTERNS, level_of, value_hash
-from tallymap.operators.components import connected_components, link_to_anchors, with_component_sizes
-from tallymap.operators.reshape import fan_out
+from tallymap.identity.agreement import GAPS, LEVELS, PATTERNS, pattern_of
+from tallymap.operators.components import connected_components, with_component_sizes
 from tallymap.operators.skew import salted_join
 from tallymap.session import literal_table, materialize
 from tallymap.sources.store import Store
@@ -41,32 +40,35 @@ _SEED_AGREEMENT = {
     "strangers": {},
 }
 _SEED_DUPLICATE_SHARE = 0.01
-_EM_ITERATIONS = 200
-
-# At most this many values per field, each on at least so many records, are weighed by their own frequency.
-# All rarer values are still linked, weighed cautiously as if they were just below that cut.
-_COMMON_VALUES = 1000
-_COMMON_MIN_RECORDS = 10
+_MAX_ITERATIONS = 5000
+_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """Per agreement pattern, its number of pairs and the chances of one person, housemates and strangers."""
+    """By gaps and agreement pattern: the number of pairs, and the chances of one person, housemates and strangers."""
 
     record_count: int
     pairs: np.ndarray
     chances: np.ndarray
+    converged: bool
 
-    def usual_bearers(self, field: str) -> float:
-        """How many records share the typical record's value of a field."""
-        equal = PATTERNS[:, list(LEVELS).index(field)] == LEVELS[field] - 1
-        return max(self.record_count, 1) * float((self.pairs[equal].sum() + 1) / (self.pairs.sum() + 1))
+    def usual_namesakes(self, field: str) -> float:
+        """How many other records share the typical record's value of a field."""
+        place = list(LEVELS).index(field)
+        comparable = self.pairs[~GAPS[:, place]]
+        equal = comparable[:, PATTERNS[:, place] == LEVELS[field] - 1]
+        return 2 * float(equal.sum() + 1) / math.sqrt(2 * comparable.sum() + 1)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """One row per pattern, with each field's level in `levels`."""
-        rows = zip(range(len(PATTERNS)), PATTERNS.tolist(), self.pairs.tolist(), *self.chances.tolist(), strict=True)
+        """One row per pattern and set of `gaps` that can go with it, with each field's level in `levels`."""
+        rows = (
+            (gaps, pattern, PATTERNS[pattern], self.pairs[gaps, pattern], *self.chances[:, gaps, pattern])
+            for gaps, pattern in np.argwhere(GAPS @ PATTERNS.T == 0).tolist()
+        )
         kinds = ", ".join(f"{kind} double" for kind in _SEED_AGREEMENT)
-        return literal_table(spark, rows, f"pattern int, levels array<int>, pairs double, {kinds}")
+        schema = f"gaps int, pattern int, levels array<int>, pairs double, {kinds}"
+        return literal_table(spark, rows, schema).withColumn("converged", F.lit(self.converged))
 
 
 def _seed_rates(field: str, by_chance: np.ndarray) -> np.ndarray:
@@ -78,64 +80,80 @@ def _seed_rates(field: str, by_chance: np.ndarray) -> np.ndarray:
 
 def fit_mixture(pairs: np.ndarray, record_count: int) -> LinkageModel:
     """Expectation-maximization over the pattern counts, with fields independent within each kind of pair."""
-    at_level = [np.eye(levels)[PATTERNS[:, place]] for place, levels in enumerate(LEVELS.values())]
-    overall = (pairs + 1) / (pairs + 1).sum()
-    seeds = [_seed_rates(field, overall @ indicator) for field, indicator in zip(LEVELS, at_level, strict=True)]
-
-    sizes, rates = np.array([_SEED_DUPLICATE_SHARE * record_count, record_count, pairs.sum()]) + 1, seeds
-    for _ in range(_EM_ITERATIONS):
-        joint = sizes[:, None] * math.prod(rate @ indicator.T for rate, indicator in zip(rates, at_level))
-        chances = joint / joint.sum(axis=0)
-        expected = chances * pairs
+    gaps, patterns = np.nonzero(GAPS @ PATTERNS.T == 0)
+    counts, missing = pairs[gaps, patterns], GAPS[gaps].T
+    at_level = [
+        np.eye(levels)[PATTERNS[patterns, place]] * ~missing[place, :, None]
+        for place, levels in enumerate(LEVELS.values())
+    ]
+    observed = [counts @ indicator + 1 for indicator in at_level]
+    seeds = [_seed_rates(field, seen / seen.sum()) for field, seen in zip(LEVELS, observed, strict=True)]
+
+    sizes, rates = np.array([_SEED_DUPLICATE_SHARE * record_count, record_count, counts.sum()]) + 1, seeds
+    chances = np.zeros((len(sizes), *pairs.shape))
+    for _ in range(_MAX_ITERATIONS):
+        fields = zip(rates, at_level, missing, strict=True)
+        joint = sizes[:, None] * math.prod(rate @ indicator.T + absent for rate, indicator, absent in fields)
+        updated = joint / joint.sum(axis=0)
+        change, chances[:, gaps, patterns] = np.abs(updated - chances[:, gaps, patterns]).max(), updated
+        if change < _TOLERANCE:
+            return LinkageModel(record_count, pairs, chances, converged=True)
         # One imagined pair of each kind keeps every rate above zero.
-        sizes = expected.sum(axis=1) + 1
-        rates = [(expected @ indicator + seed) / sizes[:, None] for indicator, seed in zip(at_level, seeds)]
-    return LinkageModel(record_count, pairs, chances)
-
-
-def _common_values(records: DataFrame) -> DataFrame:
-    """`field`, `value`, `bearers` and `rank` of each field's most frequent values."""
-    values = records.select(*(value_hash(field).alias(field) for field in LEVELS))
-    cells = values.unpivot([], list(LEVELS), "field", "value").dropna()
-    counts = cells.groupBy("field", "value").agg(F.count("*").alias("bearers"))
-    rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("bearers"), "value"))
-    frequent = counts.where(F.col("bearers") >= _COMMON_MIN_RECORDS)
-    return frequent.withColumn("rank", rank).where(F.col("rank") <= _COMMON_VALUES)
-
-
-def _with_commonness(records: DataFrame, model: LinkageModel) -> DataFrame:
-    """Add `<field>_commonness`: how many times likelier than usual a chance agreement on this value is."""
-    common = materialize(_common_values(records))
-    cuts = dict(common.where(F.col("rank") == _COMMON_VALUES).select("field", "bearers").collect())
-    for field in LEVELS:
-        usual = model.usual_bearers(field)
-        if_rare = min(usual, cuts.get(field, _COMMON_MIN_RECORDS))
-        commonness = (F.coalesce("bearers", F.lit(if_rare)) / usual).alias(f"{field}_commonness")
-        # Hashes differ between fields, so all fields share one broadcast of a fixed greatest size.
-        looked_up = records.join(F.broadcast(common), value_hash(field) == F.col("value"), "left")
-        records = looked_up.select(*records.columns, commonness)
-    return records
-
-
-def _chance_factor(fields: Iterable[str]) -> Column:
-    """How many times likelier than usual it is to agree by chance on the equal ones of these fields."""
-    return math.prod(
-        F.when(level_of(field) == LEVELS[field] - 1, F.col(f"{field}_commonness")).otherwise(1.0) for field in fields
+        expected = updated * counts
+        tallies = [expected @ indicator + seed for indicator, seed in zip(at_level, seeds, strict=True)]
+        sizes, rates = expected.sum(axis=1) + 1, [tally / tally.sum(axis=1, keepdims=True) for tally in tallies]
+    log.warning("The linkage model has not converged after %d iterations.", _MAX_ITERATIONS)
+    return LinkageModel(record_count, pairs, chances, converged=False)
+
+
+def _level(field: str) -> Column:
+    return F.get("levels", list(LEVELS).index(field))
+
+
+def _match_probability(model: LinkageModel, namesakes: Callable[[str], Column]) -> Column:
+    """The chance of one person for a row of the model's table, given how many others have each equal value."""
+
+    def by_chance(fields: Iterable[str]) -> Column:
+        return math.prod(
+            F.when(_level(field) == LEVELS[field] - 1, namesakes(field) / model.usual_namesakes(field)).otherwise(1.0)
+            for field in fields
+        )
+
+    others = F.col("housemates") * by_chance(_PERSONAL_FIELDS) + F.col("strangers") * by_chance(LEVELS)
+    return F.col("person") / (F.col("person") + others)
+
+
+def count_namesakes(keys: DataFrame, holders: DataFrame) -> DataFrame:
+    """Per `record` and field, how many other records have the same value; null if none has."""
+    alone = {field: pattern_of(field, levels - 1) for field, levels in LEVELS.items()}
+    is_value = F.col("pattern").isin(list(alone.values()))
+    others = F.aggregate("holders.records", F.lit(-1).cast("bigint"), lambda total, records: total + records)
+    counted = salted_join(keys.where(is_value), holders.where(is_value).select("key", others.alias("others")), "key")
+    return counted.groupBy("record").agg(
+        *(F.max(F.when(F.col("pattern") == pattern, F.col("others"))).alias(field) for field, pattern in alone.items())
     )
 
 
-def _evidence(records: DataFrame, model: LinkageModel) -> DataFrame:
-    """Each record's keys, with the `match_probability` that another record with that key is the same person."""
-    # The number of patterns is fixed by the fields, so their table is always small.
-    chances = model.table(records.sparkSession).drop("levels")
-    keys = agreement.with_keys(_with_commonness(records, model)).join(F.broadcast(chances), "pattern")
-    others = F.col("housemates") * _chance_factor(_PERSONAL_FIELDS) + F.col("strangers") * _chance_factor(LEVELS)
-    probability = F.col("person") / (F.col("person") + others)
-    return keys.select("key", "ncid", "levels", probability.alias("match_probability"))
+def _links(keys: DataFrame, holders: DataFrame, model: LinkageModel, min_probability: float) -> DataFrame:
+    """Tie each id to one `anchor` among the holders of its key, for every set of gaps that leaves them convincing."""
+    outcomes = model.table(keys.sparkSession).where(_match_probability(model, lambda _: F.lit(1)) >= min_probability)
+    can_convince = F.col("pattern").isin(sorted({row.pattern for row in outcomes.select("pattern").collect()}))
+    claims = salted_join(keys.where(can_convince), holders.where(can_convince).drop("pattern"), "key")
+
+    anchor = F.when(F.col("other.first") == F.col("ncid"), F.col("other.last")).otherwise(F.col("other.first"))
+    compared = claims.withColumn("other", F.explode("holders")).select(
+        "ncid", "record", "pattern", anchor.alias("anchor"), F.expr("gaps | other.gaps").alias("gaps")
+    )
+    # The number of outcomes is fixed by the fields, so their table is always small.
+    possible = compared.where(F.col("anchor") != F.col("ncid")).join(F.broadcast(outcomes), ["gaps", "pattern"])
+    weighed = possible.join(count_namesakes(keys, holders), "record").select(
+        "ncid", "anchor", "levels", _match_probability(model, F.col).alias("match_probability")
+    )
+    return weighed.where(F.col("match_probability") >= min_probability)
 
 
 def _people(links: DataFrame) -> DataFrame:
-    agreeing = F.concat_ws(",", *(F.when(level_of(field) > 0, field) for field in LEVELS)).alias("agreeing_fields")
+    agreeing = F.concat_ws(",", *(F.when(_level(field) > 0, field) for field in LEVELS)).alias("agreeing_fields")
     strongest = links.groupBy("ncid").agg(F.max(F.struct("match_probability", agreeing)).alias("evidence"))
     components = connected_components(links.select("ncid", "anchor"))
     people = with_component_sizes(components).toDF("ncid", "person_id", "id_count")
@@ -148,12 +166,11 @@ def link_people(store: Store, roster: DataFrame, min_probability: float) -> Data
     `person_id` is the smallest of a person's `id_count` ids. `match_probability` and `agreeing_fields`
     describe the strongest evidence that ties an id to another.
     """
-    records = materialize(fan_out(agreement.hashed_records(roster), "ncid", *LEVELS))
-    shared = materialize(agreement.shared_keys(records))
-    model = fit_mixture(agreement.count_patterns(shared), records.count())
+    records = materialize(agreement.hashed_records(roster))
+    keys = agreement.shared_keys(records)
+    holders = materialize(agreement.key_holders(keys))
+    model = fit_mixture(agreement.count_patterns(holders), records.count())
     store.table("linkage_model").replace(model.table(store.spark).coalesce(1))
-    log.info("About %.0f pairs among %d records are one person.", model.chances[0] @ model.pairs, model.record_count)
-
-    convincing = materialize(_evidence(records, model).where(F.col("match_probability") >= min_probability))
-    claims = salted_join(convincing, shared.select("key"), "key", "left_semi")
-    return _people(materialize(link_to_anchors(claims, "ncid", "key")))
+    duplicates = (model.chances[0] * model.pairs).sum()
+    log.info("About %.0f pairs among %d records are one person.", duplicates, model.record_count)
+    return _people(materialize(_links(keys, holders, model, min_probability)))

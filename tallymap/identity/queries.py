@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymap.identity import duplicates, linkage
+from tallymap.identity import consolidation, duplicates, linkage
 from tallymap.plans.dataset import Dataset, query_store
 
 
@@ -16,6 +16,12 @@ def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.person_clusters(Dataset(spark, data_dir).roster)
 
 
+def consolidate_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the roster with one registration per person, credited with the votes of all their ids."""
+    data = Dataset(spark, data_dir)
+    return consolidation.consolidate(query_store(spark, "consolidate_roster"), data.roster, data.history)
+
+
 def probabilistic_person_linkage(spark: SparkSession, data_dir: str, min_probability: float = 0.9) -> DataFrame:
     """Ids that a model learned from the roster takes for one person, also across moves and name changes."""
     store = query_store(spark, "probabilistic_person_linkage")

@@ -13,8 +13,11 @@ from tallymap.plans.dataset import Dataset
 from tests.support import sql_rows, write_tables
 
 
-def planted_roster():
-    """Families who share a home, some of whose members register again. An id is `<person>-<registration>`."""
+def planted_roster(incomplete_forms):
+    """Families who share a home, some of whose members register again. An id is `<person>-<registration>`.
+
+    One person in seven has the commonest surname. With `incomplete_forms`, people only leave fields out.
+    """
     draw = random.Random(5)
 
     def word():
@@ -45,13 +48,16 @@ def planted_roster():
         lambda person: {"last_name": name()},
         lambda person: {"first_name": person["first_name"][:-1], "middle_name": None},
     ]
+    if incomplete_forms:
+        events = [lambda person: {"middle_name": None}, lambda person: {"middle_name": None, "phone_number": None}]
     again = {number: draw.choice(events)(people[number]) for number in draw.sample(range(len(people)), 200)}
     rows = [{"ncid": f"{number}-1", **person} for number, person in enumerate(people)]
     return rows + [{**people[number], **change, "ncid": f"{number}-2"} for number, change in again.items()]
 
 
-def test_linkage_finds_moves_name_changes_and_typos_but_not_housemates(spark, store, tmp_path):
-    rows = planted_roster()
+@pytest.mark.parametrize(("incomplete_forms", "recall"), [(False, 0.9), (True, 0.95)])
+def test_linkage_finds_moves_typos_and_omissions_but_not_housemates(spark, store, tmp_path, incomplete_forms, recall):
+    rows = planted_roster(incomplete_forms)
     rows += [*rows[:50], {"ncid": "bare"}]
     roster = Dataset(spark, write_tables(tmp_path / "tables", voter_roster=rows)).roster
     linked = linkage.link_people(store, roster, min_probability=0.9).collect()
@@ -59,20 +65,42 @@ def test_linkage_finds_moves_name_changes_and_typos_but_not_housemates(spark, st
     joined = [row for row in linked if row.ncid != row.person_id]
     right = sum(row.ncid.partition("-")[0] == row.person_id.partition("-")[0] for row in joined)
     assert right / len(joined) >= 0.97
-    assert right / 200 >= 0.9
+    assert right / 200 >= recall
     assert all(row.match_probability >= 0.9 and row.id_count >= 2 for row in linked)
 
 
 def test_pattern_counts_equal_comparing_every_pair(spark, odd_dir):
     records = agreement.hashed_records(Dataset(spark, odd_dir).roster)
 
-    def level(first, second):
-        return max(place for place, (a, b) in enumerate(zip(first, second)) if a is not None and a == b)
+    def level(first, second, field):
+        hashes = [(first[f"{field}_{at}"], second[f"{field}_{at}"]) for at in range(1, agreement.LEVELS[field])]
+        return sum(a is not None and a == b for a, b in hashes)
 
-    expected = np.zeros(tuple(agreement.LEVELS.values()))
+    expected = np.zeros((len(agreement.GAPS), *agreement.LEVELS.values()))
     for first, second in combinations(records.collect(), 2):
-        expected[tuple(level(first[field], second[field]) for field in agreement.LEVELS)] += 1
-    assert agreement.count_patterns(agreement.shared_keys(records)).tolist() == expected.ravel().tolist()
+        expected[first.gaps | second.gaps, *(level(first, second, field) for field in agreement.LEVELS)] += 1
+    counted = agreement.count_patterns(agreement.key_holders(agreement.shared_keys(records)))
+    assert counted.ravel().tolist() == expected.ravel().tolist()
+
+
+def test_every_crowded_address_is_weighed_by_its_own_count(spark, tmp_path):
+    sizes = {str(number): 11 + number % 3 for number in range(1100)}
+    rows = [
+        {"ncid": f"{home}-{member}", "street_address": home, "zip_code": "9"}
+        for home, size in sizes.items()
+        for member in range(size)
+    ]
+    records = agreement.hashed_records(Dataset(spark, write_tables(tmp_path, voter_roster=rows)).roster)
+    keys = agreement.shared_keys(records)
+    namesakes = linkage.count_namesakes(keys, agreement.key_holders(keys)).join(records, "record")
+    expected = {row["ncid"]: sizes[row["street_address"]] - 1 for row in rows}
+    assert dict(namesakes.select("ncid", "address").collect()) == expected
+
+
+def test_a_mixture_that_has_not_converged_says_so(monkeypatch, caplog):
+    monkeypatch.setattr(linkage, "_MAX_ITERATIONS", 2)
+    assert not linkage.fit_mixture(np.ones((len(agreement.GAPS), len(agreement.PATTERNS))), 100).converged
+    assert "has not converged" in caplog.text
 
 
 def test_many_namesakes_at_one_address_form_one_cluster(spark, tmp_path):

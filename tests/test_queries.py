@@ -22,6 +22,8 @@ SPEC_NAMES = {
     "rebuild_one_election": "partly_rebuilt_turnout",
     "merge_late_ballots": "merged_voters",
     "merge_roster_changes": "merged_roster",
+    "publish_selected_elections": "selected_elections_turnout",
+    "consolidate_roster": "consolidated_roster",
     "discover_elections": "stats_file_overview",
     "rake_roster_weights": "raked_roster_weights",
     "approx_age_quantiles": "age_quantiles",

@@ -1,31 +1,54 @@
 """State that a stream job keeps as a table, for lookups that Spark's stateful operators cannot do."""
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallymap.sources.store import Store
-
-
-class BatchLog:
-    """Rows appended batch by batch. A replayed batch sees the same past and overwrites its own rows."""
-
-    def __init__(self, store: Store, name: str, schema: StructType):
-        self._table = store.table(name, partition_by="batch_id")
-        self._table.create_if_missing(StructType([*schema, StructField("batch_id", LongType())]))
+from tallymap.errors import InputError
+from tallymap.sources.store import StoredTable
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches."""
-        return self._table.read().where(F.col("batch_id") < batch_id).drop("batch_id")
+# A partition is compacted when it has been appended to this often.
+COMPACTION_INTERVAL = 16
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, and return them as stored."""
-        stored = self._table.replace_partitions(_stamped(rows, batch_id), [batch_id], batch_id)
-        return stored.where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    def compact(self, summary: DataFrame, batch_id: int) -> None:
-        """Replace the rows of all batches before `batch_id` by a summary that stands for them."""
-        self._table.replace(_stamped(summary, batch_id - 1), batch_id)
+class BatchLog:
+    """Rows appended batch by batch to a partitioned table, of which a batch reads only what it needs.
+
+    `summarize` reduces rows of earlier batches to fewer that stand for them. A replayed batch sees the same past.
+    """
+
+    def __init__(
+        self,
+        table: StoredTable,
+        schema: StructType,
+        summarize: Callable[[DataFrame], DataFrame],
+        compaction_interval: int = COMPACTION_INTERVAL,
+    ):
+        self._table, self._summarize, self._compaction_interval = table, summarize, compaction_interval
+        table.create_if_missing(StructType([*schema, StructField("batch_id", LongType())]))
+        if table.partition_by not in table.read(partitions=[]).columns:
+            raise InputError(f"{table.path} was not started with partitions by {table.partition_by}.")
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that some rows belong to."""
+        return [value for (value,) in rows.select(self._table.partition_by).distinct().collect()]
+
+    def before(self, batch_id: int, partitions: Collection[int]) -> DataFrame:
+        """The rows of all earlier batches in some partitions."""
+        return self._table.read(partitions).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+    def append(self, rows: DataFrame, partitions: Collection[int], batch_id: int) -> None:
+        """Store a batch's rows unless they are there already, and compact those of its partitions that are due."""
+        current = self._table.require()
+        if current.note["batch_id"] == batch_id:
+            return
+        due = [value for value in partitions if len(self._table.folders(current, [value])) >= self._compaction_interval]
+        written = _stamped(rows, batch_id)
+        if due:
+            written = written.unionByName(_stamped(self._summarize(self.before(batch_id, due)), batch_id - 1))
+        self._table.replace_partitions(written.hint("rebalance", self._table.partition_by), due, batch_id)
 
 
 def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:

@@ -2,34 +2,40 @@
 
 Spark's own stream join could not keep the promise that no match is lost to lateness without holding the
 whole history in its state store, and it would pair every registration of a busy id with every record.
-Both streams are instead logged as Parquet, and each batch is matched against the stretch of the log
-that lies near it in time.
+Both streams are instead logged as Parquet by period, and each batch is matched against the periods that
+its rows can reach.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.functions.dates import MICROS_PER_DAY
+from tallymap.functions.dates import epoch_period
 from tallymap.operators.asof import events_in_reach, first_events
 from tallymap.plans.voters import dated_records, identified
+from tallymap.session import materialize, run_together
 from tallymap.sources.store import Store
-from tallymap.streaming.batch_log import BatchLog
+from tallymap.streaming.batch_log import COMPACTION_INTERVAL, BatchLog
 from tallymap.streaming.runner import StreamJob
 
 # How long after registering someone counts as new.
 NEW_FOR_DAYS = 45
 
+_LOG_PERIOD_DAYS = 120
+
 _MATCH_SCHEMA = (
     "change_id bigint, election_date string, ncid string, registered_at timestamp, first_loaded_at timestamp"
 )
 
 
 def _arrivals(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """Both streams as one: additions have a `change_id`, ballots an `election_date`, and all a `time`."""
+    """Both streams: additions have a `change_id`, ballots an `election_date`, and all a `time` and `log_period`."""
     added = identified(changes).where(F.col("change_type") == "add")
     additions = added.select("ncid", "change_id", F.col("changed_at").alias("time"))
     ballots = dated_records(history).select("ncid", "election_date", F.col("loaded_at").alias("time"))
-    return additions.unionByName(ballots, allowMissingColumns=True)
+    arrivals = additions.unionByName(ballots, allowMissingColumns=True)
+    return arrivals.withColumn("log_period", epoch_period("time", _LOG_PERIOD_DAYS))
 
 
 def _additions(arrivals: DataFrame) -> DataFrame:
@@ -40,19 +46,8 @@ def _ballots(arrivals: DataFrame) -> DataFrame:
     return arrivals.where("change_id IS NULL").select("ncid", "election_date", F.col("time").alias("event_time"))
 
 
-def _near(earlier: DataFrame, new: DataFrame, within_days: int) -> DataFrame:
-    """The earlier arrivals in the time range that new ones can match. The scan skips the rest of the log."""
-    first, last = new.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).first()
-    if first is None:
-        return earlier.limit(0)
-    reach = within_days * MICROS_PER_DAY
-    since, until = F.timestamp_micros(F.lit(first - reach)), F.timestamp_micros(F.lit(last + reach))
-    return earlier.where(F.col("time").between(since, until))
-
-
 def _new_matches(earlier: DataFrame, new: DataFrame, within_days: int) -> DataFrame:
     """Matches that involve a new arrival. Earlier ballots matter only where a new addition reaches them."""
-    earlier = _near(earlier, new, within_days)
     ballots = _ballots(new).unionByName(events_in_reach(_additions(new), _ballots(earlier), "ncid", within_days))
     return first_events(_additions(earlier.unionByName(new)), ballots, "ncid", "election_date", within_days).select(
         "change_id",
@@ -69,16 +64,29 @@ def _keep_earliest(stored: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def new_registrants_job(
-    store: Store, history: DataFrame, changes: DataFrame, within_days: int = NEW_FOR_DAYS
+    store: Store,
+    history: DataFrame,
+    changes: DataFrame,
+    within_days: int = NEW_FOR_DAYS,
+    compaction_interval: int = COMPACTION_INTERVAL,
 ) -> StreamJob:
     """Keep `new_registrant_ballots` current from the two streams; either side of a match may arrive first."""
     arrivals = _arrivals(history, changes)
-    arrival_log = BatchLog(store, "new_registrant_arrivals", arrivals.schema)
+    log_table = store.table("new_registrant_arrivals", partition_by="log_period")
+    arrival_log = BatchLog(log_table, arrivals.schema, lambda rows: rows.distinct(), compaction_interval)
+    reach = math.ceil(within_days / _LOG_PERIOD_DAYS)
     matches = store.table("new_registrant_ballots", partition_by="election_date")
     matches.create_if_missing(_MATCH_SCHEMA)
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
-        new = arrival_log.append(batch.distinct(), batch_id)
-        matches.merge(_new_matches(arrival_log.before(batch_id), new, within_days), _keep_earliest, batch_id)
+        new = materialize(batch.distinct())
+        periods = arrival_log.partitions_of(new)
+        nearby = {period + step for period in periods for step in range(-reach, reach + 1)}
+        earlier = arrival_log.before(batch_id, nearby)
+        run_together(
+            store.spark,
+            lambda: arrival_log.append(new, periods, batch_id),
+            lambda: matches.merge(_new_matches(earlier, new, within_days), _keep_earliest, batch_id),
+        )
 
     return StreamJob(store, "new_registrant_ballots", arrivals.writeStream.foreachBatch(match_batch), matches.read)

@@ -14,11 +14,10 @@ from tallymap.session import materialize, run_together
 from tallymap.sources.delimited import parse_strictly, stream_lines
 from tallymap.sources.store import Store
 from tallymap.sources.tables import clean_fields
-from tallymap.streaming.batch_log import BatchLog
+from tallymap.streaming.batch_log import COMPACTION_INTERVAL, BatchLog
 from tallymap.streaming.runner import StreamJob
 
-# The log of people's states is rewritten to one row per person after this many batches.
-COMPACTION_INTERVAL = 50
+ID_BUCKETS = 16
 
 _GROUP = ("county_desc", "party_cd")
 _STATE = ("changed_at", "change_id", "change_type", *_GROUP)
@@ -72,24 +71,28 @@ def _add_counts(stored: DataFrame, moved: DataFrame) -> DataFrame:
     return sum_by_key(_GROUP, stored, moved).where(F.col("registered_count") != 0)
 
 
-def counts_job(store: Store, changes: DataFrame, compaction_interval: int = COMPACTION_INTERVAL) -> StreamJob:
+def counts_job(
+    store: Store, changes: DataFrame, id_buckets: int = ID_BUCKETS, compaction_interval: int = COMPACTION_INTERVAL
+) -> StreamJob:
     """Keep `registration_counts` by county and party current from a stream of roster changes.
 
     A move must leave its old group, so each batch looks its people up in `registration_states` and appends
-    their new states there. Removals are kept too, so that an older change cannot revive someone.
+    their new states there. Removals are kept too, so that an older change cannot revive someone. The states
+    are dealt into `id_buckets`, of which a batch reads only its own; the first run fixes their number.
     """
-    changes = identified(changes).select("ncid", *_STATE)
-    states = BatchLog(store, "registration_states", changes.schema)
+    bucket, of_id = f"bucket_of_{id_buckets}", F.pmod(F.hash("ncid"), F.lit(id_buckets))
+    changes = identified(changes).select("ncid", *_STATE, of_id.alias(bucket))
+    states = BatchLog(store.table("registration_states", bucket), changes.schema, last_changes, compaction_interval)
     counts = store.table("registration_counts")
     counts.create_if_missing(f"{text_columns(_GROUP)}, registered_count bigint")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % compaction_interval == 0:
-            states.compact(last_changes(states.before(batch_id)), batch_id)
-        transitions = materialize(_transitions(states.before(batch_id), batch))
+        batch = materialize(batch)
+        buckets = states.partitions_of(batch)
+        transitions = materialize(_transitions(states.before(batch_id, buckets), batch))
         run_together(
             store.spark,
-            lambda: states.append(transitions.select("ncid", "after.*"), batch_id),
+            lambda: states.append(transitions.select("ncid", "after.*", of_id.alias(bucket)), buckets, batch_id),
             lambda: counts.merge(_count_changes(transitions), _add_counts, batch_id),
         )
 

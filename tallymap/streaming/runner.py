@@ -9,27 +9,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymap.schemas import TABLE_SCHEMAS
 from tallymap.session import default_settings
+from tallymap.sources.delimited import MAX_BATCH_BYTES
 from tallymap.sources.store import Store
 from tallymap.sources.tables import clean_fields
 
-# Applied unless the session says otherwise. State per person outgrows the heap, so it goes to RocksDB, and
-# sessions are merged before the shuffle so that a large county's rows never meet in one task.
+# Applied unless the session says otherwise. State per person outgrows the heap, so it goes to RocksDB.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 _starting = threading.Lock()
 
 
-def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The cleaned rows of the Parquet files that land in a folder, under a source table's declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", "true")
-    return clean_fields(reader.parquet(folder))
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+    return clean_fields(reader.schema(TABLE_SCHEMAS[table]).parquet(folder))
 
 
 @dataclass(frozen=True)

@@ -2,10 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.functions.dates import arrived_late, utc_day
+from tallymap.functions.dates import arrived_late, epoch_period, utc_day
 from tallymap.functions.text import has_text, is_data
 from tallymap.operators.lookups import narrowed_to
 from tallymap.operators.reshape import sum_by_key
@@ -16,6 +16,8 @@ from tallymap.streaming.runner import StreamJob
 
 SESSION_GAP_MINUTES = 60
 
+_SESSION_PERIOD_DAYS = 120
+_MICROS_PER_MINUTE = 60_000_000
 _DAY_KEY = ("arrival_day", "county_desc")
 
 
@@ -52,20 +54,46 @@ def arrivals_job(store: Store, history: DataFrame, roster: DataFrame) -> StreamJ
     return StreamJob(store, "daily_arrivals", history.writeStream.foreachBatch(count_batch), table.read)
 
 
-def upload_sessions(history: DataFrame, gap_minutes: int) -> DataFrame:
-    """Each county's runs of records that are at most `gap_minutes` apart, from a stream or a table."""
-    session = F.session_window("loaded_at", f"{gap_minutes} minutes")
-    sessions = history.where(has_text("county_desc")).groupBy("county_desc", session).agg(
+def _bursts(history: DataFrame, gap_minutes: int) -> DataFrame:
+    """Each county's records reduced to one span per gap-long slot of time, in which no session can end."""
+    slot = F.floor(F.unix_seconds("loaded_at") / (60 * gap_minutes)).alias("slot")
+    period = epoch_period("loaded_at", _SESSION_PERIOD_DAYS).alias("period")
+    spans = history.where(has_text("county_desc")).groupBy("county_desc", period, slot).agg(
         F.min("loaded_at").alias("session_start"),
         F.max("loaded_at").alias("session_end"),
         F.count("*").alias("record_count"),
     )
-    return sessions.drop("session_window")
+    return spans.drop("slot")
+
+
+def _joined(spans: DataFrame, gap_minutes: int, *key: str) -> DataFrame:
+    """Each key's spans, joined where they overlap or are at most the gap apart."""
+    in_order = Window.partitionBy(*key).orderBy("session_start")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.unix_micros("session_start") - F.unix_micros(reached) > gap_minutes * _MICROS_PER_MINUTE
+    numbered = spans.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_order))
+    sessions = numbered.groupBy(*key, "session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("record_count").alias("record_count"),
+    )
+    return sessions.drop("session")
 
 
 def sessions_job(store: Store, history: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> StreamJob:
-    """Keep the `upload_sessions` table current. A late record can join two sessions, so it is replaced whole."""
-    sessions, table = upload_sessions(history, gap_minutes), store.table("upload_sessions")
-    table.create_if_missing(sessions.schema)
-    writer = sessions.writeStream.outputMode("complete").foreachBatch(table.replace)
-    return StreamJob(store, "upload_sessions", writer, table.read)
+    """Keep each county's runs of records that are at most `gap_minutes` apart.
+
+    The `upload_sessions` table holds them by period, and a batch rewrites only the periods of its records,
+    however late. The job's result joins the sessions that run across the end of a period.
+    """
+    table = store.table("upload_sessions", partition_by="period")
+    table.create_if_missing(_bursts(history, gap_minutes).schema)
+
+    def extend(stored: DataFrame, bursts: DataFrame) -> DataFrame:
+        return _joined(stored.unionByName(bursts).repartition("period"), gap_minutes, "county_desc", "period")
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        table.merge(_bursts(batch, gap_minutes), extend, batch_id)
+
+    writer = history.writeStream.foreachBatch(merge_batch)
+    return StreamJob(store, "upload_sessions", writer, lambda: _joined(table.read(), gap_minutes, "county_desc"))

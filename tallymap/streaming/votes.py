@@ -15,14 +15,18 @@ from tallymap.sources.store import Store
 from tallymap.streaming.runner import StreamJob
 
 
-def _first_reports(votes: DataFrame) -> DataFrame:
+def _first_reports(votes: DataFrame, thin_floods: bool) -> DataFrame:
     """Each vote in the batch that first reports it, and never again."""
-    return drop_nearby_repeats(votes).dropDuplicates()
+    return (drop_nearby_repeats(votes) if thin_floods else votes).dropDuplicates()
 
 
-def voters_job(store: Store, history: DataFrame) -> StreamJob:
-    """Append each new vote of a history stream to the Parquet table `votes`, exactly once."""
-    votes = _first_reports(dated_records(history).select("election_date", "ncid"))
+def voters_job(store: Store, history: DataFrame, thin_floods: bool = True) -> StreamJob:
+    """Append each new vote of a history stream to the Parquet table `votes`, exactly once.
+
+    `thin_floods` drops nearby repeats before the shuffle. It passes the rows through Python, so turn it off
+    for a feed in which no vote is reported over and over.
+    """
+    votes = _first_reports(dated_records(history).select("election_date", "ncid"), thin_floods)
     path = f"{store.root}/votes"
     writer = votes.writeStream.format("parquet").option("path", path)
     return StreamJob(store, "votes", writer, lambda: store.spark.read.schema(votes.schema).parquet(path))
@@ -32,10 +36,13 @@ def _add_votes(buckets: DataFrame, votes: DataFrame) -> DataFrame:
     return ledger_turnout(bucket_ledger(buckets.drop("turnout_rate"), votes))
 
 
-def turnout_job(store: Store, history: DataFrame, roster: DataFrame, stats: DataFrame, calendar: Calendar) -> StreamJob:
+def turnout_job(
+    store: Store, history: DataFrame, roster: DataFrame, stats: DataFrame, calendar: Calendar, thin_floods: bool = True
+) -> StreamJob:
     """Add the new voters of a history stream to `live_turnout`, which starts with every bucket at 0 votes.
 
     The table is the stream's own: adding to one that a batch build has filled would count voters twice.
+    `thin_floods` is as for `voters_job`.
     """
     table = store.table("live_turnout", partition_by="election_date")
     if not table.exists():
@@ -49,5 +56,5 @@ def turnout_job(store: Store, history: DataFrame, roster: DataFrame, stats: Data
         voters = narrowed_to(profiles, new_voters, "ncid").join(participation(new_voters, calendar), "ncid")
         table.merge(sum_by_key(BUCKET_KEY, bucket_votes(voters, calendar)), _add_votes, batch_id)
 
-    votes = _first_reports(listed_records(history, calendar).select("election_lbl", "ncid"))
+    votes = _first_reports(listed_records(history, calendar).select("election_lbl", "ncid"), thin_floods)
     return StreamJob(store, "live_turnout", votes.writeStream.foreachBatch(count_batch), table.read)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tallymap.cli import main
 from tallymap.plans.dataset import Dataset
+from tallymap.session import literal_table
 from tallymap.sources.layout import write_stats_files
 from tallymap.sql_specs import sql_spec
 from tallymap.streaming import newcomers, registrations, uploads, votes
+from tallymap.streaming.batch_log import BatchLog
 from tallymap.streaming.replay import DELIVERIES, Feed
 from tallymap.streaming.runner import STREAM_SETTINGS, stream_table
 from tests.support import assert_same_table, bag, read_tables, run_duckdb, write_tables
@@ -33,7 +35,7 @@ JOBS = {
     ),
     "new_registrant_ballots": (
         ["vote_history", "roster_changes"],
-        lambda store, data, history, changes: newcomers.new_registrants_job(store, history, changes, 45),
+        lambda store, data, history, changes: newcomers.new_registrants_job(store, history, changes, 45, 1),
     ),
 }
 
@@ -101,8 +103,10 @@ def test_a_late_record_joins_two_sessions(spark, store, landing):
     land("vote_history", record(0), record(120), record(1_000_000))
     job.catch_up()
     assert bag(job.result().select(minutes, "record_count")) == {(0, 1): 3}
+    files_before = set(store.table("upload_sessions").read().inputFiles())
     land("vote_history", record(60))
     job.catch_up()
+    assert len(files_before & set(store.table("upload_sessions").read().inputFiles())) == 1
     assert bag(job.result().select(minutes, "record_count")) == {(120, 3): 1, (0, 1): 1}
 
 
@@ -111,6 +115,8 @@ def test_counts_follow_a_person_and_ignore_stale_changes(store, landing):
     steps = [
         (1, "add", "ASH", ["ASH"]),
         (2, "update", "ELM", ["ELM"]),
+        (2, "update", "ELM", ["ELM"]),
+        (1, "add", "ASH", ["ELM"]),
         (4, "remove", None, []),
         (3, "update", "FIR", []),
     ]
@@ -119,3 +125,28 @@ def test_counts_follow_a_person_and_ignore_stale_changes(store, landing):
         land("roster_changes", {**change, "ncid": "P1", "county_desc": county})
         assert main(["watch", "registrations", "--changes-landing", folder, "--output", store.root]) == 0
         assert bag(store.table("registration_counts").read()) == {(name, None, 1): 1 for name in counted}
+
+
+def test_a_log_reads_and_compacts_only_the_partitions_of_a_batch(spark, store):
+    def rows(*parts):
+        return literal_table(spark, [(part, "same") for part in parts], "part int, value string")
+
+    table = store.table("log", partition_by="part")
+    log = BatchLog(table, rows().schema, lambda logged: logged.distinct(), compaction_interval=2)
+    log.append(rows(1, 2), [1, 2], batch_id=0)
+    untouched = log.before(1, [2]).inputFiles()
+    for batch_id in (1, 2, 3, 3):
+        log.append(rows(1), [1], batch_id)
+    assert log.before(4, [2]).inputFiles() == untouched and len(table.read().inputFiles()) == 3
+    # Batch 2 has summed batches 0 and 1 up in one row.
+    assert bag(log.before(3, [1])) == {(1, "same"): 2} and bag(log.before(4, [1])) == {(1, "same"): 3}
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, store, landing):
+    folder, land = landing
+    for ncid in ("P1", "P2", "P1"):
+        land("vote_history", {"ncid": ncid, "election_lbl": "11/04/2025"})
+    job = votes.voters_job(store, stream_table(spark, folder, "vote_history", max_batch_bytes=1), thin_floods=False)
+    job.catch_up()
+    assert Path(job.checkpoint, "commits", "2").exists()
+    assert bag(job.result()) == {("2025-11-04", "P1"): 1, ("2025-11-04", "P2"): 1}

@@ -83,7 +83,8 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def from_raw_bytes(kind: pa.DataType, data: np.ndarray | pa.Buffer, bounds: np.ndarray) -> pa.Array:
     """A string or binary array over existing bytes."""
-    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
 def as_lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:

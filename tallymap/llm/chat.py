@@ -32,7 +32,7 @@ _BACKSLASH, _HASH, _LESS_THAN, _SLASH = b"\\#</"
 
 
 def _header(role: str) -> str:
-    """Percent-encoding keeps markers out of a role. Swapping the first letter's case, unlike raising it, is undoable."""
+    """Percent-encoding keeps markers out of a role. The first letter swaps its case, which can be undone."""
     name = quote(role, safe="")
     return f"{TURN_START}{name[:1].swapcase()}{name[1:]}{ROLE_END}"
 
@@ -40,8 +40,9 @@ def _header(role: str) -> str:
 def _bytes_to_escape(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     previous = np.concatenate([np.zeros(1, np.uint8), content])
     previous[bounds] = 0
-    completes_marker = (previous[:-1] == _HASH) & (content == _HASH) | (previous[:-1] == _LESS_THAN) & (content == _SLASH)
-    return np.flatnonzero(completes_marker | (content == _BACKSLASH))
+    could_start_turn = (previous[:-1] == _HASH) & (content == _HASH)
+    could_end_turn = (previous[:-1] == _LESS_THAN) & (content == _SLASH)
+    return np.flatnonzero(could_start_turn | could_end_turn | (content == _BACKSLASH))
 
 
 def _assemble(roles: pa.Array, texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:

@@ -60,7 +60,8 @@ def _in_windows(signed: DataFrame, window: int) -> DataFrame:
     entries = signed.select("family", "node", F.posexplode("signatures").alias("pass", "signature"))
     # Spark counts the rows of a partition in the lowest 33 bits of this id.
     places = {"partition": F.spark_partition_id(), "offset": F.monotonically_increasing_id() % 2**33}
-    ordered = materialize(entries.repartitionByRange(partitions, *order).sortWithinPartitions(*order).withColumns(places))
+    in_order = entries.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    ordered = materialize(in_order.withColumns(places))
     sizes = dict(ordered.groupBy("partition").count().collect())
     starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=0)
     position = literal_array(starts, "bigint")[F.col("partition")] + F.col("offset")

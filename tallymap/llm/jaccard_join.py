@@ -60,7 +60,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "bands": [band_hashes(shingles) if len(shingles) else None for shingles in sets],
         }
 
-    return map_batches(texts, sketch_texts, f"key {ROW_KEY_TYPE}, fingerprint binary, shingles int, bands array<bigint>")
+    schema = f"key {ROW_KEY_TYPE}, fingerprint binary, shingles int, bands array<bigint>"
+    return map_batches(texts, sketch_texts, schema)
 
 
 def _tiles(nodes: DataFrame, texts: DataFrame, block_documents: int) -> DataFrame:

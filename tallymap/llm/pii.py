@@ -197,8 +197,8 @@ def redacted(text: Column, spans: Column) -> Column:
     byte_order_mark = F.lit("\ufeff".encode("utf-32-be"))
 
     def edges(span: Column) -> Column:
-        ends = ((span["start"], 1), (span["end"], -1))
-        return F.array(*(F.struct(at.alias("at"), F.lit(by).alias("by"), span["kind"].alias("kind")) for at, by in ends))
+        kind, ends = span["kind"].alias("kind"), ((span["start"], 1), (span["end"], -1))
+        return F.array(*(F.struct(at.alias("at"), F.lit(by).alias("by"), kind) for at, by in ends))
 
     def masked(wide: Column, marks: Column) -> Column:
         def piece(depth: Column, index: Column) -> Column:

@@ -23,7 +23,8 @@ def tangled_turns():
     def text():
         return None if rng.random() < 0.05 else "".join(rng.choices(pieces, k=rng.randint(0, 6)))
 
-    rows = [(rng.choice([None, *range(60)]), rng.choice([None, *range(-2, 9)]), rng.choice(roles), text()) for _ in range(600)]
+    ids, numbers = [None, *range(60)], [None, *range(-2, 9)]
+    rows = [(rng.choice(ids), rng.choice(numbers), rng.choice(roles), text()) for _ in range(600)]
     rows += [(100, min(turn, 700), rng.choice(roles), text()) for turn in range(1500)]
     return [*rows, *rows[:20], (101, 0, "assistant", "long é" * 400_000)]
 

@@ -63,5 +63,5 @@ def test_odd_rows(spark):
 
 def test_query_returns_every_vector(spark, small_dir):
     result = queries.embedding_duplicates(spark, small_dir)
-    assert result.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert result.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
     assert bag(result.select("vec_id")) == bag(spark.read.parquet(f"{small_dir}/embeddings.parquet").select("vec_id"))

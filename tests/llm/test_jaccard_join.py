@@ -59,7 +59,8 @@ def test_equals_comparing_all_pairs(spark, block_documents):
 def test_odd_rows(spark):
     kept = [(1, None), (2, ""), (3, " "), (4, "twice"), (4, "reused id"), (None, "no id")]
     docs = with_clashing_columns(documents(spark, [*kept, (4, "twice"), (None, "twice")]))
-    expected = [(doc_id, doc_id, 0, True) for doc_id in (1, 2, 3, 4, None)] + [(4, 4, 2, True)] * 2 + [(None, 4, 2, False)]
+    expected = [(doc_id, doc_id, 0, True) for doc_id in (1, 2, 3, 4, None)]
+    expected += [(4, 4, 2, True)] * 2 + [(None, 4, 2, False)]
     assert bag(similarity_classes(docs)) == Counter(expected)
     assert bag(drop_near_duplicates(docs)) == bag(with_clashing_columns(documents(spark, kept)))
     assert drop_near_duplicates(documents(spark, [])).isEmpty()

@@ -40,7 +40,7 @@ def cleaned(docs, *options, **named):
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_equals_plain_counting_with_a_hot_line(spark, keep_first):
     rng = random.Random(2)
-    variants = ["", " \t", "Ab", " aB\r", "\x0bab\x0c", " ab", "É b", "é B", "é b", "K", "K"]
+    variants = ["", " \t", "Ab", " aB\r", "\x0bab\x0c", "\u00a0ab", "É b", "é B", "é b", "K", "\u212a"]
 
     def line():
         return rng.choices(["Hot line", rng.choice(variants), f"line {rng.randrange(150)}"], [12, 0.5, 7])[0]

@@ -62,7 +62,7 @@ def test_checksums_and_context_decide_what_is_masked(spark):
         "123-45-6789 is my SSN": "[SSN] is my SSN",
         'token = "0a1b2c3d4e5f60718293a4b5"': 'token = "[SECRET]"',
         "commit 0a1b2c3d4e5f60718293a4b5": "commit 0a1b2c3d4e5f60718293a4b5",
-        "😀 root@10.0.0.1﻿, 10.0.0.2": "😀 [EMAIL]﻿, [IP]",
+        "😀 root@10.0.0.1\ufeff, 10.0.0.2": "😀 [EMAIL]\ufeff, [IP]",
         "": "",
         None: None,
     }
@@ -84,7 +84,7 @@ def test_very_long_runs_and_very_many_matches(spark):
 
 def test_odd_tables(spark):
     docs = with_clashing_columns(documents(spark, [(None, "a@b.c")] * 2)).selectExpr("*", "1 AS personal_spans")
-    assert [(row.score, row.redacted_text) for row in scrub_personal_data(docs).collect()] == [("own score", "[EMAIL]")] * 2
+    assert scrub_personal_data(docs).select("score", "redacted_text").collect() == [("own score", "[EMAIL]")] * 2
     assert scrubbed(spark, []) == []
 
 

@@ -121,7 +121,7 @@ def pack_documents(
         ids = {"sequence_id": (number << 32) + np.arange(len(capacities))}
         return ids | {name: values.take(shuffled) for name, values in sequences.items()}
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
     pools = (texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0) // pool_bytes + 1
     lot = F.xxhash64(F.lit(seed), "document", "copy", "start")
     length = (F.length("tokens") / token_type.itemsize).cast("int")

@@ -12,6 +12,7 @@ from tallymap.llm import queries
 from tallymap.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_documents, training_costs
 from tallymap.llm.tokens import load_tokenizer
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.support import physical_plan
 
 SNIPPETS = [" ", " ", "\n", "\t", " ", "　", "\x1c", "\x85", "a", "the", "'s", "é", "1", ".", "😀", "<|endoftext|>"]
 
@@ -70,6 +71,13 @@ def test_every_row_comes_back_whole_however_it_is_partitioned(spark, tokenizer):
     assert pack_documents(documents(spark, []), tokenizer).isEmpty()
 
 
+def test_text_is_read_and_shuffled_once(spark, small_dir):
+    static = spark.newSession()
+    static.conf.set("spark.sql.adaptive.enabled", "false")
+    plan = physical_plan(queries.packed_sequences(static, small_dir))
+    assert plan.count("FileScan") == plan.count("ReusedExchange") == 1
+
+
 def test_query_wastes_little(spark, medium_dir):
     sequences = queries.packed_sequences(spark, medium_dir).select("capacity", "n_tokens").collect()
     assert 1 < len({row.capacity for row in sequences}) and {row.capacity for row in sequences} <= set(SEQUENCE_LENGTHS)

@@ -1,7 +1,8 @@
 """Word n-gram sets, their MinHash bands, and their exact overlaps."""
 
-import math
+import re
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 import xxhash
@@ -14,13 +15,17 @@ MAX_BANDS = 63
 _MIXER = 0x9E3779B97F4A7C15
 _SHINGLES_AT_ONCE = 2048
 
+# A very long text is split into words one stretch at a time.
+_STRETCH = re.compile(r".{1,262144}\S*", re.DOTALL)
+
 
 def shingle_set(text: str, words_per_shingle: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct word n-grams, ignoring case and the kind and amount of white space.
 
     A text with too few words has one shingle of them all, and a text without words has none.
     """
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, text.lower().split())), np.uint64)
+    split = chain.from_iterable(stretch[0].lower().split() for stretch in _STRETCH.finditer(text))
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, split)), np.uint64)
     shingles = words
     for offset in range(1, min(words_per_shingle, len(words))):
         shingles = shingles[:-1] * _MIXER + words[offset:]
@@ -52,8 +57,8 @@ class BandHasher:
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
         # Shingles are hashes already, so multiplying by an odd number is permutation enough.
         values = (shingles >> 32).astype(np.uint32)
-        starts = range(0, len(values), _SHINGLES_AT_ONCE)
-        minima = np.min([(self._multipliers * values[at : at + _SHINGLES_AT_ONCE]).min(axis=1) for at in starts], axis=0)
+        blocks = (values[at : at + _SHINGLES_AT_ONCE] for at in range(0, len(values), _SHINGLES_AT_ONCE))
+        minima = np.min([(self._multipliers * block).min(axis=1) for block in blocks], axis=0)
         return (minima.reshape(self._combiners.shape) * self._combiners).sum(axis=1).view(np.int64)
 
 

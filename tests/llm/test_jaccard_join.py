@@ -32,6 +32,10 @@ def test_banding_reaches_the_recall_with_the_most_rows():
         choose_banding(0.1, 0.9999, 8)
 
 
+def test_a_very_long_text_is_not_cut_inside_a_word():
+    assert np.array_equal(shingle_set("One two three " * 100_000, 5), shingle_set("one two three " * 3, 5))
+
+
 def test_bands_agree_as_often_as_theory_says():
     rng, hasher, agreements = random.Random(8), BandHasher(31, 6, 0), []
     for _ in range(400):

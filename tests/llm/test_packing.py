@@ -14,7 +14,7 @@ from tallymap.llm.tokens import load_tokenizer
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import physical_plan
 
-SNIPPETS = [" ", " ", "\n", "\t", " ", "　", "\x1c", "\x85", "a", "the", "'s", "é", "1", ".", "😀", "<|endoftext|>"]
+SNIPPETS = [" ", " ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "a", "the", "'s", "é", "1", ".", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +61,8 @@ def test_every_row_comes_back_whole_however_it_is_partitioned(spark, tokenizer):
     rows = [(doc_id, prose(rng, rng.choice([1, 5, 20, 90]))) for doc_id in range(200)]
     rows += [(None, "no id"), (300, None), (301, ""), (302, prose(rng, 20_000)), (303, "x" * 100_000)]
     rows += [(304, "a flood")] * 2100
-    docs, costs = with_clashing_columns(documents(spark, rows)), training_costs((16, 32, 128), overhead=2, attention_parity=512)
+    docs = with_clashing_columns(documents(spark, rows))
+    costs = training_costs((16, 32, 128), overhead=2, attention_parity=512)
     sequences = sorted(pack_documents(docs, tokenizer, costs, pool_bytes=100_000).collect())
     assert unpacked(sequences, tokenizer) == Counter((doc_id, text or "") for doc_id, text in rows)
     assert all(row.capacity == min(size for size in costs if size >= row.n_tokens) for row in sequences)

@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tallymap.llm.batches import Columns, map_batches, sorted_distinct
 from tallymap.llm.tables import or_empty
@@ -33,11 +33,15 @@ _CHARS_AT_ONCE = 2**18
 # Which code points belong to words: ASCII letters and digits, and in the last entry everything beyond ASCII.
 _IN_WORD = np.array([chr(code).isalnum() for code in range(128)] + [True])
 
-# The model keeps the n-grams whose G-test says that they favour toxic texts (p < 0.001), within these limits.
+# The model keeps the n-grams that a G-test finds uneven between the classes (p < 0.001), within these limits.
 _SIGNIFICANT = 10.83
-_FEWEST_FEATURES, _MOST_FEATURES = 200, 2**16 - 1
+_FEWEST_FEATURES, _MOST_FEATURES = 500, 2**16 - 1
+
+_SMOOTHING = 8.0
+
+# Added to the penalty over the number of examples, so that a few labels give a cautious model.
+_PRIOR_PRECISION = 4.0
 
-_SMOOTHING = 2.0
 _LABEL_BYTES = 64
 _EXAMPLES_PER_TASK = 20_000
 
@@ -111,7 +115,7 @@ def _count_ngrams(batch: pa.RecordBatch) -> Columns:
 
 
 def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that speak most clearly for toxicity, and the log of how much more often toxic texts have each."""
+    """The most telling n-grams, and the log of how much more often toxic texts have each."""
     partial = map_batches(examples, _count_ngrams, "ngram int, toxic bigint, clean bigint")
     counts = materialize(partial.groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first().asDict()
@@ -122,7 +126,7 @@ def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     ratio = F.log((scaled["toxic"] + _SMOOTHING) / (scaled["clean"] + _SMOOTHING))
     both = F.col("toxic") + F.col("clean")
     evidence = sum(F.coalesce(2 * F.col(name) * F.log(scaled[name] / both), F.lit(0.0)) for name in totals)
-    ranked = counts.select("ngram", ratio.alias("ratio"), evidence.alias("evidence")).where(F.col("ratio") > 0)
+    ranked = counts.select("ngram", ratio.alias("ratio"), evidence.alias("evidence"))
     best = ranked.orderBy(F.desc("evidence"), "ngram").limit(_MOST_FEATURES).toArrow()
     kept = max(_FEWEST_FEATURES, np.count_nonzero(best["evidence"].to_numpy() > _SIGNIFICANT))
     return best["ngram"].to_numpy()[:kept], best["ratio"].to_numpy()[:kept]
@@ -151,13 +155,15 @@ def train_toxicity_model(
         return {"features": vectors, "toxic": batch["toxic"]}
 
     sizes = dict(examples.groupBy("toxic").count().collect())
-    scaled = map_batches(examples, scale_features, StructType().add("features", VectorUDT()).add("toxic", BooleanType()))
-    training = scaled.repartition(sum(sizes.values()) // _EXAMPLES_PER_TASK + 1).select(
+    total = sum(sizes.values())
+    scaled = map_batches(examples, scale_features, StructType().add("features", VectorUDT()).add("toxic", "boolean"))
+    training = materialize(scaled.repartition(total // _EXAMPLES_PER_TASK + 1)).select(
         "features",
         F.col("toxic").cast("double").alias("label"),
         F.when(F.col("toxic"), sizes[False] / sizes[True]).otherwise(1.0).alias("weight"),
     )
-    fitted = LogisticRegression(weightCol="weight", regParam=regularization, standardization=False).fit(training)
+    penalty = regularization + _PRIOR_PRECISION / total
+    fitted = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False).fit(training)
     return ToxicityModel(ngrams, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 

@@ -33,6 +33,8 @@ CROWDED_RUNS = 1000
 _FEW_RUNS = 48
 _STRETCH_BYTES = 8192
 
+_SPANS_TYPE = "array<struct<start: int, end: int>>"
+
 
 def _key_type(texts: DataFrame) -> str:
     return texts.schema["key"].dataType.simpleString()
@@ -102,6 +104,26 @@ def _search_pools(regions: DataFrame, window: int, pools: int) -> DataFrame:
     return map_groups(dealt, ["pool"], search_pool, f"key {_key_type(regions)}, start int, end int")
 
 
+def _merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    merged: list[dict[str, int]] = []
+    for span in spans:
+        if merged and span["start"] <= merged[-1]["end"]:
+            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
+        else:
+            merged.append(span)
+    return merged
+
+
+def _maximal_spans(spans: DataFrame) -> DataFrame:
+    """Per `key`, the ordered `spans` that remain when those that touch or overlap are joined."""
+
+    def merge_spans(batch: pa.RecordBatch) -> Columns:
+        return {"key": batch["key"], "spans": list(map(_merged, batch["spans"].to_pylist()))}
+
+    ordered = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return map_batches(ordered, merge_spans, f"key {_key_type(spans)}, spans {_SPANS_TYPE}")
+
+
 def _search_crowd(regions: DataFrame, window: int, anchor_lengths: Sequence[int], crowded_runs: int) -> DataFrame:
     """A region with a copy repeats as a whole. Without longer anchors to try, each region is a single window."""
     named = regions.withColumn("region", F.unhex(F.sha2("data", 256)))
@@ -110,7 +132,7 @@ def _search_crowd(regions: DataFrame, window: int, anchor_lengths: Sequence[int]
     spans = distinct.where(F.col("copies") > 1).select("key", F.lit(0).alias("start"), F.length("data").alias("end"))
     if anchor_lengths:
         spans = spans.unionByName(_repeated_spans(distinct.drop("copies"), window, anchor_lengths, crowded_runs))
-    inside = spans.groupBy(F.col("key").alias("region")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    inside = _maximal_spans(spans).withColumnRenamed("key", "region")
     placed = join_summary(named.drop("data"), inside, "region").withColumn("span", F.explode("spans"))
     offset = F.col("start")
     return placed.select("key", (offset + F.col("span.start")).alias("start"), (offset + F.col("span.end")).alias("end"))
@@ -128,16 +150,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int]
 
 
 def _cut_out(batch: pa.RecordBatch) -> Columns:
-    removed, kept = [], []
-    for data, spans in zip(batch["data"].to_pylist(), batch["spans"].to_pylist(), strict=True):
-        merged: list[dict[str, int]] = []
-        for span in spans or ():
-            if merged and span["start"] <= merged[-1]["end"]:
-                merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-            else:
-                merged.append(span)
-        edges = [0, *(span[side] for span in merged for side in ("start", "end")), len(data)]
-        removed.append(merged)
+    removed, kept = [spans or [] for spans in batch["spans"].to_pylist()], []
+    for data, spans in zip(batch["data"].to_pylist(), removed, strict=True):
+        edges = [0, *(span[side] for span in spans for side in ("start", "end")), len(data)]
         kept.append(b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)))
     return {"doc_id": batch["doc_id"], "n_bytes": pc.binary_length(batch["data"]), "removed": removed, "kept": kept}
 
@@ -155,7 +170,5 @@ def drop_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES, crowde
     anchor_lengths = sorted({min_bytes // 8 + 1, min_bytes - min_bytes // 12, min_bytes})
     texts = docs.select(document_key().alias("key"), or_empty("text").cast("binary").alias("data"))
     spans = _repeated_spans(texts.where(F.length("data") >= min_bytes), min_bytes, anchor_lengths, crowded_runs)
-    by_text = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    marked = join_summary(texts, by_text, "key", "left").select(id_of(F.col("key")).alias("doc_id"), "data", "spans")
-    schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
-    return map_batches(marked, _cut_out, schema)
+    marked = join_summary(texts, _maximal_spans(spans), "key", "left").withColumn("doc_id", id_of(F.col("key")))
+    return map_batches(marked, _cut_out, f"doc_id bigint, n_bytes bigint, removed {_SPANS_TYPE}, kept binary")

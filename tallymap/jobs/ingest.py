@@ -5,7 +5,7 @@ read strictly, since a partly read file would understate a denominator without a
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ from tallymap.schemas import (
 )
 from tallymap.session import materialize, run_together
 from tallymap.sources import files
-from tallymap.sources.delimited import FILE_KEY, malformation, parse_tolerantly, read_lines, skip_reason, split_fields
+from tallymap.sources.delimited import FILE_KEY, malformation, read_lines, skip_reason, split_fields
 from tallymap.sources.store import Store
 from tallymap.sources.tables import clean_fields
 
@@ -51,39 +51,45 @@ class StrictLoad:
     incomplete: Calendar
 
 
-def _load_tolerantly(store: Store, pattern: str, table: str, parse: Callable[[DataFrame], DataFrame]) -> TolerantLoad:
-    lines = read_lines(store.spark, pattern)
+def _parsed_or_skipped(lines: DataFrame, layout: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Each line as its clean fields, or as `line_bytes` with the `reason` to skip it, from one reading of the files."""
+    line, is_skipped = F.col("line"), F.isnotnull("reason")
+    marked = lines.withColumn("reason", skip_reason()).withColumns(
+        {"line_bytes": F.when(is_skipped, line.cast("binary")), "line": F.when(~is_skipped, line)}
+    )
+    return materialize(clean_fields(split_fields(marked, layout, fields)))
 
-    def set_aside() -> DataFrame:
-        line_bytes = F.col("line").cast("binary").alias("line_bytes")
-        marked = lines.select(*FILE_KEY, skip_reason().alias("reason"), line_bytes)
-        skipped = materialize(marked.where(F.col("reason").isNotNull()))
-        store.table(f"{table}_quarantine").replace(skipped.where(F.col("reason") != "empty"))
-        return skipped.groupBy(*FILE_KEY, "reason").agg(F.count("*").alias("skipped_lines"))
 
-    return TolerantLoad(*run_together(store.spark, lambda: store.table(table).replace(parse(lines)), set_aside))
-
-
-def history_rows(lines: DataFrame) -> DataFrame:
-    """The clean voting records among history lines; headers and lines without id or label are dropped."""
-    records = identified(clean_fields(parse_tolerantly(lines, HISTORY_FIELDS, BALLOT_FIELDS)))
-    return records.where(is_data("election_lbl")).select("folder", *BALLOT_FIELDS)
-
-
-def roster_rows(lines: DataFrame) -> DataFrame:
-    """The clean attributes that turnout needs from roster lines; headers and lines without id are dropped."""
-    records = identified(clean_fields(parse_tolerantly(lines, ROSTER_FIELDS, REGISTRATION_FIELDS)))
-    return records.select("folder", *REGISTRATION_FIELDS).withColumnRenamed("county_desc", "reg_county_desc")
+def _store_tolerantly(store: Store, table: str, parsed: DataFrame, rows: DataFrame) -> TolerantLoad:
+    skipped = parsed.dropna(subset="reason").select(*FILE_KEY, "reason", "line_bytes")
+    stored, _ = run_together(
+        store.spark,
+        lambda: store.table(table).replace(rows),
+        lambda: store.table(f"{table}_quarantine").replace(skipped.where(F.col("reason") != "empty")),
+    )
+    return TolerantLoad(stored, skipped.groupBy(*FILE_KEY, "reason").agg(F.count("*").alias("skipped_lines")))
 
 
 def load_history(store: Store, delivery_root: str) -> TolerantLoad:
-    """Store all deliveries' voting records as `history`, and unreadable lines as `history_quarantine`."""
-    return _load_tolerantly(store, f"{delivery_root}/*/{HISTORY_FILE}", "history", history_rows)
+    """Store all deliveries' voting records as `history`, and unreadable lines as `history_quarantine`.
+
+    Headers and lines without id or label are dropped.
+    """
+    lines = read_lines(store.spark, f"{delivery_root}/*/{HISTORY_FILE}")
+    parsed = _parsed_or_skipped(lines, HISTORY_FIELDS, BALLOT_FIELDS)
+    records = identified(parsed).where(is_data("election_lbl")).select("folder", *BALLOT_FIELDS)
+    return _store_tolerantly(store, "history", parsed, records)
 
 
 def load_roster(store: Store, delivery_root: str) -> TolerantLoad:
-    """Store all deliveries' registrations as `roster`, and unreadable lines as `roster_quarantine`."""
-    return _load_tolerantly(store, f"{delivery_root}/*/{ROSTER_FILE}", "roster", roster_rows)
+    """Store what turnout needs of all deliveries' rosters as `roster`, and unreadable lines as `roster_quarantine`.
+
+    Headers and lines without id are dropped.
+    """
+    lines = read_lines(store.spark, f"{delivery_root}/*/{ROSTER_FILE}")
+    parsed = _parsed_or_skipped(lines, ROSTER_FIELDS, REGISTRATION_FIELDS)
+    records = identified(parsed).select("folder", *REGISTRATION_FIELDS)
+    return _store_tolerantly(store, "roster", parsed, records.withColumnRenamed("county_desc", "reg_county_desc"))
 
 
 def stats_file_names(store: Store, delivery_root: str) -> list[str]:

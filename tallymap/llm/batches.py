@@ -4,10 +4,12 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymap.operators.reshape import fan_out
 from tallymap.session import as_struct, shuffle_partitions
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
@@ -31,6 +33,17 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns],
     return rows.mapInArrow(sliced, fields)
 
 
+def _map_whole(groups: GroupedData, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    fields = as_struct(schema)
+    arrow_fields = to_arrow_schema(fields)
+
+    def whole(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(function(pa.concat_batches(group.to_batches())), arrow_fields)
+
+    whole.__name__ = function.__name__
+    return groups.applyInArrow(whole, fields)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
@@ -38,14 +51,19 @@ def map_groups(
 
     The partition count is fixed because these groups cost far more than their bytes suggest to Spark.
     """
-    fields = as_struct(schema)
-    arrow_fields = to_arrow_schema(fields)
+    return _map_whole(fan_out(rows, *keys).groupBy(*keys), function, schema)
 
-    def whole(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(function(pa.concat_batches(group.to_batches())), arrow_fields)
 
-    whole.__name__ = function.__name__
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(whole, fields)
+def map_pools(
+    rows: DataFrame, lot: Column, pools: int, function: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Deal rows into pools by a hashed `lot`, and apply `function` to each `pool` as one batch.
+
+    Pools go to tasks in turn. Hashing them again would leave some tasks idle and give others several.
+    """
+    pooled = rows.withColumn("pool", F.pmod(lot, F.lit(pools)).cast("int"))
+    dealt = pooled.repartitionById(shuffle_partitions(rows.sparkSession), "pool")
+    return _map_whole(dealt.groupBy("pool"), function, schema)
 
 
 def bounds_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:

@@ -10,6 +10,7 @@ in one pass known, and the number of passes follows from the recall that is aske
 """
 
 import math
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -54,10 +55,11 @@ def _with_signatures(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
     return map_batches(nodes, sign_vectors, f"{columns}, signatures array<bigint>")
 
 
-def _in_windows(signed: DataFrame, window: int) -> DataFrame:
+def _in_windows(signed: DataFrame, passes: range, window: int) -> DataFrame:
     """The `window` of each node in each `pass`. The order is total, so it is the same however it is partitioned."""
     order, partitions = ("pass", "family", "signature", "node"), shuffle_partitions(signed.sparkSession)
-    entries = signed.select("family", "node", F.posexplode("signatures").alias("pass", "signature"))
+    all_entries = signed.select("family", "node", F.posexplode("signatures").alias("pass", "signature"))
+    entries = all_entries.where(F.col("pass").isin(*passes))
     # Spark counts the rows of a partition in the lowest 33 bits of this id.
     places = {"partition": F.spark_partition_id(), "offset": F.monotonically_increasing_id() % 2**33}
     in_order = entries.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
@@ -68,10 +70,10 @@ def _in_windows(signed: DataFrame, window: int) -> DataFrame:
     return ordered.select(*order, F.call_function("div", position, F.lit(window)).alias("window"))
 
 
-def _tiles(signed: DataFrame, window: int, trailing_bits: int) -> DataFrame:
+def _tiles(signed: DataFrame, passes: range, window: int, trailing_bits: int) -> DataFrame:
     """Each node once for every pair of windows, `lower` and `upper`, in which it is compared."""
     run = ("pass", "family", "leading")
-    entries = _in_windows(signed, window).withColumn("leading", F.shiftright("signature", trailing_bits))
+    entries = _in_windows(signed, passes, window).withColumn("leading", F.shiftright("signature", trailing_bits))
     extents = entries.groupBy(*run).agg(F.min("window").alias("first"), F.max("window").alias("last"))
     own = F.col("window")
     others = F.array_remove(F.sequence(F.least("first", own - 1), F.greatest("last", own + 1)), own)
@@ -82,10 +84,10 @@ def _tiles(signed: DataFrame, window: int, trailing_bits: int) -> DataFrame:
 
 
 def _verified_links(tiles: DataFrame, min_cosine: float, trailing_bits: int) -> DataFrame:
-    """Count each pair once over all passes.
+    """Links, such that no pair is counted in two passes.
 
     A pair belongs to the first pass in which it shares its leading bits. The rare strays that never do, and
-    were neighbours by luck, are listed one by one and deduplicated.
+    were neighbours by luck, are listed one by one with `is_stray`, to be deduplicated.
     """
 
     def compare_windows(tile: pa.RecordBatch) -> Columns:
@@ -108,24 +110,29 @@ def _verified_links(tiles: DataFrame, min_cosine: float, trailing_bits: int) ->
         return rows | {"is_stray": np.repeat([False, True], [len(summary["node"]), len(ends)])}
 
     keys = ("pass", "family", "lower", "upper")
-    found = materialize(map_groups(tiles, keys, compare_windows, f"{LINK_SCHEMA}, is_stray boolean"))
-    return found.where(~F.col("is_stray")).unionByName(found.where("is_stray").distinct()).drop("is_stray")
+    return map_groups(tiles, keys, compare_windows, f"{LINK_SCHEMA}, is_stray boolean")
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: float = 0.9999, window: int = 256, seed: int = 0
+    vectors: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    recall: float = 0.9999,
+    window: int = 256,
+    passes_at_once: int = 4,
+    seed: int = 0,
 ) -> DataFrame:
     """`vec_id`, `n_links`, `component_id` and `kept` for each row of `vec_id`, `embedding` and `label`.
 
     Rows are linked if their labels are equal and their cosine, in double precision, is at least `min_cosine`.
     A pair at the threshold is found with probability `recall`, and closer pairs more surely. The component's id is
-    the smallest that links reach, and its row is kept.
+    the smallest that links reach, and its row is kept. A pass shuffles every vector twice, and `passes_at_once`
+    bounds how many do so at a time.
 
     Rows without a label or a direction link with nothing, nor do vectors of different lengths with each other.
     Repeated rows are linked copies. Ids may be reused, null ids sort last, and other columns are ignored.
     """
-    if not (-1 < min_cosine <= 1 and 0 < recall < 1 and window > 0):
-        raise ValueError("Expected -1 < min_cosine <= 1, 0 < recall < 1 and a positive window.")
+    if not (-1 < min_cosine <= 1 and 0 < recall < 1 and min(window, passes_at_once) > 0):
+        raise ValueError("Expected -1 < min_cosine <= 1, 0 < recall < 1, and a positive window and number of passes.")
     hashes = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low"))
     members = vectors.select(
         row_key("vec_id", "label", "embedding").alias("key"),
@@ -139,7 +146,10 @@ def near_duplicate_vectors(
     leading_bits = ((largest_family - 1) // window).bit_length()
     passes, trailing_bits = passes_for_recall(min_cosine, leading_bits, recall), _SIGNATURE_BITS - leading_bits
     signed = materialize(_with_signatures(nodes.drop("fingerprint"), passes, seed))
-    links = _verified_links(_tiles(signed, window, trailing_bits), min_cosine, trailing_bits)
+    sweeps = (range(passes)[start : start + passes_at_once] for start in range(0, passes, passes_at_once))
+    tiles = (_tiles(signed, some_passes, window, trailing_bits) for some_passes in sweeps)
+    found = reduce(DataFrame.union, (materialize(_verified_links(some, min_cosine, trailing_bits)) for some in tiles))
+    links = found.where(~F.col("is_stray")).union(found.where("is_stray").distinct()).drop("is_stray")
     return assign_classes(members.select("key", "fingerprint"), nodes, links).select(
         F.col("id").alias("vec_id"),
         "n_links",

@@ -69,10 +69,10 @@ def _poisson_distribution(mean: Column) -> dict[str, Column]:
 def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Repeat each document a Poisson number of times, by the `rate` of its `source`, and shuffle all copies.
 
-    Returns the document as the struct `row`, its `copy` number from 0, and the `shuffle_key` that orders the rows.
+    Returns the document as the struct `row`, its `rate`, its `copy` number from 0, and the ordering `shuffle_key`.
     """
     distributions = rates.where(F.col("rate") > 0).withColumns(_poisson_distribution(F.col("rate")))
-    distributions = distributions.select("source", "fewest", "cumulative")
+    distributions = distributions.select("source", "rate", "fewest", "cumulative")
     table_bytes, most_copies = distributions.agg(
         F.sum(F.octet_length(or_empty(F.col("source").cast("string"))) + 8 * F.size("cumulative") + _RATE_ROW_BYTES),
         F.max(F.col("fewest") + F.size("cumulative")),
@@ -83,9 +83,10 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "document"), 64 - _UNIFORM_BITS) / 2.0**_UNIFORM_BITS
     copies = F.col("fewest") + F.size(F.filter("cumulative", lambda probability: probability <= uniform))
     rated = keyed_documents(docs).join(distributions, F.col("row.source").eqNullSafe(F.col("source")))
-    drawn = rated.select("document", "row", copies.alias("copies"))
+    drawn = rated.select("document", "row", "rate", copies.alias("copies"))
     repeated = each_copy(copy_blocks(drawn, most_copies or 0)).select(
         "row",
+        "rate",
         "copy",
         F.xxhash64(F.lit(seed), "document", "copy").alias("shuffle_key"),
         F.spark_partition_id().alias("origin"),

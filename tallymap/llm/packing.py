@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.llm.batches import Columns, as_lists, bounds_of, from_raw_bytes, map_batches, map_groups, ranges, raw_bytes
+from tallymap.llm.batches import Columns, as_lists, bounds_of, from_raw_bytes, map_batches, map_pools, ranges, raw_bytes
 from tallymap.llm.groups import copy_blocks, each_copy
 from tallymap.llm.tables import or_empty
 from tallymap.llm.tokens import Tokenizer
@@ -125,6 +125,5 @@ def pack_documents(
     pools = (texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0) // pool_bytes + 1
     lot = F.xxhash64(F.lit(seed), "document", "copy", "start")
     length = (F.length("tokens") / token_type.itemsize).cast("int")
-    pieces = _pieces(texts, tokenizer, max(costs), token_type)
-    dealt = pieces.withColumns({"lot": lot, "pool": F.pmod(lot, F.lit(pools)), "length": length}).drop("document")
-    return map_groups(dealt, ["pool"], pack_pool, _SEQUENCE_SCHEMA)
+    pieces = _pieces(texts, tokenizer, max(costs), token_type).withColumns({"lot": lot, "length": length})
+    return map_pools(pieces.drop("document"), F.col("lot"), pools, pack_pool, _SEQUENCE_SCHEMA)

@@ -148,5 +148,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled corpus of the same size in which each source's share follows the square root of its size."""
-    docs = read_corpus_table(spark, data_dir, "documents").drop("copy", "shuffle_key")
-    return mix_sources(docs, tempered_weights()).select("row.*", "copy", "shuffle_key")
+    added = ("rate", "copy", "shuffle_key")
+    docs = read_corpus_table(spark, data_dir, "documents").drop(*added)
+    return mix_sources(docs, tempered_weights()).select("row.*", *added)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.llm.anchors import AnchorFinder
-from tallymap.llm.batches import Columns, bounds_of, map_batches, map_groups, opens_run, ranges, raw_bytes
+from tallymap.llm.batches import Columns, bounds_of, map_batches, map_pools, opens_run, ranges, raw_bytes
 from tallymap.llm.burrows_wheeler import repeated_windows
 from tallymap.llm.groups import join_summary
 from tallymap.llm.tables import document_key, id_of, or_empty
@@ -96,12 +96,12 @@ def _search_pools(regions: DataFrame, window: int, pools: int) -> DataFrame:
         strings = encoded.indices.to_numpy()
         numbers, starts, ends = repeated_windows(encoded.dictionary.to_pylist(), np.bincount(strings), window)
         counts = np.bincount(numbers, minlength=len(encoded.dictionary))
-        rows, spans = np.repeat(np.arange(len(pool)), counts[strings]), ranges(bounds_of(counts)[strings], counts[strings])
+        rows = np.repeat(np.arange(len(pool)), counts[strings])
+        spans = ranges(bounds_of(counts)[strings], counts[strings])
         offsets = pool["start"].to_numpy()[rows]
         return {"key": pool["key"].take(rows), "start": offsets + starts[spans], "end": offsets + ends[spans]}
 
-    dealt = regions.withColumn("pool", F.pmod(F.xxhash64("home"), F.lit(pools))).drop("home")
-    return map_groups(dealt, ["pool"], search_pool, f"key {_key_type(regions)}, start int, end int")
+    return map_pools(regions, F.xxhash64("home"), pools, search_pool, f"key {_key_type(regions)}, start int, end int")
 
 
 def _merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
@@ -134,8 +134,7 @@ def _search_crowd(regions: DataFrame, window: int, anchor_lengths: Sequence[int]
         spans = spans.unionByName(_repeated_spans(distinct.drop("copies"), window, anchor_lengths, crowded_runs))
     inside = _maximal_spans(spans).withColumnRenamed("key", "region")
     placed = join_summary(named.drop("data"), inside, "region").withColumn("span", F.explode("spans"))
-    offset = F.col("start")
-    return placed.select("key", (offset + F.col("span.start")).alias("start"), (offset + F.col("span.end")).alias("end"))
+    return placed.select("key", *((F.col("start") + F.col("span")[side]).alias(side) for side in ("start", "end")))
 
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int], crowded_runs: int) -> DataFrame:
@@ -157,7 +156,9 @@ def _cut_out(batch: pa.RecordBatch) -> Columns:
     return {"doc_id": batch["doc_id"], "n_bytes": pc.binary_length(batch["data"]), "removed": removed, "kept": kept}
 
 
-def drop_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_runs: int = CROWDED_RUNS) -> DataFrame:
+def drop_repeated_substrings(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_runs: int = CROWDED_RUNS
+) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_bytes`, the maximal `removed` spans (`start`, `end`) and the `kept` bytes.
 
     A byte of the UTF-8 `text` goes if it lies in a string of `min_bytes` that also starts anywhere else, in the

@@ -43,7 +43,7 @@ _SMOOTHING = 8.0
 _PRIOR_PRECISION = 4.0
 
 _LABEL_BYTES = 64
-_EXAMPLES_PER_TASK = 20_000
+_EXAMPLES_PER_TASK = 4000
 
 
 def _ngrams(text: str) -> Iterator[np.ndarray]:
@@ -152,12 +152,16 @@ def train_toxicity_model(
             {"type": 0, "size": len(ngrams), "indices": present, "values": ratios[present]}
             for present in _features_present(batch["text"], ngrams)
         ]
-        return {"features": vectors, "toxic": batch["toxic"]}
+        return {"features": vectors, "toxic": batch["toxic"], "lot": batch["lot"]}
 
     sizes = dict(examples.groupBy("toxic").count().collect())
     total = sum(sizes.values())
-    scaled = map_batches(examples, scale_features, StructType().add("features", VectorUDT()).add("toxic", "boolean"))
-    training = materialize(scaled.repartition(total // _EXAMPLES_PER_TASK + 1)).select(
+    schema = StructType().add("features", VectorUDT()).add("toxic", "boolean").add("lot", "long")
+    scaled = map_batches(examples.withColumn("lot", F.xxhash64("text", "toxic")), scale_features, schema)
+    # Few tasks keep the many iterations short, and a fixed order makes their sums round alike on every run.
+    tasks = total // _EXAMPLES_PER_TASK + 1
+    dealt = scaled.repartitionById(tasks, F.pmod("lot", F.lit(tasks)).cast("int")).sortWithinPartitions("lot")
+    training = materialize(dealt).select(
         "features",
         F.col("toxic").cast("double").alias("label"),
         F.when(F.col("toxic"), sizes[False] / sizes[True]).otherwise(1.0).alias("weight"),

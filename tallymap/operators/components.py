@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.operators.skew import salted_join
-from tallymap.session import materialize, ship_with_tasks
+from tallymap.operators.skew import HOT_KEY_ROWS, salted_join
+from tallymap.session import materialize, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -25,6 +25,9 @@ _BATCHES_AT_ONCE = 50
 # Links that are dealt to a task together. The more of a component one task sees, the fewer passes it takes.
 LINKS_PER_TASK = 250_000
 
+# A node is spread over tasks once it has more links than a task's share, and more than this.
+_MIN_HOT_LINKS = 500
+
 
 def smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For each of `size` numbered nodes, the smallest node that the links connect it to."""
@@ -59,16 +62,16 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hot_links: int) -> DataFrame:
     """Move every link up to the lowest parent of its parent."""
     above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    joined = salted_join(links, above, "parent", "left")
+    joined = salted_join(links, above, "parent", "left", hot_links)
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot_links: int) -> DataFrame:
     """Leave every node only its lowest parent, and hang its other parents below that one."""
-    joined = salted_join(links, _lowest_parents(links), "node")
+    joined = salted_join(links, _lowest_parents(links), "node", "inner", hot_links)
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return joined.select(child.alias("node"), F.col("lowest").alias("parent"))
 
@@ -80,7 +83,9 @@ def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
     links = materialize(links.where(F.col("node") != F.col("parent")))
-    task = F.pmod(F.xxhash64("parent"), F.lit(links.count() // links_per_task + 1))
+    count = links.count()
+    task = F.pmod(F.xxhash64("parent"), F.lit(count // links_per_task + 1))
+    hot_links = min(HOT_KEY_ROWS, max(_MIN_HOT_LINKS, count // shuffle_partitions(edges.sparkSession)))
     steps = cycle((_large_star, _small_star))
     while True:
         dealt = links.withColumn("task", task).hint("rebalance", "task").drop("task")
@@ -89,7 +94,7 @@ def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK)
         labels = claims.groupBy("node").agg(F.min("parent").alias("component"), F.max("parent").alias("rival"))
         if labels.where(F.col("component") != F.col("rival")).isEmpty():
             return labels.drop("rival")
-        links = next(steps)(links)
+        links = next(steps)(links, hot_links)
 
 
 def with_component_sizes(components: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The Spark session, its shared working folder, and small helpers that need the session."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 import uuid
@@ -69,8 +71,8 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, for checkpoints and intermediate tables.
 
-    Only a single-machine session may fall back on a temporary folder: on a cluster its files would
-    vanish with the executor that wrote them.
+    Only a single-machine session may fall back on a temporary folder, which goes when the program ends. On a
+    cluster its files would vanish with the executor that wrote them.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -78,6 +80,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise InputError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tallymap-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -14,7 +14,8 @@ from tallymap.llm.tokens import load_tokenizer
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import physical_plan
 
-SNIPPETS = [" ", " ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "a", "the", "'s", "é", "1", ".", "😀", "<|endoftext|>"]
+SNIPPETS = [" ", " ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85"]
+SNIPPETS += ["a", "the", "'s", "é", "1", ".", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

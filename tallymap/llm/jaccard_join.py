@@ -1,12 +1,15 @@
 """Self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 Documents with the same n-gram set become one node. Band hashes are shuffled to find the buckets that nodes
-share, and every pair in a bucket is verified on its full sets. Two things keep that cheap:
+share, and the pairs in a bucket are verified on their full sets. Three things keep that cheap:
 
 * Similar nodes share many buckets. A bucket is handed to its owner, the member with the smallest hash, and
   a text travels once per owner instead of once per band.
 * An owner's members are dealt into blocks of bounded size, and a task compares two blocks. It reports one row
   per node, never one per pair.
+* A bucket that overfills a block is crowded, and is thinned first without losing a link. Close copies form a
+  core, whose pairs need no comparing. Texts that merely share a passage have too many shingles of their own to
+  be linked, and leave. Only the texts between those two are compared with the whole bucket.
 """
 
 from dataclasses import dataclass
@@ -17,15 +20,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymap.functions.rates import or_zero
 from tallymap.llm.batches import Columns, map_batches, map_groups
+from tallymap.llm.cores import across_cores, core_links, find_cores
 from tallymap.llm.groups import join_summary
 from tallymap.llm.links import LINK_SCHEMA, assign_classes, distinct_nodes, summarize_pairs
 from tallymap.llm.minhash import MAX_BANDS, BandHasher, choose_banding, overlaps, shingle_set
 from tallymap.llm.tables import ROW_KEY_TYPE, document_key, keyed_documents, or_empty
 from tallymap.session import materialize
 
-# A text takes one place in a block, and one more for each time that it has this many shingles.
-_SHINGLES_PER_PLACE = 1000
+# A text weighs this much in a block, plus one for each of its shingles.
+_TEXT_WEIGHT = 1000
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,15 @@ class Similarity:
     block_documents: int = 500
     seed: int = 0
 
+    @property
+    def block_weight(self) -> int:
+        """How much the texts of one block may weigh."""
+        return self.block_documents * _TEXT_WEIGHT
+
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The hashed shingles of each text."""
+        return [shingle_set(text, self.words) for text in texts.to_pylist()]
+
     def band_hasher(self) -> BandHasher:
         """The banding that reaches the recall."""
         return BandHasher(*choose_banding(self.threshold, self.recall, self.max_hashes), self.seed)
@@ -52,43 +66,114 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     band_hashes = similarity.band_hasher()
 
     def sketch_texts(batch: pa.RecordBatch) -> Columns:
-        sets = [shingle_set(text, similarity.words) for text in batch["text"].to_pylist()]
+        sets = similarity.shingle_sets(batch["text"])
         return {
             "key": batch["key"],
             "fingerprint": [xxhash.xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets],
-            "shingles": list(map(len, sets)),
+            "weight": [_TEXT_WEIGHT + len(shingles) for shingles in sets],
             "bands": [band_hashes(shingles) if len(shingles) else None for shingles in sets],
         }
 
-    schema = f"key {ROW_KEY_TYPE}, fingerprint binary, shingles int, bands array<bigint>"
+    schema = f"key {ROW_KEY_TYPE}, fingerprint binary, weight int, bands array<bigint>"
     return map_batches(texts, sketch_texts, schema)
 
 
-def _tiles(nodes: DataFrame, texts: DataFrame, block_documents: int) -> DataFrame:
-    """Each candidate's text once for every pair of blocks, `lower` and `upper`, in which it is compared."""
-    entries = nodes.select("node", "copies", "shingles", F.posexplode("bands").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.xxhash64("node")).alias("owner"))
-    band_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("band"))
-    candidates = materialize(
-        join_summary(entries, buckets.where(F.col("size") > 1).drop("size"), "bucket")
-        .groupBy("owner", "node", "copies", "shingles")
-        .agg(F.bit_or(band_bit).alias("owned_bands"))
+def _suspects(nodes: DataFrame, texts: DataFrame, block_weight: int) -> DataFrame:
+    """The nodes that share any bucket, with their `text`, those `buckets`, and a `crowd` if one of them is crowded.
+
+    A crowd is named after its smallest owner, which nearly all copies of one text meet in some band.
+    """
+    entries = nodes.select("node", "copies", "weight", F.posexplode("bands").alias("band", "bucket"))
+    buckets = entries.groupBy("bucket").agg(
+        (F.count("*") > 1).alias("is_shared"),
+        (F.sum("weight") > block_weight).alias("is_crowded"),
+        F.min(F.xxhash64("node")).alias("owner"),
+    )
+    return (
+        join_summary(entries, buckets.where("is_shared"), "bucket")
+        .groupBy("node")
+        .agg(
+            *(F.first(name).alias(name) for name in ("copies", "weight")),
+            F.collect_list(F.struct("band", "owner", "is_crowded")).alias("buckets"),
+            F.min(F.when(F.col("is_crowded"), F.col("owner"))).alias("crowd"),
+        )
+        .join(texts.withColumnRenamed("key", "node").dropDuplicates(), "node")
+    )
+
+
+def _cores(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """The centre of a crowd is the set of shingles that most of its witnesses have.
+
+    Two sets are linked if they differ in at most `leeway` of their summed sizes, which they do if each differs
+    from the centre in less than that share of its own size.
+    """
+    leeway = (1 - similarity.threshold) / (1 + similarity.threshold)
+
+    def is_central(block: pa.RecordBatch, witnesses: np.ndarray) -> np.ndarray:
+        sets = similarity.shingle_sets(block["text"])
+        shingles, holders = np.unique(np.concatenate([sets[row] for row in witnesses]), return_counts=True)
+        centre, sizes = shingles[2 * holders > len(witnesses)], np.array(list(map(len, sets)))
+        return sizes + len(centre) - 2 * overlaps(sets, [centre])[:, 0] < leeway * sizes
+
+    return find_cores(crowded, is_central, similarity.block_weight)
+
+
+def _loners(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share too few of their shingles with all the others together to be linked with any of them."""
+
+    def list_shingles(batch: pa.RecordBatch) -> Columns:
+        sets = similarity.shingle_sets(batch["text"])
+        return {"node": batch["node"], "shingles": [shingles.view(np.int64) for shingles in sets]}
+
+    listed = map_batches(crowded.select("node", "text"), list_shingles, f"node {ROW_KEY_TYPE}, shingles array<bigint>")
+    held = listed.select("node.*", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    holder = (F.min(name).alias(name) for name in ("id", "content", "size"))
+    unshared = held.groupBy("shingle").agg(F.count("*").alias("holders"), *holder).where(F.col("holders") == 1)
+    shared_part = ((F.min("size") - F.count("*")) / F.min("size")).alias("shared_part")
+    nodes = unshared.groupBy(F.struct("id", "content").alias("node")).agg(shared_part)
+    return nodes.where(F.col("shared_part") < similarity.threshold).select("node", F.lit(True).alias("is_loner"))
+
+
+def _candidates(suspects: DataFrame, cores: DataFrame, loners: DataFrame) -> DataFrame:
+    """Each node once per `owner` of its buckets, with its `core` and a bit for each of the `owned_bands`."""
+    roles = suspects.join(cores.select("node", "core"), "node", "left").join(loners, "node", "left")
+    open_buckets = F.filter("buckets", lambda bucket: F.isnull("is_loner") | ~bucket["is_crowded"])
+    owned_bands = F.aggregate(
+        F.filter("buckets", lambda bucket: bucket["owner"] == F.col("owner"))["band"],
+        F.lit(0).cast("bigint"),
+        lambda bits, band: bits + F.call_function("shiftleft", F.lit(1).cast("bigint"), band),
     )
+    owned = roles.withColumn("owner", F.explode(F.array_distinct(open_buckets["owner"])))
+    return owned.select("owner", "node", "copies", "weight", "core", owned_bands.alias("owned_bands"))
+
 
-    places = F.sum(F.col("shingles") + _SHINGLES_PER_PLACE) / _SHINGLES_PER_PLACE
-    sizes = candidates.groupBy("owner").agg(F.ceil(places / block_documents).alias("blocks"))
-    block = F.pmod(F.xxhash64("owner", "node"), "blocks")
+def _tiles(candidates: DataFrame, texts: DataFrame, block_weight: int) -> DataFrame:
+    """Each candidate's text once for every pair of blocks, `lower` and `upper`, in which it is compared.
+
+    An owner's largest core gets blocks of its own after the outer ones, and those meet only outer blocks.
+    """
+    parts = candidates.groupBy("owner", "core").agg(F.sum("weight").alias("weight"))
+    largest = F.max(F.when(F.isnotnull("core"), F.struct("weight", "core")))
+    layouts = parts.groupBy("owner").agg(
+        largest["core"].alias("largest_core"),
+        F.ceil(or_zero(largest["weight"]) / block_weight).alias("core_blocks"),
+        F.ceil((F.sum("weight") - or_zero(largest["weight"])) / block_weight).alias("outer_blocks"),
+    )
+
+    in_core, lot, outer = F.col("core") == F.col("largest_core"), F.xxhash64("owner", "node"), F.col("outer_blocks")
+    block = F.when(in_core, outer + F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, outer))
+    blocks_met = F.when(in_core, outer).otherwise(outer + F.col("core_blocks"))
     return (
-        join_summary(candidates, sizes, "owner")
-        .join(texts.withColumnRenamed("key", "node").dropDuplicates(["node"]), "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        join_summary(candidates, layouts.where(outer > 0), "owner")
+        .join(texts, "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
         .withColumns({"block": block, "lower": F.least(block, "other"), "upper": F.greatest(block, "other")})
-        .drop("shingles", "blocks", "other")
+        .select("owner", "lower", "upper", "block", "node", "copies", "core", "owned_bands", "text")
     )
 
 
 def _verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """A pair is counted once, by the owner of the first bucket that it shares."""
+    """A pair outside the cores is counted once, by the owner of the first bucket that it shares."""
     band_hashes = similarity.band_hasher()
 
     def compare_blocks(tile: pa.RecordBatch) -> Columns:
@@ -96,7 +181,7 @@ def _verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         lower, upper = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("lower", "upper"))
         if not len(lower) or not len(upper):
             return {"node": [], "partner": [], "links": []}
-        sets = [shingle_set(text, similarity.words) for text in tile["text"].to_pylist()]
+        sets = similarity.shingle_sets(tile["text"])
 
         bands = np.stack([band_hashes(shingles) for shingles in sets])
         agrees = bands[lower, None] == bands[upper]
@@ -109,7 +194,7 @@ def _verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         shared = overlaps([sets[row] for row in lower], [sets[row] for row in upper])
         jaccard = shared / (sizes[lower, None] + sizes[upper] - shared)
         left, right = np.nonzero(is_owned & (jaccard >= similarity.threshold))
-        return summarize_pairs(tile, lower[left], upper[right])
+        return summarize_pairs(tile, *across_cores(tile, lower[left], upper[right]))
 
     return map_groups(tiles, ("owner", "lower", "upper"), compare_blocks, LINK_SCHEMA)
 
@@ -117,8 +202,15 @@ def _verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
     members = materialize(_sketches(texts, similarity))
-    nodes = materialize(distinct_nodes(members, "shingles", "bands"))
-    links = _verified_links(_tiles(nodes, texts, similarity.block_documents), similarity)
+    nodes = materialize(distinct_nodes(members, "weight", "bands"))
+    suspects = materialize(_suspects(nodes, texts, similarity.block_weight))
+
+    crowded = suspects.dropna(subset="crowd").drop("buckets")
+    cores = _cores(crowded, similarity)
+    candidates = materialize(_candidates(suspects, cores, _loners(crowded, similarity)))
+
+    tiles = _tiles(candidates, suspects.select("node", "text"), similarity.block_weight)
+    links = _verified_links(tiles, similarity).unionByName(core_links(cores))
     return assign_classes(members.select("key", "fingerprint"), nodes, links)
 
 

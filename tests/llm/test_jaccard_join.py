@@ -60,6 +60,17 @@ def test_equals_comparing_all_pairs(spark, block_documents):
     assert bag(found) == plain_classes(rows)
 
 
+def test_crowds_of_close_copies_and_of_a_shared_passage_are_not_compared_pair_by_pair(spark):
+    """In blocks this small, comparing either crowd with itself would take half a million comparisons of blocks."""
+    rng = random.Random(13)
+    template, passage = prose(rng, 100), prose(rng, 100)
+    copies = [(doc_id, f"{template} no{doc_id // 2}") for doc_id in range(8000)]
+    others = [(doc_id, f"{passage} no{doc_id} {prose(rng, 30)}") for doc_id in range(8000, 12_000)]
+    found = similarity_classes(documents(spark, copies + others), Similarity(block_documents=4))
+    expected = [(doc_id, 0, len(copies) - 1, doc_id == 0) for doc_id, _ in copies]
+    assert bag(found) == Counter(expected + [(doc_id, doc_id, 0, True) for doc_id, _ in others])
+
+
 def test_odd_rows(spark):
     kept = [(1, None), (2, ""), (3, " "), (4, "twice"), (4, "reused id"), (None, "no id")]
     docs = with_clashing_columns(documents(spark, [*kept, (4, "twice"), (None, "twice")]))

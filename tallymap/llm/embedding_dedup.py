@@ -6,7 +6,8 @@ and each window is compared with itself and with the next. Verified pairs are un
 
 A crowd of similar vectors can outgrow any window. Vectors that share their leading bits are therefore also
 compared across all windows that they fill, two windows to a task. That makes the chance of finding a pair
-in one pass known, and the number of passes follows from the recall that is asked for.
+in one pass known, and the number of passes follows from the recall that is asked for. The close copies in a
+crowd are set apart as a core beforehand, and windows that hold nothing else need not meet each other.
 """
 
 import math
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.arrays import literal_array
 from tallymap.llm.batches import Columns, as_lists, as_matrix, map_batches, map_groups
+from tallymap.llm.cores import across_cores, core_links, find_cores
 from tallymap.llm.groups import join_summary
 from tallymap.llm.links import LINK_SCHEMA, assign_classes, distinct_nodes, summarize_pairs
 from tallymap.llm.tables import row_key
@@ -31,6 +33,12 @@ MIN_COSINE = 0.93
 
 _SIGNATURE_BITS = 48
 
+# The vectors of one label and length that share their leading bits in one pass.
+_RUN = ("pass", "family", "leading")
+
+# Keeps a vector out of a core if only rounding would put it there.
+_ROUNDING = 1e-9
+
 
 def passes_for_recall(min_cosine: float, leading_bits: int, recall: float) -> int:
     """How many passes it takes until a pair at the threshold has shared its leading bits with that probability."""
@@ -55,36 +63,71 @@ def _with_signatures(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
     return map_batches(nodes, sign_vectors, f"{columns}, signatures array<bigint>")
 
 
-def _in_windows(signed: DataFrame, passes: range, window: int) -> DataFrame:
-    """The `window` of each node in each `pass`. The order is total, so it is the same however it is partitioned."""
-    order, partitions = ("pass", "family", "signature", "node"), shuffle_partitions(signed.sparkSession)
-    all_entries = signed.select("family", "node", F.posexplode("signatures").alias("pass", "signature"))
-    entries = all_entries.where(F.col("pass").isin(*passes))
+def _entries(signed: DataFrame, trailing_bits: int) -> DataFrame:
+    """Each node once per `pass`, with its `signature` and the `leading` bits of it, but without its vector."""
+    entries = signed.select("*", F.posexplode("signatures").alias("pass", "signature"))
+    return entries.withColumn("leading", F.shiftright("signature", trailing_bits)).drop("signatures", "embedding")
+
+
+def _cores(signed: DataFrame, min_cosine: float, window: int, trailing_bits: int) -> DataFrame:
+    """A run of more than two windows is crowded, and a node's crowd is named after the smallest hash in such runs.
+
+    A crowd's centre is the mean of its best-linked witness's partners, which leaves out mere bystanders.
+    """
+    central_cosine = math.cos(math.acos(min_cosine) / 2) + _ROUNDING
+
+    def is_central(block: pa.RecordBatch, witnesses: np.ndarray) -> np.ndarray:
+        vectors = unit_vectors(block["embedding"])
+        linked = vectors[witnesses] @ vectors[witnesses].T >= min_cosine
+        centre = vectors[witnesses[linked[linked.sum(axis=1).argmax()]]].sum(axis=0)
+        return vectors @ centre > central_cosine * np.linalg.norm(centre)
+
+    entries = _entries(signed, trailing_bits)
+    runs = entries.groupBy(*_RUN).agg(F.count("*").alias("size"), F.min(F.xxhash64("node")).alias("crowd"))
+    crowded = join_summary(entries, runs.where(F.col("size") > 2 * window), _RUN)
+    crowds = crowded.groupBy("node").agg(F.min("crowd").alias("crowd"), F.lit(1).alias("weight"))
+    members = materialize(crowds.join(signed.select("node", "copies", "embedding"), "node"))
+    return find_cores(members, is_central, 2 * window)
+
+
+def _in_windows(entries: DataFrame, window: int) -> DataFrame:
+    """The `window` of each entry; cores lead their run. The order is total, so no partitioning can change it."""
+    order = (*_RUN, F.asc_nulls_last("core"), "signature", "node")
     # Spark counts the rows of a partition in the lowest 33 bits of this id.
     places = {"partition": F.spark_partition_id(), "offset": F.monotonically_increasing_id() % 2**33}
-    in_order = entries.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    in_order = entries.repartitionByRange(shuffle_partitions(entries.sparkSession), *order).sortWithinPartitions(*order)
     ordered = materialize(in_order.withColumns(places))
     sizes = dict(ordered.groupBy("partition").count().collect())
     starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=0)
     position = literal_array(starts, "bigint")[F.col("partition")] + F.col("offset")
-    return ordered.select(*order, F.call_function("div", position, F.lit(window)).alias("window"))
+    return ordered.select(*_RUN, "core", "node", F.call_function("div", position, F.lit(window)).alias("window"))
 
 
 def _tiles(signed: DataFrame, passes: range, window: int, trailing_bits: int) -> DataFrame:
-    """Each node once for every pair of windows, `lower` and `upper`, in which it is compared."""
-    run = ("pass", "family", "leading")
-    entries = _in_windows(signed, passes, window).withColumn("leading", F.shiftright("signature", trailing_bits))
-    extents = entries.groupBy(*run).agg(F.min("window").alias("first"), F.max("window").alias("last"))
+    """Each node once for every pair of windows, `lower` and `upper`, in which it is compared.
+
+    A node meets its two neighbouring windows and all windows of its run, but the core that leads the run meets
+    only those from its own end on.
+    """
+    entries = _in_windows(_entries(signed, trailing_bits).where(F.col("pass").isin(*passes)), window)
     own = F.col("window")
-    others = F.array_remove(F.sequence(F.least("first", own - 1), F.greatest("last", own + 1)), own)
-    placed = join_summary(entries, extents, run).select("node", "pass", "window", "first", "last").join(signed, "node")
-    paired = placed.withColumn("other", F.explode(others))
-    tiled = paired.withColumns({"lower": F.least("window", "other"), "upper": F.greatest("window", "other")})
-    return tiled.drop("first", "last", "other")
+    lead = F.min(F.when(F.isnotnull("core"), F.struct("core", (-own).alias("negated_window"))))
+    extents = entries.groupBy(*_RUN).agg(
+        F.min(own).alias("first"),
+        F.max(own).alias("last"),
+        lead["core"].alias("lead_core"),
+        (-lead["negated_window"]).alias("lead_end"),
+    )
+    start = F.when(F.col("core") == F.col("lead_core"), F.col("lead_end")).otherwise(F.col("first"))
+    placed = join_summary(entries, extents, _RUN).select("node", "pass", "window", start.alias("start"), "last")
+    others = F.array_remove(F.array_union(F.sequence("start", "last"), F.array(own - 1, own + 1)), own)
+    paired = placed.join(signed, "node").withColumn("other", F.explode(others))
+    tiled = paired.withColumns({"lower": F.least(own, "other"), "upper": F.greatest(own, "other")})
+    return tiled.drop("start", "last", "other")
 
 
 def _verified_links(tiles: DataFrame, min_cosine: float, trailing_bits: int) -> DataFrame:
-    """Links, such that no pair is counted in two passes.
+    """The links outside the cores, such that no pair is counted in two passes.
 
     A pair belongs to the first pass in which it shares its leading bits. The rare strays that never do, and
     were neighbours by luck, are listed one by one with `is_stray`, to be deduplicated.
@@ -96,7 +139,7 @@ def _verified_links(tiles: DataFrame, min_cosine: float, trailing_bits: int) ->
         vectors, split = unit_vectors(tile["embedding"]), np.count_nonzero(tile["window"].to_numpy() == lower)
         left, right = np.nonzero(vectors[:split] @ vectors.T >= min_cosine)
         wanted = right > left if upper == lower + 1 else right >= split
-        left, right = left[wanted], right[wanted]
+        left, right = across_cores(tile, left[wanted], right[wanted])
 
         first_shared = np.full(len(left), -1)
         for earlier, leading in reversed(list(enumerate(as_matrix(tile["signatures"]).T >> trailing_bits))):
@@ -146,11 +189,14 @@ def near_duplicate_vectors(
     leading_bits = ((largest_family - 1) // window).bit_length()
     passes, trailing_bits = passes_for_recall(min_cosine, leading_bits, recall), _SIGNATURE_BITS - leading_bits
     signed = materialize(_with_signatures(nodes.drop("fingerprint"), passes, seed))
+    cores = _cores(signed, min_cosine, window, trailing_bits)
+    signed = materialize(signed.join(cores.select("node", "core"), "node", "left"))
+
     sweeps = (range(passes)[start : start + passes_at_once] for start in range(0, passes, passes_at_once))
     tiles = (_tiles(signed, some_passes, window, trailing_bits) for some_passes in sweeps)
     found = reduce(DataFrame.union, (materialize(_verified_links(some, min_cosine, trailing_bits)) for some in tiles))
     links = found.where(~F.col("is_stray")).union(found.where("is_stray").distinct()).drop("is_stray")
-    return assign_classes(members.select("key", "fingerprint"), nodes, links).select(
+    return assign_classes(members.select("key", "fingerprint"), nodes, links.unionByName(core_links(cores))).select(
         F.col("id").alias("vec_id"),
         "n_links",
         F.col("class_id").alias("component_id"),

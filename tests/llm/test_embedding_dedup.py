@@ -46,6 +46,18 @@ def test_neighbours_by_luck_are_counted_once(spark, planted):
     assert sum(row.n_links == expected[row.vec_id][0] for row in found) > 0.9 * len(rows)
 
 
+def test_a_crowd_of_close_copies_keeps_its_links_to_outsiders(spark):
+    """Vectors on a circle: 3,000 within a narrow angle, and a few beside them that reach only a part of those."""
+    angles = np.concatenate([np.linspace(-0.05, 0.05, 3000), [0.35, 0.4, -0.38, 2.0]])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32).astype(float)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())]
+    found = near_duplicate_vectors(embeddings(spark, rows), window=100, passes_at_once=20)
+    expected = ((vec_id, count, 0 if count else vec_id) for vec_id, count in enumerate(links))
+    assert bag(found.drop("kept")) == Counter(expected)
+
+
 def test_longer_prefixes_need_more_passes():
     assert [passes_for_recall(0.93, bits, 0.9999) for bits in (0, 5, 20)] == [1, 13, 114]
 

@@ -26,9 +26,12 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten or more documents share, and drop documents that this leaves without a word."""
+    """Cut the lines that ten or more documents share, and drop documents that this leaves without a word.
+
+    Each line's first occurrence stays. Otherwise a document with ten copies would vanish from the corpus altogether.
+    """
     row, was_cut = F.col("row"), F.col("n_dropped") > 0
-    remaining = drop_shared_lines(docs).where(~was_cut | row["text"].rlike(r"\S"))
+    remaining = drop_shared_lines(docs, keep_first=True).where(~was_cut | row["text"].rlike(r"\S"))
     n_chars = F.when(was_cut, F.length(row["text"])).otherwise(row["n_chars"])
     return remaining.select(row.withField("n_chars", n_chars).alias("row")).select("row.*")
 

@@ -22,10 +22,12 @@ def test_each_stage_takes_effect(spark, tmp_path):
     rng = random.Random(12)
     clean = {doc_id: prose(rng, 80) for doc_id in range(150)} | {150: None, 151: "", None: "be fa go"}
     toxic = {doc_id: f"{prose(rng, 80)} snarfwit quibblex" for doc_id in range(200, 240)}
-    footers = {doc_id: f"{clean[doc_id]}\nAll rights reserved" for doc_id in range(20)} | {300: "ALL RIGHTS RESERVED"}
-    copies = [(400, clean[0]), (401, edited(rng, clean[30], 1)), (31, clean[31])]
+    repeats = {doc_id: f"{clean[doc_id]}\nAll rights reserved" for doc_id in range(20)} | {300: "ALL RIGHTS RESERVED"}
+    repeats |= dict.fromkeys(range(500, 512), clean[40])
+    clean[0] = repeats[0]
+    copies = [(400, clean[1]), (401, edited(rng, clean[30], 1)), (31, clean[31])]
     labels = [(doc_id, int(doc_id in toxic)) for doc_id in [*range(100), *range(200, 230)]]
-    docs = given = write_corpus(spark, tmp_path, [*(clean | toxic | footers).items(), *copies], labels)
+    docs = given = write_corpus(spark, tmp_path, [*(clean | toxic | repeats).items(), *copies], labels)
 
     kept = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -34,7 +36,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert docs.dtypes == given.dtypes
         assert all(row.n_chars == len(row.text or "") and row.row == "own row" for row in rows)
         kept[name] = sorted((row[:2] for row in rows), key=str)
-    assert kept["toxicity"] == sorted([*(clean | footers).items(), *copies], key=str)
+    assert kept["toxicity"] == sorted([*(clean | repeats).items(), *copies], key=str)
     assert kept["line_dedup"] == sorted([*clean.items(), *copies], key=str)
     assert kept["ngram_jaccard_join"] == sorted(clean.items(), key=str)
     assert set(kept["source_mixing"]) < set(clean.items())

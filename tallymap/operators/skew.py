@@ -18,21 +18,27 @@ ship_with_tasks(__name__)
 
 HOT_KEY_ROWS = 100_000
 
-# A key outside the most frequent thousand has less than a thousandth of the rows, and of a self-join's pairs.
-_MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MIN_SHARDS = 256
 
 
+def _shards(rows: DataFrame) -> int:
+    return max(_MIN_SHARDS, shuffle_partitions(rows.sparkSession))
+
+
 def sampled_share(hot_rows: int = HOT_KEY_ROWS) -> float:
     """The share of rows that it takes to notice a key with `hot_rows` of them."""
     return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
 
 
 def hottest(counts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """The hot keys among rows of a key and how often it was `sampled`, the most frequent first."""
+    """The hot keys among rows of a key and how often it was `sampled`, the most frequent first.
+
+    Their number follows the width of a shuffle. A key outside the most frequent four per task has less than a
+    quarter of a task's share of the rows, and of a self-join's pairs, so nothing is gained by splitting it.
+    """
     hot = counts.where(F.col("sampled") > hot_rows * sampled_share(hot_rows))
-    return hot.orderBy(F.desc("sampled")).limit(_MAX_HOT_KEYS)
+    return hot.orderBy(F.desc("sampled")).limit(4 * _shards(counts))
 
 
 def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> list[object]:
@@ -67,7 +73,7 @@ def salted_join(
     if not hot:
         return skewed.join(other, key, how)
 
-    shards = max(_MIN_SHARDS, shuffle_partitions(skewed.sparkSession))
+    shards = _shards(skewed)
     is_hot = hashed.isin(hot).eqNullSafe(True)
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *skewed.columns), F.lit(shards))
     spread = skewed.withColumns({"_shard": F.when(is_hot, salt).otherwise(0).cast("int"), "_found": F.lit(True)})

@@ -52,6 +52,13 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spread_out):
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 3000
 
 
+def test_a_wide_shuffle_has_all_of_its_thousands_of_hot_keys_found(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "2000")
+    rows = wide.range(3000 * 12).select((F.col("id") % 3000).alias("key"))
+    assert sorted(hot_keys(rows, "key", hot_rows=10)) == list(range(3000))
+
+
 @pytest.mark.parametrize("hot", [[], ["a"]])
 def test_sequence_equals_one_window_per_key(spark, hot):
     draw = random.Random(1)

@@ -6,6 +6,8 @@ columns pass through every stage; repeated rows are reduced to one with the othe
 empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tallymap.llm.queries import corpus_toxicity_model
 from tallymap.llm.tables import read_corpus_table
 from tallymap.llm.tokens import load_tokenizer
 from tallymap.llm.toxicity import drop_toxic
-from tallymap.session import scratch_folder
+from tallymap.session import create_session, scratch_folder
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or `spark-submit`."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    run(create_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

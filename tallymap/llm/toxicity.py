@@ -24,6 +24,7 @@ from tallymap.session import materialize
 
 REJECTION_SCORE = 0.7
 MAX_TRAINING_ROWS = 100_000
+MAX_FEATURES = 2**16 - 1
 
 _SHORTEST, _LONGEST = 4, 6
 _HASH_BITS = 24
@@ -33,9 +34,9 @@ _CHARS_AT_ONCE = 2**18
 # Which code points belong to words: ASCII letters and digits, and in the last entry everything beyond ASCII.
 _IN_WORD = np.array([chr(code).isalnum() for code in range(128)] + [True])
 
-# The model keeps the n-grams that a G-test finds uneven between the classes (p < 0.001), within these limits.
+# The model keeps the n-grams that a G-test finds uneven between the classes (p < 0.001), or else this many.
 _SIGNIFICANT = 10.83
-_FEWEST_FEATURES, _MOST_FEATURES = 500, 2**16 - 1
+_FEWEST_FEATURES = 500
 
 _SMOOTHING = 8.0
 
@@ -71,7 +72,7 @@ def _distinct(stretches: Iterator[np.ndarray]) -> np.ndarray:
 
 def _features_present(texts: pa.Array, ngrams: np.ndarray) -> Iterator[np.ndarray]:
     """For each text, the sorted positions in `ngrams` of those that it holds."""
-    numbers = np.zeros(2**_HASH_BITS, np.uint16)
+    numbers = np.zeros(2**_HASH_BITS, np.min_scalar_type(len(ngrams)))
     numbers[ngrams] = np.arange(1, len(ngrams) + 1)
     for text in texts:
         looked_up = (numbers.take(hashes) for hashes in _ngrams(text.as_py()))
@@ -114,7 +115,7 @@ def _count_ngrams(batch: pa.RecordBatch) -> Columns:
     return {"ngram": tags >> 1, "toxic": counts * (tags & 1), "clean": counts * (~tags & 1)}
 
 
-def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The most telling n-grams, and the log of how much more often toxic texts have each."""
     partial = map_batches(examples, _count_ngrams, "ngram int, toxic bigint, clean bigint")
     counts = materialize(partial.groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
@@ -127,22 +128,28 @@ def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     both = F.col("toxic") + F.col("clean")
     evidence = sum(F.coalesce(2 * F.col(name) * F.log(scaled[name] / both), F.lit(0.0)) for name in totals)
     ranked = counts.select("ngram", ratio.alias("ratio"), evidence.alias("evidence"))
-    best = ranked.orderBy(F.desc("evidence"), "ngram").limit(_MOST_FEATURES).toArrow()
+    best = ranked.orderBy(F.desc("evidence"), "ngram").limit(max_features).toArrow()
     kept = max(_FEWEST_FEATURES, np.count_nonzero(best["evidence"].to_numpy() > _SIGNIFICANT))
     return best["ngram"].to_numpy()[:kept], best["ratio"].to_numpy()[:kept]
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, regularization: float = 1e-3
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    max_features: int = MAX_FEATURES,
+    regularization: float = 1e-3,
 ) -> ToxicityModel:
     """Learn from the `text` of the documents whose `doc_id` has a `toxic` label of 0 or 1.
 
-    At most `max_training_rows` labelled ids are used, chosen by hash, and both classes weigh the same. Null ids
-    and labels are ignored, an id with conflicting labels is toxic, and no other column is read. Without words
-    from both classes there is nothing to learn, and the model scores every text 0.5.
+    At most `max_training_rows` labelled ids are used, chosen by hash, and both classes weigh the same. The model
+    holds at most the `max_features` most telling n-grams.
+
+    Null ids and labels are ignored, an id with conflicting labels is toxic, and no other column is read. Without
+    words from both classes there is nothing to learn, and the model scores every text 0.5.
     """
     examples = materialize(_examples(docs, labels, max_training_rows))
-    ngrams, ratios = _log_count_ratios(examples)
+    ngrams, ratios = _log_count_ratios(examples, max_features)
     if not len(ngrams):
         return ToxicityModel(ngrams, ratios, 0.0)
 

@@ -24,7 +24,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def row_key(id_column: str, *content: str) -> Column:
     """A key that sorts by id and still joins one to one where ids are null or reused. Repeated rows share it."""
     row_id = F.col(id_column).cast("bigint")
-    return F.struct(F.coalesce(row_id, F.lit(_NO_ID)).alias("id"), F.xxhash64(row_id, *content).alias("content"))
+    key = F.struct(F.coalesce(row_id, F.lit(_NO_ID)), F.xxhash64(row_id, *content))
+    # A stored key has nullable fields. If this one differed, a join would cast it and shuffle its rows once more.
+    return key.cast(ROW_KEY_TYPE)
 
 
 def document_key() -> Column:

@@ -10,7 +10,7 @@ from tallymap.llm import queries
 from tallymap.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
 from tallymap.llm.minhash import BandHasher, choose_banding, shingle_set
 from tests.llm.corpus import classes_of, documents, edited, prose, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, physical_plan, shuffle_keys
 
 
 def plain_classes(rows):
@@ -81,6 +81,13 @@ def test_odd_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_documents_are_shuffled_once_to_drop_their_duplicates(spark):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(drop_near_duplicates(documents(large, [(1, "twice"), (2, "twice")])))
+    assert [key for key in shuffle_keys(plan) if "document" in key] == ["document", "document"]
+
+
 def test_query_equals_comparing_all_pairs(spark, medium_dir):
     docs = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
     assert bag(queries.similar_documents(spark, medium_dir)) == plain_classes((d["doc_id"], d["text"]) for d in docs)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymap.operators.joins import shuffled_join
+
 
 def _with_gaps(texts: DataFrame, block: str, text: str) -> DataFrame:
     """Each text once per way to cut a gap in it: in place of one character, or between two."""
@@ -24,6 +26,6 @@ def one_edit_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     """
     gaps = _with_gaps(texts.select(block, text).distinct(), block, text)
     left, right = gaps.withColumnRenamed(text, "text_a"), gaps.withColumnRenamed(text, "text_b")
-    matches = left.join(right, ["signature", block]).where(F.col("text_a") != F.col("text_b"))
+    matches = shuffled_join(left, right, ["signature", block]).where(F.col("text_a") != F.col("text_b"))
     confirmed = matches.where(F.levenshtein("text_a", "text_b", 1) == 1)
     return confirmed.select(block, "text_a", "text_b").distinct()

@@ -7,6 +7,7 @@ from tallymap.functions.dates import iso_to_label, iso_year
 from tallymap.functions.demographics import age_group, age_in
 from tallymap.functions.rates import or_zero
 from tallymap.functions.text import trim_to_null
+from tallymap.operators.joins import shuffled_join
 from tallymap.operators.reshape import repeat_rows, sum_by_key
 from tallymap.plans.elections import Calendar
 from tallymap.plans.voters import identified
@@ -16,7 +17,7 @@ from tallymap.schemas import BUCKET_KEY
 def match_pairs(voters: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each voter with each of their roster profiles, or with none, and what the pair adds to the counts."""
     pairs = F.coalesce("copies", F.lit(1))
-    return voters.join(profiles, "ncid", "left").withColumns(
+    return shuffled_join(voters, profiles, "ncid", "left").withColumns(
         {
             "age_group": age_group(age_in(iso_year("election_date"), F.col("birth_year"))),
             "voted_count": pairs,

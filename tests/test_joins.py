@@ -47,3 +47,8 @@ def without_broadcasts(spark, tables, monkeypatch):
 
 def test_similar_registrations(without_broadcasts):
     assert without_broadcasts("similar_registrations") == {("ANN", "ANNE", 1): 1}
+
+
+def test_county_conflicts_and_their_summary(without_broadcasts):
+    assert without_broadcasts("county_conflicts") == {("2025-11-04", "ANNE", "BIRCH", "ASH"): 1}
+    assert without_broadcasts("qa_summary") == {("2025-11-04", "11/04/2025", 3, 1, 1 / 3, 1, 0.5): 1}

@@ -52,3 +52,7 @@ def test_similar_registrations(without_broadcasts):
 def test_county_conflicts_and_their_summary(without_broadcasts):
     assert without_broadcasts("county_conflicts") == {("2025-11-04", "ANNE", "BIRCH", "ASH"): 1}
     assert without_broadcasts("qa_summary") == {("2025-11-04", "11/04/2025", 3, 1, 1 / 3, 1, 0.5): 1}
+
+
+def test_unmatched_voters(without_broadcasts):
+    assert without_broadcasts("unmatched_voters") == {("2025-11-04", "GONE", "ASH"): 1}

@@ -10,6 +10,7 @@ from tallymap.functions.dates import is_date, iso_day, iso_year, label_to_iso, l
 from tallymap.functions.demographics import VOTING_AGE, age_in
 from tallymap.functions.rates import or_zero
 from tallymap.functions.text import has_text, is_data, trim_to_null
+from tallymap.operators.joins import shuffled_join
 from tallymap.plans.elections import Calendar
 from tallymap.plans.voters import birth_year, dated_records, identified, vote_days
 from tallymap.schemas import COUNTY_KEY
@@ -117,5 +118,5 @@ def votes_against_roster(history: DataFrame, roster: DataFrame) -> DataFrame:
         .when(F.col("earliest_registration") > day, "registered_later")
         .otherwise("mixed")
     )
-    votes = vote_days(history).join(people, "ncid").withColumn("election_date", F.explode("voted_on"))
+    votes = shuffled_join(vote_days(history), people, "ncid").withColumn("election_date", F.explode("voted_on"))
     return votes.where(day < F.col("first_voting_day")).select("election_date", "ncid", reason.alias("reason"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymap.functions.bitsets import bit_pattern, member_count
 from tallymap.functions.rates import or_zero
 from tallymap.functions.text import has_text
+from tallymap.operators.joins import shuffled_join
 from tallymap.plans.elections import Calendar
 from tallymap.plans.voters import identified, participation
 from tallymap.schemas import REGISTRATION_FIELDS
@@ -23,7 +24,7 @@ def repeated_ids(roster: DataFrame, history: DataFrame, calendar: Calendar) -> D
         F.sum(F.when(F.col("county_desc").isNotNull(), F.col("copies"))).alias("counted_rows"),
     )
     elections_voted = member_count(bit_pattern("voted_in", len(calendar))).cast("bigint")
-    return ids.where(F.col("row_count") > 1).join(participation(history, calendar), "ncid", "left").select(
+    return shuffled_join(ids.where(F.col("row_count") > 1), participation(history, calendar), "ncid", "left").select(
         "ncid",
         "row_count",
         "profile_count",

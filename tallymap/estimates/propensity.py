@@ -18,6 +18,7 @@ from tallymap.functions.bitsets import bit_pattern, has_bit, member_count
 from tallymap.functions.dates import iso_day
 from tallymap.functions.demographics import age_in, plausible_age
 from tallymap.functions.rates import or_zero
+from tallymap.operators.joins import shuffled_join
 from tallymap.operators.sampling import random_share
 from tallymap.plans.elections import Calendar
 from tallymap.plans.voters import birth_year, identified, participation
@@ -44,7 +45,7 @@ def registrant_records(history: DataFrame, roster: DataFrame, calendar: Calendar
         F.bool_or(F.col("status_cd").eqNullSafe("A")).alias("active"),
         F.max(birth_year()).alias("birth_year"),
     )
-    return people.join(participation(history, calendar), "ncid", "left")
+    return shuffled_join(people, participation(history, calendar), "ncid", "left")
 
 
 def _on_the_eve(eves: DataFrame, calendar: Calendar) -> DataFrame:

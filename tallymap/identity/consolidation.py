@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymap.functions.dates import iso_day
 from tallymap.functions.rates import or_zero
 from tallymap.identity.duplicates import person_clusters
+from tallymap.operators.joins import shuffled_join
 from tallymap.plans.changes import first_profile
 from tallymap.plans.voters import identified, vote_days
 from tallymap.schemas import REGISTRATION_FIELDS
@@ -23,7 +24,8 @@ def _ids(roster: DataFrame, history: DataFrame) -> DataFrame:
         F.col("ncid"),
     )
     ids = identified(roster).groupBy("ncid").agg(first_profile(*precedence).alias("best"), F.count("*").alias("rows"))
-    return ids.join(person_clusters(roster), "ncid", "left").join(vote_days(history), "ncid", "left").select(
+    clustered = shuffled_join(ids, person_clusters(roster), "ncid", "left")
+    return shuffled_join(clustered, vote_days(history), "ncid", "left").select(
         "ncid",
         F.coalesce("cluster_id", "ncid").alias("person_id"),
         F.isnotnull("cluster_id").alias("is_shared"),

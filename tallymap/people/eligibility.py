@@ -13,6 +13,7 @@ from tallymap.functions.dates import is_date, iso_year, label_to_iso
 from tallymap.functions.demographics import age_in, plausible_age
 from tallymap.functions.rates import summed_counts, turnout_rate
 from tallymap.functions.text import compound_key, fold, has_text
+from tallymap.operators.joins import shuffled_join
 from tallymap.operators.reshape import sum_by_key
 from tallymap.operators.skew import hot_keys, salted_join
 from tallymap.plans.election_days import held_days, totals_on_election_days
@@ -42,7 +43,7 @@ def _count_by(history: DataFrame, registrations: DataFrame, fields: Sequence[str
     registered = totals_on_election_days(entries, fields, held_days(history))
 
     day = F.col("election_date")
-    cast = profiles.join(vote_days(history), "ncid").withColumn("election_date", F.explode("voted_on"))
+    cast = shuffled_join(profiles, vote_days(history), "ncid").withColumn("election_date", F.explode("voted_on"))
     votes = cast.where(day >= F.col("registered_on")).select(
         day,
         *fields,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.bitsets import bit_pattern, first_member, last_member, longest_run, member_count
 from tallymap.functions.rates import or_zero
+from tallymap.operators.joins import shuffled_join
 from tallymap.operators.reshape import fan_out
 from tallymap.people.eligibility import dated_registrations
 from tallymap.plans.election_days import held_days, number_days
@@ -61,7 +62,7 @@ def lapsed_registrants(history: DataFrame, roster: DataFrame, recent_elections:
     first_recent = F.lit(recent[-1].election_date if recent else None)
     active = dated_registrations(roster).where((F.col("status_cd") == "A") & (F.col("registered_on") <= first_recent))
     people = active.groupBy("ncid").agg(F.min("county_desc").alias("county_desc"))
-    records = people.join(vote_days(history), "ncid", "left").select(
+    records = shuffled_join(people, vote_days(history), "ncid", "left").select(
         "ncid",
         "county_desc",
         or_zero(F.array_size("voted_on")).alias("earlier_votes"),

@@ -15,6 +15,7 @@ from tallymap.functions.dates import label_to_iso
 from tallymap.functions.demographics import age_group, age_in
 from tallymap.functions.rates import or_zero, summed_counts, turnout_rate
 from tallymap.functions.text import has_text, to_integer
+from tallymap.operators.joins import shuffled_join
 from tallymap.operators.reshape import is_complete, sum_by_key
 from tallymap.plans.elections import Calendar, is_dated_stats_file, stats_file_label
 from tallymap.plans.voters import participation, roster_profiles
@@ -88,7 +89,7 @@ def bucket_votes(profiles: DataFrame, calendar: Calendar, applies: Column | None
 
 def vote_counts(history: DataFrame, roster: DataFrame, calendar: Calendar) -> DataFrame:
     """Rows of bucket key and `voted_count`, not yet summed. A voter counts once per roster row."""
-    return bucket_votes(roster_profiles(roster).join(participation(history, calendar), "ncid"), calendar)
+    return bucket_votes(shuffled_join(roster_profiles(roster), participation(history, calendar), "ncid"), calendar)
 
 
 def bucket_ledger(registrations: DataFrame, votes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.dates import utc_day
 from tallymap.functions.text import nulls_last
+from tallymap.operators.joins import shuffled_join
 from tallymap.operators.skew import HOT_KEY_ROWS, hot_keys, salted_join, with_sequence
 from tallymap.plans.buckets import bucket_votes
 from tallymap.plans.elections import Calendar
@@ -126,12 +127,12 @@ def _profile_spans(roster: DataFrame, changes: DataFrame, calendar: Calendar) ->
     )
 
     first_logged = timely.groupBy("ncid").agg(F.min("since").alias("until"))
-    snapshot = roster_profiles(roster).join(first_logged, "ncid", "left")
+    snapshot = shuffled_join(roster_profiles(roster), first_logged, "ncid", "left")
     snapshot = snapshot.withColumn("since", F.lit(0)).fillna({"until": len(calendar)})
     return snapshot.unionByName(logged.select(*snapshot.columns))
 
 
 def vote_counts_as_of(history: DataFrame, roster: DataFrame, changes: DataFrame, calendar: Calendar) -> DataFrame:
     """Vote counts under each voter's attributes on election day; the snapshot serves until their first change."""
-    spans = _profile_spans(roster, changes, calendar).join(participation(history, calendar), "ncid")
+    spans = shuffled_join(_profile_spans(roster, changes, calendar), participation(history, calendar), "ncid")
     return bucket_votes(spans, calendar, applies=F.col("position").between(F.col("since"), F.col("until") - 1))

@@ -56,3 +56,14 @@ def test_county_conflicts_and_their_summary(without_broadcasts):
 
 def test_unmatched_voters(without_broadcasts):
     assert without_broadcasts("unmatched_voters") == {("2025-11-04", "GONE", "ASH"): 1}
+
+
+def test_cohort_turnout(without_broadcasts):
+    assert without_broadcasts("registration_cohort_turnout") == {(2010, "2025-11-04", 2, 2, 2, 1.0): 1}
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"), [("voted_by_bucket", 1), ("lapsed_voters", 0), ("doubtful_ballots", 0), ("consolidate_roster", 2)]
+)
+def test_other_joins_of_the_roster_to_votes(without_broadcasts, name, rows):
+    assert without_broadcasts(name).total() == rows

@@ -80,7 +80,7 @@ def flows_between_counties(voters: DataFrame, roster: DataFrame) -> DataFrame:
     origins = voters.select("election_date", "ncid", trim_to_null("voted_county_desc").alias("from_county"))
     homes = identified(roster).select("ncid", trim_to_null("county_desc").alias("to_county")).distinct()
     ends = ("from_county", "to_county")
-    moves = origins.join(homes, "ncid").where(F.col("from_county") != F.col("to_county"))
+    moves = shuffled_join(origins, homes, "ncid").where(F.col("from_county") != F.col("to_county"))
     flows = moves.groupBy("election_date", *ends).agg(F.count("*").alias("voter_count"))
 
     both_ways = Window.partitionBy("election_date", F.least(*ends), F.greatest(*ends))

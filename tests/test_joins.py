@@ -67,3 +67,7 @@ def test_cohort_turnout(without_broadcasts):
 )
 def test_other_joins_of_the_roster_to_votes(without_broadcasts, name, rows):
     assert without_broadcasts(name).total() == rows
+
+
+def test_county_flows(without_broadcasts):
+    assert without_broadcasts("county_flows") == {("2025-11-04", "BIRCH", "ASH", 1, 0, 1): 1}

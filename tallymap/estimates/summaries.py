@@ -10,6 +10,7 @@ from tallymap.functions.demographics import age_in, plausible_age
 from tallymap.functions.display import nearest_whole
 from tallymap.functions.rates import summed_counts
 from tallymap.functions.text import has_text
+from tallymap.operators.joins import shuffled_join
 from tallymap.operators.sampling import random_share
 from tallymap.operators.skew import hot_keys
 from tallymap.plans.buckets import turnout_buckets
@@ -40,7 +41,7 @@ def age_quantiles(history: DataFrame, roster: DataFrame, percents: Sequence[int]
     """
     group = ("election_date", "party_cd")
     profiles = roster_profiles(roster, ["party_cd", "birth_year"], hot_keys(roster, "ncid"))
-    voters = profiles.join(vote_days(history), "ncid")
+    voters = shuffled_join(profiles, vote_days(history), "ncid")
     age = plausible_age(age_in(iso_year("election_date"), F.col("birth_year")))
     aged = voters.withColumn("election_date", F.explode("voted_on")).withColumn("age", age).dropna(subset="age")
     histogram = aged.groupBy(*group, "age").agg(F.sum("copies").alias("voters"))

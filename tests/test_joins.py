@@ -71,3 +71,8 @@ def test_other_joins_of_the_roster_to_votes(without_broadcasts, name, rows):
 
 def test_county_flows(without_broadcasts):
     assert without_broadcasts("county_flows") == {("2025-11-04", "BIRCH", "ASH", 1, 0, 1): 1}
+
+
+def test_age_quantiles(without_broadcasts):
+    expected = {("2025-11-04", "UNA", percent, 35, 2): 1 for percent in (10, 25, 50, 75, 90)}
+    assert without_broadcasts("approx_age_quantiles") == expected

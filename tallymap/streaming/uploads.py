@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.dates import arrived_late, epoch_period, utc_day
 from tallymap.functions.text import has_text, is_data
+from tallymap.operators.joins import shuffled_join
 from tallymap.operators.lookups import narrowed_to
 from tallymap.operators.reshape import sum_by_key
 from tallymap.plans.voters import identified
@@ -31,7 +32,7 @@ def daily_counts(history: DataFrame, known_ids: DataFrame) -> DataFrame:
         F.count("*").alias("record_count"), F.count_if(arrived_late()).alias("late_count")
     )
     records, bad, known = F.col("record_count"), F.col("ncid").isNull(), F.col("known").isNotNull()
-    checked = per_id.join(known_ids.withColumn("known", F.lit(True)), "ncid", "left").select(
+    checked = shuffled_join(per_id, known_ids.withColumn("known", F.lit(True)), "ncid", "left").select(
         *_DAY_KEY,
         records,
         F.when(bad, records).otherwise(0).alias("bad_id_count"),

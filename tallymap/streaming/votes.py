@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymap.operators.joins import shuffled_join
 from tallymap.operators.lookups import narrowed_to
 from tallymap.operators.reshape import sum_by_key
 from tallymap.operators.skew import drop_nearby_repeats
@@ -53,7 +54,7 @@ def turnout_job(
     def count_batch(new_voters: DataFrame, batch_id: int) -> None:
         # The stream's state advances only if the whole batch is read, which a join need not do.
         new_voters = materialize(new_voters)
-        voters = narrowed_to(profiles, new_voters, "ncid").join(participation(new_voters, calendar), "ncid")
+        voters = shuffled_join(narrowed_to(profiles, new_voters, "ncid"), participation(new_voters, calendar), "ncid")
         table.merge(sum_by_key(BUCKET_KEY, bucket_votes(voters, calendar)), _add_votes, batch_id)
 
     votes = _first_reports(listed_records(history, calendar).select("election_lbl", "ncid"), thin_floods)

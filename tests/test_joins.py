@@ -1,11 +1,13 @@
 """Tables that grow with the population are never broadcast, however small they look. All people are made up."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from tallymap.catalog import all_queries
+from tallymap.streaming import uploads
 from tests.support import bag, physical_plan, write_tables
 
 
@@ -76,3 +78,9 @@ def test_county_flows(without_broadcasts):
 def test_age_quantiles(without_broadcasts):
     expected = {("2025-11-04", "UNA", percent, 35, 2): 1 for percent in (10, 25, 50, 75, 90)}
     assert without_broadcasts("approx_age_quantiles") == expected
+
+
+def test_daily_arrivals_of_batches_too_large_to_filter_the_roster(without_broadcasts, monkeypatch):
+    monkeypatch.setattr(uploads, "narrowed_to", partial(uploads.narrowed_to, max_bytes=-1))
+    day = date(2025, 11, 5)
+    assert without_broadcasts("stream_daily_arrivals") == {(day, "ASH", 2, 0, 1, 0): 1, (day, "BIRCH", 1, 0, 0, 0): 1}

@@ -4,17 +4,23 @@ Two records have an agreement pattern: the level at which they agree in each fie
 least at given levels are those that share a key made of those fields. A count per key therefore gives their
 number, and differencing gives the number of pairs with each exact pattern. Pairs are also told apart by the
 fields that either record lacks, because those say nothing for or against them.
+
+A record has a key for each of nearly a hundred patterns, but is shuffled only under a few short ones. All who
+share a longer key also share its beginning, so the longer keys are formed in the task where those records meet.
 """
 
-from functools import reduce
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.identity.duplicates import identities
-from tallymap.operators.skew import salted_join
-from tallymap.session import materialize
+from tallymap.operators.skew import HOT_KEY_ROWS, hottest, sampled_share
+from tallymap.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Levels per field. Level 0 is disagreement and the last is equality; first names have "sounds alike" in
 # between, which forgives most typing errors. Keys are built in this order, so the most telling fields lead.
@@ -27,6 +33,10 @@ PATTERNS = np.array(list(np.ndindex(*LEVELS.values())))
 GAPS = np.arange(2 ** len(LEVELS))[:, None] >> np.arange(len(LEVELS)) & 1 == 1
 
 _STEPS = [(field, level) for field, levels in LEVELS.items() for level in range(1, levels)]
+_VALUES = [f"{field}_{level}" for field, level in _STEPS]
+
+# Rows that a task compares at once, give or take the holders of one key.
+POOL_ROWS = 200_000
 
 
 def pattern_of(field: str, level: int) -> int:
@@ -46,31 +56,142 @@ def hashed_records(roster: DataFrame) -> DataFrame:
     return identities(roster).distinct().select("ncid", record.alias("record"), gaps.alias("gaps"), *hashes)
 
 
-def shared_keys(records: DataFrame) -> DataFrame:
-    """Each record once per `pattern` in which another agrees with it, with the `key` of all who agree that far.
+def _next_steps(pattern: int) -> list[tuple[str, int]]:
+    """The fields and levels that can extend a pattern's key: those after its last field."""
+    return [(field, level) for field, level in _STEPS if not PATTERNS[pattern, list(LEVELS).index(field) :].any()]
+
+
+def _keys(records: DataFrame, is_extended: Column) -> DataFrame:
+    """Each record with the empty `key` and its `pattern`, and one field further from every key that `is_extended`."""
+    keys = records.withColumns({"pattern": F.lit(0), "key": F.lit(0).cast("bigint")})
+    for field, levels in LEVELS.items():
+        top = F.when(is_extended & F.isnotnull(f"{field}_1"), levels - 1).otherwise(0)
+        level, hashes = F.col("level"), [F.col(f"{field}_{step}") for step in range(1, levels)]
+        longer = [F.when(value.isNotNull(), F.xxhash64("key", value)) for value in hashes]
+        grown = {"pattern": F.col("pattern") + level * pattern_of(field, 1), "key": F.array("key", *longer)[level]}
+        keys = keys.withColumn("level", F.explode(F.sequence(F.lit(0), top))).withColumns(grown).dropna(subset="key")
+    return keys.drop("level")
+
 
-    Keys grow one field at a time, and a key that only one record has is not extended. The empty pattern is
-    always there.
+def shared_keys(records: DataFrame, crowded_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Each record once per `key` under which it meets others, with the key's `pattern`.
+
+    These are the empty key and the record's single values. A key with too many holders for one task `is_crowded`,
+    and its holders also meet under each key that is one field longer. That only decides how the work is divided.
     """
-    found = [records.withColumns({"pattern": F.lit(0), "key": F.lit(0).cast("bigint")})]
-    for field, level in _STEPS:
-        value, one_below = f"{field}_{level}", np.flatnonzero(PATTERNS[:, list(LEVELS).index(field)] == level - 1)
-        shorter = reduce(DataFrame.unionByName, found).where(F.col("pattern").isin(one_below.tolist()))
-        longer = {"pattern": F.col("pattern") + pattern_of(field, 1), "key": F.xxhash64("key", value)}
-        extended = shorter.dropna(subset=value).withColumns(longer).drop(value)
-        repeated = extended.groupBy("key").count().where("count > 1").select("key")
-        shared = materialize(salted_join(extended, repeated, "key", "left_semi"))
-        found = [*(keys.drop(value) for keys in found), shared]
-    return reduce(DataFrame.unionByName, found)
+    sample = _keys(records.sample(fraction=sampled_share(crowded_rows), seed=0), F.lit(True))
+    crowded = hottest(sample.groupBy("key").agg(F.count("*").alias("sampled")), crowded_rows).collect()
+    is_crowded = F.col("key").isin(sorted({0, *(row.key for row in crowded)}))
+    return _keys(records, is_crowded).withColumn("is_crowded", is_crowded)
+
+
+def _opens(values: np.ndarray) -> np.ndarray:
+    """Where a new run starts among numbers from 0 up."""
+    return np.diff(values, prepend=-1) != 0
+
+
+def _agreeing(pool: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For the pool's keys and all longer ones: the pattern, the rows that share such a key, and that key's number.
+
+    The rows come key by key, and in the pool's order within a key. A key that only one row has is not extended.
+    """
+    codes = {name: pool[name].dictionary_encode().indices.fill_null(-1).to_numpy() for name in ("key", *_VALUES)}
+    patterns = pool["pattern"].to_numpy()
+    pending = [(own, np.flatnonzero(patterns == own), codes["key"][patterns == own]) for own in np.unique(patterns)]
+    while pending:
+        pattern, rows, keys = pending.pop()
+        order = np.argsort(keys, kind="stable")
+        opens = _opens(keys[order])
+        is_shared = ~(opens & np.roll(opens, -1))
+        rows, keys = rows[order][is_shared], np.cumsum(opens[is_shared]) - 1
+        if len(rows):
+            yield int(pattern), rows, keys
+            for field, level in _next_steps(pattern):
+                values = codes[f"{field}_{level}"][rows]
+                longer = keys * len(pool) + values
+                pending.append((pattern + pattern_of(field, level), rows[values >= 0], longer[values >= 0]))
+
+
+def _classes(pool: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of the runs of rows that have one key and the same gaps, and the bounds of each key's runs."""
+    starts = np.flatnonzero(_opens(keys) | _opens(pool["gaps"].to_numpy()[rows]))
+    return np.append(starts, len(rows)), np.append(np.flatnonzero(_opens(keys[starts])), len(starts))
+
+
+def _map_pools(
+    keys: DataFrame, carried: Sequence[str], function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Apply `function` to pools of whole uncrowded keys, whose rows bring only the values that can extend the key."""
+
+    def on_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if pool := list(batches):
+            yield from function(pa.concat_batches(pool))
+
+    def if_next(step: tuple[str, int], value: str) -> Column:
+        extensible = [pattern for pattern in range(len(PATTERNS)) if step in _next_steps(pattern)]
+        return F.when(F.col("pattern").isin(extensible), F.col(value)).alias(value)
+
+    rows = keys.where(~F.col("is_crowded")).select("key", "pattern", "gaps", *map(if_next, _STEPS, _VALUES), *carried)
+    return rows.repartition(rows.count() // POOL_ROWS + 1, "key").mapInArrow(on_pool, schema)
+
+
+def _longer_holders(pool: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    pool = pool.sort_by("gaps")
+    for pattern, rows, keys in _agreeing(pool):
+        if pattern != pool["pattern"][rows[0]].as_py():
+            bounds, of_key = _classes(pool, rows, keys)
+            classes = pa.record_batch({"gaps": pool["gaps"].take(rows[bounds[:-1]]), "records": np.diff(bounds)})
+            holders = pa.ListArray.from_arrays(of_key, classes.to_struct_array())
+            yield pa.record_batch({"pattern": np.full(len(holders), pattern, np.int32), "holders": holders})
 
 
 def key_holders(keys: DataFrame) -> DataFrame:
-    """Per key, its `holders` summed up by their `gaps`: the number of `records` and the `first` and `last` id."""
-    classes = keys.groupBy("key", "pattern", "gaps").agg(
-        F.count("*").alias("records"), F.min("ncid").alias("first"), F.max("ncid").alias("last")
-    )
-    holders = F.collect_list(F.struct("gaps", "records", "first", "last"))
-    return classes.groupBy("key", "pattern").agg(holders.alias("holders"))
+    """Per key of any length that records share: its `pattern`, and as `holders` their number of `records` by `gaps`.
+
+    Only the keys in `keys` are stored and named by `key`. The longer ones are worked out when they are read.
+    """
+    classes = keys.groupBy("key", "pattern", "gaps").agg(F.count("*").alias("records"))
+    holders = F.collect_list(F.struct("gaps", "records")).alias("holders")
+    given = classes.groupBy("key", "pattern").agg(holders, F.sum("records").alias("records"))
+    longer = _map_pools(keys, [], _longer_holders, "pattern int, holders array<struct<gaps: int, records: bigint>>")
+    return materialize(given.where("records > 1").drop("records")).unionByName(longer, allowMissingColumns=True)
+
+
+def _crowded_anchors(keys: DataFrame, carried: Sequence[str]) -> DataFrame:
+    classes = keys.groupBy("key", F.col("gaps").alias("other_gaps"))
+    ends = classes.agg(F.min("ncid").alias("first"), F.max("ncid").alias("last"))
+    anchor = F.when(F.col("first") == F.col("ncid"), F.col("last")).otherwise(F.col("first")).alias("anchor")
+    # The number of crowded keys follows the width of a shuffle, and each has at most one row per set of gaps.
+    met = keys.join(F.broadcast(ends), "key")
+    return met.select("ncid", *carried, "pattern", anchor, F.expr("gaps | other_gaps").alias("gaps"))
+
+
+def key_anchors(keys: DataFrame, patterns: Collection[int], carried: Sequence[str] = ()) -> DataFrame:
+    """Per record, key of one of the `patterns`, and set of gaps among that key's holders: another id as `anchor`.
+
+    It is the first id of those holders, or the last for the first itself. `gaps` are those of either record, and
+    the record brings its `ncid` and the `carried` columns.
+    """
+
+    def anchors(pool: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        pool = pool.sort_by([("gaps", "ascending"), ("ncid", "ascending")])
+        ids, gaps = pool["ncid"].dictionary_encode().indices.to_numpy(), pool["gaps"].to_numpy()
+        for pattern, rows, numbers in _agreeing(pool):
+            if pattern not in patterns:
+                continue
+            bounds, of_key = _classes(pool, rows, numbers)
+            class_counts = np.diff(of_key)[numbers]
+            for place in range(class_counts.max()):
+                own, other = rows[class_counts > place], of_key[numbers[class_counts > place]] + place
+                first, last = rows[bounds[other]], rows[bounds[other + 1] - 1]
+                anchor = pool["ncid"].take(np.where(ids[first] == ids[own], last, first))
+                found = {"pattern": np.full(len(own), pattern, np.int32), "anchor": anchor}
+                brought = {name: pool[name].take(own) for name in ("ncid", *carried)}
+                yield pa.record_batch({**brought, **found, "gaps": gaps[own] | gaps[first]})
+
+    crowded = _crowded_anchors(keys.where(F.col("is_crowded") & F.col("pattern").isin(sorted(patterns))), carried)
+    pooled = _map_pools(keys, ["ncid", *carried], anchors, ", ".join(map(" ".join, crowded.dtypes)))
+    return pooled.unionByName(crowded).where(F.col("anchor") != F.col("ncid"))
 
 
 def count_patterns(holders: DataFrame) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallymap.identity import agreement
 from tallymap.identity.agreement import GAPS, LEVELS, PATTERNS, pattern_of
 from tallymap.operators.components import connected_components, with_component_sizes
+from tallymap.operators.joins import shuffled_join
 from tallymap.operators.skew import salted_join
 from tallymap.session import literal_table, materialize
 from tallymap.sources.store import Store
@@ -126,7 +127,7 @@ def _match_probability(model: LinkageModel, namesakes: Callable[[str], Column])
 def count_namesakes(keys: DataFrame, holders: DataFrame) -> DataFrame:
     """Per `record` and field, how many other records have the same value; null if none has."""
     alone = {field: pattern_of(field, levels - 1) for field, levels in LEVELS.items()}
-    is_value = F.col("pattern").isin(list(alone.values()))
+    is_value = F.isnotnull("key") & F.col("pattern").isin(list(alone.values()))
     others = F.aggregate("holders.records", F.lit(-1).cast("bigint"), lambda total, records: total + records)
     counted = salted_join(keys.where(is_value), holders.where(is_value).select("key", others.alias("others")), "key")
     return counted.groupBy("record").agg(
@@ -134,21 +135,22 @@ def count_namesakes(keys: DataFrame, holders: DataFrame) -> DataFrame:
     )
 
 
-def _links(keys: DataFrame, holders: DataFrame, model: LinkageModel, min_probability: float) -> DataFrame:
+def _with_namesakes(records: DataFrame, namesakes: DataFrame) -> DataFrame:
+    """The records with their counts of namesakes, and without the values that no other record has."""
+    values = {f"{field}_{levels - 1}": field for field, levels in LEVELS.items()}
+    shared = {value: F.when(F.isnotnull(field), F.col(value)) for value, field in values.items()}
+    return shuffled_join(records, namesakes, "record", "left").withColumns(shared).drop("record")
+
+
+def _links(records: DataFrame, model: LinkageModel, min_probability: float) -> DataFrame:
     """Tie each id to one `anchor` among the holders of its key, for every set of gaps that leaves them convincing."""
-    outcomes = model.table(keys.sparkSession).where(_match_probability(model, lambda _: F.lit(1)) >= min_probability)
-    can_convince = F.col("pattern").isin(sorted({row.pattern for row in outcomes.select("pattern").collect()}))
-    claims = salted_join(keys.where(can_convince), holders.where(can_convince).drop("pattern"), "key")
+    outcomes = model.table(records.sparkSession).where(_match_probability(model, lambda _: F.lit(1)) >= min_probability)
+    can_convince = {row.pattern for row in outcomes.select("pattern").collect()}
+    compared = agreement.key_anchors(agreement.shared_keys(records), can_convince, list(LEVELS))
 
-    anchor = F.when(F.col("other.first") == F.col("ncid"), F.col("other.last")).otherwise(F.col("other.first"))
-    compared = claims.withColumn("other", F.explode("holders")).select(
-        "ncid", "record", "pattern", anchor.alias("anchor"), F.expr("gaps | other.gaps").alias("gaps")
-    )
     # The number of outcomes is fixed by the fields, so their table is always small.
-    possible = compared.where(F.col("anchor") != F.col("ncid")).join(F.broadcast(outcomes), ["gaps", "pattern"])
-    weighed = possible.join(count_namesakes(keys, holders), "record").select(
-        "ncid", "anchor", "levels", _match_probability(model, F.col).alias("match_probability")
-    )
+    possible = compared.dropna(how="all", subset=list(LEVELS)).join(F.broadcast(outcomes), ["gaps", "pattern"])
+    weighed = possible.select("ncid", "anchor", "levels", _match_probability(model, F.col).alias("match_probability"))
     return weighed.where(F.col("match_probability") >= min_probability)
 
 
@@ -157,7 +159,7 @@ def _people(links: DataFrame) -> DataFrame:
     strongest = links.groupBy("ncid").agg(F.max(F.struct("match_probability", agreeing)).alias("evidence"))
     components = connected_components(links.select("ncid", "anchor"))
     people = with_component_sizes(components).toDF("ncid", "person_id", "id_count")
-    return people.join(strongest, "ncid").select(*people.columns, "evidence.*")
+    return shuffled_join(people, strongest, "ncid").select(*people.columns, "evidence.*")
 
 
 def link_people(store: Store, roster: DataFrame, min_probability: float) -> DataFrame:
@@ -168,9 +170,10 @@ def link_people(store: Store, roster: DataFrame, min_probability: float) -> Data
     """
     records = materialize(agreement.hashed_records(roster))
     keys = agreement.shared_keys(records)
-    holders = materialize(agreement.key_holders(keys))
+    holders = agreement.key_holders(keys)
     model = fit_mixture(agreement.count_patterns(holders), records.count())
     store.table("linkage_model").replace(model.table(store.spark).coalesce(1))
     duplicates = (model.chances[0] * model.pairs).sum()
     log.info("About %.0f pairs among %d records are one person.", duplicates, model.record_count)
-    return _people(materialize(_links(keys, holders, model, min_probability)))
+    counted = materialize(_with_namesakes(records, count_namesakes(keys, holders)))
+    return _people(materialize(_links(counted, model, min_probability)))

@@ -2,7 +2,7 @@
 
 import random
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +10,7 @@ import pytest
 
 from tallymap.identity import agreement, duplicates, linkage, queries
 from tallymap.plans.dataset import Dataset
-from tests.support import sql_rows, write_tables
+from tests.support import bag, sql_rows, write_tables
 
 
 def planted_roster(incomplete_forms):
@@ -97,6 +97,53 @@ def test_every_crowded_address_is_weighed_by_its_own_count(spark, tmp_path):
     assert dict(namesakes.select("ncid", "address").collect()) == expected
 
 
+def test_linkage_stores_no_row_per_record_and_pattern(spark, store, tmp_path, monkeypatch):
+    rows, frame, sizes = planted_roster(incomplete_forms=False), type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def counted(table):
+        stored = checkpoint(table)
+        if "key" in stored.columns:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    linkage.link_people(store, Dataset(spark, write_tables(tmp_path / "tables", voter_roster=rows)).roster, 0.9)
+    assert 0 < sum(sizes) < len(rows)
+
+
+@pytest.mark.parametrize("crowded_rows", [1, 8, 1000])
+def test_counts_and_anchors_are_exact_however_the_work_is_divided(spark, tmp_path, monkeypatch, crowded_rows):
+    monkeypatch.setattr(agreement, "POOL_ROWS", 100)
+    draw = random.Random(7)
+    choices = dict.fromkeys(("last_name", "middle_name", "birth_year", "street_address", "phone_number"), "1112")
+    choices |= {"first_name": ["ANN", "ANNE", "BO"], "zip_code": "999", "ncid": string.ascii_letters + "é𝒵"}
+    rows = [{field: draw.choice([*values, None]) for field, values in choices.items()} for _ in range(60)]
+    records = agreement.hashed_records(Dataset(spark, write_tables(tmp_path, voter_roster=rows)).roster)
+
+    steps = {field: [f"{field}_{at}" for at in range(1, levels)] for field, levels in agreement.LEVELS.items()}
+    people, groups = records.collect(), defaultdict(list)
+    for pattern, levels in enumerate(agreement.PATTERNS):
+        names = [name for names, level in zip(steps.values(), levels) for name in names[:level]]
+        for person in people:
+            groups[pattern, *(person[name] for name in names)].append(person)
+    anchors = Counter()
+    for (pattern, *values), holders in groups.items():
+        for gaps in {holder.gaps for holder in holders if None not in values and pattern % 5 != 1}:
+            ids = sorted(holder.ncid for holder in holders if holder.gaps == gaps)
+            tied = ((holder, ids[-1] if ids[0] == holder.ncid else ids[0]) for holder in holders)
+            anchors.update((own.ncid, pattern, anchor, own.gaps | gaps) for own, anchor in tied if anchor != own.ncid)
+    pairs = np.zeros((len(agreement.GAPS), *agreement.LEVELS.values()))
+    for a, b in combinations(people, 2):
+        levels = (sum(a[name] is not None and a[name] == b[name] for name in names) for names in steps.values())
+        pairs[a.gaps | b.gaps, *levels] += 1
+
+    keys = agreement.shared_keys(records, crowded_rows)
+    assert agreement.count_patterns(agreement.key_holders(keys)).ravel().tolist() == pairs.ravel().tolist()
+    wanted = [pattern for pattern in range(len(agreement.PATTERNS)) if pattern % 5 != 1]
+    assert bag(agreement.key_anchors(keys, wanted)) == anchors
+
+
 def test_a_mixture_that_has_not_converged_says_so(monkeypatch, caplog):
     monkeypatch.setattr(linkage, "_MAX_ITERATIONS", 2)
     assert not linkage.fit_mixture(np.ones((len(agreement.GAPS), len(agreement.PATTERNS))), 100).converged

@@ -1,19 +1,28 @@
 """Laying tables out as the tab-delimited files that the file-based jobs read.
 
-Each file becomes a folder of parts by the file's name, so no file has to pass through a single task.
+Each file becomes a folder of parts by the file's name, so no file has to pass through a single task. Tables
+are written as gzipped parts, because their plain text is many times their size.
 """
 
 import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.errors import InputError
 from tallymap.schemas import STATS_FIELDS
 from tallymap.sources import files
 
+# A gzipped part is read by one task, so parts are kept short.
+LINES_PER_PART = 200_000
+
+
+def _gzipped(lines: DataFrame) -> DataFrameWriter:
+    writer = lines.write.options(compression="gzip", maxRecordsPerFile=LINES_PER_PART)
+    return writer.option("zlib.compress.level", "BEST_SPEED")
+
 
 def _as_line(layout: Sequence[str]) -> Column:
     fields = ", ".join(f"coalesce({field}, '')" for field in layout)
@@ -36,15 +45,15 @@ def _child(folder: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
-def _write_by_name(lines: DataFrame, root: str, name_columns: Sequence[str]) -> None:
+def _write_by_name(spark: SparkSession, writer: DataFrameWriter, root: str, name_columns: Sequence[str]) -> None:
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    lines.write.partitionBy(*name_columns).text(staging)
-    _move_partitions(lines.sparkSession, staging, root, name_columns)
+    writer.partitionBy(*name_columns).text(staging)
+    _move_partitions(spark, staging, root, name_columns)
 
 
 def write_records(rows: DataFrame, layout: Sequence[str], path: str) -> str:
     """Write uncleaned rows, their header rows included, as one tab-delimited file. Returns `path`."""
-    rows.select(_as_line(layout)).write.text(path)
+    _gzipped(rows.select(_as_line(layout))).text(path)
     return path
 
 
@@ -55,7 +64,7 @@ def write_stats_files(stats: DataFrame, folder: str, listing: Sequence[str] | No
     """
     spark = stats.sparkSession
     listed = stats if listing is None else stats.where(F.col("file_name").isin(list(listing)))
-    _write_by_name(listed.select("file_name", _as_line(STATS_FIELDS)), folder, ["file_name"])
+    _write_by_name(spark, _gzipped(listed.select("file_name", _as_line(STATS_FIELDS))), folder, ["file_name"])
     for name in set(listing or ()).difference(files.list_names(spark, f"{folder}/*")):
         files.create_text(spark, _child(folder, name), "")
     return folder
@@ -69,5 +78,5 @@ def restore_deliveries(archived_lines: DataFrame, root: str) -> str:
     order = ("folder", "file_name", "line_id")
     in_order = archived_lines.repartitionByRange(*order).sortWithinPartitions(*order)
     lines = in_order.select("folder", "file_name", F.col("line_bytes").cast("string"))
-    _write_by_name(lines, root, ["folder", "file_name"])
+    _write_by_name(lines.sparkSession, lines.write, root, ["folder", "file_name"])
     return root

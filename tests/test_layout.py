@@ -32,3 +32,10 @@ def assert_small_and_whole(spark, path, lines):
 def test_records_are_written_as_short_compressed_parts(spark, tmp_path):
     rows, lines = numbered_rows(spark, schemas.HISTORY_FIELDS, 200_001)
     assert_small_and_whole(spark, layout.write_records(rows, schemas.HISTORY_FIELDS, f"{tmp_path}/history.txt"), lines)
+
+
+def test_statistics_are_compressed_and_keep_their_file_name(spark, tmp_path):
+    name = "voter_stats_20251104.txt"
+    rows, lines = numbered_rows(spark, schemas.STATS_FIELDS, 1000)
+    folder = layout.write_stats_files(rows.withColumn("file_name", F.lit(name)), f"{tmp_path}/stats", [name])
+    assert_small_and_whole(spark, f"{folder}/{name}", lines)

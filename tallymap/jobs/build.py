@@ -98,6 +98,42 @@ def _existing_lines(spark: SparkSession, path: str, origin: Sequence[str] = ())
     return read_lines(spark, path, origin)
 
 
+def _read_stats(spark: SparkSession, folder: str, calendar: Calendar) -> DataFrame:
+    if calendar:
+        lines = read_lines(spark, f"{folder}/{{{','.join(calendar.stats_files)}}}", ["file_name"])
+    else:
+        lines = literal_table(spark, [], "file_name string, line string")
+    return clean_county_stats(parse_strictly(lines, STATS_FIELDS))
+
+
+def _count(pairs: DataFrame, stats: DataFrame, calendar: Calendar) -> DataFrame:
+    """The ledger behind all of a build's outputs.
+
+    All input is read before anything is published, so a malformed file leaves the last run's outputs current.
+    """
+    with refusing_malformed():
+        return materialize(bucket_ledger(registration_counts(stats, calendar), match_tally(pairs)))
+
+
+class LedgerReader:
+    """Reads input files into a ledger, which then also serves builds of only some of its elections.
+
+    It does not notice when a file changes, so only builds of one delivery may share a reader.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._inputs = self._calendar = self._people = self._ledger = None
+
+    def read(self, inputs: InputFiles, calendar: Calendar) -> tuple[DataFrame, PersonFiles]:
+        """The ledger of the calendar's elections, and the files that its votes were counted from."""
+        if inputs != self._inputs or not set(calendar).issubset(self._calendar):
+            stats, people = _read_stats(self._spark, inputs.stats, calendar), PersonFiles.read(self._spark, inputs)
+            self._ledger = _count(people.pairs(calendar), stats, calendar)
+            self._inputs, self._calendar, self._people = inputs, calendar, people
+        return self._ledger.where(F.col("election_date").isin(calendar.dates)), self._people
+
+
 def turnout_table(store: Store) -> StoredTable:
     """The stored turnout table, one partition per election."""
     return store.table("turnout", partition_by="election_date")
@@ -108,15 +144,8 @@ def export_turnout(store: Store, buckets: DataFrame) -> str:
     return store.export_file("turnout_csv", buckets.orderBy(*map(F.asc_nulls_last, BUCKET_KEY)))
 
 
-def _publish(
-    store: Store, pairs: DataFrame, stats: DataFrame, calendar: Calendar, *reports: Callable[[], object]
-) -> DataFrame:
-    """Store and export turnout with its QA summary, closing checks and further `reports`.
-
-    All input is read before anything is published, so a malformed file leaves the last run's outputs current.
-    """
-    with refusing_malformed():
-        ledger = materialize(bucket_ledger(registration_counts(stats, calendar), match_tally(pairs)))
+def _publish(store: Store, ledger: DataFrame, calendar: Calendar, *reports: Callable[[], object]) -> DataFrame:
+    """Store and export turnout with its QA summary, closing checks and further `reports`."""
     buckets = ledger_turnout(ledger)
     stored, *_ = run_together(
         store.spark,
@@ -129,22 +158,23 @@ def _publish(
     return stored
 
 
-def build_all_elections(store: Store, inputs: InputFiles, pattern: str = ANY_STATS_FILE) -> DataFrame:
-    """Build every election whose statistics file matches the pattern, and return the stored turnout table."""
-    spark = store.spark
-    calendar = discover_calendar(files.list_names(spark, f"{inputs.stats}/*"), inputs.stats, pattern)
-    if calendar:
-        stats_lines = read_lines(spark, f"{inputs.stats}/{{{','.join(calendar.stats_files)}}}", ["file_name"])
-    else:
-        stats_lines = literal_table(spark, [], "file_name string, line string")
-    stats = clean_county_stats(parse_strictly(stats_lines, STATS_FIELDS))
-    people = PersonFiles.read(spark, inputs)
-    return _publish(store, people.pairs(calendar), stats, calendar, lambda: people.report_skipped(store))
+def build_all_elections(
+    store: Store, inputs: InputFiles, pattern: str = ANY_STATS_FILE, reader: LedgerReader | None = None
+) -> DataFrame:
+    """Build every election whose statistics file matches the pattern, and return the stored turnout table.
+
+    Pass the `reader` of an earlier build of the same delivery to reuse what that build has counted.
+    """
+    calendar = discover_calendar(files.list_names(store.spark, f"{inputs.stats}/*"), inputs.stats, pattern)
+    ledger, people = (reader or LedgerReader(store.spark)).read(inputs, calendar)
+    return _publish(store, ledger, calendar, lambda: people.report_skipped(store))
 
 
-def publish_elections(store: Store, inputs: InputFiles, pattern: str, csv_path: str, qa_folder: str) -> None:
+def publish_elections(
+    store: Store, inputs: InputFiles, pattern: str, csv_path: str, qa_folder: str, reader: LedgerReader | None = None
+) -> None:
     """Build the matching elections, and put their turnout and QA summary where a map page looks for them."""
-    build_all_elections(store, inputs, pattern)
+    build_all_elections(store, inputs, pattern, reader)
     for export, path in (("turnout_csv", csv_path), ("qa_summary", f"{qa_folder}/{QA_FILE}")):
         files.write_joined(store.spark, b"", [f"{store.output(export).path}/{CURRENT_CSV}"], path)
         log.info("Wrote %s", path)
@@ -163,8 +193,7 @@ def build_one_election(store: Store, inputs: InputFiles, election: Election) ->
     tally = materialize(tally_with_exceptions(people.pairs(calendar)))
     return _publish(
         store,
-        tally,
-        stats.withColumn("file_name", F.lit(election.stats_file)),
+        _count(tally, stats.withColumn("file_name", F.lit(election.stats_file)), calendar),
         calendar,
         lambda: people.report_skipped(store),
         lambda: store.report("last_labels", last_sorting_labels(labels)),
@@ -194,10 +223,10 @@ def build_from_deliveries(store: Store, delivery_root: str) -> DataFrame:
     calendar = Calendar(set(Calendar.from_file_names(file_names)).difference(stats.incomplete))
     hot = hot_keys(history.rows.select("ncid").union(roster.rows.select("ncid")), "ncid")
     profiles = roster_profiles(roster.rows.withColumnRenamed("reg_county_desc", "county_desc"), hot=hot)
+    pairs = match_pairs(distinct_voters(history.rows, calendar, hot), profiles)
     return _publish(
         store,
-        match_pairs(distinct_voters(history.rows, calendar, hot), profiles),
-        stats.rows.withColumn("total_voters", F.col("total_voters").cast("string")),
+        _count(pairs, stats.rows.withColumn("total_voters", F.col("total_voters").cast("string")), calendar),
         calendar,
         lambda: store.export("skipped_lines", history.skipped.unionByName(roster.skipped)),
         lambda: store.export("failed_elections", stats.incomplete.table(store.spark)),

@@ -65,9 +65,10 @@ def publish_selected_elections(spark: SparkSession, data_dir: str, pattern: str
     """Publish all elections as one CSV file, replace it with those that match a pattern, and read that file."""
     data, store = Dataset(spark, data_dir), query_store(spark, "publish_selected_elections")
     inputs, csv_path = _laid_out(data, data.stats_listing), f"{store.root}/page/turnout.csv"
+    reader = build.LedgerReader(spark)
     for selection in (ANY_STATS_FILE, pattern):
         try:
-            build.publish_elections(store, inputs, selection, csv_path, f"{store.root}/page/qa")
+            build.publish_elections(store, inputs, selection, csv_path, f"{store.root}/page/qa", reader)
         except NothingToBuild as refusal:
             log.warning("%s The published file stays as it is.", refusal)
     if not files.exists(spark, csv_path):

@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,13 +12,15 @@ from tallymap.cli import main
 from tallymap.errors import InputError
 from tallymap.functions.demographics import ADULT_AGE_GROUPS, INVALID_AGE_GROUP
 from tallymap.jobs import build
+from tallymap.jobs.queries import publish_selected_elections
 from tallymap.plans.dataset import OUTPUT_SETTING
 from tallymap.plans.elections import Calendar, Election
 from tallymap.schemas import HISTORY_FIELDS, HISTORY_FILE, PROFILE_FIELDS, ROSTER_FIELDS, ROSTER_FILE, STATS_FIELDS
 from tallymap.sources.delimited import MAX_LINE_BYTES
 from tallymap.sources.store import Store
+from tallymap.sql_specs import sql_spec
 from tests.odd_rows import feature
-from tests.support import bag, exported, physical_plan, shuffle_keys
+from tests.support import assert_same_table, bag, exported, physical_plan, run_duckdb, shuffle_keys
 
 YOUNG, MIDDLE, SENIOR, OLDEST = ADULT_AGE_GROUPS
 OTHER_CODES = {"race_code": "W", "ethnic_code": "NL", "sex_code": "F"}
@@ -207,6 +210,31 @@ def test_selected_elections_replace_the_one_file_that_the_page_reads(store, inpu
     assert sorted(path.name for path in page.iterdir()) == ["qa", "turnout.csv"]
 
 
+def test_publishing_twice_opens_each_input_once(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(build, "read_lines", read_lines := Mock(wraps=build.read_lines))
+    published = publish_selected_elections(spark, odd_dir)
+    assert read_lines.call_count == 3
+    assert_same_table(published.toArrow(), run_duckdb(odd_dir, sql_spec("selected_elections_turnout")))
+
+
+def test_builds_that_share_a_reader_publish_what_separate_builds_do(store, inputs, tmp_path):
+    reader, separate = build.LedgerReader(store.spark), Store(store.spark, str(tmp_path / "separate"))
+    append(inputs.history, b"\n\xf1 undecodable")
+    (tmp_path / "nobody.txt").touch()
+    for delivery, pattern in (
+        (inputs, "voter_stats_202[35]*.txt"),
+        (inputs, "voter_stats_2025*.txt"),  # counted already, with null keys and repeated ids
+        (inputs, "voter_stats_latest.txt"),  # no election at all
+        (inputs, "voter_stats_202[45]*.txt"),  # one election is new
+        (replace(inputs, roster=str(tmp_path / "nobody.txt")), "voter_stats_2025*.txt"),
+    ):
+        build.build_all_elections(store, delivery, pattern, reader)
+        build.build_all_elections(separate, delivery, pattern)
+        assert turnout_of(store) == turnout_of(separate)
+        for name in ("turnout_csv", "qa_summary", "coverage", "skipped_totals"):
+            assert exported(store, name) == exported(separate, name)
+
+
 def test_two_builds_are_compared(store, inputs, tmp_path):
     earlier, later = (Store(store.spark, str(tmp_path / name)) for name in ("earlier", "later"))
     build.build_all_elections(earlier, inputs, "voter_stats_202[25]*.txt")

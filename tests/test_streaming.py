@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tallymap.cli import main
 from tallymap.plans.dataset import Dataset
-from tallymap.session import literal_table
+from tallymap.session import default_settings, literal_table
 from tallymap.sources.layout import write_stats_files
 from tallymap.sql_specs import sql_spec
 from tallymap.streaming import newcomers, registrations, uploads, votes
 from tallymap.streaming.batch_log import BatchLog
 from tallymap.streaming.replay import DELIVERIES, Feed
-from tallymap.streaming.runner import STREAM_SETTINGS, stream_table
+from tallymap.streaming.runner import CHANGELOG_SETTING, STREAM_SETTINGS, stream_table
 from tests.support import assert_same_table, bag, read_tables, run_duckdb, write_tables
 
 # Per specification: the tables that are streamed, and how to make the job from their streams.
@@ -92,6 +92,24 @@ def test_live_turnout_does_not_add_to_a_batch_build_in_the_same_store(store, odd
         assert_same_table(store.table(table).read().toArrow(), run_duckdb(odd_dir, sql_spec("turnout_buckets")))
 
 
+def test_catching_up_leaves_state_that_needs_no_replay_and_still_knows_every_vote(spark, store, odd_dir, landing):
+    def state_files(version):
+        return {path.suffix for path in Path(job.checkpoint, "state").rglob(f"{version}.*")} - {".crc"}
+
+    folder, land = landing
+    data, records = Dataset(spark, odd_dir), read_tables(odd_dir)["vote_history"]
+    history = stream_table(spark, folder, "vote_history")
+    job = votes.turnout_job(store, history, data.roster, data.stats, data.listed_elections)
+    # Each delivery repeats earlier ones, and the second run keeps changelogs as a continuous one would.
+    runs = [(4, {}, ".zip"), (2, {CHANGELOG_SETTING: "true"}, ".changelog"), (1, {}, ".zip")]
+    for version, (step, settings, stored_as) in enumerate(runs, 1):
+        land("vote_history", *records[::step])
+        with default_settings(spark, settings):
+            job.catch_up()
+        assert stored_as in state_files(version)
+    assert_same_table(job.result().toArrow(), run_duckdb(odd_dir, sql_spec("live_turnout")))
+
+
 def test_a_late_record_joins_two_sessions(spark, store, landing):
     def record(minutes):
         return {"county_desc": "ASH", "loaded_at": datetime(2020, 1, 1) + timedelta(minutes=minutes)}

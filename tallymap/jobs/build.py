turnout_all_elections: read history and roster once

Symptom: A build read both files once to count skipped lines and find hot ids, again to join them, and a third time if an id was hot.
Evidence: On 0.08 GB the extra pass was 4.1 of the 18.0 million rows read.
Fix: Each file is parsed once. The few fields that the chosen elections need wait on the executors' disks for the census and the join, and are released when the ledger is counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1429 -> 1315 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.14 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6268 -> 5665 s, shuffle 4.22 -> 4.21 GB, spill 1.71 -> 1.71 GB, read 28.60 -> 18.83 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1298 -> 1446 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.23 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,8 +2,10 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ from tallymap.sources import files
 from tallymap.sources.census import Census, take_census
 from tallymap.sources.delimited import parse_strictly, parse_tolerantly, read_lines, refusing_malformed
 from tallymap.sources.store import CURRENT_CSV, Store, StoredTable
-from tallymap.sources.tables import clean_county_stats, clean_fields
+from tallymap.sources.tables import clean_county_stats, clean_fields, clean_value
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +58,7 @@ class InputFiles:
 
 @dataclass(frozen=True)
 class PersonFiles:
-    """The lines of a build's history and roster, and what a first look at each has shown."""
+    """The parsed lines of a build's history and roster, and what a first look at each has shown."""
 
     history: DataFrame
     roster: DataFrame
@@ -64,20 +66,39 @@ class PersonFiles:
     roster_census: Census
 
     @classmethod
-    def read(cls, spark: SparkSession, inputs: InputFiles, counted_fields: Sequence[str] = ()) -> "PersonFiles":
-        """Open both files and take their census, counting the values of some history fields on the way."""
-        history, roster = _existing_lines(spark, inputs.history), _existing_lines(spark, inputs.roster)
+    def read(
+        cls,
+        spark: SparkSession,
+        inputs: InputFiles,
+        counted_fields: Sequence[str] = (),
+        only: Calendar | None = None,
+        keep_until: ExitStack | None = None,
+    ) -> "PersonFiles":
+        """Open both files and take their census, counting the values of some history fields on the way.
+
+        `only` leaves out the records of other elections. With `keep_until`, each file is read just once: its
+        few parsed fields stay on the executors' disks, for the census and the pairs, until that stack closes.
+        """
+        history_lines, roster_lines = _existing_lines(spark, inputs.history), _existing_lines(spark, inputs.roster)
+        keep = keep_until is not None
+        history = parse_tolerantly(history_lines, HISTORY_FIELDS, BALLOT_FIELDS, keep_skipped=keep)
+        roster = parse_tolerantly(roster_lines, ROSTER_FIELDS, REGISTRATION_FIELDS, keep_skipped=keep)
+        if only is not None:
+            wanted = clean_value("election_lbl").isin(only.labels)
+            history = history.where((wanted | F.isnotnull("reason")) if keep else wanted)
+        if keep:
+            for parsed in (history, roster):
+                keep_until.callback(parsed.persist(StorageLevel.DISK_ONLY).unpersist)
         censuses = run_together(
             spark,
-            lambda: take_census(history, HISTORY_FIELDS, counted_fields),
-            lambda: take_census(roster, ROSTER_FIELDS),
+            lambda: take_census(history if keep else history_lines, HISTORY_FIELDS, counted_fields),
+            lambda: take_census(roster if keep else roster_lines, ROSTER_FIELDS),
         )
         return cls(history, roster, *censuses)
 
     def pairs(self, calendar: Calendar) -> DataFrame:
         """The calendar's voters joined to the roster, with one shuffle of each."""
-        history = clean_fields(parse_tolerantly(self.history, HISTORY_FIELDS, BALLOT_FIELDS))
-        roster = clean_fields(parse_tolerantly(self.roster, ROSTER_FIELDS, REGISTRATION_FIELDS))
+        history, roster = clean_fields(self.history), clean_fields(self.roster)
         voters = distinct_voters(history, calendar, self.history_census.hot_ids)
         return match_pairs(voters, roster_profiles(roster, hot=self.roster_census.hot_ids))
 
@@ -128,8 +149,10 @@ class LedgerReader:
     def read(self, inputs: InputFiles, calendar: Calendar) -> tuple[DataFrame, PersonFiles]:
         """The ledger of the calendar's elections, and the files that its votes were counted from."""
         if inputs != self._inputs or not set(calendar).issubset(self._calendar):
-            stats, people = _read_stats(self._spark, inputs.stats, calendar), PersonFiles.read(self._spark, inputs)
-            self._ledger = _count(people.pairs(calendar), stats, calendar)
+            stats = _read_stats(self._spark, inputs.stats, calendar)
+            with ExitStack() as counted:
+                people = PersonFiles.read(self._spark, inputs, only=calendar, keep_until=counted)
+                self._ledger = _count(people.pairs(calendar), stats, calendar)
             self._inputs, self._calendar, self._people = inputs, calendar, people
         return self._ledger.where(F.col("election_date").isin(calendar.dates)), self._people
 

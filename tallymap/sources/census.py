@@ -22,13 +22,18 @@ class Census:
 
 
 def take_census(lines: DataFrame, layout: Sequence[str], counted_fields: Sequence[str] = ()) -> Census:
-    """Reduce lines to counts where they are read. Only a sample of the lines is split as far as their id."""
+    """Reduce lines to counts where they are read. Only a sample of the lines is split as far as their id.
+
+    The lines may also come parsed, as `parse_tolerantly` gives them with `keep_skipped`.
+    """
+    is_parsed = "line" not in lines.columns
 
     def field(name: str, wanted: Column) -> Column:
-        value = F.get(F.split("line", "\t", layout.index(name) + 2), layout.index(name))
+        value = F.col(name) if is_parsed else F.get(F.split("line", "\t", layout.index(name) + 2), layout.index(name))
         return F.when(F.isnull("reason") & wanted, value).alias(name)
 
-    classified = lines.select("line", skip_reason().alias("reason"), (F.rand(0) < sampled_share()).alias("is_sampled"))
+    marked = lines.select("reason", "ncid", *counted_fields) if is_parsed else lines.withColumn("reason", skip_reason())
+    classified = marked.withColumn("is_sampled", F.rand(0) < sampled_share())
     keys = ("reason", field("ncid", F.col("is_sampled")), *(field(name, F.lit(True)) for name in counted_fields))
     counts = materialize(classified.groupBy(*keys).agg(F.count("*").alias("lines")))
     ids = clean_fields(counts).dropna(subset="ncid").groupBy("ncid").agg(F.sum("lines").alias("sampled"))

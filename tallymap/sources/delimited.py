@@ -97,9 +97,19 @@ def split_fields(lines: DataFrame, layout: Sequence[str], fields: Sequence[str]
 
 
 def parse_tolerantly(
-    lines: DataFrame, layout: Sequence[str], fields: Sequence[str], max_line_bytes: int = MAX_LINE_BYTES
+    lines: DataFrame,
+    layout: Sequence[str],
+    fields: Sequence[str],
+    max_line_bytes: int = MAX_LINE_BYTES,
+    keep_skipped: bool = False,
 ) -> DataFrame:
-    """Fields of every readable line: short lines are padded with nulls and extra fields are ignored."""
+    """Fields of every readable line: short lines are padded with nulls and extra fields are ignored.
+
+    With `keep_skipped`, each other line stays as a row of null fields with the `reason` to skip it.
+    """
+    if keep_skipped:
+        marked = lines.withColumn("reason", skip_reason(max_line_bytes))
+        return split_fields(marked.withColumn("line", F.when(F.isnull("reason"), F.col("line"))), layout, fields)
     return split_fields(lines.where(skip_reason(max_line_bytes).isNull()), layout, fields)
 
 

@@ -1,6 +1,6 @@
 """The Parquet source tables, and the cleaning that every delivered field gets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.functions.arrays import evaluated_once
@@ -19,6 +19,11 @@ def _cleaned(field: str) -> str:
     return f"upper({unquoted})" if field == "county_desc" else unquoted
 
 
+def clean_value(field: str) -> Column:
+    """One delivered field as `clean_fields` would give it, for a filter on rows that are cleaned later."""
+    return F.expr(_cleaned(field))
+
+
 def clean_fields(rows: DataFrame) -> DataFrame:
     """Trim every delivered field, then drop its double quotes; counties are also upper-cased.
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from contextlib import ExitStack
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -191,6 +192,33 @@ def test_a_build_shuffles_each_side_once_and_spreads_a_hot_id(spark, store, inpu
     assert ("2025-11-04", "ASH", "DEM", YOUNG, 4, 200_002, 50_000.5) in turnout_of(store)
 
 
+def test_a_build_does_not_return_to_the_files_after_their_census(spark, store, inputs, monkeypatch):
+    def empty_the_files_first(*sides, match_pairs=build.match_pairs):
+        for path in (inputs.history, inputs.roster):
+            Path(path).write_text("")
+        return match_pairs(*sides)
+
+    monkeypatch.setattr(build, "match_pairs", empty_the_files_first)
+    kept_before = set(spark._jsc.getPersistentRDDs())
+    build.build_all_elections(store, inputs)
+    assert turnout_of(store) == Counter(TURNOUT)
+    assert set(spark._jsc.getPersistentRDDs()) <= kept_before
+
+
+def test_reading_once_finds_the_same_skipped_lines_hot_ids_and_pairs(spark, inputs):
+    calendar = Calendar([Election("2025-11-04")])
+    for path in (inputs.history, inputs.roster):
+        append(path, b"\n".join([Path(path).read_bytes().splitlines()[1]] * 200_000))
+        append(path, b"\n\xf1 undecodable\ntoo\tshort")  # damage made up for the test
+    twice = build.PersonFiles.read(spark, inputs)
+    with ExitStack() as stack:
+        once = build.PersonFiles.read(spark, inputs, only=calendar, keep_until=stack)
+        assert bag(once.pairs(calendar)) == bag(twice.pairs(calendar))
+        assert set(bag(once.history.select("election_lbl"))) == {('"11/04/2025"',), (None,)}
+    for census in (once.history_census, once.roster_census, twice.history_census, twice.roster_census):
+        assert (census.skipped, census.hot_ids) == ({"empty": 1, "undecodable": 1}, ["V01"])
+
+
 def test_selected_elections_replace_the_one_file_that_the_page_reads(store, inputs, tmp_path, caplog):
     page = tmp_path / "site" / "data"
     paths = ["--history", inputs.history, "--roster", inputs.roster, "--stats", inputs.stats, "--output", store.root]
